@@ -101,9 +101,14 @@ def _category_labels(lines: DataFrame, most: int) -> list[list[str]]:
 
 def _feature_steps(labels: list[list[str]]) -> list[Transformer]:
     calendar = ", ".join(f"{sql} AS {name}" for name, sql in CALENDAR_FEATURES.items())
+    # One indexer per column: from_arrays_of_labels would pad the shorter lists with nulls.
+    indexers = (
+        StringIndexerModel.from_labels(values, column, index, handleInvalid="keep")
+        for values, column, index in zip(labels, CATEGORY_COLUMNS, INDEXES)
+    )
     return [
         SQLTransformer(statement=f"SELECT *, {calendar} FROM __THIS__"),
-        StringIndexerModel.from_arrays_of_labels(labels, list(CATEGORY_COLUMNS), list(INDEXES), handleInvalid="keep"),
+        *indexers,
         VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep"),
     ]
 

@@ -20,7 +20,7 @@ def value_tiers(customers: DataFrame, tiers: int = 5, starts: int = 3, seed: int
     """
     customers = materialize(customers)
     moments = customers.agg(*(F.struct(F.avg(F.ln(name)), F.stddev_pop(F.ln(name))) for name in MEASURES)).first()
-    if moments[0][0] is None:
+    if not any(spread for _, spread in moments):
         return customers.withColumn("tier", F.lit(0))
     axes = [(F.ln(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(MEASURES, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*axes)))

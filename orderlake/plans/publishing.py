@@ -6,9 +6,10 @@ import uuid
 from pyspark.sql import DataFrame
 
 from orderlake.operators.events import encode_events, stamp_events
-from orderlake.operators.exports import inspect_files, order_lines
+from orderlake.operators.exports import faulty_records, inspect_files, order_lines
 from orderlake.session import scratch_path
 from orderlake.sources.exports import Exports
+from orderlake.sources.lake import Lake
 from orderlake.sources.location import Location
 from orderlake.sources.topics import Topic
 from orderlake.sources.versions import VersionedTable
@@ -40,6 +41,13 @@ def report_skipped(files: DataFrame, table: VersionedTable | None) -> None:
         log.warning("Skipped %d export files that lack headers; they are listed in %s", count, table.root.uri)
 
 
+def quarantine_faulty_records(records: DataFrame, files: DataFrame, lake: Lake) -> VersionedTable:
+    """Store the records that would lose something in typing, with their original bytes."""
+    table = VersionedTable(lake.quarantine("export_records"))
+    table.replace(faulty_records(records, files))
+    return table
+
+
 def republish(events: DataFrame, topic: Topic) -> None:
     """Publish stored events again under their own ids and times."""
     topic.publish(encode_events(events))

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.events import decode_events
-from orderlake.operators.exports import faulty_records, inspect_files
+from orderlake.operators.exports import inspect_files
 from orderlake.operators.keyed import join_on
 from orderlake.plans.backfill import load_exports
 from orderlake.plans.end_to_end import own_topic
-from orderlake.plans.publishing import SKIPPED_FILES, publish_exports, republish
+from orderlake.plans.publishing import SKIPPED_FILES, publish_exports, quarantine_faulty_records, republish
 from orderlake.queries import common_sql as sql
 from orderlake.queries.dataset import empty_lake, order_export, silver_orders
 from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.exports import Exports
-from orderlake.sources.versions import VersionedTable
 from orderlake.streaming.export_watch import publishing_log, start_export_watch
 from orderlake.streaming.replay import deliver
 from orderlake.streaming.runner import wait_for
@@ -56,8 +55,7 @@ EXPORT_HEADERS_SQL = f"""
 def export_cell_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that lose something in typing, and list their faults for the sender."""
     records = order_export(spark, data_dir).records()
-    table = VersionedTable(empty_lake(spark).quarantine("export_records"))
-    table.replace(faulty_records(records, inspect_files(records)))
+    table = quarantine_faulty_records(records, inspect_files(records), empty_lake(spark))
     return table.read().select("file_name", "record_no", F.inline("faults"))
 
 

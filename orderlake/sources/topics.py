@@ -26,6 +26,8 @@ class KafkaTopic:
     ``options`` go to the connector as they are, for example ``kafka.security.protocol``.
     """
 
+    connector = "kafka"
+
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.name = name
@@ -35,16 +37,17 @@ class KafkaTopic:
         """Send messages. A retry sends them again under the same event ids, which silver drops."""
         records = messages.selectExpr("message_key AS key", "message_value AS value")
         options = {**DELIVERY_OPTIONS, "topic": self.name, **self.options}
-        records.write.format("kafka").options(**options).mode("append").save()
+        records.write.format(self.connector).options(**options).mode("append").save()
 
     def read(self) -> DataFrame:
         """All messages that the broker holds now."""
-        return _as_messages(self.spark.read.format("kafka").options(**self._subscription()).load())
+        return _as_messages(self.spark.read.format(self.connector).options(**self._subscription()).load())
 
     def stream(self, pace: Pace) -> DataFrame:
         """All messages, from the earliest one on a first start and from the checkpoint afterwards."""
         limit = {"maxOffsetsPerTrigger": str(pace.messages_per_batch)} if pace.messages_per_batch else {}
-        return _as_messages(self.spark.readStream.format("kafka").options(**{**self._subscription(), **limit}).load())
+        options = {**self._subscription(), **limit}
+        return _as_messages(self.spark.readStream.format(self.connector).options(**options).load())
 
     def _subscription(self) -> dict[str, str]:
         # A large customer fills one partition; minPartitions lets several tasks share its offsets.
