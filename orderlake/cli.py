@@ -4,6 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,7 @@ from orderlake.plans.publishing import SKIPPED_FILES, publish_exports, quarantin
 from orderlake.plans.rebuild import build_order_table, rebuild_summary, reconcile
 from orderlake.plans.reporting import REPORTS, run_report
 from orderlake.plans.silver_upkeep import compact_silver, recent_sales
+from orderlake.schema import PERSONAL_COLUMNS
 from orderlake.session import build_session
 from orderlake.sources.exports import Exports
 from orderlake.sources.file_streams import Pace
@@ -46,6 +48,7 @@ ARGUMENTS = {
     "--files-per-batch": {"type": int, "help": "work off a backlog of files in batches of this size"},
     "--messages-per-batch": {"type": int, "help": "work off a broker's backlog in batches of this size"},
     "--horizon": {"help": "forget events after this much event time, such as '24 hours' (default: never)"},
+    "--without-personal": {"action": "store_true", "help": "store no e-mail, name, password or street"},
     "--summaries": {"nargs": "+", "choices": SILVER_SUMMARIES, "default": [table.name for table in GOLD_SUMMARIES]},
     "--orders": {"help": "an order-level Parquet table (default: the lake's silver)"},
     "--model": {"help": "where the model is kept (default: in the lake)"},
@@ -64,7 +67,7 @@ JOB_ARGUMENTS = {
     "watch": ("exports", *TOPIC, *PACE),
     "republish": TOPIC,
     "bronze": (*TOPIC, *PACE),
-    "silver": ("--horizon", *PACE),
+    "silver": ("--horizon", "--without-personal", *PACE),
     "gold": ("--summaries", *PACE),
     "run": ("--exports", *TOPIC, *PACE),
     "monitor": (*TOPIC, *PACE),
@@ -118,8 +121,9 @@ class Jobs:
 
     def silver(self) -> None:
         """Stream bronze into silver."""
-        horizon, pace = self.options.horizon, self._pace()
-        wait_for([start_bounded_silver(self.lake, horizon, pace) if horizon else start_silver(self.lake, pace)])
+        start = partial(start_bounded_silver, horizon=self.options.horizon) if self.options.horizon else start_silver
+        withhold = PERSONAL_COLUMNS if self.options.without_personal else ()
+        wait_for([start(self.lake, pace=self._pace(), withhold=withhold)])
 
     def gold(self) -> None:
         """Stream silver into the gold summaries."""
@@ -200,7 +204,7 @@ class Jobs:
 
     def show(self) -> None:
         """Print the first rows of a gold table's latest snapshot."""
-        self.lake.summary(ALL_SUMMARIES[self.options.table]).read().show(truncate=False)
+        self.lake.read_summary(ALL_SUMMARIES[self.options.table]).show(truncate=False)
 
     def _exports(self) -> Exports:
         return Exports(Location(self.spark, self.options.exports))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 EXPORT_ENCODING = "ISO-8859-1"
 
-# Possessive quantifiers keep the match iterative, however long a cell is.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-CELL = rf'"{QUOTED_TEXT}"[^,]*+|[^,]*+'
-UNFINISHED_RECORD = rf'^(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+# A doubled quote reads as two quoted runs side by side. Possessive groups keep the match iterative,
+# however many there are in a cell.
+QUOTED_RUNS = r'(?:"[^"]*")*+'
+CELL = rf"{QUOTED_RUNS}[^,]*"
+UNFINISHED_RECORD = rf'^(?:{QUOTED_RUNS}(?!")[^,]*,)*+{QUOTED_RUNS}"[^"]*\z'
 
 
 def split_cells(record_bytes: str) -> Column:

@@ -21,10 +21,10 @@ The pattern stops at the first thing that is not JSON, and ``from_json`` then re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _BARE_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|null"
-_UP_TO_SCALAR = rf'(?:[\s,\[\]{{}}]++|"{_STRING_BODY}"\s*+:|true|false)*+'
-_NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:"({_STRING_BODY})"|({_BARE_SCALAR}))(?=\s*+[,\]}}])'
+_UP_TO_SCALAR = rf'(?:[\s,\[\]{{}}]+|"{_STRING_BODY}"\s*:|true|false)*+'
+_NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:"({_STRING_BODY})"|({_BARE_SCALAR}))(?=\s*[,\]}}])'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -39,14 +39,13 @@ def parse_object(value: Column, members_type: str) -> Column:
     return F.get(F.get(intact, 0)["frame"], 0)
 
 
-def is_blank_sql(member: str) -> str:
-    """SQL that is true for a member written as ``null`` or bare ``NaN``."""
-    return f"{member} IN ('NaN|', 'null|')"
+def is_blank(member: Column) -> Column:
+    """True for a member written as ``null`` or bare ``NaN``."""
+    return member.isin("NaN|", "null|")
 
 
-def text_sql(member: str) -> str:
-    """SQL for a string member's content or a number's spelling; null for everything else."""
-    return (
-        f"CASE WHEN startswith({member}, '|') THEN substr({member}, 2) "
-        f"WHEN endswith({member}, '|') AND NOT {is_blank_sql(member)} THEN substring_index({member}, '|', 1) END"
-    )
+def text_of(member: Column) -> Column:
+    """A string member's content or a number's spelling; null for everything else."""
+    is_number = member.endswith("|") & ~is_blank(member)
+    content, spelling = F.substr(member, F.lit(2)), F.substring_index(member, "|", 1)
+    return F.when(member.startswith("|"), content).when(is_number, spelling)

@@ -1,48 +1,38 @@
 """What raw text means in each field type. CSV cells and JSON members share these rules.
 
-Spark's casts are more lenient than the wire format (they take ``' 3'``, ``'1f'`` or ``'2025'`` as a
+Spark's casts are more lenient than the wire format (they take ``' 3'``, ``'1f'``, or ``'2025'`` as a
 date), so a pattern admits the text first. Text that has no meaning in its type becomes null.
-
-Expressions that are built once per field are SQL text: a 55-column projection then costs one call
-into the JVM instead of thousands.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^[+-]?\d++(?:\.0*+)?\z"
-NUMBER_PATTERN = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-DATE_PATTERN = r"(?s)^(?:(\d\d?)/(\d\d?)/(\d{4})|(\d{4})-(\d\d)-(\d\d))(?: \d\d?:\d\d.*)?\z|^.+"
-INSTANT_PATTERN = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-OFFSET_PATTERN = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+INTEGER = r"^[+-]?\d++(?:\.0*+)?\z"
+NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+DATE = r"^(?:(\d\d?)/(\d\d?)/(\d{4})|(\d{4})-(\d\d)-(\d\d))(?: \d\d?:\d\d.*)?\z"
+CLOCK_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+UTC_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
-def typed_sql(text: str, field_type: str) -> str:
-    """SQL for the value of the string expression ``text`` in ``field_type``."""
+def typed(text: Column, field_type: str) -> Column:
+    """The value of ``text`` in ``field_type``."""
     match field_type:
         case "string":
             return text
         case "int" | "bigint":
-            whole = f"try_cast(substring_index({text}, '.', 1) AS {field_type})"
-            return f"CASE WHEN {text} RLIKE r'{INTEGER_PATTERN}' THEN {whole} END"
+            return F.when(text.rlike(INTEGER), F.substring_index(text, ".", 1).try_cast(field_type))
         case "float":
-            return f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN {finite_sql(f'try_cast({text} AS float)')} END"
+            number = text.try_cast("float")
+            return F.when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), number)
         case "date":
             # Either spelling is rewritten as year-month-day; anything else is reduced to "--".
-            return f"try_cast(regexp_replace({text}, r'{DATE_PATTERN}', '$3$4-$1$5-$2$6') AS date)"
+            return F.regexp_replace(text, f"(?s){DATE}|^.+", "$3$4-$1$5-$2$6").try_cast("date")
         case "timestamp":
-            return (
-                f"try_cast(CASE WHEN {text} RLIKE r'{INSTANT_PATTERN}\\z' THEN concat({text}, 'Z') "
-                f"WHEN {text} RLIKE r'{INSTANT_PATTERN}{OFFSET_PATTERN}\\z' THEN {text} END AS timestamp)"
-            )
+            zoned = F.regexp_replace(text, rf"{CLOCK_TIME}\z", "$0Z")
+            return F.when(text.rlike(rf"{CLOCK_TIME}{UTC_OFFSET}?\z"), zoned.try_cast("timestamp"))
     raise ValueError(f"No typing rule for {field_type}")
 
 
-def finite_sql(number: str) -> str:
-    """SQL for ``number`` with NaN and the infinities turned into null."""
-    return f"CASE WHEN abs({number}) < float('inf') THEN {number} END"
-
-
 def all_finite(*columns: str) -> Column:
     """True when none of the numeric columns is null, NaN or infinite; never null itself."""
     return F.expr(" AND ".join(f"{column} IS NOT NULL AND abs(double({column})) < double('inf')" for column in columns))

@@ -42,16 +42,24 @@ def baseline_errors(lines: DataFrame) -> DataFrame:
 
 
 def feature_correlations(lines: DataFrame) -> DataFrame:
-    """Pearson's coefficient for each pair among the numeric features and the label, in one pass."""
-    # Spark's corr divides by zero for a constant variable, which is an error in ANSI mode.
+    """Pearson's coefficient for each pair among the numeric features and the label.
+
+    One pass finds the means and a second sums products of deviations. That is several times cheaper
+    than 21 ``corr`` aggregates, which in ANSI mode also fail on a constant variable.
+    """
+    variables = sorted((*NUMERIC_FEATURES, LABEL))
+    rows = with_calendar_features(usable_lines(lines))
+    # Rounding could put the mean of a constant beside it, and make its deviations non-zero.
+    means = ", ".join(f"if(min({name}) = max({name}), min({name}), avg({name})) AS {name}" for name in variables)
+    deviations = rows.withColumn("mean", rows.selectExpr(f"struct({means})").scalar()).selectExpr(
+        *(f"{name} - mean.{name} AS {name}" for name in variables)
+    )
     pairs = (
         f"struct('{a}' AS variable_a, '{b}' AS variable_b, count(*) AS row_count, "
-        f"CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) "
-        f"THEN try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b})) END AS correlation)"
-        for a, b in combinations(sorted((*NUMERIC_FEATURES, LABEL)), 2)
+        f"try_divide(sum({a} * {b}), sqrt(sum({a} * {a}) * sum({b} * {b}))) AS correlation)"
+        for a, b in combinations(variables, 2)
     )
-    measured = with_calendar_features(usable_lines(lines)).selectExpr(f"array({', '.join(pairs)}) AS pairs")
-    return measured.select(F.inline("pairs"))
+    return deviations.selectExpr(f"array({', '.join(pairs)}) AS pairs").select(F.inline("pairs"))
 
 
 def category_drift(history: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Small reshaping steps used across the operators."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.values import typed
+from orderlake.schema import Field, by_type
+
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is evaluated once per row, whatever is done with it afterwards.
@@ -15,6 +18,25 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def each_typed(texts: Column, field_type: str) -> Column:
+    """An array of raw texts as an array of values."""
+    return F.transform(texts, lambda text: typed(text, field_type))
+
+
+def type_fields(
+    rows: DataFrame, keep: Sequence[str], fields: Sequence[Field], texts_of: Callable[[Sequence[Field]], Column]
+) -> DataFrame:
+    """The ``keep`` columns and a typed column per field; ``texts_of`` gives some fields' raw texts.
+
+    Fields of one type are typed together as an array. One expression per field would add up to a
+    generated method too large for the JVM to compile, and Spark would run it interpreted.
+    """
+    groups = by_type(fields)
+    values = F.struct(*(each_typed(texts_of(group), kind).alias(f"{kind}s") for kind, group in groups.items()))
+    columns = (f"typed.{field.type}s[{groups[field.type].index(field)}] AS {field.column}" for field in fields)
+    return with_costly_column(rows, "typed", values).selectExpr(*keep, *columns)
+
+
 def stack_categories(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """One row per input row and category column, as ``column_name`` and ``category_value``."""
     others = [column for column in rows.columns if column not in categories]

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_date, with_date_folders
 from orderlake.functions.ids import record_id
-from orderlake.functions.json_members import parse_object, text_sql
-from orderlake.functions.values import finite_sql, typed_sql
-from orderlake.operators.columns import with_costly_column
+from orderlake.functions.json_members import parse_object, text_of
+from orderlake.operators.columns import type_fields, with_costly_column
 from orderlake.schema import EVENT_FIELDS, Field
 
 _WIRE_FORMAT = {
@@ -26,22 +25,29 @@ def stamp_events(lines: DataFrame, publishing: uuid.UUID) -> DataFrame:
     return lines.withColumns({"event_id": record_id(publishing), "event_time": F.current_timestamp()})
 
 
-def encode_events(events: DataFrame) -> DataFrame:
-    """``event_id``, ``message_key`` and ``message_value`` of each event, the last two as UTF-8.
+def encode_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, ``event_id``, and the UTF-8 ``message_key`` and ``message_value``.
 
     JSON has no spelling for NaN or infinity, so such members are left out, like nulls.
     """
-    members = (
-        f"{finite_sql(field.column) if field.type == 'float' else field.column} AS {field.json_name}"
-        for field in EVENT_FIELDS
-    )
+    members = ", ".join(f"{_written(field)} AS {field.json_name}" for field in EVENT_FIELDS)
     return events.select(
+        *keep,
         "event_id",
         F.expr("binary(string(customer_id)) AS message_key"),
-        F.to_json(F.expr(f"struct({', '.join(members)})"), _WIRE_FORMAT).cast("binary").alias("message_value"),
+        F.to_json(F.expr(f"struct({members})"), _WIRE_FORMAT).cast("binary").alias("message_value"),
     )
 
 
+def _written(field: Field) -> str:
+    return f"if(abs({field.column}) < float('inf'), {field.column}, NULL)" if field.type == "float" else field.column
+
+
+def members_of(fields: Sequence[Field]) -> Column:
+    """Some of the ``members`` that ``with_members`` adds, as an array."""
+    return F.expr("array({})".format(", ".join(f"members.{field.json_name}" for field in fields)))
+
+
 def with_members(messages: DataFrame, fields: Sequence[Field] = EVENT_FIELDS) -> DataFrame:
     """Add ``members``: the given fields as written, or null if the value is not a JSON object."""
     members_type = "struct<{}>".format(", ".join(f"{field.json_name}: string" for field in fields))
@@ -54,9 +60,7 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A blank or unreadable member is null and leaves the others intact. A value that is not a JSON
     object gives 55 nulls.
     """
-    texts = (f"{text_sql(f'members.{field.json_name}')} AS {field.column}" for field in EVENT_FIELDS)
-    typed = (f"{typed_sql(field.column, field.type)} AS {field.column}" for field in EVENT_FIELDS)
-    return with_members(messages).selectExpr(*keep, *texts).selectExpr(*keep, *typed)
+    return type_fields(with_members(messages), keep, EVENT_FIELDS, lambda some: F.transform(members_of(some), text_of))
 
 
 def bronze_rows(messages: DataFrame, clock: Column | None = None) -> DataFrame:

@@ -4,22 +4,27 @@ Input is one row per record: ``file_name``, ``record_no`` (0 for the header) and
 Every file is read by its own header, and a file's records never have to meet in one task.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.csv_cells import split_cells
-from orderlake.functions.values import typed_sql
-from orderlake.operators.columns import with_costly_column
+from orderlake.operators.columns import each_typed, type_fields, with_costly_column
 from orderlake.operators.keyed import join_lookup
-from orderlake.schema import ORDER_FIELDS
+from orderlake.schema import ORDER_FIELDS, Field, by_type
 from orderlake.session import materialize
 
 _IS_DATA = "record_no <> 0 AND length(record_bytes) > 0"
 _IS_HEADER = "record_no = 0 AND length(record_bytes) > 0"
 
 
+def _texts(values: Iterable[str]) -> Column:
+    return F.expr("array({})".format(", ".join(f"'{value}'" for value in values)))
+
+
 def _expected_headers() -> Column:
-    return F.expr("array({})".format(", ".join(f"'{field.header}'" for field in ORDER_FIELDS)))
+    return _texts(field.header for field in ORDER_FIELDS)
 
 
 def inspect_files(records: DataFrame) -> DataFrame:
@@ -50,22 +55,18 @@ def inspect_files(records: DataFrame) -> DataFrame:
     )
 
 
-def _bind_cells(records: DataFrame, files: DataFrame) -> DataFrame:
-    """The data records of accepted files, with one text column per order field; null if blank."""
-    layouts = files.where("accepted").select(
-        "file_name",
-        F.size("headers").alias("width"),
-        F.transform(_expected_headers(), lambda name: (F.array_position("headers", name) - 1).cast("int")).alias("at"),
-    )
+def _with_cells(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The data records of accepted files, with their ``cells`` and the ``places`` of the fields."""
+    places = F.transform(_expected_headers(), lambda name: (F.array_position("headers", name) - 1).cast("int"))
+    layouts = files.where("accepted").select("file_name", F.size("headers").alias("width"), places.alias("places"))
     placed = join_lookup(records.where(_IS_DATA), layouts, ["file_name"])
-    cells = (f"get(cells, at[{index}])" for index in range(len(ORDER_FIELDS)))
-    return with_costly_column(placed, "cells", split_cells("record_bytes")).selectExpr(
-        "file_name",
-        "record_no",
-        "record_bytes",
-        "size(cells) - width AS surplus_cells",
-        *(f"CASE WHEN {cell} <> '' THEN {cell} END AS {field.column}" for cell, field in zip(cells, ORDER_FIELDS)),
-    )
+    return with_costly_column(placed, "cells", split_cells("record_bytes"))
+
+
+def _cells_of(fields: Sequence[Field]) -> Column:
+    """The cells of some fields as an array, with null for an empty or missing one."""
+    places = ", ".join(f"places[{ORDER_FIELDS.index(field)}]" for field in fields)
+    return F.expr(f"transform(array({places}), place -> if(get(cells, place) = '', NULL, get(cells, place)))")
 
 
 def order_lines(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -73,8 +74,7 @@ def order_lines(records: DataFrame, files: DataFrame) -> DataFrame:
 
     ``files`` is the result of ``inspect_files``. Nothing is validated and repeats stay.
     """
-    typed = (f"{typed_sql(field.column, field.type)} AS {field.column}" for field in ORDER_FIELDS)
-    return _bind_cells(records, files).selectExpr("file_name", "record_no", *typed)
+    return type_fields(_with_cells(records, files), ("file_name", "record_no"), ORDER_FIELDS, _cells_of)
 
 
 def faulty_records(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -82,16 +82,18 @@ def faulty_records(records: DataFrame, files: DataFrame) -> DataFrame:
 
     A fault is an unreadable cell, named by its field, or a record that is ``_short`` or ``_long``.
     """
-    unreadable = (
-        f"CASE WHEN {field.column} IS NOT NULL AND {typed_sql(field.column, field.type)} IS NULL "
-        f"THEN struct('{field.column}' AS field_name, {field.column} AS cell_text) END"
-        for field in ORDER_FIELDS
-        if field.type != "string"
-    )
-    ragged = (
-        "CASE WHEN surplus_cells <> 0 "
-        "THEN struct(if(surplus_cells < 0, '_short', '_long') AS field_name, string(NULL) AS cell_text) END"
-    )
-    faults = F.array_compact(F.expr(f"array({ragged}, {', '.join(unreadable)})"))
-    checked = with_costly_column(_bind_cells(records, files), "faults", faults)
+    ragged = F.expr("""CASE WHEN size(cells) = width THEN array() ELSE
+        array(struct(if(size(cells) < width, '_short', '_long') AS field_name, string(NULL) AS cell_text)) END""")
+    unreadable = (_unreadable(fields, kind) for kind, fields in by_type(ORDER_FIELDS).items() if kind != "string")
+    checked = with_costly_column(_with_cells(records, files), "faults", F.concat(ragged, *unreadable))
     return checked.where("size(faults) > 0").select("file_name", "record_no", "record_bytes", "faults")
+
+
+def _unreadable(fields: Sequence[Field], field_type: str) -> Column:
+    cells = F.arrays_zip(
+        _texts(field.column for field in fields).alias("field_name"),
+        _cells_of(fields).alias("cell_text"),
+        each_typed(_cells_of(fields), field_type).alias("value"),
+    )
+    lost = F.filter(cells, lambda cell: cell["cell_text"].isNotNull() & cell["value"].isNull())
+    return F.transform(lost, lambda cell: cell.dropFields("value"))

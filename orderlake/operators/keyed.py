@@ -38,8 +38,22 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) ->
 
 
 def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``known``. Meant for sides that hold each key once."""
-    return join_on(rows, known.select(*key), key, "left_anti")
+    """The rows whose key is not in ``known``, null being a key too. ``rows`` holds each key once."""
+    if len(key) > 1:
+        return join_on(rows, known.select(*key), key, "left_anti")
+    # A null-safe join would shuffle rows again that an aggregate has just placed by this very key.
+    null_is_known = known.where(F.isnull(*key)).selectExpr("count(*) > 0").scalar()
+    unknown = rows.join(known.select(*key), list(key), "left_anti").select(*rows.columns)
+    return unknown.where(F.isnotnull(*key) | ~null_is_known)
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a join side, and mark it for broadcast only if it is small."""
+    return F.broadcast(rows) if _size_in_bytes(rows) <= BROADCAST_BYTES else rows
 
 
 def join_lookup(
@@ -57,8 +71,7 @@ def join_lookup(
 
     The lookup is read more than once, so materialize one that is costly to compute.
     """
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= broadcast_bytes:
+    if _size_in_bytes(lookup) <= broadcast_bytes:
         return join_on(rows, F.broadcast(lookup), key, "inner")
     hot = materialize(rows.groupBy(*key).count().orderBy(F.desc("count"), *key).limit(hot_keys).select(*key))
     hot_lookup = join_on(lookup, F.broadcast(hot), key, "left_semi")

@@ -64,7 +64,8 @@ def new_events(bronze: DataFrame, history: DataFrame, columns: Sequence[str] = L
 
 def silver_rows(lines: DataFrame) -> DataFrame:
     """Order lines as silver stores them, in the folders of their order date."""
-    return with_date_folders(lines.select(*LINE_COLUMNS), "order_date")
+    present = lines.columns
+    return with_date_folders(lines.select(*(column for column in LINE_COLUMNS if column in present)), "order_date")
 
 
 def recency() -> Column:

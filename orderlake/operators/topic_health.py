@@ -1,24 +1,30 @@
 """What is wrong with the messages in a topic, and how they load its partitions."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_members import is_blank_sql, parse_object, text_sql
-from orderlake.functions.values import typed_sql
+from orderlake.functions.json_members import is_blank, parse_object, text_of
+from orderlake.functions.values import typed
 from orderlake.operators.columns import with_costly_column
-from orderlake.operators.events import with_members
-from orderlake.schema import EVENT_FIELDS, STAMP_FIELDS
+from orderlake.operators.events import members_of, with_members
+from orderlake.schema import EVENT_FIELDS, STAMP_FIELDS, Field, by_type
+
+_VERDICTS = ("absent", "blank", "unreadable", "typed")
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that yield no identifiable event, whole and with the ``reason``."""
-    reason = f"""CASE
-        WHEN coalesce(length(message_value), 0) = 0 THEN 'empty'
-        WHEN members IS NULL THEN 'unreadable'
-        WHEN members.Event_id IS NULL OR {is_blank_sql("members.Event_id")} THEN 'no_event_id' END"""
+    size, event_id = F.length("message_value"), F.col("members.Event_id")
+    reason = (
+        F.when(size.isNull() | (size == 0), "empty")
+        .when(F.isnull("members"), "unreadable")
+        .when(event_id.isNull() | is_blank(event_id), "no_event_id")
+    )
     return (
         with_members(messages, STAMP_FIELDS)
-        .selectExpr(*messages.columns, f"{reason} AS reason", "length(message_value) AS value_bytes")
+        .select(*messages.columns, reason.alias("reason"), size.alias("value_bytes"))
         .where("reason IS NOT NULL")
     )
 
@@ -28,29 +34,32 @@ def field_errors(messages: DataFrame) -> DataFrame:
 
     Verdicts are counted before the shuffle, so each task sends 55 rows.
     """
-    names = [field.json_name for field in EVENT_FIELDS]
-    texts = (f"{text_sql(f'members.{name}')} AS {name}" for name in names)
-    verdicts = (
-        f"CASE WHEN members.{name} IS NULL THEN 0 WHEN {is_blank_sql(f'members.{name}')} THEN 1 "
-        f"WHEN {typed_sql(name, field.type)} IS NULL THEN 2 ELSE 3 END"
-        for name, field in zip(names, EVENT_FIELDS)
-    )
-    kinds = ("absent_count", "blank_count", "unreadable_count", "typed_count")
-    judged = (
-        with_members(messages)
-        .where("members IS NOT NULL")
-        .selectExpr("members", *texts)
-        .selectExpr(f"posexplode(array({', '.join(verdicts)})) AS (place, verdict)")
-    )
-    every_field = messages.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "int(NULL)")
+    groups = by_type(EVENT_FIELDS)
+    names = [field.json_name for fields in groups.values() for field in fields]
+    verdicts = F.concat(*(_verdicts(fields, kind) for kind, fields in groups.items()))
+    judged = with_members(messages).where("members IS NOT NULL").select(F.posexplode(verdicts).alias("at", "verdict"))
+    every_field = messages.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "string(NULL)")
     return (
         judged.union(every_field)
-        .groupBy("place")
-        .agg(*(F.expr(f"count_if(verdict = {verdict}) AS {kind}") for verdict, kind in enumerate(kinds)))
-        .select(F.get(F.split(F.lit(",".join(names)), ","), "place").alias("field_name"), *kinds)
+        .groupBy("at")
+        .agg(*(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}_count") for verdict in _VERDICTS))
+        .select(F.get(F.split(F.lit(",".join(names)), ","), "at").alias("field_name"), "*")
+        .drop("at")
     )
 
 
+def _verdicts(fields: Sequence[Field], field_type: str) -> Column:
+    def verdict(member: Column) -> Column:
+        return (
+            F.when(member.isNull(), "absent")
+            .when(is_blank(member), "blank")
+            .when(typed(text_of(member), field_type).isNull(), "unreadable")
+            .otherwise("typed")
+        )
+
+    return F.transform(members_of(fields), verdict)
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level members that the event schema drops, and the known name each ``resembles``."""
     known = ", ".join(f"'{field.column}', '{field.json_name}'" for field in EVENT_FIELDS)

@@ -17,26 +17,30 @@ from orderlake.operators.refine import (
     silver_rows,
 )
 from orderlake.plans.publishing import SKIPPED_FILES, report_skipped
-from orderlake.schema import LINE_COLUMNS
+from orderlake.schema import LINE_COLUMNS, ORDER_COLUMNS
+from orderlake.session import cached, materialize
 from orderlake.sources.exports import Exports
 from orderlake.sources.lake import Lake
 from orderlake.sources.versions import VersionedTable
 
 
 def load_exports(exports: Exports, lake: Lake) -> DataFrame:
-    """Load valid order lines straight into silver, and return them as the exports had them.
+    """Load valid order lines straight into silver, and return the ``valid_records`` offered per day.
 
     A line's event id derives from its content, so a repeated record, a resent file and a second run
-    add nothing. The returned rows still hold the repeats.
+    add nothing.
     """
     records = exports.records()
     files = inspect_files(records)
     report_skipped(files, lake.report(SKIPPED_FILES))
-    valid = order_lines(records, files).where(is_valid()).drop("file_name", "record_no")
-    events = valid.withColumn("event_id", content_id()).dropDuplicates(list(EVENT_KEY))
-    now = F.current_timestamp()
-    lake.silver.append_missing(silver_rows(events.withColumns({"event_time": now, "ingestion_time": now})))
-    return valid
+    valid = order_lines(records, files).where(is_valid())
+    distinct = valid.groupBy(content_id().alias("event_id")).agg(
+        F.expr(f"first(struct({', '.join(ORDER_COLUMNS)})) AS line"), F.count("*").alias("records")
+    )
+    with cached(distinct.select("event_id", "line.*", "records")) as lines:
+        now = F.current_timestamp()
+        lake.silver.append_missing(silver_rows(lines.withColumns({"event_time": now, "ingestion_time": now})))
+        return materialize(lines.groupBy("order_date").agg(F.sum("records").alias("valid_records")))
 
 
 def merge_into_silver(bronze: DataFrame, lake: Lake) -> DataFrame:

@@ -3,7 +3,8 @@
 import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from orderlake.operators.events import encode_events, stamp_events
 from orderlake.operators.exports import faulty_records, inspect_files, order_lines
@@ -36,8 +37,9 @@ def report_skipped(files: DataFrame, table: VersionedTable | None) -> None:
     spark = files.sparkSession
     table = table or VersionedTable(Location(spark, scratch_path(spark, SKIPPED_FILES)))
     refused = files.where("NOT accepted").select("file_name", "missing_headers")
-    table.replace(refused)
-    if count := refused.count():
+    written = Observation()
+    table.replace(refused.observe(written, F.count("*").alias("files")))
+    if count := written.get["files"]:
         log.warning("Skipped %d export files that lack headers; they are listed in %s", count, table.root.uri)
 
 

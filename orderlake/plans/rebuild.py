@@ -46,8 +46,8 @@ def reconcile(lake: Lake) -> DataFrame:
     )
     stored = {
         "silver": (lake.silver.read(), "sales"),
-        SALES_SUMMARY.name: (lake.summary(SALES_SUMMARY).read(), "total_sales"),
-        CUSTOMER_SALES.name: (lake.summary(CUSTOMER_SALES).read(), "total_customer_sales"),
+        SALES_SUMMARY.name: (lake.read_summary(SALES_SUMMARY), "total_sales"),
+        CUSTOMER_SALES.name: (lake.read_summary(CUSTOMER_SALES), "total_customer_sales"),
     }
     for stage, (table, sales) in stored.items():
         stages = stages.union(table.agg(F.array(_figures(stage, F.lit(1), F.col(sales)))))

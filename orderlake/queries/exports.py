@@ -77,10 +77,9 @@ def export_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill silver from the exports, and compare per day the records offered with the lines stored."""
     lake = empty_lake(spark)
     offered = load_exports(order_export(spark, data_dir), lake)
-    records = offered.groupBy("order_date").agg(F.count("*").alias("valid_records"))
     stored = lake.silver.read().groupBy("order_date")
     loaded = stored.agg(F.count("*").alias("loaded_lines"), F.sum("sales").alias("total_sales"))
-    return join_on(records, loaded, ["order_date"], "inner")
+    return join_on(offered, loaded, ["order_date"], "inner")
 
 
 LOADED_EXPORTS_SQL = f"""

@@ -28,14 +28,13 @@ from orderlake.streaming.silver import start_silver
 
 def stored_figures(lake: Lake, summary: Summary) -> DataFrame:
     """A stored summary without its processing stamp."""
-    return lake.summary(summary).read().drop("processed_time")
+    return lake.read_summary(summary).drop("processed_time")
 
 
 def stacked_summaries(lake: Lake) -> DataFrame:
     """The three stored summaries in one frame, told apart by ``summary`` and keyed by ``group_key``."""
     tables = (
-        lake.summary(summary)
-        .read()
+        lake.read_summary(summary)
         .select(F.lit(summary.name).alias("summary"), F.col(*summary.key).cast("string").alias("group_key"), "*")
         .drop(*summary.key)
         for summary in GOLD_SUMMARIES

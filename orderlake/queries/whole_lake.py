@@ -114,7 +114,7 @@ def object_store_lake(spark: SparkSession, data_dir: str) -> DataFrame:
         "bronze/orders": lake.read_bronze(),
         "silver/orders": lake.silver.read(),
         "gold/orders": lake.gold("orders").read(),
-        **{f"gold/{summary.name}": lake.summary(summary).read() for summary in GOLD_SUMMARIES},
+        **{f"gold/{summary.name}": lake.read_summary(summary) for summary in GOLD_SUMMARIES},
     }
     counts = (rows.selectExpr(f"'{path}' AS table_path", "count(*) AS row_count") for path, rows in tables.items())
     return reduce(DataFrame.union, counts)

@@ -98,6 +98,14 @@ CATEGORY_COLUMNS = ("customer_segment", "market", "shipping_mode")
 PERSONAL_COLUMNS = ("customer_email", "customer_fname", "customer_lname", "customer_password", "customer_street")
 
 
+def by_type(fields: Iterable[Field]) -> dict[str, list[Field]]:
+    """The fields of each type, in their given order."""
+    groups: dict[str, list[Field]] = {}
+    for field in fields:
+        groups.setdefault(field.type, []).append(field)
+    return groups
+
+
 def _ddl(fields: Iterable[Field]) -> str:
     return ", ".join(f"{field.column} {field.type}" for field in fields)
 

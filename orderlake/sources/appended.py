@@ -6,6 +6,7 @@ A table has one writer at a time.
 """
 
 import secrets
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,6 @@ from orderlake.operators.keyed import absent_from
 from orderlake.sources.file_streams import Pace, follow_parquet
 from orderlake.sources.location import Location
 
-BATCH_WRITER = "batch"
-
 
 class AppendTable:
     """A folder of Parquet files with a declared schema and a key."""
@@ -34,24 +33,20 @@ class AppendTable:
         """Every row that was or will be appended, once."""
         return follow_parquet(self.root, self.schema, pace)
 
-    def append(self, rows: DataFrame, writer: str = BATCH_WRITER) -> None:
-        """Add rows whose keys the caller knows to be new."""
-        (self.root / "_writers" / writer).mark()
+    def append(self, rows: DataFrame, writer: str | None = None) -> None:
+        """Add rows whose keys the caller knows to be new. A stream gives its name as ``writer``."""
+        (self.root / "_writers" / (writer or uuid.uuid4().hex)).mark()
         self._write(rows)
 
-    def append_missing(self, rows: DataFrame, writer: str = BATCH_WRITER) -> None:
+    def append_missing(self, rows: DataFrame, writer: str | None = None) -> None:
         """Add the rows whose key the table lacks. Safe to repeat, also after a failure."""
-        self.append(absent_from(rows, self.read(), self.key) if self._has_files() else rows, writer)
+        self.append(absent_from(rows, self.read(), self.key) if self.has_files() else rows, writer)
 
-    def claim(self, writer: str) -> bool:
-        """Sign in as a writer. Returns whether every row so far came from this same writer."""
-        writers = self.root / "_writers"
-        if not writers.exists() and self._has_files():
-            (writers / BATCH_WRITER).mark()
-        (writers / writer).mark()
-        return writers.names() == [writer]
+    def writers(self) -> list[str]:
+        """One name for each stream and each single job that has appended."""
+        return (self.root / "_writers").names()
 
-    def _has_files(self) -> bool:
+    def has_files(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in self.root.names())
 
     def _write(self, rows: DataFrame, folders: Sequence[str] = ()) -> None:

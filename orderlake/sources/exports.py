@@ -15,7 +15,9 @@ from orderlake.functions.csv_cells import EXPORT_ENCODING, ends_inside_quotes
 from orderlake.schema import RECORD_SCHEMA
 from orderlake.sources.file_streams import Pace, follow, follow_parquet
 from orderlake.sources.location import Location
+from orderlake.sources.spreading import spread_if_small
 
+_RECORD = ["file_name", "record_no"]
 _SPLIT = ["file_name", "split_start"]
 
 
@@ -28,6 +30,10 @@ class Exports:
 
     def records(self) -> DataFrame:
         """The records of all files that are there now."""
+        records = self._read()
+        return spread_if_small(records, _RECORD, self.location, records.inputFiles())
+
+    def _read(self) -> DataFrame:
         reader = self.location.spark.read
         if self._is_archive:
             return reader.schema(RECORD_SCHEMA).parquet(self.location.uri)
@@ -39,7 +45,8 @@ class Exports:
         An export must arrive whole: as one CSV file, or within one batch of archive files.
         """
         if self._is_archive:
-            return follow_parquet(self.location, RECORD_SCHEMA, pace)
+            records = follow_parquet(self.location, RECORD_SCHEMA, pace)
+            return spread_if_small(records, _RECORD, self.location, self._read().inputFiles())
         reader = self.location.spark.readStream.format("text").option("lineSep", "\n")
         return _lines(follow(reader, self.location, pace))
 

@@ -42,6 +42,11 @@ class Lake:
     def summary(self, summary: Summary) -> VersionedTable:
         return self.gold(summary.name, summary.key)
 
+    def read_summary(self, summary: Summary) -> DataFrame:
+        """A summary's latest snapshot, with its ``processed_time``; empty until a first row arrives."""
+        table = self.summary(summary)
+        return table.read() if table.exists() else summary.compute(self.spark.read.schema(SILVER_SCHEMA).parquet())
+
     def report(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
         """A table about the running of the lake itself, such as the files that were skipped."""
         return VersionedTable(self.root / "reports" / name, key)

@@ -30,6 +30,10 @@ class Location:
         files, path = self._resolve()
         return files.isFile(path)
 
+    def size(self) -> int:
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         files, path = self._resolve()
@@ -45,5 +49,6 @@ class Location:
         return files.createNewFile(path)
 
     def remove(self) -> None:
+        """Remove this path. It is only for what the caller has made itself in the same run."""
         files, path = self._resolve()
         files.delete(path, True)

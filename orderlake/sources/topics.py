@@ -13,6 +13,7 @@ from orderlake.schema import MESSAGE_SCHEMA
 from orderlake.sources.appended import AppendTable
 from orderlake.sources.file_streams import Pace
 from orderlake.sources.location import Location
+from orderlake.sources.spreading import spread_if_small
 
 KAFKA_SCHEME = "kafka://"
 
@@ -77,7 +78,9 @@ class FolderTopic:
 
         Equal keys share a partition. Offsets have gaps and rise from one publishing to the next.
         """
-        next_offset = self._table.read().selectExpr("coalesce(max(topic_offset) + 1, 0)").first()[0]
+        next_offset = 0
+        if self._table.has_files():
+            next_offset = self._table.read().selectExpr("coalesce(max(topic_offset) + 1, 0)").first()[0]
         route = F.hash(F.coalesce("message_key", F.col("event_id").cast("binary")))
         placed = messages.select(
             F.pmod(route, F.lit(self.partitions)).alias("topic_partition"),
@@ -87,15 +90,20 @@ class FolderTopic:
             "message_value",
             "event_id",
         )
-        (self._table.append_missing if is_retry else self._table.append)(placed)
+        (self._table.append_missing if is_retry else self._table.append)(placed, writer="publisher")
 
     def read(self) -> DataFrame:
         """All messages that the folder holds now."""
-        return self._table.read().drop("event_id")
+        stored = self._table.read()
+        return self._for_parsing(stored, stored)
 
     def stream(self, pace: Pace) -> DataFrame:
         """All messages, from the earliest one on a first start and from the checkpoint afterwards."""
-        return self._table.stream(pace).drop("event_id")
+        return self._for_parsing(self._table.stream(pace), self._table.read())
+
+    def _for_parsing(self, messages: DataFrame, stored: DataFrame) -> DataFrame:
+        position = ("topic_partition", "topic_offset")
+        return spread_if_small(messages.drop("event_id"), position, self._table.root, stored.inputFiles())
 
 
 Topic = KafkaTopic | FolderTopic

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.keyed import absent_from, last_per_key
+from orderlake.operators.keyed import broadcast_if_small, join_on, last_per_key
 from orderlake.sources.location import Location
 
 FULL = "full"
@@ -124,10 +124,13 @@ class VersionedTable:
             return self.read_version(base)
         if not self.key:
             raise ValueError(f"{self.root.uri} has been upserted, so reading it takes its key")
-        folders = (self.versions.folder(version).uri for version in changes)
-        changed = self.root.spark.read.option("basePath", self.root.uri).parquet(*folders)
+        folders = [self.versions.folder(version) for version in changes]
+        stored = self.read_version(base)
+        reader = self.root.spark.read.schema(f"{stored.schema.toDDL()}, version string")
+        changed = reader.option("basePath", self.root.uri).parquet(*(folder.uri for folder in folders))
         latest = changed if len(changes) == 1 else last_per_key(changed, self.key, F.col("version"))
-        return absent_from(self.read_version(base), changed, self.key).unionByName(latest.drop("version"))
+        changed_keys = broadcast_if_small(changed.select(*self.key))
+        return join_on(stored, changed_keys, self.key, "left_anti").unionByName(latest.drop("version"))
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows that one commit wrote."""

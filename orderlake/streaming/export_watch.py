@@ -34,18 +34,18 @@ def start_export_watch(exports: Exports, topic: Topic, lake: Lake, pace: Pace =
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(exports.records_of(batch)) as records:
             files = inspect_files(records)
-            lines = order_lines(records, files)
-            messages = encode_events(stamp_events(lines, deliveries.stream_id))
-            topic.publish(messages, is_retry=not deliveries.begin(batch_id))
-            log(_log_entries(files, lines), batch_id)
+            events = stamp_events(order_lines(records, files), deliveries.stream_id)
+            with cached(encode_events(events, keep=("file_name", "sales"))) as messages:
+                topic.publish(messages, is_retry=not deliveries.begin(batch_id))
+                log(_log_entries(files, messages), batch_id)
 
     return start_batches(exports.stream(pace), handle, checkpoint, pace)
 
 
-def _log_entries(files: DataFrame, lines: DataFrame) -> DataFrame:
-    published = lines.groupBy("file_name").agg(
+def _log_entries(files: DataFrame, messages: DataFrame) -> DataFrame:
+    published = messages.groupBy("file_name").agg(
         F.count("*").alias("published_messages"),
-        F.count_if(F.isnull("customer_id")).alias("keyless_messages"),
+        F.count_if(F.isnull("message_key")).alias("keyless_messages"),
         F.sum("sales").alias("total_sales"),
     )
     return (

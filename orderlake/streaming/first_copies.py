@@ -44,11 +44,17 @@ def unseen(settled: DataFrame) -> DataFrame:
     return settled.where("copies_now = copies_ever").drop("copies_now", "copies_ever")
 
 
-def start_first_copies(rows: DataFrame, handle: BatchHandler, checkpoint: Location, pace: Pace) -> StreamingQuery:
-    """Hand each event's first copy to ``handle``. No id is forgotten, and null ids are one id."""
+def start_first_copies(
+    rows: DataFrame, handle: BatchHandler, checkpoint: Location, pace: Pace, known: DataFrame | None = None
+) -> StreamingQuery:
+    """Hand each event's first copy to ``handle``. No id is forgotten, and null ids are one id.
+
+    ``known`` is a stream of further ids that are to count as seen.
+    """
 
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         handle(unseen(settle(batch, EVENT_KEY)), batch_id)
 
-    counted = with_running_counts(rows, rows, EVENT_KEY)
+    ids = rows if known is None else rows.select(*EVENT_KEY).union(known)
+    counted = with_running_counts(rows, ids, EVENT_KEY)
     return start_batches(counted, handle_new, checkpoint, pace, mode="update", large_state=True)

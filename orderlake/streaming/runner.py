@@ -17,6 +17,8 @@ _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_DIVISOR = 16
 _POLL_SECONDS = 0.1
 
 
@@ -42,11 +44,16 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each batch of a stream to ``handle``, which must tolerate getting a batch again.
 
-    ``large_state`` keeps state in RocksDB instead of on the heap, unless the session names a store.
+    ``large_state`` is for state that grows with the data. It is kept in RocksDB instead of on the
+    heap, unless the session names a store. Other state is a few pre-aggregated groups and gets a
+    fraction of the session's shuffle partitions, since each partition writes files in every batch.
     """
     spark: SparkSession = rows.sparkSession
-    on_disk = large_state and spark.conf.get(_STATE_STORE, None) is None
-    with overriding(spark, _STATE_ON_DISK if on_disk else {}):
+    if large_state:
+        settings = {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
+    else:
+        settings = {_PARTITIONS: str(max(2, int(spark.conf.get(_PARTITIONS)) // _SMALL_STATE_DIVISOR))}
+    with overriding(spark, settings if mode != "append" else {}):
         return _start(rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, pace)
 
 

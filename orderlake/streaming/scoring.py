@@ -14,7 +14,7 @@ from orderlake.sources.appended import AppendTable
 from orderlake.sources.file_streams import CATCH_UP, Pace
 from orderlake.sources.lake import Lake
 from orderlake.streaming.first_copies import start_first_copies
-from orderlake.streaming.sinks import add_up, append_once
+from orderlake.streaming.sinks import Appender, add_up
 
 _PREDICTION_SCHEMA = "event_id string, order_date date, sales float, prediction double, model_version string"
 _ERROR_MEANS = {
@@ -43,13 +43,13 @@ class LiveModel:
     def start_scoring(self, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Append one prediction per event, made from its first copy that can be scored."""
         checkpoint = self.lake.checkpoint("predictions")
-        append = append_once(self.predictions, checkpoint)
+        append = Appender(self.predictions, checkpoint)
 
         def handle(events: DataFrame, batch_id: int) -> None:
             version = F.lit(self.version).alias("model_version")
             append(events.select("event_id", "order_date", LABEL, "prediction", version), batch_id)
 
-        return start_first_copies(self._scored_stream(pace), handle, checkpoint, pace)
+        return start_first_copies(self._scored_stream(pace), handle, checkpoint, pace, append.foreign_keys())
 
     def start_error_watch(self, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Keep the model's bias and RMSE per ingestion day current."""

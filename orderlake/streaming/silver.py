@@ -1,17 +1,19 @@
 """From bronze into silver."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.refine import rejected_rows, silver_rows, valid_copies
-from orderlake.schema import DATE_FOLDERS
+from orderlake.schema import DATE_FOLDERS, LINE_COLUMNS
 from orderlake.session import cached
 from orderlake.sources.dated import DatedTable
 from orderlake.sources.file_streams import CATCH_UP, Pace
 from orderlake.sources.lake import Lake
 from orderlake.streaming.first_copies import settle, start_first_copies, unseen, with_running_counts
 from orderlake.streaming.runner import start_appending, start_batches
-from orderlake.streaming.sinks import add_up, append_once
+from orderlake.streaming.sinks import Appender, add_up
 
 REJECTS = "rejected_orders"
 DROPPED_ROWS = "silver_dropped_rows"
@@ -21,18 +23,27 @@ _STAMPS = ("event_id", "event_time")
 _IS_STAMPED = "event_id IS NOT NULL AND event_time IS NOT NULL"
 
 
-def start_silver(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Append the first valid copy of each bronze event to silver, however late it comes."""
+def start_silver(lake: Lake, pace: Pace = CATCH_UP, withhold: Sequence[str] = ()) -> StreamingQuery:
+    """Append the first valid copy of each bronze event to silver, however late it comes.
+
+    Columns in ``withhold``, such as ``PERSONAL_COLUMNS``, are not stored and so read as null.
+    """
     checkpoint = lake.checkpoint("silver")
-    append = append_once(lake.silver, checkpoint)
+    append = Appender(lake.silver, checkpoint)
 
     def handle(events: DataFrame, batch_id: int) -> None:
         append(silver_rows(events), batch_id)
 
-    return start_first_copies(valid_copies(lake.stream_bronze(pace)), handle, checkpoint, pace)
+    return start_first_copies(_valid_stream(lake, pace, withhold), handle, checkpoint, pace, append.foreign_keys())
+
+
+def _valid_stream(lake: Lake, pace: Pace, withhold: Sequence[str]) -> DataFrame:
+    return valid_copies(lake.stream_bronze(pace), [column for column in LINE_COLUMNS if column not in withhold])
 
 
-def start_bounded_silver(lake: Lake, horizon: str = DEFAULT_HORIZON, pace: Pace = CATCH_UP) -> StreamingQuery:
+def start_bounded_silver(
+    lake: Lake, horizon: str = DEFAULT_HORIZON, pace: Pace = CATCH_UP, withhold: Sequence[str] = ()
+) -> StreamingQuery:
     """Like ``start_silver``, but remember an event only for ``horizon`` of event time.
 
     State stops growing. The price is that an event is known by its id and time together, and that
@@ -40,7 +51,7 @@ def start_bounded_silver(lake: Lake, horizon: str = DEFAULT_HORIZON, pace: Pace
     report counts them.
     """
     checkpoint = lake.checkpoint("bounded_silver")
-    append = append_once(DatedTable(lake.silver.root, lake.silver.schema, _STAMPS), checkpoint)
+    append = Appender(DatedTable(lake.silver.root, lake.silver.schema, _STAMPS), checkpoint)
     count = add_up(lake.report(DROPPED_ROWS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -48,9 +59,9 @@ def start_bounded_silver(lake: Lake, horizon: str = DEFAULT_HORIZON, pace: Pace
             append(silver_rows(unseen(settled)), batch_id)
             count(_fates(settled), batch_id)
 
-    rows = valid_copies(lake.stream_bronze(pace))
-    remembered = rows.where(_IS_STAMPED).withWatermark("event_time", horizon)
-    counted = with_running_counts(rows, remembered, _STAMPS)
+    rows = _valid_stream(lake, pace, withhold)
+    stamps = rows.select(*_STAMPS).union(append.foreign_keys()).where(_IS_STAMPED)
+    counted = with_running_counts(rows, stamps.withWatermark("event_time", horizon), _STAMPS)
     return start_batches(counted, handle, checkpoint, pace, mode="update", large_state=True)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.sources.appended import AppendTable
+from orderlake.sources.file_streams import CATCH_UP, follow_parquet
 from orderlake.sources.location import Location
 from orderlake.sources.versions import VersionedTable
 from orderlake.streaming.runner import BatchHandler
@@ -38,20 +39,38 @@ class Deliveries:
         return True
 
 
-def append_once(table: AppendTable, checkpoint: Location) -> BatchHandler:
-    """Append batches whose keys are new to the stream.
+class Appender:
+    """Appends the batches of a stream that keeps the table's keys in its state.
 
-    The stored keys are consulted only when the stream's own state cannot know them: for a repeated
-    batch, or because a backfill or an earlier checkpoint has also written to the table.
+    Rows that a backfill or an earlier checkpoint has stored are unknown to that state. They are
+    handed to it once, through ``foreign_keys``, so that batches need not be joined with the table.
+    That is left for a batch that may be a repeat.
     """
-    deliveries = Deliveries(checkpoint)
-    writer = deliveries.stream_id.hex
 
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        all_new = deliveries.begin(batch_id) & table.claim(writer)
-        (table.append if all_new else table.append_missing)(rows, writer)
-
-    return handle
+    def __init__(self, table: AppendTable, checkpoint: Location):
+        self._table = table
+        self._deliveries = Deliveries(checkpoint)
+        self._name = self._deliveries.stream_id.hex
+        self._foreign = checkpoint / "foreign_keys"
+        others = uuid.uuid5(uuid.NAMESPACE_OID, ",".join(name for name in table.writers() if name != self._name))
+        self._in_state = checkpoint / "writers_in_state" / others.hex
+        self._state_lags = not self._in_state.exists() and table.has_files()
+        if self._state_lags:
+            table.read().select(*table.key).write.mode("append").parquet(self._foreign.uri)
+        else:
+            self._in_state.mark()
+
+    def foreign_keys(self) -> DataFrame:
+        """A stream of the keys that others have stored. Its first new batch takes them all."""
+        return follow_parquet(self._foreign, self._table.schema, CATCH_UP).select(*self._table.key)
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        if self._deliveries.begin(batch_id) and not self._state_lags:
+            self._table.append(rows, self._name)
+            return
+        self._table.append_missing(rows, self._name)
+        self._in_state.mark()
+        self._state_lags = False
 
 
 def _is_committed(table: VersionedTable, rows: DataFrame, batch_id: int) -> bool:

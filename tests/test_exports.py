@@ -149,12 +149,12 @@ def test_loading_again_adds_nothing(lake, folder, tmp_path):
         {"sales": "0"},
     )
     write_csv(tmp_path / "exports/a.csv", content)
-    assert load_exports(Exports(folder / "exports"), lake).count() == 4
+    assert_rows(load_exports(Exports(folder / "exports"), lake), [(SUNDAY, 3), (None, 1)])
     first_run = rows_of(lake.silver.read())
     assert len(first_run) == 3
 
     write_csv(tmp_path / "exports/a_again.csv", content)
-    assert load_exports(Exports(folder / "exports"), lake).count() == 8
+    assert_rows(load_exports(Exports(folder / "exports"), lake), [(SUNDAY, 6), (None, 2)])
     assert_rows(lake.silver.read(), first_run)
 
 

@@ -22,7 +22,8 @@ from orderlake.plans.backfill import merge_into_silver
 from orderlake.plans.end_to_end import own_topic, start_layers, topic_to_gold
 from orderlake.plans.rebuild import reconcile
 from orderlake.queries.gold import stored_figures
-from orderlake.schema import MESSAGE_SCHEMA
+from orderlake.schema import MESSAGE_SCHEMA, PERSONAL_COLUMNS
+from orderlake.sources.dated import DatedTable
 from orderlake.sources.file_streams import Pace
 from orderlake.streaming.bronze import DEAD_LETTERS, start_dead_letters
 from orderlake.streaming.gold import hourly_sales_table, start_gold, start_hourly_sales
@@ -103,6 +104,32 @@ def test_lost_checkpoints_double_nothing(lake):
     assert_rows(stored_figures(lake, CUSTOMER_SALES), [(0, 60.0, 30.0), (7, 140.0, 70.0)])
 
 
+def test_stored_ids_enter_the_state_once_instead_of_being_joined_to_every_batch(spark, lake, monkeypatch):
+    merge_into_silver(frame(spark, [line("e1"), line(None)]), lake)
+    joins = []
+    join = DatedTable.append_missing
+    monkeypatch.setattr(DatedTable, "append_missing", lambda *arguments: joins.append(join(*arguments)))
+    for deliveries in (["e2", "e1"], [None, "e3"]):
+        for event_id in deliveries:
+            land(lake.bronze, [line(event_id, sales=5.0)])
+        wait_for([start_silver(lake, Pace(files_per_batch=1))])
+    assert_rows(silver_sales(lake), [("e1", 20.0), (None, 20.0), ("e2", 5.0), ("e3", 5.0)])
+    assert len(joins) == 1
+
+
+def test_withheld_columns_never_reach_silver(spark, lake):
+    land(lake.bronze, [line("e1", customer_street="1 Made-up Street", customer_city="Kept")])
+    wait_for([start_silver(lake, withhold=PERSONAL_COLUMNS)])
+    assert set(spark.read.parquet(lake.silver.root.uri).columns).isdisjoint(PERSONAL_COLUMNS)
+    assert_rows(lake.silver.read().select("customer_street", "customer_city"), [(None, "Kept")])
+
+
+def test_gold_is_empty_while_no_valid_line_has_come(lake):
+    land(lake.root / "topic", message_rows([payload("e1", Sales=0)]), MESSAGE_SCHEMA)
+    topic_to_gold(own_topic(lake), lake)
+    assert [row.row_count for row in reconcile(lake).orderBy("stage").collect()] == [1, 0, 0, 0, 0]
+
+
 def test_backfill_and_compaction_between_two_runs_reach_gold_once(spark, lake):
     land(lake.bronze, [line("e1")])
     wait_for([start_silver(lake)])

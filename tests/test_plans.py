@@ -8,11 +8,14 @@ import pytest
 
 from orderlake.operators.events import bronze_rows
 from orderlake.operators.exports import inspect_files, order_lines
-from orderlake.operators.refine import is_valid, refine
+from orderlake.operators.refine import is_valid, new_events, refine
 from orderlake.operators.summaries import SALES_SUMMARY
 from orderlake.operators.topic_health import dead_letters, field_errors
 from orderlake.queries import audits, messages, model, outlook, reports
-from orderlake.queries.dataset import bronze_orders, order_export, order_topic
+from orderlake.queries.dataset import bronze_orders, order_topic, silver_orders
+from orderlake.schema import MESSAGE_SCHEMA
+from orderlake.sources.topics import FolderTopic
+from tests.builders import frame, message_rows
 
 READ_ONLY_QUERIES = [
     audits.validation_funnel,
@@ -61,12 +64,26 @@ def test_a_message_is_parsed_once(spark, data_dir, operator):
 
 
 def test_export_records_are_split_once_and_never_gathered_by_file(spark, data_dir):
-    records = order_export(spark, data_dir).records()
+    records = spark.read.parquet(f"{data_dir}/order_export.parquet")
     plan = plan_of(order_lines(records, inspect_files(records)).where(is_valid()))
     assert plan.count("regexp_extract_all(") == 1
     assert "hashpartitioning" not in plan
 
 
+def test_only_input_too_small_to_occupy_the_cores_is_shuffled_for_parsing(spark, folder):
+    cores = spark.sparkContext.defaultParallelism
+    stored = frame(spark, message_rows([b"{}"] * cores), MESSAGE_SCHEMA).coalesce(1)
+    stored.write.parquet((folder / "one").uri)
+    stored.write.option("maxRecordsPerFile", 1).parquet((folder / "many").uri)
+    assert ("Exchange" in plan_of(bronze_rows(FolderTopic(folder / "one").read()))) == (cores > 2)
+    assert "Exchange" not in plan_of(bronze_rows(FolderTopic(folder / "many").read()))
+
+
+def test_finding_new_events_shuffles_each_side_once(spark, data_dir):
+    plan = plan_of(new_events(bronze_orders(spark, data_dir), silver_orders(spark, data_dir)))
+    assert plan.count("hashpartitioning(") == 2
+
+
 @pytest.mark.parametrize("query", READ_ONLY_QUERIES, ids=lambda query: query.__name__)
 def test_no_python_and_no_cross_join(spark, data_dir, query):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(query(spark, data_dir)))

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlake.functions.dates import utc_date, utc_hour, with_calendar_features
-from orderlake.functions.values import all_finite, typed_sql
+from orderlake.functions.values import all_finite, typed
 from tests import plain_python
 from tests.builders import INFINITY, NAN, SUNDAY, at, day, frame
 from tests.comparison import assert_rows, rows_of
@@ -38,7 +38,7 @@ UNREADABLE = {
 
 def read_as(spark, texts, field_type):
     rows = frame(spark, [(text,) for text in texts], "raw string")
-    return dict(rows_of(rows.selectExpr("raw", typed_sql("raw", field_type))))
+    return dict(rows_of(rows.select("raw", typed(rows.raw, field_type))))
 
 
 @pytest.mark.parametrize("field_type", MEANINGS)
@@ -61,9 +61,9 @@ def test_typing_agrees_with_the_standard_library(spark, texts):
         assert read_as(spark, texts, field_type) == {text: plain_python.typed(text, field_type) for text in texts}
 
 
-def test_an_unknown_type_is_refused():
+def test_an_unknown_type_is_refused(spark):
     with pytest.raises(ValueError, match="decimal"):
-        typed_sql("raw", "decimal")
+        read_as(spark, ["1"], "decimal")
 
 
 def test_all_finite_is_never_null(spark):
