@@ -29,7 +29,7 @@ from orderlake.sources.object_store import BUCKET_VARIABLE, configured_root, sto
 from orderlake.sources.topics import Topic, open_topic
 from orderlake.streaming.bronze import start_bronze, start_dead_letters
 from orderlake.streaming.export_watch import start_export_watch
-from orderlake.streaming.gold import start_gold, start_hourly_sales, start_ingestion_lag
+from orderlake.streaming.gold import start_gold, start_hourly_sales, start_ingestion_lag, start_live_forecast
 from orderlake.streaming.runner import wait_for
 from orderlake.streaming.scoring import LiveModel
 from orderlake.streaming.silver import start_bounded_silver, start_rejects, start_silver
@@ -75,6 +75,7 @@ JOB_ARGUMENTS = {
     "tune": MODEL,
     "retrain": (*MODEL, *FOREST),
     "score": PACE,
+    "forecast": PACE,
     "load": ("exports",),
     "merge": (),
     "rebuild": (),
@@ -170,6 +171,10 @@ class Jobs:
         live = LiveModel(self.lake)
         wait_for(start(self._pace()) for start in (live.start_scoring, live.start_error_watch))
 
+    def forecast(self) -> None:
+        """Renew the four-week sales forecast after each batch of silver."""
+        wait_for([start_live_forecast(self.lake, self._pace())])
+
     def load(self) -> None:
         """Backfill silver straight from exports; a resent file or a second run adds nothing."""
         load_exports(self._exports(), self.lake)
@@ -212,7 +217,8 @@ class Jobs:
     def _topic(self) -> Topic:
         if not self.options.topic:
             return end_to_end.own_topic(self.lake)
-        return open_topic(self.spark, self.options.topic, dict(pair.split("=", 1) for pair in self.options.topic_option))
+        connector_options = dict(pair.split("=", 1) for pair in self.options.topic_option)
+        return open_topic(self.spark, self.options.topic, connector_options)
 
     def _pace(self) -> Pace:
         return Pace(self.options.interval, self.options.files_per_batch, self.options.messages_per_batch)

@@ -57,16 +57,19 @@ def split(lines: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) ->
     return lines.where(draw(seed) >= test_share), lines.where(draw(seed) < test_share)
 
 
-def category_numbering(lines: DataFrame) -> DataFrame:
-    """Number each category's values from 0 by falling frequency, ties by code point, null last."""
+def category_numbering(lines: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Number each category's values from 0 by falling frequency, ties by code point, null last.
+
+    ``weight`` is the number of lines that a row stands for.
+    """
     by_frequency = Window.partitionBy("column_name").orderBy(
         F.isnull("category_value"), F.desc("frequency"), "category_value"
     )
-    combinations = lines.groupBy(*CATEGORY_COLUMNS).count()
+    combinations = lines.groupBy(*CATEGORY_COLUMNS).agg(F.sum(F.lit(weight)).alias("lines"))
     return (
         stack_categories(combinations, CATEGORY_COLUMNS)
         .groupBy("column_name", "category_value")
-        .agg(F.sum("count").alias("frequency"))
+        .agg(F.sum("lines").alias("frequency"))
         .withColumn("category_index", F.row_number().over(by_frequency) - 1)
     )
 

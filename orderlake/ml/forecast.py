@@ -1,55 +1,60 @@
 """Sales forecasts. Lines are first summed into series, whose length the calendar bounds."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.keyed import join_on
 from orderlake.session import materialize
 
 HORIZON_DAYS = 28
 RHYTHM_WEEKS = 52
 
 
-def forecast_daily_sales(lines: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """Forecast total daily sales for the next ``horizon`` days and, as a check, the last known ones.
+def forecast_daily_sales(lines: DataFrame, by: Sequence[str] = (), horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Forecast daily sales for the next ``horizon`` days and, as a check, for the last known ones.
 
     The forecast is the mean of the ``horizon`` days before the phase (``flat_forecast``) times a
-    learned factor for the weekday. A series shorter than three horizons gives no rows.
+    learned factor for the weekday. Each group of ``by`` gets a series of its own over the days that
+    all lines span. A span shorter than three horizons gives no rows.
     """
-    daily = materialize(lines.where("order_date IS NOT NULL").groupBy("order_date").agg(F.sum("sales").alias("sales")))
-    span = daily.agg(F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day"))
-    phases = span.where(f"datediff(last_day, first_day) + 1 >= {3 * horizon}").selectExpr(
+    dated = lines.where("order_date IS NOT NULL")
+    daily = materialize(dated.groupBy(*by, "order_date").agg(F.sum("sales").alias("sales")))
+    span = daily.selectExpr("struct(min(order_date) AS first_day, max(order_date) AS last_day)").scalar()
+    groups = daily.groupBy(*by).count().select(*by, span.alias("span")).select(*by, "span.*")
+    phases = groups.where(f"datediff(last_day, first_day) + 1 >= {3 * horizon}").selectExpr(
         "*", f"stack(2, 'backtest', last_day + 1 - {horizon}, 'future', last_day + 1) AS (phase, start)"
     )
     memory = max(7 * RHYTHM_WEEKS, horizon)
     days = phases.selectExpr(
         "*", f"explode(sequence(greatest(first_day, start - {memory}), start + {horizon - 1})) AS order_date"
     )
-    series = days.join(daily, "order_date", "left").selectExpr(
+    series = join_on(days, daily, [*by, "order_date"], "left").selectExpr(
+        *by,
         "phase",
-        "order_date",
+        "order_date AS forecast_date",
         "datediff(order_date, start) AS ahead",
         "CASE WHEN order_date <= last_day THEN coalesce(sales, 0) END AS actual_sales",
         "CASE WHEN order_date < start THEN coalesce(sales, 0) END AS known_sales",
     )
-    level = F.avg(F.when(F.col("ahead") >= -horizon, F.col("known_sales"))).over(Window.partitionBy("phase"))
+    level = F.avg(F.when(F.col("ahead") >= -horizon, F.col("known_sales"))).over(Window.partitionBy(*by, "phase"))
     return (
-        _with_weekday_factor(series.withColumn("flat_forecast", level))
+        _with_weekday_factor(series.withColumn("flat_forecast", level), (*by, "phase"))
         .where("ahead >= 0")
-        .selectExpr(
-            "order_date AS forecast_date", "phase", "actual_sales", "flat_forecast", "flat_forecast * factor AS forecast"
-        )
+        .selectExpr(*by, "forecast_date", "phase", "actual_sales", "flat_forecast", "flat_forecast * factor forecast")
     )
 
 
-def _with_weekday_factor(series: DataFrame) -> DataFrame:
+def _with_weekday_factor(series: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add each weekday's mean ratio to its own week, learned from the whole weeks before the phase.
 
     The factors are shrunk towards 1 by the share of their spread that noise alone would explain, so
     a thin series without a rhythm gets the flat forecast.
     """
-    phase = Window.partitionBy("phase")
-    week = Window.partitionBy("phase", F.floor(F.col("ahead") / 7))
-    weekday = Window.partitionBy("phase", F.dayofweek("order_date"))
+    phase = Window.partitionBy(*key)
+    week = Window.partitionBy(*key, F.floor(F.col("ahead") / 7))
+    weekday = Window.partitionBy(*key, F.dayofweek("forecast_date"))
     ratio = F.try_divide("known_sales", F.avg("known_sales").over(week))
     noise = F.avg(F.pow(F.col("lift") - F.col("usual_lift"), 2)).over(phase) / F.greatest(
         F.count("lift").over(phase) / 7 - 1, F.lit(1)

@@ -6,34 +6,31 @@ regression, good for spotting amounts that look wrong; ``forecast`` is what look
 
 import logging
 import math
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
-from orderlake.functions.dates import CALENDAR_FEATURES
+from orderlake.functions.dates import CALENDAR_FEATURES, with_calendar_features
 from orderlake.ml import features
-from orderlake.ml.features import FEATURES, INDEXES, LABEL, SEED, TEST_SHARE
+from orderlake.ml.features import FEATURES, INDEXES, LABEL, NUMERIC_FEATURES, SEED, TEST_SHARE
 from orderlake.schema import CATEGORY_COLUMNS
-from orderlake.session import shared_folder
+from orderlake.session import materialize
 from orderlake.sources.location import Location
 from orderlake.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
 # A tree needs a bin for every value of a category, and the numbering is part of the model. Values
 # rarer than this many others are treated like unseen ones; their rows still count.
 MAX_CATEGORY_VALUES = 4096
 DEFAULT_BINS = 32
+WEIGHT = "weight"
 
 # A cached training row carries a bootstrap count and a node id per tree: about 1 KB for 100 trees.
 MAX_ROWS_PER_TASK = 250_000
@@ -58,29 +55,37 @@ DEFAULT_FOREST = ForestSettings()
 class TrainingSet:
     """Usable order lines made ready for MLlib, with the steps that do the same for new lines.
 
-    Bootstrap samples follow the order of rows, so the rows are dealt and sorted by event id. The
-    model then depends on which rows there are, not on how they were stored, and a partition that is
+    Lines that agree in features, label and the ``keep`` columns become one row with a ``weight``.
+    Prices, quantities and categories repeat, so these rows grow far more slowly than the lines, and
+    they are all that MLlib has to cache, resample and pass over again and again.
+
+    Bootstrap samples follow the order of rows, so the rows are dealt and sorted by their content. The
+    model then depends on which lines there are, not on how they were stored, and a partition that is
     lost with its executor comes back the same.
     """
 
-    def __init__(self, lines: DataFrame, name: str = "sales"):
-        spark = lines.sparkSession
-        self.count, self.mean_sales = lines.agg(F.count("*"), F.avg(LABEL)).first()
-        if not self.count:
+    def __init__(self, lines: DataFrame, name: str = "sales", keep: Sequence[str] = ()):
+        content = (*NUMERIC_FEATURES, *CATEGORY_COLUMNS, LABEL, *keep)
+        distinct = materialize(with_calendar_features(lines).groupBy(*content).agg(F.count("*").alias(WEIGHT)))
+        size, self.count, self.mean_sales = distinct.selectExpr(
+            "count(*)", f"sum({WEIGHT})", f"sum({WEIGHT} * double({LABEL})) / sum({WEIGHT})"
+        ).first()
+        if not size:
             raise NoTrainingRows(f"The {name} model has no usable order lines to learn from.")
-        labels = _category_labels(lines, min(MAX_CATEGORY_VALUES, self.count // 3))
+        # MLlib also wants more rows than a category has values, even in a fold of these rows.
+        labels = _category_labels(distinct, min(MAX_CATEGORY_VALUES, size // 3))
         self.bins = max(DEFAULT_BINS, *(len(values) + 1 for values in labels))
-        self.steps = _feature_steps(labels)
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(self.count / MIN_ROWS_PER_TASK))
-        tasks = max(busy_cores, math.ceil(self.count / MAX_ROWS_PER_TASK))
-        dealt = lines.repartition(tasks, "event_id").sortWithinPartitions("event_id")
-        self.rows = PipelineModel(self.steps).transform(dealt)
-        shared_folder(spark)
+        self._encoding = _encoding_steps(labels)
+        busy_cores = min(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(size / MIN_ROWS_PER_TASK))
+        tasks = max(busy_cores, math.ceil(size / MAX_ROWS_PER_TASK))
+        dealt = distinct.repartition(tasks, *content).sortWithinPartitions(*content)
+        self.rows = PipelineModel(self._encoding).transform(dealt)
 
     def forest(self, settings: ForestSettings) -> RandomForestRegressor:
         """A forest for these rows. Cached node ids spare each pass the walk down every tree."""
         return RandomForestRegressor(
             labelCol=LABEL,
+            weightCol=WEIGHT,
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             seed=settings.seed,
@@ -90,27 +95,28 @@ class TrainingSet:
 
     def fit(self, estimator: Estimator) -> PipelineModel:
         """Fit an estimator, and return it as a model that takes plain order lines."""
-        return PipelineModel([*self.steps, estimator.fit(self.rows)])
+        return self.complete(estimator.fit(self.rows))
+
+    def complete(self, fitted: Transformer) -> PipelineModel:
+        """Put the feature steps in front of a model that was fitted on ``rows``."""
+        calendar = ", ".join(f"{sql} AS {name}" for name, sql in CALENDAR_FEATURES.items())
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {calendar} FROM __THIS__"), *self._encoding, fitted])
 
 
-def _category_labels(lines: DataFrame, most: int) -> list[list[str]]:
-    numbering = features.category_numbering(lines).where(f"category_value IS NOT NULL AND category_index < {most}")
-    numbered = sorted(numbering.collect(), key=lambda row: row.category_index)
+def _category_labels(rows: DataFrame, most: int) -> list[list[str]]:
+    numbering = features.category_numbering(rows, F.col(WEIGHT))
+    kept = numbering.where(f"category_value IS NOT NULL AND category_index < {most}")
+    numbered = sorted(kept.collect(), key=lambda row: row.category_index)
     return [[row.category_value for row in numbered if row.column_name == column] for column in CATEGORY_COLUMNS]
 
 
-def _feature_steps(labels: list[list[str]]) -> list[Transformer]:
-    calendar = ", ".join(f"{sql} AS {name}" for name, sql in CALENDAR_FEATURES.items())
+def _encoding_steps(labels: list[list[str]]) -> list[Transformer]:
     # One indexer per column: from_arrays_of_labels would pad the shorter lists with nulls.
     indexers = (
         StringIndexerModel.from_labels(values, column, index, handleInvalid="keep")
         for values, column, index in zip(labels, CATEGORY_COLUMNS, INDEXES)
     )
-    return [
-        SQLTransformer(statement=f"SELECT *, {calendar} FROM __THIS__"),
-        *indexers,
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep"),
-    ]
+    return [*indexers, VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")]
 
 
 def predict(model: PipelineModel, lines: DataFrame, only: Column | None = None) -> DataFrame:
@@ -194,10 +200,3 @@ def train_and_save(lines: DataFrame, store: ModelStore, settings: ForestSettings
         trees=model.stages[-1].getNumTrees,
         **error._asdict(),
     )
-
-
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent fits at once. Each leaves the executors idle between its passes."""
-    with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in pending]

@@ -13,20 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.ml.features import LABEL, NUMERIC_FEATURES, SEED, draw, split, usable_lines
-from orderlake.ml.forest import (
-    DEFAULT_FOREST,
-    ForestSettings,
-    ModelStore,
-    NoTrainingRows,
-    TrainingSet,
-    measure,
-    side_by_side,
-)
+from orderlake.ml.forest import DEFAULT_FOREST, WEIGHT, ForestSettings, ModelStore, NoTrainingRows, TrainingSet, measure
+from orderlake.session import side_by_side
 
 log = logging.getLogger(__name__)
 
 TRIAL_DAYS = 28
 
+_TARGET = {"labelCol": LABEL, "weightCol": WEIGHT}
+_TRIAL_FIGURES = "train_rows bigint, test_rows bigint, baseline_rmse double, rmse double"
+
 
 def tune_forest(
     lines: DataFrame,
@@ -40,19 +36,19 @@ def tune_forest(
 
     Among equally good settings the smallest forest wins.
     """
-    training = TrainingSet(usable_lines(lines))
+    training = TrainingSet(usable_lines(lines).withColumn("fold", (draw(seed) * folds).cast("int")), keep=["fold"])
     forest = training.forest(ForestSettings(seed=seed))
     grid = [(trees, depth) for trees in sorted(tree_counts) for depth in sorted(depths)]
     validator = CrossValidator(
         estimator=forest,
         estimatorParamMaps=[{forest.numTrees: trees, forest.maxDepth: depth} for trees, depth in grid],
-        evaluator=RegressionEvaluator(labelCol=LABEL),
+        evaluator=RegressionEvaluator(**_TARGET),
         numFolds=folds,
         foldCol="fold",
         parallelism=len(grid),
     )
-    tuned = validator.fit(training.rows.select("features", LABEL, (draw(seed) * folds).cast("int").alias("fold")))
-    store.save(PipelineModel([*training.steps, tuned.bestModel]))
+    tuned = validator.fit(training.rows.select("features", LABEL, WEIGHT, "fold"))
+    store.save(training.complete(tuned.bestModel))
     errors = [float(error) for error in tuned.avgMetrics]
     best = errors.index(min(errors))
     rows = [(*setting, training.count, errors[place], place == best) for place, setting in enumerate(grid)]
@@ -74,8 +70,7 @@ def backtest_by_month(lines: DataFrame, months: int = 3, settings: ForestSetting
         return start, training.count, error.test_rows, error.baseline_rmse, error.rmse
 
     rows = side_by_side(lines.sparkSession, test_month, [row.start for row in latest[:-1]])
-    schema = "month_start date, train_rows bigint, test_rows bigint, baseline_rmse double, rmse double"
-    return lines.sparkSession.createDataFrame(rows, schema)
+    return lines.sparkSession.createDataFrame(rows, f"month_start date, {_TRIAL_FIGURES}")
 
 
 def retrain_and_promote(
@@ -118,7 +113,7 @@ def retrain_and_promote(
     if promoted:
         store.save(candidate_model)
     log.info("Candidate RMSE is %s against %s; promoted: %s", candidate[-1], current[-1], promoted)
-    schema = "model_role string, train_rows bigint, test_rows bigint, baseline_rmse double, rmse double, serving boolean"
+    schema = f"model_role string, {_TRIAL_FIGURES}, serving boolean"
     return lines.sparkSession.createDataFrame([(*current, not promoted), (*candidate, promoted)], schema)
 
 
@@ -129,8 +124,8 @@ def compare_regressors(lines: DataFrame, settings: ForestSettings = DEFAULT_FORE
     numbers = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="numbers")
     estimators = {
         "forest": training.forest(settings),
-        "boosted": GBTRegressor(labelCol=LABEL, maxIter=20, maxDepth=5, maxBins=training.bins, seed=settings.seed),
-        "linear": Pipeline(stages=[numbers, LinearRegression(featuresCol="numbers", labelCol=LABEL)]),
+        "boosted": GBTRegressor(maxIter=20, maxDepth=5, maxBins=training.bins, seed=settings.seed, **_TARGET),
+        "linear": Pipeline(stages=[numbers, LinearRegression(featuresCol="numbers", **_TARGET)]),
     }
     errors = side_by_side(
         lines.sparkSession,

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.ml.features import SEED
-from orderlake.ml.forest import side_by_side
-from orderlake.session import materialize
+from orderlake.session import materialize, side_by_side
 
 MEASURES = ("total_customer_sales", "avg_customer_sales")
 

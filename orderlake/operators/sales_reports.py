@@ -7,7 +7,7 @@ groups: days, products or the values of a category.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import CALENDAR_FEATURES, with_calendar_features
+from orderlake.functions.dates import CALENDAR_FEATURES, utc_date, with_calendar_features
 from orderlake.functions.values import without_nan
 from orderlake.operators.audits import SKETCH_BITS
 from orderlake.operators.keyed import join_on, last_per_key
@@ -185,6 +185,18 @@ def late_shipments(lines: DataFrame) -> DataFrame:
     )
 
 
+def completeness(lines: DataFrame) -> DataFrame:
+    """Per market, the share of sales that has been published so many days after the order date."""
+    delays = (
+        lines.groupBy("market", F.datediff(utc_date("event_time"), "order_date").alias("days_after_order"))
+        .agg(F.count("*").alias("line_count"), F.sum("sales").alias("total_sales"))
+        .where("days_after_order IS NOT NULL")
+    )
+    in_market = Window.partitionBy("market")
+    so_far = F.sum("total_sales").over(in_market.orderBy("days_after_order"))
+    return delays.withColumn("known_share", F.try_divide(so_far, F.sum("total_sales").over(in_market)))
+
+
 def active_customers(lines: DataFrame) -> DataFrame:
     """Estimated distinct customers and orders per day, month and all time.
 

@@ -79,6 +79,29 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
 
 
+def key_audit(messages: DataFrame) -> DataFrame:
+    """Readable messages by how their key compares with the customer in their value.
+
+    Only a ``matching`` key is sure to put an event in its customer's partition, and so in order.
+    """
+    fields = [field for field in EVENT_FIELDS if field.column == "customer_id"]
+    key = F.try_validate_utf8(F.col("message_key").cast("string"))
+    keyed = with_members(messages, fields).where("members IS NOT NULL").select(
+        key.alias("key"),
+        typed(key, "bigint").alias("keyed_customer"),
+        typed(text_of(F.col("members.Customer_Id")), "bigint").alias("customer_id"),
+    )
+    verdict = """CASE
+        WHEN customer_id IS NULL THEN 'no_customer'
+        WHEN keyed_customer IS NULL THEN 'no_key'
+        WHEN keyed_customer <> customer_id THEN 'other_customer'
+        WHEN key <> string(customer_id) THEN 'respelled'
+        ELSE 'matching' END AS verdict"""
+    return keyed.groupBy(F.expr(verdict)).agg(
+        F.count("*").alias("messages"), F.count_distinct("customer_id").alias("customers")
+    )
+
+
 def partition_load(messages: DataFrame) -> DataFrame:
     """Per topic partition: its share of the messages, the gaps in its offsets and its busiest key."""
     per_key = messages.groupBy("topic_partition", "message_key").agg(

@@ -6,16 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.ids import content_id
 from orderlake.operators.exports import inspect_files, order_lines
 from orderlake.operators.keyed import absent_from
-from orderlake.operators.refine import (
-    EVENT_KEY,
-    LINE_KEY,
-    current_lines,
-    is_valid,
-    new_events,
-    recency,
-    refine,
-    silver_rows,
-)
+from orderlake.operators.refine import LINE_KEY, current_lines, is_valid, new_events, recency, refine, silver_rows
 from orderlake.plans.publishing import SKIPPED_FILES, report_skipped
 from orderlake.schema import LINE_COLUMNS, ORDER_COLUMNS
 from orderlake.session import cached, materialize

@@ -1,6 +1,7 @@
 """The reports that can be run on a lake's own tables, by name."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ class Report(NamedTuple):
 REPORTS = {
     "field_errors": Report(topic_health.field_errors, ("topic",)),
     "schema_drift": Report(topic_health.schema_drift, ("topic",)),
+    "key_audit": Report(topic_health.key_audit, ("topic",)),
     "partition_load": Report(topic_health.partition_load, ("topic",)),
     "validation_funnel": Report(audits.validation_funnel, ("bronze",)),
     "duplicate_events": Report(audits.duplicate_events, ("bronze",)),
@@ -36,6 +38,7 @@ REPORTS = {
     "top_customers": Report(sales_reports.top_customers),
     "top_products": Report(sales_reports.top_products),
     "late_shipments": Report(sales_reports.late_shipments),
+    "completeness": Report(sales_reports.completeness),
     "active_customers": Report(sales_reports.active_customers),
     "sales_quantiles": Report(sales_reports.sales_quantiles),
     "baseline_errors": Report(diagnostics.baseline_errors),
@@ -44,6 +47,7 @@ REPORTS = {
     "monthly_backtest": Report(selection.backtest_by_month),
     "regressor_comparison": Report(selection.compare_regressors),
     "daily_forecast": Report(forecast.forecast_daily_sales),
+    "market_forecast": Report(partial(forecast.forecast_daily_sales, by=["market"])),
     "product_demand": Report(forecast.smooth_product_demand),
     "customer_tiers": Report(tiers.value_tiers, ("customers",)),
 }

@@ -60,7 +60,7 @@ EXPORT_LINES = f"""{EXPORT_RECORDS},
 
 MESSAGE_OBJECTS = """
     message_objects AS MATERIALIZED (
-        SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS body
+        SELECT *, CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END AS body
         FROM (SELECT *, try(decode(message_value)) AS payload FROM order_messages))"""
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators.topic_health import field_errors, partition_load, schema_drift
+from orderlake.operators.topic_health import field_errors, key_audit, partition_load, schema_drift
 from orderlake.queries import common_sql as sql
 from orderlake.queries.dataset import empty_lake, order_topic
 from orderlake.schema import EVENT_FIELDS
@@ -53,7 +53,8 @@ _WRITTEN_MEMBERS = " UNION ALL ".join(
 )
 FIELD_ERRORS_SQL = f"""
     WITH {sql.MESSAGE_EVENTS}
-    SELECT field_name, count(*) FILTER (NOT present) AS absent_count, count(*) FILTER (present AND blank) AS blank_count,
+    SELECT field_name, count(*) FILTER (NOT present) AS absent_count,
+           count(*) FILTER (present AND blank) AS blank_count,
            count(*) FILTER (NOT blank AND NOT readable) AS unreadable_count, count(*) FILTER (readable) AS typed_count
     FROM ({_WRITTEN_MEMBERS}) GROUP BY field_name"""
 
@@ -72,6 +73,23 @@ SCHEMA_DRIFT_SQL = f"""
     WHERE member_name IS DISTINCT FROM json_name GROUP BY member_name, json_name"""
 
 
+def message_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the messages whose key is not their customer's id, and which may thus arrive out of order."""
+    return key_audit(order_topic(spark, data_dir).read())
+
+
+KEY_AUDIT_SQL = f"""
+    WITH {sql.MESSAGE_EVENTS},
+    keyed AS (
+        SELECT customer_id, try(decode(message_key)) AS written
+        FROM message_events JOIN order_messages USING (topic_partition, topic_offset) WHERE body IS NOT NULL)
+    SELECT CASE WHEN customer_id IS NULL THEN 'no_customer' WHEN written = customer_id::VARCHAR THEN 'matching'
+                WHEN number = customer_id THEN 'respelled' WHEN number <> customer_id THEN 'other_customer'
+                ELSE 'no_key' END AS verdict,
+           count(*) AS messages, count(DISTINCT customer_id) AS customers
+    FROM (SELECT *, {sql.typed("written", "bigint")} AS number FROM keyed) GROUP BY verdict"""
+
+
 def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how keying by customer loads each partition, and how many of its offsets never came."""
     return partition_load(order_topic(spark, data_dir).read())

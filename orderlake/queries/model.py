@@ -19,7 +19,8 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CATEGORY_INDEXES_SQL = f"""
     SELECT column_name, category_value, count(*) AS frequency,
-           (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category_value) - 1)::INT AS category_index
+           (row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category_value) - 1)::INT
+               AS category_index
     FROM ({sql.stacked_categories("silver_orders")}) WHERE category_value IS NOT NULL GROUP BY 1, 2"""
 
 
@@ -67,7 +68,8 @@ BASELINE_ERRORS_SQL = """
                product_price::DOUBLE * order_item_quantity AS price_times_quantity
         FROM silver_orders)
     SELECT predictor, count(*) AS row_count, sqrt(avg((guess - actual) ** 2)) AS rmse, avg(abs(guess - actual)) AS mae
-    FROM guesses UNPIVOT (guess FOR predictor IN (overall_mean, product_mean, price_times_quantity)) GROUP BY predictor"""
+    FROM guesses UNPIVOT (guess FOR predictor IN (overall_mean, product_mean, price_times_quantity))
+    GROUP BY predictor"""
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

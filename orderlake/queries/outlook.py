@@ -1,20 +1,38 @@
 """Forecasts and customer tiers from the order history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.ml.forecast import forecast_daily_sales, smooth_product_demand
 from orderlake.ml.tiers import value_tiers
 from orderlake.operators.summaries import customer_sales
 from orderlake.queries.dataset import empty_lake, silver_orders
+from orderlake.streaming.gold import forecast_table, start_live_forecast
+from orderlake.streaming.replay import deliver
+from orderlake.streaming.runner import wait_for
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast daily sales four weeks ahead, with a check on the last four, and store it in gold."""
-    table = empty_lake(spark).gold("daily_sales_forecast")
+    table = forecast_table(empty_lake(spark))
     table.replace(forecast_daily_sales(silver_orders(spark, data_dir)))
     return table.read()
 
 
+def market_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each market's daily sales four weeks ahead, from its own level and weekly rhythm."""
+    return forecast_daily_sales(silver_orders(spark, data_dir), by=["market"])
+
+
+def live_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the history as a stream that renews the forecast after each batch; return the last one."""
+    lake = empty_lake(spark)
+    lines = silver_orders(spark, data_dir).select("order_date", "sales", "ingestion_time")
+    for _ in deliver(lines, lake.silver.root, F.unix_micros("ingestion_time"), 2):
+        wait_for([start_live_forecast(lake)])
+    return forecast_table(lake).read()
+
+
 def product_demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast next week's sales of every product in every market from its weekly level and trend."""
     return smooth_product_demand(silver_orders(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import sales_reports
+from orderlake.queries import common_sql as sql
 from orderlake.queries.dataset import silver_orders
 
 
@@ -69,10 +70,10 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_TREND_SQL = """
     WITH dated AS (SELECT market, order_date, sales::DOUBLE AS sales FROM silver_orders WHERE order_date IS NOT NULL),
-    padding AS (
-        SELECT market, unnest((SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM dated))::DATE, 0
-        FROM (SELECT DISTINCT market FROM dated)),
-    series AS (SELECT market, order_date, sum(sales) AS total_sales FROM (FROM dated UNION ALL FROM padding) GROUP BY ALL)
+    calendar AS (SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM dated),
+    padding AS (SELECT market, unnest((FROM calendar))::DATE, 0 FROM (SELECT DISTINCT market FROM dated)),
+    series AS (
+        SELECT market, order_date, sum(sales) AS total_sales FROM (FROM dated UNION ALL FROM padding) GROUP BY ALL)
     SELECT *,
            if(row_number() OVER days >= 7, avg(total_sales) OVER (days ROWS 6 PRECEDING), NULL) AS avg_7_days,
            if(row_number() OVER days >= 28, avg(total_sales) OVER (days ROWS 27 PRECEDING), NULL) AS avg_28_days,
@@ -88,7 +89,8 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_CUSTOMERS_SQL = """
     WITH ranked AS (
-        SELECT customer_id, (row_number() OVER (ORDER BY round(sum(sales::DOUBLE), 2) DESC, customer_id))::INT AS sales_rank,
+        SELECT customer_id,
+               (row_number() OVER (ORDER BY round(sum(sales::DOUBLE), 2) DESC, customer_id))::INT AS sales_rank,
                count(*) AS line_count, sum(sales::DOUBLE) AS total_customer_sales,
                avg(sales::DOUBLE) AS avg_customer_sales,
                sum(sales::DOUBLE) / sum(sum(sales::DOUBLE)) OVER () AS sales_share
@@ -121,13 +123,26 @@ def late_shipments_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_SHIPMENTS_SQL = """
     SELECT shipping_mode, market, date_trunc('month', order_date)::DATE AS month_start, count(*) AS line_count,
-           count(*) FILTER (delay > 0) AS late_lines, late_lines / line_count AS late_share, avg(delay) AS avg_delay_days,
-           list(delay ORDER BY delay)[(9 * count(*) + 9) // 10] AS p90_delay_days,
+           count(*) FILTER (delay > 0) AS late_lines, late_lines / line_count AS late_share,
+           avg(delay) AS avg_delay_days, list(delay ORDER BY delay)[(9 * count(*) + 9) // 10] AS p90_delay_days,
            coalesce(sum(sales::DOUBLE) FILTER (delay > 0), 0) AS late_sales
     FROM (SELECT *, days_for_shipping_real::BIGINT - days_for_shipment_scheduled AS delay FROM silver_orders)
     WHERE order_date IS NOT NULL AND delay IS NOT NULL GROUP BY 1, 2, 3"""
 
 
+def sales_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of a day's sales is known after each further day, so how final recent gold is."""
+    return sales_reports.completeness(silver_orders(spark, data_dir))
+
+
+COMPLETENESS_SQL = f"""
+    SELECT market, ({sql.utc("event_time")}::DATE - order_date)::INT AS days_after_order, count(*) AS line_count,
+           sum(sales::DOUBLE) AS total_sales,
+           sum(total_sales) OVER (PARTITION BY market ORDER BY days_after_order)
+               / sum(total_sales) OVER (PARTITION BY market) AS known_share
+    FROM silver_orders WHERE event_time IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2"""
+
+
 def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct customers and orders per day, month and all time."""
     return sales_reports.active_customers(silver_orders(spark, data_dir))

@@ -2,10 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -77,3 +83,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run a few independent iterative jobs at once. Each leaves the executors idle between its passes."""
+    with ThreadPoolExecutor() as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in pending]

@@ -18,7 +18,7 @@ from orderlake.sources.versions import CHANGES, Versions
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 _FILE_ID = (*DATE_FOLDERS, "file_name")
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, year int, month int, day int"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Rebalancing splits a hot date over several tasks. Opening a file costs more than filling a small
 # one, so small dates are shared among all cores instead of being merged into one task.
@@ -105,11 +105,8 @@ class DatedTable(AppendTable):
         return [self._compactions.folder(version) / "rows" for version in self._compactions.current()]
 
     def _scan(self, base: str, paths: Sequence[str]) -> DataFrame:
-        return self.root.spark.read.schema(self.schema).options(**_based_at(base, paths)).parquet(*paths)
-
-
-def _based_at(base: str, paths: Sequence[str]) -> dict[str, str]:
-    return {"basePath": base} if paths else {}
+        reader = self.root.spark.read.schema(self.schema)
+        return (reader.option("basePath", base) if paths else reader).parquet(*paths)
 
 
 def _folders(base: Location, days: Iterable[date] | None) -> list[str]:
@@ -118,11 +115,13 @@ def _folders(base: Location, days: Iterable[date] | None) -> list[str]:
 
 
 def _listing(base: Location, days: Iterable[date] | None) -> DataFrame:
-    paths = _folders(base, days)
-    reader = base.spark.read.format("binaryFile").schema(_LISTING_SCHEMA).options(**_based_at(base.uri, paths))
-    return reader.load(paths).select(
-        F.lit(base.uri).alias("base"), "path", "length", *DATE_FOLDERS, F.col("_metadata.file_name")
+    reader = base.spark.read.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True)
+    folder_values = (
+        f"try_cast(split_part(split_part(path, '/', {depth}), '=', 2) AS int) AS {level}"
+        for depth, level in enumerate(DATE_FOLDERS, -len(_FILE_ID))
     )
+    listed = reader.load(_folders(base, days)).selectExpr("path", "length", *folder_values, "_metadata.file_name")
+    return listed.withColumn("base", F.lit(base.uri))
 
 
 def _greatest_folder(base: Location, levels: Sequence[str]) -> tuple[int, ...] | None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.dates import utc_hour
+from orderlake.ml.forecast import forecast_daily_sales
 from orderlake.operators.refine import valid_copies
 from orderlake.operators.summaries import GOLD_SUMMARIES, INGESTION_LAG, Summary
 from orderlake.sources.file_streams import CATCH_UP, Pace
@@ -60,3 +61,18 @@ def start_hourly_sales(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
 
     rows = valid_copies(lake.stream_bronze(pace), ("event_time", "order_item_quantity", "sales", "product_price"))
     return start_first_copies(rows, handle, lake.checkpoint("hourly_sales"), pace)
+
+
+def forecast_table(lake: Lake) -> VersionedTable:
+    return lake.gold("daily_sales_forecast")
+
+
+def start_live_forecast(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Renew the daily sales forecast after each batch of silver, from running totals per day."""
+    table = forecast_table(lake)
+
+    def handle(days: DataFrame, batch_id: int) -> None:
+        table.replace(forecast_daily_sales(days), batch_id)
+
+    totals = lake.silver.stream(pace).groupBy("order_date").agg(F.sum("sales").alias("sales"))
+    return start_batches(totals, handle, lake.checkpoint("daily_sales_forecast"), pace, mode="complete")

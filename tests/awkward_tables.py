@@ -42,7 +42,13 @@ def _silver(chance: random.Random) -> list[dict]:
 
 
 def _bronze(chance: random.Random) -> list[dict]:
-    faults = [{"customer_id": None}, {"sales": NAN}, {"sales": None}, {"product_price": -1.0}, {"order_item_quantity": 0}]
+    faults = [
+        {"customer_id": None},
+        {"sales": NAN},
+        {"sales": None},
+        {"product_price": -1.0},
+        {"order_item_quantity": 0},
+    ]
     copies = {}
     for row in _lines(chance, 500):
         event_id = chance.choice([None, "hot", "", f"e{chance.randrange(350, 500)}", f"e{chance.randrange(350, 500)}"])

@@ -102,7 +102,13 @@ def csv_record(cells: Iterable[str], quoting: int = csv.QUOTE_MINIMAL) -> bytes:
 def export_file(*lines: dict, headers: Sequence[str] = HEADERS, quoting: int = csv.QUOTE_MINIMAL) -> list[bytes]:
     """A header and one record per line, each a valid order line changed by cells named by column."""
     column_of = {field.header: field.column for field in ORDER_FIELDS}
-    usual = {"customer_id": "7", "order_date": "1/7/2024", "sales": "20", "product_price": "10", "order_item_quantity": "2"}
+    usual = {
+        "customer_id": "7",
+        "order_date": "1/7/2024",
+        "sales": "20",
+        "product_price": "10",
+        "order_item_quantity": "2",
+    }
     rows = ([{**usual, **cells}.get(column_of.get(header), "") for header in headers] for cells in lines)
     return [csv_record(cells, quoting) for cells in (headers, *rows)]
 

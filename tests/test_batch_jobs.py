@@ -70,7 +70,8 @@ def test_restatements_count_each_event_once_even_across_a_stop(spark, lake, monk
         patch.setattr(VersionedTable, "upsert", stop)
         restate_daily_sales(frame(spark, first), lake)
 
-    assert_rows(restate_daily_sales(frame(spark, first), lake), [(SUNDAY, 1, 20.0, 40.0, 25.0), (None, 1, 20.0, 40.0, 10.0)])
+    changed = restate_daily_sales(frame(spark, first), lake)
+    assert_rows(changed, [(SUNDAY, 1, 20.0, 40.0, 25.0), (None, 1, 20.0, 40.0, 10.0)])
     assert_rows(restate_daily_sales(frame(spark, first), lake), [])
     assert_rows(restate_daily_sales(frame(spark, second), lake), [(day(1), 1, None, 20.0, 10.0)])
     rebuilt = daily_sales(refine(frame(spark, history + second)))

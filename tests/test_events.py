@@ -47,7 +47,8 @@ def test_a_value_that_is_no_object_gives_only_nulls(spark):
 
 def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     value = b'{"Order_Zipcode": 725.50, "Customer_Zipcode": 12345678.0, "Product_Status": -0}'
-    assert decoded(spark, value, "order_zipcode", "customer_zipcode", "product_status") == ("725.50", "12345678.0", "-0")
+    columns = ("order_zipcode", "customer_zipcode", "product_status")
+    assert decoded(spark, value, *columns) == ("725.50", "12345678.0", "-0")
 
 
 def test_text_is_told_from_what_only_looks_like_it(spark):
@@ -70,7 +71,8 @@ def test_damaged_payloads_decode_as_the_standard_library_has_them(spark):
         damaged = bytearray(good)
         for _ in range(chance.randint(1, 3)):
             place = chance.randrange(len(damaged))
-            damaged[place : place + chance.randint(0, 1)] = chance.choices(b'{}[]",:\\ |N05.-e\xff', k=chance.randint(0, 1))
+            added = chance.choices(b'{}[]",:\\ |N05.-e\xff', k=chance.randint(0, 1))
+            damaged[place : place + chance.randint(0, 1)] = added
         values.append(bytes(damaged))
     expected = [(offset, *plain_python.event(value)) for offset, value in enumerate(values)]
     assert 500 < sum(plain_python.members(value) is None for value in values) < 2500
@@ -135,8 +137,8 @@ def test_event_ids_are_new_for_each_publishing_and_stable_within_it(spark):
 
 
 def test_bronze_rows_lie_in_the_folder_of_their_utc_event_date(spark):
-    values = [payload("e1", Event_time="2024-12-31T23:30:00"), payload("e2", Event_time="2025-01-01T01:00:00+02:00"), None]
-    rows = bronze_rows(messages(spark, values), clock=F.lit(at(5)))
+    values = [payload("e", Event_time=time) for time in ("2024-12-31T23:30:00", "2025-01-01T01:00:00+02:00")]
+    rows = bronze_rows(messages(spark, [*values, None]), clock=F.lit(at(5)))
     landed = datetime(2024, 1, 7, 5)
     assert_rows(
         rows.select("topic_offset", "ingestion_time", "year", "month", "day"),
@@ -173,11 +175,18 @@ def test_every_field_is_listed_even_without_messages(spark):
 
 def test_drift_looks_at_resolved_top_level_names(spark):
     kelvin_sign_market = "Mar\N{KELVIN SIGN}et"
-    values = [b'{"\\u0053ales": 1, "SALES": null, "Gift": {"Wrap": 1}}', payload("e", SALES=2, **{kelvin_sign_market: 1})]
+    values = [
+        b'{"\\u0053ales": 1, "SALES": null, "Gift": {"Wrap": 1}}',
+        payload("e", SALES=2, **{kelvin_sign_market: 1}),
+    ]
     first, second = datetime(2024, 1, 7, 0), datetime(2024, 1, 7, 1)
     assert_rows(
         schema_drift(messages(spark, [*values, b'{"Cut": 1'])),
-        [("SALES", 2, first, second, "Sales"), ("Gift", 1, first, first, None), (kelvin_sign_market, 1, second, second, None)],
+        [
+            ("SALES", 2, first, second, "Sales"),
+            ("Gift", 1, first, first, None),
+            (kelvin_sign_market, 1, second, second, None),
+        ],
     )
 
 

@@ -209,7 +209,8 @@ def test_only_touched_customers_are_written_and_restamped(lake):
     wait_for(start_gold(lake, summaries=[CUSTOMER_ACTIVITY]))
     assert table.versions.current() == versions
     assert_rows(
-        stored_figures(lake, CUSTOMER_ACTIVITY), [(1, 1, 20.0, 20.0, SUNDAY, SUNDAY), (2, 3, 90.0, 30.0, day(-300), SUNDAY)]
+        stored_figures(lake, CUSTOMER_ACTIVITY),
+        [(1, 1, 20.0, 20.0, SUNDAY, SUNDAY), (2, 3, 90.0, 30.0, day(-300), SUNDAY)],
     )
 
 
@@ -239,7 +240,8 @@ def test_a_row_counts_in_four_windows_however_late(lake):
 
 
 def test_bounded_state_forgets_old_events_and_counts_what_it_drops(spark, lake):
-    land(lake.bronze, [line("old"), line("old"), line("new", event_time=at(100)), line(None), line("x", event_time=None)])
+    unstamped = [line(None), line("x", event_time=None)]
+    land(lake.bronze, [line("old"), line("old"), line("new", event_time=at(100)), *unstamped])
     wait_for([start_bounded_silver(lake, "24 hours")])
     land(
         lake.bronze,

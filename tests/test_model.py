@@ -7,11 +7,13 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from orderlake.ml import features
 from orderlake.ml.diagnostics import feature_correlations
 from orderlake.ml.forest import (
+    WEIGHT,
     ForestSettings,
     ModelStore,
     NoTrainingRows,
@@ -57,8 +59,8 @@ def fitted(spark):
 
 
 def test_the_feature_vector_has_its_nine_values_in_order(spark):
-    history = frame(spark, [line(f"e{n}", market=market) for n, market in enumerate([*"bbaaccc", *[None] * 9])])
-    steps = PipelineModel(TrainingSet(features.usable_lines(history)).steps)
+    history = [*(line("e", market=market) for market in "bbaaccc"), *(line("e", sales=1.0 + n) for n in range(9))]
+    steps = TrainingSet(frame(spark, history)).complete(formula("0"))
     discounted = {"order_item_discount": 1.5, "order_item_discount_rate": 0.25}
     new = frame(spark, [line("n", market=market, **discounted) for market in ("c", "a", "b", "never seen", None)])
     vectors = [row.features.toArray().tolist() for row in steps.transform(new).collect()]
@@ -88,6 +90,14 @@ def test_the_model_depends_neither_on_storage_order_nor_on_held_out_labels(spark
     assert_rows(predict(again.model, fitted.held_out), rows_of(predict(fitted.model, fitted.held_out)))
 
 
+def test_equal_lines_are_merged_without_losing_their_weight(spark):
+    prices, sales = [1.0] * 7 + [2.0, 2.0, 4.0], [10.0] * 7 + [30.0, 50.0, 20.0]
+    training = TrainingSet(frame(spark, [line("e", product_price=p, sales=s) for p, s in zip(prices, sales)]))
+    assert (training.rows.count(), training.count, training.mean_sales) == (4, 10, 17)
+    slope = training.fit(LinearRegression(labelCol="sales", weightCol=WEIGHT)).stages[-1].coefficients[0]
+    assert slope == pytest.approx(np.polyfit(prices, sales, 1)[0], rel=1e-4)
+
+
 def test_a_category_may_have_more_values_than_the_usual_bins(spark):
     lines = [{**row, "market": f"market {n % 70}"} for n, row in enumerate(priced_lines())]
     model = fit_with_holdout(frame(spark, lines), SMALL_FOREST).model
@@ -124,20 +134,24 @@ def test_batch_scoring_keeps_every_row(spark, lake, fitted):
     score_table(fitted.model, frame(spark, scorable + unscorable), table)
     assert_rows(
         table.read().selectExpr("event_id", "scored", "prediction BETWEEN 5 AND 320"),
-        [(row["event_id"], True, True) for row in scorable] + [(row.get("event_id"), False, None) for row in unscorable],
+        [(row["event_id"], True, True) for row in scorable]
+        + [(row.get("event_id"), False, None) for row in unscorable],
     )
 
 
 @pytest.mark.parametrize("expected", [1.001, None])
 def test_differing_predictions_are_noticed(spark, expected):
+    pairs = frame(spark, [(2.0, 2.0), (1.0, expected)], "prediction double, expected double")
     with pytest.raises(PredictionsDiffer, match="for 1 order lines"):
-        require_equal_predictions(frame(spark, [(2.0, 2.0), (1.0, expected)], "prediction double, expected double"), "They")
+        require_equal_predictions(pairs, "They")
 
 
 def test_later_months_do_not_influence_earlier_backtests(spark):
     lines = priced_lines(days=80)
     altered = [{**row, "sales": 1.0, "market": "New"} if row["order_date"].month == 3 else row for row in lines]
-    first, second = (sorted(rows_of(backtest_by_month(frame(spark, rows), 3, SMALL_FOREST))) for rows in (lines, altered))
+    first, second = (
+        sorted(rows_of(backtest_by_month(frame(spark, rows), 3, SMALL_FOREST))) for rows in (lines, altered)
+    )
     assert [row[0] for row in first] == [date(2024, 2, 1), date(2024, 3, 1)]
     assert_rows(first[:1], second[:1])
     assert first[1] != second[1]
@@ -163,7 +177,11 @@ def test_the_scoring_streams_score_each_event_once_across_restarts(lake):
     ModelStore(lake.model).save(formula("product_price * order_item_quantity"))
     deliveries = [
         [line("e1", sales=17.0), line("e1", ingestion_time=at(1)), line("e2", order_date=None), line(None)],
-        [line("e1", ingestion_time=at(2)), line("e2", sales=24.0, ingestion_time=at(2)), line("e3", ingestion_time=at(24))],
+        [
+            line("e1", ingestion_time=at(2)),
+            line("e2", sales=24.0, ingestion_time=at(2)),
+            line("e3", ingestion_time=at(24)),
+        ],
     ]
     for rows in deliveries:
         land(lake.bronze, rows)

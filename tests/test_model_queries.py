@@ -89,7 +89,8 @@ def test_tuning(spark, data_dir, usable):
 def test_backtest(spark, data_dir, database):
     result = model.monthly_backtest(spark, data_dir)
     expected = f"""
-        WITH lines AS (SELECT date_trunc('month', order_date)::DATE AS month_start, sales::DOUBLE AS sales FROM {USABLE}),
+        WITH lines AS (
+            SELECT date_trunc('month', order_date)::DATE AS month_start, sales::DOUBLE AS sales FROM {USABLE}),
         history AS (
             SELECT *, count(*) OVER earlier AS train_rows, avg(sales) OVER earlier AS mean FROM lines
             WINDOW earlier AS (ORDER BY month_start RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))
@@ -114,7 +115,8 @@ def test_retraining(spark, data_dir, database):
 
 def test_comparison(spark, data_dir, usable):
     result = model.regressor_comparison(spark, data_dir)
-    assert result.select("usable_rows", "test_rows").distinct().collect() == [(usable.count, about_a_fifth_of(usable.count))]
+    sizes = result.select("usable_rows", "test_rows").distinct()
+    assert sizes.collect() == [(usable.count, about_a_fifth_of(usable.count))]
     rmse = {row.model_name: row.rmse for row in result.collect()}
     assert max(rmse["forest"], rmse["boosted"]) < rmse["mean"] / 2
     assert rmse["linear"] < 0.75 * rmse["mean"]

@@ -32,7 +32,9 @@ def test_active_customers_are_within_five_percent(spark, tables):
         FROM (SELECT *, unnest(['day', 'month', 'all']) AS grain FROM silver_orders WHERE order_date IS NOT NULL)
         GROUP BY 1, 2""").fetchall()
     found = {row[:2]: row[2:] for row in rows_of(reports.active_customers_approx(spark, folder))}
-    assert found == {(grain, start): (lines, near(people), near(orders)) for grain, start, lines, people, orders in exact}
+    assert found == {
+        (grain, start): (lines, near(customers), near(orders)) for grain, start, lines, customers, orders in exact
+    }
 
 
 def test_quantiles_are_real_values_close_in_rank(spark, tables):

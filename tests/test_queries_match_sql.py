@@ -15,6 +15,7 @@ STATEMENTS = {
     messages.message_dead_letters: messages.DEAD_LETTERS_SQL,
     messages.message_field_errors: messages.FIELD_ERRORS_SQL,
     messages.message_schema_drift: messages.SCHEMA_DRIFT_SQL,
+    messages.message_key_audit: messages.KEY_AUDIT_SQL,
     messages.topic_partition_load: messages.PARTITION_LOAD_SQL,
     silver.silver_refine: silver.SILVER_ROWS_SQL,
     silver.silver_rejects: silver.REJECTED_ROWS_SQL,
@@ -45,6 +46,7 @@ STATEMENTS = {
     reports.top_customers: reports.TOP_CUSTOMERS_SQL,
     reports.top_products_by_market: reports.TOP_PRODUCTS_SQL,
     reports.late_shipments_by_month: reports.LATE_SHIPMENTS_SQL,
+    reports.sales_completeness: reports.COMPLETENESS_SQL,
     model.category_indexes: model.CATEGORY_INDEXES_SQL,
     model.training_features: model.TRAINING_FEATURES_SQL,
     model.baseline_rmse: model.BASELINE_ERRORS_SQL,

@@ -91,6 +91,14 @@ def test_a_compacted_table_goes_on_growing_and_being_compacted(lake):
     assert len(lake.silver.read().inputFiles()) == 1
 
 
+def test_folders_without_files_are_no_obstacle(lake):
+    assert_rows(compact_silver(lake), [])
+    append(lake, line("e1"), line("e2", order_date=day(40)))
+    append(lake, line("e3"))
+    lake.silver.compact()
+    assert_rows(recent_sales(lake), [(day(40), None, 1, 20.0, 10.0)])
+
+
 def test_a_stopped_compaction_is_invisible_and_can_be_run_again(lake, monkeypatch):
     append(lake, line("e1"))
     append(lake, line("e2"))
@@ -117,7 +125,8 @@ def test_a_large_folder_is_compacted_into_several_files(lake):
 
 def test_recent_sales_reads_only_the_folders_of_its_period(lake):
     assert recent_sales(lake).count() == 0
-    append(lake, *(line(f"e{offset}", order_date=day(offset)) for offset in (-400, -8, -7, 3)), line("u", order_date=None))
+    dated = [line(f"e{offset}", order_date=day(offset)) for offset in (-400, -8, -7, 3)]
+    append(lake, *dated, line("undated", order_date=None))
     report = recent_sales(lake, days=11)
     assert_rows(report, [(day(-7), None, 1, 20.0, 10.0), (day(3), None, 1, 20.0, 10.0)])
     assert sorted(Path(file).parent.name for file in report.inputFiles()) == ["day=10", "day=31"]
