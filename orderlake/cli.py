@@ -25,7 +25,7 @@ from orderlake.sources.exports import Exports
 from orderlake.sources.file_streams import Pace
 from orderlake.sources.lake import Lake
 from orderlake.sources.location import Location
-from orderlake.sources.object_store import BUCKET_VARIABLE, configured_root, store_settings
+from orderlake.sources.object_store import BUCKET_VARIABLE, configured_root, use_configured_store
 from orderlake.sources.topics import Topic, open_topic
 from orderlake.streaming.bronze import start_bronze, start_dead_letters
 from orderlake.streaming.export_watch import start_export_watch
@@ -97,11 +97,11 @@ class Jobs:
 
     def check(self) -> None:
         """Check exports for missing headers and unreadable cells, without publishing them."""
-        records = self._exports().records()
-        files = inspect_files(records)
+        with self._exports().reusable_records() as records:
+            files = inspect_files(records)
+            faulty = quarantine_faulty_records(records, files, self.lake).read()
         self.lake.report("export_headers").replace(files.drop("headers"))
         files.drop("headers").orderBy("accepted").show(truncate=False)
-        faulty = quarantine_faulty_records(records, files, self.lake).read()
         faulty.selectExpr("file_name", "record_no", "inline(faults)").show(truncate=False)
 
     def publish(self) -> None:
@@ -250,5 +250,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderlake").setLevel(logging.INFO)
-    spark = spark or build_session(f"orderlake {options.job}", settings=store_settings())
+    spark = spark or build_session(f"orderlake {options.job}")
+    use_configured_store(spark)
     getattr(Jobs(spark, options), options.job)()

@@ -32,4 +32,4 @@ def ends_inside_quotes(text: Column) -> Column:
 
     A quote opens a cell only as its first character, so an inch mark in a plain cell opens nothing.
     """
-    return text.contains('"') & text.rlike(UNFINISHED_RECORD)
+    return text.rlike(UNFINISHED_RECORD)

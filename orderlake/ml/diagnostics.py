@@ -3,12 +3,12 @@
 from itertools import combinations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import with_calendar_features
 from orderlake.ml.features import FEATURES, LABEL, NUMERIC_FEATURES, usable_lines, with_split
-from orderlake.ml.forest import DEFAULT_FOREST, ForestSettings, fit_with_holdout, predict, root_mean_square
+from orderlake.ml.forest import DEFAULT_FOREST, ForestSettings, fit_with_holdout, predict
 from orderlake.operators.columns import stack_categories
 from orderlake.operators.keyed import join_lookup
 from orderlake.operators.refine import new_events
@@ -16,6 +16,10 @@ from orderlake.schema import CATEGORY_COLUMNS
 from orderlake.session import materialize
 
 
+def _root_mean_square(error: Column) -> Column:
+    return F.sqrt(F.avg(F.pow(error, 2)))
+
+
 def baseline_errors(lines: DataFrame) -> DataFrame:
     """The errors of three predictors that need no training, as yardsticks for the model's."""
     products = materialize(
@@ -32,7 +36,7 @@ def baseline_errors(lines: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("predictor"),
             F.count("*").alias("row_count"),
-            root_mean_square(prediction - F.col(LABEL)).alias("rmse"),
+            _root_mean_square(prediction - F.col(LABEL)).alias("rmse"),
             F.avg(F.abs(prediction - F.col(LABEL))).alias("mae"),
         )
         for name, prediction in predictors.items()
@@ -98,7 +102,7 @@ def error_by_group(predictions: DataFrame) -> DataFrame:
             F.count("error").alias("test_rows"),
             F.avg("error").alias("bias"),
             F.avg(F.abs("error")).alias("mae"),
-            root_mean_square(F.col("error")).alias("rmse"),
+            _root_mean_square(F.col("error")).alias("rmse"),
         )
     )
 

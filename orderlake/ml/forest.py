@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import CALENDAR_FEATURES, with_calendar_features
 from orderlake.ml import features
-from orderlake.ml.features import FEATURES, INDEXES, LABEL, NUMERIC_FEATURES, SEED, TEST_SHARE
+from orderlake.ml.features import FEATURES, INDEXES, LABEL, MODEL_INPUTS, NUMERIC_FEATURES, SEED, TEST_SHARE
 from orderlake.schema import CATEGORY_COLUMNS
 from orderlake.session import materialize
 from orderlake.sources.location import Location
@@ -125,10 +125,6 @@ def predict(model: PipelineModel, lines: DataFrame, only: Column | None = None)
     return model.transform(lines).select(*lines.columns, F.when(wanted, F.col("prediction")).alias("prediction"))
 
 
-def root_mean_square(error: Column) -> Column:
-    return F.sqrt(F.avg(F.pow(error, 2)))
-
-
 class HeldOutError(NamedTuple):
     test_rows: int
     rmse: float | None
@@ -136,10 +132,16 @@ class HeldOutError(NamedTuple):
 
 
 def measure(model: PipelineModel, held_out: DataFrame, training_mean: float | None) -> HeldOutError:
-    """The model's error on held-out lines, beside that of always predicting the training mean."""
-    sales = F.col(LABEL).cast("double")
-    errors = (root_mean_square(F.col("prediction") - sales), root_mean_square(F.lit(training_mean) - sales))
-    return HeldOutError(*model.transform(held_out).agg(F.count("*"), *errors).first())
+    """The model's error on held-out lines, beside that of always predicting the training mean.
+
+    Equal lines are predicted once, since walking the trees costs far more than grouping.
+    """
+    distinct = held_out.groupBy(*MODEL_INPUTS, LABEL).agg(F.count("*").alias(WEIGHT))
+    rmse, baseline_rmse = (
+        F.sqrt(F.sum(F.pow(guess - F.col(LABEL).cast("double"), 2) * F.col(WEIGHT)) / F.sum(WEIGHT))
+        for guess in (F.col("prediction"), F.lit(training_mean))
+    )
+    return HeldOutError(*model.transform(distinct).agg(F.zeroifnull(F.sum(WEIGHT)), rmse, baseline_rmse).first())
 
 
 class HeldOutFit(NamedTuple):

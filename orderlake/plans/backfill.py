@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.ids import content_id
-from orderlake.operators.exports import inspect_files, order_lines
 from orderlake.operators.keyed import absent_from
 from orderlake.operators.refine import LINE_KEY, current_lines, is_valid, new_events, recency, refine, silver_rows
-from orderlake.plans.publishing import SKIPPED_FILES, report_skipped
+from orderlake.plans.publishing import SKIPPED_FILES, exported_lines
 from orderlake.schema import LINE_COLUMNS, ORDER_COLUMNS
 from orderlake.session import cached, materialize
 from orderlake.sources.exports import Exports
@@ -21,19 +20,22 @@ def load_exports(exports: Exports, lake: Lake) -> DataFrame:
     A line's event id derives from its content, so a repeated record, a resent file and a second run
     add nothing.
     """
-    records = exports.records()
-    files = inspect_files(records)
-    report_skipped(files, lake.report(SKIPPED_FILES))
-    valid = order_lines(records, files).where(is_valid())
-    distinct = valid.groupBy(content_id().alias("event_id")).agg(
-        F.expr(f"first(struct({', '.join(ORDER_COLUMNS)})) AS line"), F.count("*").alias("records")
-    )
-    with cached(distinct.select("event_id", "line.*", "records")) as lines:
+    with exported_lines(exports, lake.report(SKIPPED_FILES)) as exported, cached(_distinct_lines(exported)) as lines:
         now = F.current_timestamp()
         lake.silver.append_missing(silver_rows(lines.withColumns({"event_time": now, "ingestion_time": now})))
         return materialize(lines.groupBy("order_date").agg(F.sum("records").alias("valid_records")))
 
 
+def _distinct_lines(lines: DataFrame) -> DataFrame:
+    """Each valid order line once, under its content id and with the number of ``records`` that had it."""
+    return (
+        lines.where(is_valid())
+        .groupBy(content_id().alias("event_id"))
+        .agg(F.expr(f"first(struct({', '.join(ORDER_COLUMNS)})) AS line"), F.count("*").alias("records"))
+        .select("event_id", "line.*", "records")
+    )
+
+
 def merge_into_silver(bronze: DataFrame, lake: Lake) -> DataFrame:
     """Add the bronze events that silver lacks as new files, and return the listing of those files."""
     files_before = lake.silver.files()

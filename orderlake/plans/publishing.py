@@ -2,6 +2,8 @@
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -26,13 +28,20 @@ def publish_exports(exports: Exports, topic: Topic, skipped: VersionedTable | No
     Nothing is validated, and publishing the same exports again makes new events of them. Files that
     lack a header are left out and listed in ``skipped``, by default a table in the shared folder.
     """
-    records = exports.records()
-    files = inspect_files(records)
-    report_skipped(files, skipped)
-    topic.publish(encode_events(stamp_events(order_lines(records, files), uuid.uuid4())))
+    with exported_lines(exports, skipped) as lines:
+        topic.publish(encode_events(stamp_events(lines, uuid.uuid4())))
 
 
-def report_skipped(files: DataFrame, table: VersionedTable | None) -> None:
+@contextmanager
+def exported_lines(exports: Exports, skipped: VersionedTable | None) -> Iterator[DataFrame]:
+    """The typed order lines of the accepted files, after the others have been reported."""
+    with exports.reusable_records() as records:
+        files = inspect_files(records)
+        _report_skipped(files, skipped)
+        yield order_lines(records, files)
+
+
+def _report_skipped(files: DataFrame, table: VersionedTable | None) -> None:
     """Store each file that is not accepted with the headers it lacks, and warn if there are any."""
     spark = files.sparkSession
     table = table or VersionedTable(Location(spark, scratch_path(spark, SKIPPED_FILES)))

@@ -17,7 +17,7 @@ from orderlake.queries.dataset import empty_lake, order_export, order_topic
 from orderlake.queries.gold import stacked_summaries, stored_figures
 from orderlake.sources.file_streams import Pace
 from orderlake.sources.lake import Lake
-from orderlake.sources.object_store import configured_root
+from orderlake.sources.object_store import configured_root, use_configured_store
 from orderlake.sources.topics import FolderTopic, open_topic
 from orderlake.streaming.bronze import start_bronze
 from orderlake.streaming.gold import start_gold
@@ -87,7 +87,8 @@ def broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the exports through a topic, subscribe to it, and count what each partition delivered.
 
     ``ORDERLAKE_TRIAL_TOPIC`` names a broker's topic to try, as ``kafka://host:port/name``. Without it
-    a folder stands in, which ``transport`` shows. More messages than events mean repeated sends.
+    a folder stands in, which ``transport`` shows. Keyless messages may go to any partition and are
+    counted under a null one. More messages than events mean repeated sends.
     """
     lake = empty_lake(spark)
     topic = open_topic(spark, os.environ.get(TRIAL_TOPIC_VARIABLE) or (lake.root / "topic").uri)
@@ -96,7 +97,7 @@ def broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     transport = F.lit("folder" if isinstance(topic, FolderTopic) else "kafka").alias("transport")
     return (
         lake.read_bronze()
-        .groupBy(transport, "topic_partition")
+        .groupBy(transport, F.expr("if(customer_id IS NULL, NULL, topic_partition) AS topic_partition"))
         .agg(F.count("*").alias("messages"), F.count_distinct("event_id").alias("events"))
     )
 
@@ -106,8 +107,11 @@ def object_store_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The root is a new folder in the bucket that ``ORDERLAKE_BUCKET`` names, or else in the shared folder.
     """
-    bucket = configured_root()
-    lake = Lake(spark, f"{bucket}/lake-{uuid.uuid4().hex}") if bucket else empty_lake(spark)
+    if bucket := configured_root():
+        use_configured_store(spark)
+        lake = Lake(spark, f"{bucket}/lake-{uuid.uuid4().hex}")
+    else:
+        lake = empty_lake(spark)
     end_to_end.topic_to_model(order_topic(spark, data_dir), lake)
     wait_for(start_gold(lake))
     tables = {

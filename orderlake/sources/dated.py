@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.keyed import absent_from, join_lookup, join_on
 from orderlake.schema import DATE_FOLDERS
-from orderlake.session import materialize, overriding
+from orderlake.session import listing_settings, materialize, overriding
 from orderlake.sources.appended import AppendTable
 from orderlake.sources.location import Location
 from orderlake.sources.versions import CHANGES, Versions
@@ -42,7 +42,7 @@ class DatedTable(AppendTable):
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The table as of now. Given ``days``, no other day's folder is listed or opened."""
-        if self._compactions.current():
+        if not self.root.is_file() and self._compactions.current():
             return self.read_files(self.files(days))
         return super().read() if days is None else self._scan(self.root.uri, _folders(self.root, days))
 
@@ -106,7 +106,8 @@ class DatedTable(AppendTable):
 
     def _scan(self, base: str, paths: Sequence[str]) -> DataFrame:
         reader = self.root.spark.read.schema(self.schema)
-        return (reader.option("basePath", base) if paths else reader).parquet(*paths)
+        with overriding(self.root.spark, listing_settings(self.root.spark)):
+            return (reader.option("basePath", base) if paths else reader).parquet(*paths)
 
 
 def _folders(base: Location, days: Iterable[date] | None) -> list[str]:

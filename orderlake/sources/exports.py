@@ -2,23 +2,20 @@
 
 An export location is a CSV file or a folder of them or, if its name ends in ``.parquet``, an archive
 that already holds the records.
-
-Spark's CSV source does not fit: it binds all files by one header, and a line feed in a quoted cell
-forces it to read each file in a single task. Here files are read as text in splits, however large
-they are, and lines are joined into records afterwards.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from contextlib import AbstractContextManager, nullcontext
+
+from pyspark.sql import DataFrame
 
-from orderlake.functions.csv_cells import EXPORT_ENCODING, ends_inside_quotes
 from orderlake.schema import RECORD_SCHEMA
-from orderlake.sources.file_streams import Pace, follow, follow_parquet
+from orderlake.session import cached
+from orderlake.sources.csv_records import join_lines, located_lines
+from orderlake.sources.file_streams import Pace, follow
 from orderlake.sources.location import Location
 from orderlake.sources.spreading import spread_if_small
 
-_RECORD = ["file_name", "record_no"]
-_SPLIT = ["file_name", "split_start"]
+_RECORD = ("file_name", "record_no")
 
 
 class Exports:
@@ -30,125 +27,32 @@ class Exports:
 
     def records(self) -> DataFrame:
         """The records of all files that are there now."""
-        records = self._read()
-        return spread_if_small(records, _RECORD, self.location, records.inputFiles())
+        stored = self._scan()
+        records = stored if self._is_archive else join_lines(located_lines(stored))
+        return spread_if_small(records, _RECORD, self.location, stored.inputFiles())
 
-    def _read(self) -> DataFrame:
-        reader = self.location.spark.read
-        if self._is_archive:
-            return reader.schema(RECORD_SCHEMA).parquet(self.location.uri)
-        return _join_lines(_lines(reader.text(self.location.uri, lineSep="\n")))
+    def reusable_records(self) -> AbstractContextManager[DataFrame]:
+        """``records`` for a block that reads them more than once. CSV lines are joined only once."""
+        return nullcontext(self.records()) if self._is_archive else cached(self.records())
 
     def stream(self, pace: Pace) -> DataFrame:
         """The content of arriving files, to be passed batch by batch to ``records_of``.
 
         An export must arrive whole: as one CSV file, or within one batch of archive files.
         """
+        # A copied export may keep an old modification time, and by default Spark would pass it over.
+        reader = self.location.spark.readStream.option("maxFileAge", "36500d")
         if self._is_archive:
-            records = follow_parquet(self.location, RECORD_SCHEMA, pace)
-            return spread_if_small(records, _RECORD, self.location, self._read().inputFiles())
-        reader = self.location.spark.readStream.format("text").option("lineSep", "\n")
-        return _lines(follow(reader, self.location, pace))
+            records = follow(reader.format("parquet").schema(RECORD_SCHEMA), self.location, pace)
+            return spread_if_small(records, _RECORD, self.location, self._scan().inputFiles())
+        return located_lines(follow(reader.format("text").option("lineSep", "\n"), self.location, pace))
 
     def records_of(self, batch: DataFrame) -> DataFrame:
         """The records in one batch of ``stream``."""
-        return batch if self._is_archive else _join_lines(batch)
-
-
-def _lines(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.decode(F.col("value").cast("binary"), EXPORT_ENCODING).alias("line"),
-    )
-
-
-def _chain_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Carry the state of quoting through consecutive pieces of text.
-
-    ``from_plain`` and ``from_quoted`` say whether a piece ends inside quotes, had it begun outside or
-    inside them. They come back saying the same of all pieces up to and including that one. A piece
-    keeps the state, flips it or settles it, so the last settled state and the flips since decide.
-    """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plain, quoted, flipped = F.col("from_plain"), F.col("from_quoted"), F.col("flipped")
-    return (
-        pieces.withColumn("flipped", F.count_if(plain & ~quoted).over(so_far) % 2 == 1)
-        .withColumn("settled", F.last(F.when(plain == quoted, plain != flipped), ignorenulls=True).over(so_far))
-        .withColumn("from_plain", F.coalesce("settled", F.lit(False)) != flipped)
-        .withColumn("from_quoted", F.coalesce("settled", F.lit(True)) != flipped)
-        .drop("flipped", "settled")
-    )
+        return batch if self._is_archive else join_lines(batch)
 
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Number the records of each file, without ordering more than one split in a task.
-
-    Each split is worked out for both states it could begin in. One row per split then tells which
-    state it really begins in and how many records came before it.
-    """
-    line = F.col("line")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
-    lines = lines.withColumns(
-        {
-            "line_id": F.monotonically_increasing_id(),
-            "from_plain": ends_inside_quotes(line),
-            "from_quoted": ends_inside_quotes(F.concat(F.lit('"'), line)),
-        }
-    )
-    lines = _chain_quotes(lines.withColumn("opens", F.col("from_plain")), in_split).withColumns(
-        {
-            "starts_if_plain": ~F.lag("from_plain", 1, False).over(in_split),
-            "starts_if_quoted": ~F.lag("from_quoted", 1, True).over(in_split),
-        }
-    )
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = lines.withColumns(
-        {
-            "count_if_torn": F.row_number().over(in_split),
-            "count_if_plain": F.count_if("starts_if_plain").over(so_far),
-            "count_if_quoted": F.count_if("starts_if_quoted").over(so_far),
-        }
-    )
-    starts = F.when(F.col("begins_quoted"), F.col("starts_if_quoted")).otherwise(F.col("starts_if_plain"))
-    numbered = counted.join(_split_offsets(lines), _SPLIT).select(
-        "file_name",
-        (F.col("records_before") + _records_begun() - 1).alias("record_no"),
-        (F.col("torn") | (starts & ~F.col("opens"))).alias("is_whole"),
-        "line_id",
-        "line",
-    )
-    joined = (
-        numbered.where(~F.col("is_whole"))
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n").alias("line"))
-    )
-    records = numbered.where("is_whole").select(*joined.columns).unionByName(joined)
-    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.select("file_name", "record_no", F.encode(without_line_end, EXPORT_ENCODING).alias("record_bytes"))
-
-
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    """For each split, whether it begins inside quotes and how many records begin before it.
-
-    A file that ends inside quotes is ``torn``. Its lines are taken as one record each, because the
-    stray quote would otherwise swallow the rest of the file into a single cell.
-    """
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.max_by("from_plain", "line_id").alias("from_plain"),
-        F.max_by("from_quoted", "line_id").alias("from_quoted"),
-        F.count("*").alias("count_if_torn"),
-        F.count_if("starts_if_plain").alias("count_if_plain"),
-        F.count_if("starts_if_quoted").alias("count_if_quoted"),
-    )
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    splits = _chain_quotes(splits, in_file).withColumns(
-        {"begins_quoted": F.lag("from_plain", 1, False).over(in_file), "torn": F.last("from_plain").over(whole_file)}
-    )
-    before = F.sum(_records_begun()).over(in_file) - _records_begun()
-    return splits.select(*_SPLIT, "begins_quoted", "torn", before.alias("records_before"))
-
-
-def _records_begun() -> Column:
-    return F.expr("CASE WHEN torn THEN count_if_torn WHEN begins_quoted THEN count_if_quoted ELSE count_if_plain END")
+    def _scan(self) -> DataFrame:
+        reader = self.location.spark.read
+        if self._is_archive:
+            return reader.schema(RECORD_SCHEMA).parquet(self.location.uri)
+        return reader.text(self.location.uri, lineSep="\n")

@@ -13,6 +13,8 @@ by itself, so this library never handles a secret.
 import os
 from collections.abc import Mapping
 
+from pyspark.sql import SparkSession
+
 BUCKET_VARIABLE = "ORDERLAKE_BUCKET"
 
 
@@ -25,11 +27,17 @@ def configured_root(environment: Mapping[str, str] = os.environ) -> str | None:
 
 
 def store_settings(environment: Mapping[str, str] = os.environ) -> dict[str, str]:
-    """The session settings that point the S3A connector at the configured store."""
+    """The Hadoop settings that point the S3A connector at the configured store."""
     settings = {}
     if endpoint := environment.get("AWS_ENDPOINT_URL"):
-        settings["spark.hadoop.fs.s3a.endpoint"] = endpoint
-        settings["spark.hadoop.fs.s3a.path.style.access"] = "true"
+        settings["fs.s3a.endpoint"] = endpoint
+        settings["fs.s3a.path.style.access"] = "true"
     if region := environment.get("AWS_REGION"):
-        settings["spark.hadoop.fs.s3a.endpoint.region"] = region
+        settings["fs.s3a.endpoint.region"] = region
     return settings
+
+
+def use_configured_store(spark: SparkSession) -> None:
+    """Apply ``store_settings`` to a session, before it first touches the bucket."""
+    for key, value in store_settings().items():
+        spark._jsc.hadoopConfiguration().set(key, value)

@@ -1,12 +1,13 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Iterable, Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlake.session import overriding
+from orderlake.session import listing_settings, overriding
 from orderlake.sources.file_streams import Pace
 from orderlake.sources.location import Location
 
@@ -20,18 +21,22 @@ _STATE_ON_DISK = {
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_DIVISOR = 16
 _POLL_SECONDS = 0.1
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
-def _start(writer: DataStreamWriter, checkpoint: Location, pace: Pace) -> StreamingQuery:
+def _start(writer: DataStreamWriter, checkpoint: Location, pace: Pace, settings: Mapping[str, str]) -> StreamingQuery:
+    """Start a stream with ``settings`` in the copy of the session that it takes for itself."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return writer.queryName(checkpoint.uri).option("checkpointLocation", checkpoint.uri).trigger(**trigger).start()
+    with _ONE_START_AT_A_TIME, overriding(checkpoint.spark, {**listing_settings(checkpoint.spark), **settings}):
+        return writer.queryName(checkpoint.uri).option("checkpointLocation", checkpoint.uri).trigger(**trigger).start()
 
 
 def start_appending(
     rows: DataFrame, table: Location, checkpoint: Location, pace: Pace, folders: Iterable[str] = ()
 ) -> StreamingQuery:
     """Append a stateless stream to a Parquet table, exactly once, through Spark's file sink."""
-    return _start(rows.writeStream.format("parquet").option("path", table.uri).partitionBy(*folders), checkpoint, pace)
+    writer = rows.writeStream.format("parquet").option("path", table.uri).partitionBy(*folders)
+    return _start(writer, checkpoint, pace, {})
 
 
 def start_batches(
@@ -48,13 +53,12 @@ def start_batches(
     heap, unless the session names a store. Other state is a few pre-aggregated groups and gets a
     fraction of the session's shuffle partitions, since each partition writes files in every batch.
     """
-    spark: SparkSession = rows.sparkSession
-    if large_state:
-        settings = {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK
-    else:
-        settings = {_PARTITIONS: str(max(2, int(spark.conf.get(_PARTITIONS)) // _SMALL_STATE_DIVISOR))}
-    with overriding(spark, settings if mode != "append" else {}):
-        return _start(rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, pace)
+    conf, settings = rows.sparkSession.conf, {}
+    if large_state and conf.get(_STATE_STORE, None) is None:
+        settings = _STATE_ON_DISK
+    elif not large_state and mode != "append":
+        settings = {_PARTITIONS: str(max(2, int(conf.get(_PARTITIONS)) // _SMALL_STATE_DIVISOR))}
+    return _start(rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, pace, settings)
 
 
 @contextmanager

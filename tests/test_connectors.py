@@ -90,8 +90,8 @@ def test_the_bucket_comes_from_the_environment_and_secrets_stay_there():
     assert configured_root({"ORDERLAKE_BUCKET": "gs://shop"}) == "gs://shop"
     assert configured_root({}) is None
     assert store_settings(environment) == {
-        "spark.hadoop.fs.s3a.endpoint": "https://store.invalid",
-        "spark.hadoop.fs.s3a.path.style.access": "true",
+        "fs.s3a.endpoint": "https://store.invalid",
+        "fs.s3a.path.style.access": "true",
     }
 
 

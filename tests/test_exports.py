@@ -1,4 +1,5 @@
 import csv
+import os
 import random
 from pathlib import Path
 
@@ -169,6 +170,8 @@ def test_the_watcher_publishes_each_file_once_across_a_crash(lake, folder, tmp_p
     watch()
     forget_last_commit(lake.checkpoint("export_watch"))
     write_csv(tmp_path / "exports/b.csv", export_file({"sales": ""}, headers=HEADERS[::-1]))
+    years_ago = 1_500_000_000
+    os.utime(tmp_path / "exports/b.csv", (years_ago, years_ago))
     watch()
     watch()
 
