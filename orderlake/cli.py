@@ -3,18 +3,17 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.ml.forest import DEFAULT_FOREST, ForestSettings, ModelStore, train_and_save
 from orderlake.ml.selection import retrain_and_promote, tune_forest
 from orderlake.operators.exports import inspect_files
 from orderlake.operators.summaries import CUSTOMER_ACTIVITY, GOLD_SUMMARIES, INGESTION_LAG, MARKET_WINDOWS
 from orderlake.plans import end_to_end
-from orderlake.plans.backfill import load_exports, merge_into_silver
+from orderlake.plans.backfill import load_exports, merge_into_silver, upsert_order_lines
 from orderlake.plans.publishing import SKIPPED_FILES, publish_exports, quarantine_faulty_records, republish
 from orderlake.plans.rebuild import build_order_table, rebuild_summary, reconcile
 from orderlake.plans.reporting import REPORTS, run_report
@@ -30,7 +29,7 @@ from orderlake.sources.topics import Topic, open_topic
 from orderlake.streaming.bronze import start_bronze, start_dead_letters
 from orderlake.streaming.export_watch import start_export_watch
 from orderlake.streaming.gold import start_gold, start_hourly_sales, start_ingestion_lag, start_live_forecast
-from orderlake.streaming.runner import wait_for
+from orderlake.streaming.runner import start_all, wait_for
 from orderlake.streaming.scoring import LiveModel
 from orderlake.streaming.silver import start_bounded_silver, start_rejects, start_silver
 
@@ -78,6 +77,7 @@ JOB_ARGUMENTS = {
     "forecast": PACE,
     "load": ("exports",),
     "merge": (),
+    "lines": (),
     "rebuild": (),
     "compact": (),
     "reconcile": (),
@@ -133,26 +133,18 @@ class Jobs:
     def run(self) -> None:
         """Run all layers: in turn until they have caught up, or side by side with --interval."""
         topic, pace = self._topic(), self._pace()
-
-        def streams() -> Iterator[StreamingQuery]:
-            if self.options.exports:
-                yield start_export_watch(self._exports(), topic, self.lake, pace)
-            if pace.interval:
-                yield from end_to_end.start_layers(topic, self.lake, pace)
-
-        wait_for(streams())
-        if not pace.interval:
-            end_to_end.topic_to_gold(topic, self.lake, pace)
+        exports = self._exports() if self.options.exports else None
+        if pace.interval:
+            wait_for(end_to_end.start_layers(topic, self.lake, pace, exports))
+            return
+        if exports:
+            self.watch()
+        end_to_end.topic_to_gold(topic, self.lake, pace)
 
     def monitor(self) -> None:
         """Quarantine dead letters and rejected rows, and keep ingestion lag and hourly sales."""
-
-        def streams() -> Iterator[StreamingQuery]:
-            yield start_dead_letters(self._topic(), self.lake, self._pace())
-            for start in (start_rejects, start_ingestion_lag, start_hourly_sales):
-                yield start(self.lake, self._pace())
-
-        wait_for(streams())
+        streams = (partial(start_dead_letters, self._topic()), start_rejects, start_ingestion_lag, start_hourly_sales)
+        wait_for(start_all(partial(start, self.lake, self._pace()) for start in streams))
 
     def train(self) -> None:
         """Train the sales model, report its held-out error and save it."""
@@ -169,7 +161,7 @@ class Jobs:
     def score(self) -> None:
         """Score order lines as they land in bronze, and keep the model's error per day."""
         live = LiveModel(self.lake)
-        wait_for(start(self._pace()) for start in (live.start_scoring, live.start_error_watch))
+        wait_for(start_all(partial(start, self._pace()) for start in (live.start_scoring, live.start_error_watch)))
 
     def forecast(self) -> None:
         """Renew the four-week sales forecast after each batch of silver."""
@@ -183,6 +175,10 @@ class Jobs:
         """Add to silver the bronze events that it lacks, without stream state."""
         merge_into_silver(self.lake.read_bronze(), self.lake)
 
+    def lines(self) -> None:
+        """Bring the table of current order lines up to date with silver."""
+        upsert_order_lines(self.lake.silver.read(), self.lake)
+
     def rebuild(self) -> None:
         """Rebuild the gold summaries and the order-level table from bronze in one batch."""
         for summary in GOLD_SUMMARIES:

@@ -29,7 +29,8 @@ def value_tiers(customers: DataFrame, tiers: int = 5, starts: int = 3, seed: int
 
     models = side_by_side(customers.sparkSession, cluster, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = [tuple(centre) for centre in best.clusterCenters()]
-    rising = sorted((at for at, size in enumerate(best.summary.clusterSizes) if size), key=centres.__getitem__)
+    clustered = best.transform(points)
+    means = clustered.groupBy("prediction").agg(*(F.avg(F.ln(name)).alias(name) for name in MEASURES))
+    rising = [row.prediction for row in means.orderBy(*MEASURES).take(tiers)]
     tier = F.array_position(F.lit(rising), F.col("prediction")) - 1
-    return best.transform(points).select(*customers.columns, tier.cast("int").alias("tier"))
+    return clustered.select(*customers.columns, tier.cast("int").alias("tier"))

@@ -31,7 +31,7 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], pick: Callable[..., Column
 
 
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join of any kind on equally named columns, in which null matches null."""
+    """An inner, left, semi or anti join on equally named columns, in which null matches null."""
     aliases = {column: f"_right_{column}" for column in key}
     matches = F.expr(" AND ".join(f"{column} <=> {alias}" for column, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

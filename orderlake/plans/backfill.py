@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.ids import content_id
 from orderlake.operators.keyed import absent_from
-from orderlake.operators.refine import LINE_KEY, current_lines, is_valid, new_events, recency, refine, silver_rows
+from orderlake.operators.refine import LINE_KEY, current_lines, is_valid, recency, refine, silver_rows
 from orderlake.plans.publishing import SKIPPED_FILES, exported_lines
 from orderlake.schema import LINE_COLUMNS, ORDER_COLUMNS
 from orderlake.session import cached, materialize
@@ -48,15 +48,21 @@ def current_lines_table(lake: Lake) -> VersionedTable:
     return lake.gold("current_order_lines", LINE_KEY)
 
 
-def upsert_order_lines(bronze: DataFrame, lake: Lake) -> None:
-    """Let new bronze events update their order lines; an older event never replaces a newer one.
+def store_order_lines(events: DataFrame, lake: Lake) -> None:
+    """Replace the table of current order lines with the most recent of ``events`` for each line."""
+    lines = current_lines(events.select(*LINE_COLUMNS))
+    current_lines_table(lake).replace(lines.withColumn("outcome", F.lit("unchanged")))
 
-    The table starts from the current lines of silver. After that only changed lines are written.
+
+def upsert_order_lines(events: DataFrame, lake: Lake) -> None:
+    """Let refined events update their order lines, writing only the lines that change.
+
+    An event must be newer than the stored one, so late arrivals and repeated runs change nothing.
     """
-    table, history = current_lines_table(lake), lake.silver.read().select(*LINE_COLUMNS)
+    table = current_lines_table(lake)
     if not table.exists():
-        table.replace(current_lines(history).withColumn("outcome", F.lit("unchanged")))
+        store_order_lines(events.limit(0), lake)
     stored = table.read().select(*LINE_KEY, recency().alias("stored"))
-    offered = current_lines(new_events(bronze, history)).join(stored, list(LINE_KEY), "left")
+    offered = current_lines(events.select(*LINE_COLUMNS)).join(stored, list(LINE_KEY), "left")
     newer = offered.where(F.isnull("stored") | (recency() > F.col("stored")))
     table.upsert(newer.selectExpr(*LINE_COLUMNS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"))

@@ -1,10 +1,11 @@
 """All layers from one call. They meet only through what the one before has committed to the lake."""
 
-from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.ml.forest import DEFAULT_FOREST, ForestSettings, ModelStore, TrainingReport, train_and_save
+from orderlake.operators.summaries import GOLD_SUMMARIES
 from orderlake.plans.publishing import SKIPPED_FILES, publish_exports
 from orderlake.plans.rebuild import build_order_table
 from orderlake.sources.exports import Exports
@@ -12,8 +13,9 @@ from orderlake.sources.file_streams import CATCH_UP, Pace
 from orderlake.sources.lake import Lake
 from orderlake.sources.topics import FolderTopic, Topic
 from orderlake.streaming.bronze import start_bronze
-from orderlake.streaming.gold import start_gold
-from orderlake.streaming.runner import wait_for
+from orderlake.streaming.export_watch import start_export_watch
+from orderlake.streaming.gold import start_gold, start_summary
+from orderlake.streaming.runner import start_all, wait_for
 from orderlake.streaming.silver import start_silver
 
 
@@ -50,10 +52,11 @@ def topic_to_model(topic: Topic, lake: Lake, settings: ForestSettings = DEFAULT_
     return train_and_save(orders.read(), ModelStore(lake.model), settings)
 
 
-def start_layers(topic: Topic, lake: Lake, pace: Pace) -> Iterator[StreamingQuery]:
-    """Start bronze, silver and the gold summaries side by side, to run until they are stopped."""
+def start_layers(topic: Topic, lake: Lake, pace: Pace, exports: Exports | None = None) -> list[StreamingQuery]:
+    """Start all layers side by side, and a watch on ``exports`` if given, to run until stopped."""
     if not pace.interval:
         raise ValueError("Layers that end when they have caught up must run in turn; use topic_to_gold.")
-    yield start_bronze(topic, lake, pace)
-    yield start_silver(lake, pace)
-    yield from start_gold(lake, pace)
+    watch = [partial(start_export_watch, exports, topic)] if exports else []
+    gold = (partial(start_summary, summary) for summary in GOLD_SUMMARIES)
+    layers = (*watch, partial(start_bronze, topic), start_silver, *gold)
+    return start_all(partial(start, lake, pace) for start in layers)

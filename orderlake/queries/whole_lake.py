@@ -44,7 +44,8 @@ def topic_to_gold_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return sales per customer from a lake that is stopped halfway through the topic and restarted.
 
     The second half arrives while all layers are down. A last start finds nothing new, and the layers
-    are reconciled before the result is read.
+    are reconciled before the result is read. Had a stop fallen between writing a batch and committing
+    it, the sinks in ``streaming.sinks`` would recognise the batch when it came again.
     """
     lake = empty_lake(spark)
     inbox = lake.root / "topic"

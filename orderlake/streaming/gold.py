@@ -1,6 +1,7 @@
 """Gold tables kept current by streams. There is no watermark: a late row still updates its group."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,31 +15,28 @@ from orderlake.sources.file_streams import CATCH_UP, Pace
 from orderlake.sources.lake import Lake
 from orderlake.sources.versions import VersionedTable
 from orderlake.streaming.first_copies import start_first_copies
-from orderlake.streaming.runner import start_batches
+from orderlake.streaming.runner import start_all, start_batches
 from orderlake.streaming.sinks import add_up, upsert_changes
 
 
-def _start_summary(summary: Summary, rows: DataFrame, lake: Lake, pace: Pace) -> StreamingQuery:
+def start_summary(summary: Summary, lake: Lake, pace: Pace = CATCH_UP, rows: DataFrame | None = None) -> StreamingQuery:
+    """Keep one summary current from the stream ``rows``, which is silver unless given."""
     table = lake.summary(summary)
     mode, handle = ("update", upsert_changes(table)) if summary.grows else ("complete", table.replace)
-    checkpoint = lake.checkpoint(summary.name)
-    return start_batches(summary.compute(rows), handle, checkpoint, pace, mode, large_state=summary.grows)
+    result = summary.compute(lake.silver.stream(pace) if rows is None else rows)
+    return start_batches(result, handle, lake.checkpoint(summary.name), pace, mode, large_state=summary.grows)
 
 
 def start_gold(
     lake: Lake, pace: Pace = CATCH_UP, summaries: Sequence[Summary] = GOLD_SUMMARIES
-) -> Iterator[StreamingQuery]:
-    """Start one stream from silver per summary; each reads only its own two or three columns.
-
-    The streams start as the result is iterated, so that ``wait_for`` or ``running`` owns them all.
-    """
-    for summary in summaries:
-        yield _start_summary(summary, lake.silver.stream(pace), lake, pace)
+) -> list[StreamingQuery]:
+    """Start one stream from silver per summary; each reads only its own two or three columns."""
+    return start_all(partial(start_summary, summary, lake, pace) for summary in summaries)
 
 
 def start_ingestion_lag(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the hourly lag between publishing and ingestion current from bronze."""
-    return _start_summary(INGESTION_LAG, lake.stream_bronze(pace), lake, pace)
+    return start_summary(INGESTION_LAG, lake, pace, lake.stream_bronze(pace))
 
 
 def hourly_sales_table(lake: Lake) -> VersionedTable:

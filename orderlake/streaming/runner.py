@@ -1,8 +1,8 @@
 """Starting streams and waiting for them."""
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -61,22 +61,29 @@ def start_batches(
     return _start(rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, pace, settings)
 
 
+def start_all(starts: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Start all the streams or none: if one cannot start, those before it are stopped again."""
+    with ExitStack() as undo:
+        queries = []
+        for start in starts:
+            queries.append(start())
+            undo.callback(queries[-1].stop)
+        undo.pop_all()
+    return queries
+
+
 @contextmanager
-def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
-    """Stop all the streams when the block ends, also those started before a later start failed."""
-    started: list[StreamingQuery] = []
+def running(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
+    """Stop the streams when the block ends, however it ends."""
     try:
-        for query in queries:
-            started.append(query)
-        yield started
+        yield queries
     finally:
-        for query in started:
+        for query in queries:
             query.stop()
 
 
-def wait_for(queries: Iterable[StreamingQuery]) -> None:
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""
-    with running(queries) as started:
-        active = started
+    with running(queries) as active:
         while active:
             active = [query for query in active if not query.awaitTermination(_POLL_SECONDS)]

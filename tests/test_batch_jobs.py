@@ -4,7 +4,7 @@ import pytest
 
 from orderlake.operators.refine import refine, silver_rows
 from orderlake.operators.summaries import CUSTOMER_SALES, SALES_SUMMARY, daily_sales
-from orderlake.plans.backfill import current_lines_table, merge_into_silver, upsert_order_lines
+from orderlake.plans.backfill import current_lines_table, merge_into_silver, store_order_lines, upsert_order_lines
 from orderlake.plans.rebuild import LayersDisagree, build_order_table, rebuild_summary, reconcile
 from orderlake.plans.restatement import restate_daily_sales, restated_sales_table
 from orderlake.schema import LINE_COLUMNS, PERSONAL_COLUMNS
@@ -38,13 +38,13 @@ def test_a_merge_adds_only_unknown_events_and_leaves_other_folders_alone(spark,
 
 
 def test_an_older_event_never_overwrites_a_newer_one(spark, lake):
-    store_history(
-        lake,
+    history = [
         line("a1", order_item_id=1, event_time=at(5)),
         line("a0", order_item_id=1, event_time=None),
         line("b1", order_item_id=2),
         line("no line"),
-    )
+    ]
+    store_order_lines(frame(spark, history), lake)
     first = [line("a2", order_item_id=1, event_time=at(4)), line("b2", order_item_id=2), line(None, order_item_id=3)]
     second = [line("b15", order_item_id=2), line("c0", order_item_id=3, event_time=None)]
     for events in (first, first, second):

@@ -5,7 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderlake.operators.refine import RULES, refine, silver_rows
@@ -194,6 +194,13 @@ def test_one_failing_summary_ends_the_job_with_its_error(spark, lake):
     assert not spark.streams.active
 
 
+def test_a_stream_that_cannot_start_takes_the_others_down(spark, lake):
+    misspelled = Summary("broken", ("market",), ("market",), lambda lines: lines.groupBy("markte").count())
+    with pytest.raises(AnalysisException, match="markte"):
+        start_gold(lake, Pace(interval="1 second"), [SALES_SUMMARY, misspelled])
+    assert not spark.streams.active
+
+
 def test_only_touched_customers_are_written_and_restamped(lake):
     table = lake.summary(CUSTOMER_ACTIVITY)
     land(lake.silver.root, [line("e1", customer_id=1), line("e2", customer_id=2), line("e3", customer_id=2)])

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.refine import silver_rows
 from orderlake.plans.silver_upkeep import compact_silver, recent_sales
+from orderlake.session import overriding
 from orderlake.sources.location import Location
 from orderlake.sources.versions import VersionedTable
 from tests.builders import day, frame, line
 from tests.comparison import assert_rows, rows_of
 
 PAIRS = "name string, amount int"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def failing(rows):
@@ -68,6 +70,16 @@ def test_files_left_by_a_crashed_write_are_not_adopted(lake):
     assert_rows(lake.silver.read().select("event_id"), [("e1",), ("e2",)])
 
 
+def test_a_hot_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, lake):
+    days = "date '2024-01-01' + int(if(id % 3 = 0, 0, 1 + id % 20)) AS order_date"
+    lines = spark.range(60_000, numPartitions=12).selectExpr("md5(string(id)) AS event_id", days)
+    with overriding(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k", PARTITIONS: "200"}):
+        lake.silver.append(silver_rows(lines))
+    files = dict(rows_of(lake.silver.files().groupBy("day").count()))
+    assert files.pop(1) > 2
+    assert set(files.values()) == {1}
+
+
 def test_compaction_changes_files_but_no_row(spark, lake):
     append(lake, line("e1"), line("e2", order_date=None), line("e3", order_date=day(1)))
     append(lake, line("e4"), line(None, order_date=None))
