@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.ml.forest import DEFAULT_FOREST, ForestSettings, ModelStore, train_and_save
+from orderlake.ml.scoring import BATCH_PREDICTIONS, score_table
 from orderlake.ml.selection import retrain_and_promote, tune_forest
 from orderlake.operators.exports import inspect_files
 from orderlake.operators.summaries import CUSTOMER_ACTIVITY, GOLD_SUMMARIES, INGESTION_LAG, MARKET_WINDOWS
@@ -17,6 +18,7 @@ from orderlake.plans.backfill import load_exports, merge_into_silver, upsert_ord
 from orderlake.plans.publishing import SKIPPED_FILES, publish_exports, quarantine_faulty_records, republish
 from orderlake.plans.rebuild import build_order_table, rebuild_summary, reconcile
 from orderlake.plans.reporting import REPORTS, run_report
+from orderlake.plans.restatement import restate_daily_sales
 from orderlake.plans.silver_upkeep import compact_silver, recent_sales
 from orderlake.schema import PERSONAL_COLUMNS
 from orderlake.session import build_session
@@ -73,11 +75,13 @@ JOB_ARGUMENTS = {
     "train": (*MODEL, *FOREST),
     "tune": MODEL,
     "retrain": (*MODEL, *FOREST),
+    "predict": MODEL,
     "score": PACE,
     "forecast": PACE,
     "load": ("exports",),
     "merge": (),
     "lines": (),
+    "restate": (),
     "rebuild": (),
     "compact": (),
     "reconcile": (),
@@ -158,6 +162,10 @@ class Jobs:
         """Train a candidate, and save it only if it beats the saved model on the latest four weeks."""
         retrain_and_promote(self._orders(), self._model_store(), settings=self._forest()).show()
 
+    def predict(self) -> None:
+        """Score a whole order table with the saved model, and store the predictions."""
+        score_table(self._model_store().load(), self._orders(), self.lake.gold(BATCH_PREDICTIONS))
+
     def score(self) -> None:
         """Score order lines as they land in bronze, and keep the model's error per day."""
         live = LiveModel(self.lake)
@@ -179,6 +187,10 @@ class Jobs:
         """Bring the table of current order lines up to date with silver."""
         upsert_order_lines(self.lake.silver.read(), self.lake)
 
+    def restate(self) -> None:
+        """Fold the bronze events that silver lacks into stored daily sales, and print the changed days."""
+        restate_daily_sales(self.lake.read_bronze(), self.lake).show()
+
     def rebuild(self) -> None:
         """Rebuild the gold summaries and the order-level table from bronze in one batch."""
         for summary in GOLD_SUMMARIES:

@@ -73,18 +73,18 @@ def smooth_product_demand(lines: DataFrame, level_weight: float = 0.3, trend_wei
     Weeks start on Monday, and the latest one is left out as unfinished. A series runs from its own
     first week and holds 0 for weeks without sales.
     """
-    dated = lines.where("order_date IS NOT NULL AND product_card_id IS NOT NULL")
-    unfinished_week = dated.agg(F.trunc(F.max("order_date"), "week")).scalar()
-    # Week -1 is the last finished one.
-    week = (F.datediff(F.trunc("order_date", "week"), unfinished_week) / 7).cast("int")
-    weekly = (
-        dated.withColumn("week", week)
-        .groupBy("product_card_id", "market", "week")
+    weekly = materialize(
+        lines.where("order_date IS NOT NULL AND product_card_id IS NOT NULL")
+        .groupBy("product_card_id", "market", F.trunc("order_date", "week").alias("monday"))
         .agg(F.sum("sales").alias("sales"))
-        .where("week < 0")
     )
-    points = weekly.groupBy("product_card_id", "market").agg(
-        F.sort_array(F.collect_list(F.struct("week", "sales"))).alias("points")
+    # Week 0 is the unfinished one.
+    week = (F.datediff("monday", weekly.agg(F.max("monday")).scalar()) / 7).cast("int")
+    points = (
+        weekly.withColumn("week", week)
+        .where("week < 0")
+        .groupBy("product_card_id", "market")
+        .agg(F.sort_array(F.collect_list(F.struct("week", "sales"))).alias("points"))
     )
     with_gaps_filled = """flatten(transform(points, (point, at) -> array_prepend(
         array_repeat(0D, coalesce(get(points, at + 1).week, 0) - point.week - 1), point.sales)))"""

@@ -30,6 +30,10 @@ log = logging.getLogger(__name__)
 # rarer than this many others are treated like unseen ones; their rows still count.
 MAX_CATEGORY_VALUES = 4096
 DEFAULT_BINS = 32
+
+# Equal lines are kept as up to this many rows that share their weight. As a single row, even the most
+# common line would be missing from a third of the bootstrap samples.
+MAX_EQUAL_ROWS = 16
 WEIGHT = "weight"
 
 # A cached training row carries a bootstrap count and a node id per tree: about 1 KB for 100 trees.
@@ -55,9 +59,9 @@ DEFAULT_FOREST = ForestSettings()
 class TrainingSet:
     """Usable order lines made ready for MLlib, with the steps that do the same for new lines.
 
-    Lines that agree in features, label and the ``keep`` columns become one row with a ``weight``.
-    Prices, quantities and categories repeat, so these rows grow far more slowly than the lines, and
-    they are all that MLlib has to cache, resample and pass over again and again.
+    Many lines that agree in features, label and the ``keep`` columns become a few rows with a ``weight``.
+    Prices, quantities and categories repeat, so the number of rows levels off as the lines grow, and
+    the rows are all that MLlib has to cache, resample and pass over again and again.
 
     Bootstrap samples follow the order of rows, so the rows are dealt and sorted by their content. The
     model then depends on which lines there are, not on how they were stored, and a partition that is
@@ -66,19 +70,22 @@ class TrainingSet:
 
     def __init__(self, lines: DataFrame, name: str = "sales", keep: Sequence[str] = ()):
         content = (*NUMERIC_FEATURES, *CATEGORY_COLUMNS, LABEL, *keep)
-        distinct = materialize(with_calendar_features(lines).groupBy(*content).agg(F.count("*").alias(WEIGHT)))
-        size, self.count, self.mean_sales = distinct.selectExpr(
-            "count(*)", f"sum({WEIGHT})", f"sum({WEIGHT} * double({LABEL})) / sum({WEIGHT})"
+        counted = materialize(with_calendar_features(lines).groupBy(*content).count())
+        weighted = counted.withColumn("shares", F.least("count", F.lit(MAX_EQUAL_ROWS)).cast("int")).selectExpr(
+            *content, f"explode(array_repeat(count / shares, shares)) AS {WEIGHT}"
+        )
+        size, self.count, self.mean_sales = counted.selectExpr(
+            f"sum(least(count, {MAX_EQUAL_ROWS}))", "sum(count)", f"sum(count * double({LABEL})) / sum(count)"
         ).first()
         if not size:
             raise NoTrainingRows(f"The {name} model has no usable order lines to learn from.")
         # MLlib also wants more rows than a category has values, even in a fold of these rows.
-        labels = _category_labels(distinct, min(MAX_CATEGORY_VALUES, size // 3))
+        labels = _category_labels(counted, min(MAX_CATEGORY_VALUES, size // 3))
         self.bins = max(DEFAULT_BINS, *(len(values) + 1 for values in labels))
         self._encoding = _encoding_steps(labels)
         busy_cores = min(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(size / MIN_ROWS_PER_TASK))
         tasks = max(busy_cores, math.ceil(size / MAX_ROWS_PER_TASK))
-        dealt = distinct.repartition(tasks, *content).sortWithinPartitions(*content)
+        dealt = weighted.repartition(tasks, *content).sortWithinPartitions(*content)
         self.rows = PipelineModel(self._encoding).transform(dealt)
 
     def forest(self, settings: ForestSettings) -> RandomForestRegressor:
@@ -103,8 +110,8 @@ class TrainingSet:
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {calendar} FROM __THIS__"), *self._encoding, fitted])
 
 
-def _category_labels(rows: DataFrame, most: int) -> list[list[str]]:
-    numbering = features.category_numbering(rows, F.col(WEIGHT))
+def _category_labels(counted: DataFrame, most: int) -> list[list[str]]:
+    numbering = features.category_numbering(counted, F.col("count"))
     kept = numbering.where(f"category_value IS NOT NULL AND category_index < {most}")
     numbered = sorted(kept.collect(), key=lambda row: row.category_index)
     return [[row.category_value for row in numbered if row.column_name == column] for column in CATEGORY_COLUMNS]
@@ -119,10 +126,15 @@ def _encoding_steps(labels: list[list[str]]) -> list[Transformer]:
     return [*indexers, VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")]
 
 
+def _transform(model: PipelineModel, lines: DataFrame) -> DataFrame:
+    # Similar lines take the same paths through the trees, which then stay in the processor's cache.
+    return model.transform(lines if lines.isStreaming else lines.sortWithinPartitions(*features.MEASURES))
+
+
 def predict(model: PipelineModel, lines: DataFrame, only: Column | None = None) -> DataFrame:
     """Add ``prediction`` to every line: null where a feature is missing or ``only`` does not hold."""
     wanted = features.has_features() if only is None else features.has_features() & only
-    return model.transform(lines).select(*lines.columns, F.when(wanted, F.col("prediction")).alias("prediction"))
+    return _transform(model, lines).select(*lines.columns, F.when(wanted, F.col("prediction")).alias("prediction"))
 
 
 class HeldOutError(NamedTuple):
@@ -141,7 +153,7 @@ def measure(model: PipelineModel, held_out: DataFrame, training_mean: float | No
         F.sqrt(F.sum(F.pow(guess - F.col(LABEL).cast("double"), 2) * F.col(WEIGHT)) / F.sum(WEIGHT))
         for guess in (F.col("prediction"), F.lit(training_mean))
     )
-    return HeldOutError(*model.transform(distinct).agg(F.zeroifnull(F.sum(WEIGHT)), rmse, baseline_rmse).first())
+    return HeldOutError(*_transform(model, distinct).agg(F.zeroifnull(F.sum(WEIGHT)), rmse, baseline_rmse).first())
 
 
 class HeldOutFit(NamedTuple):

@@ -8,6 +8,7 @@ from orderlake.ml.features import MODEL_INPUTS
 from orderlake.ml.forest import ModelStore, predict
 from orderlake.sources.versions import VersionedTable
 
+BATCH_PREDICTIONS = "batch_predictions"
 PREDICTION_TOLERANCE = 1e-9
 
 
@@ -17,9 +18,11 @@ class PredictionsDiffer(RuntimeError):
 
 def require_equal_predictions(pairs: DataFrame, what: str) -> None:
     """Raise unless ``prediction`` and ``expected`` are present and equal in every row."""
-    differing = pairs.where(f"(abs(prediction - expected) <= {PREDICTION_TOLERANCE} * abs(expected)) IS NOT TRUE")
-    if count := differing.count():
-        raise PredictionsDiffer(f"{what} differ for {count} order lines.")
+    gap = "abs(prediction - expected)"
+    differs = f"({gap} <= {PREDICTION_TOLERANCE} * abs(expected)) IS NOT TRUE"
+    count, mean_gap = pairs.selectExpr(f"count_if({differs})", f"avg({gap})").first()
+    if count:
+        raise PredictionsDiffer(f"{what} differ for {count} order lines; the mean gap over all is {mean_gap}.")
 
 
 def save_and_reload(model: PipelineModel, store: ModelStore, lines: DataFrame) -> PipelineModel:

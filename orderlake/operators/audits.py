@@ -7,6 +7,7 @@ from orderlake.functions.dates import utc_date
 from orderlake.functions.values import all_finite
 from orderlake.operators.refine import RULES, is_valid, with_faults
 from orderlake.schema import EVENT_FIELDS, ORDER_COLUMNS
+from orderlake.session import materialize
 
 # 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -146,10 +147,11 @@ def heavy_customers(bronze: DataFrame, share: float = 0.01) -> DataFrame:
     """
     customers = bronze.where("customer_id IS NOT NULL").select("customer_id")
     candidates = customers.freqItems(["customer_id"], support=share / 2).first()[0]
+    listed = ", ".join(f"{customer}L" for customer in candidates) or "NULL"
+    candidate_or_null = F.expr(f"if(customer_id IN ({listed}), customer_id, NULL) AS customer_id")
+    counts = materialize(customers.groupBy(candidate_or_null).agg(F.count("*").alias("approx_rows")))
     return (
-        customers.where(f"customer_id IN ({', '.join(f'{customer}L' for customer in candidates) or 'NULL'})")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("approx_rows"))
-        .withColumn("total_rows", customers.selectExpr("count(*)").scalar())
+        counts.where("customer_id IS NOT NULL")
+        .withColumn("total_rows", counts.agg(F.sum("approx_rows")).scalar())
         .where(F.col("approx_rows") / F.col("total_rows") >= share)
     )

@@ -1,7 +1,8 @@
 """Reports over the order lines of silver.
 
 Every report aggregates the lines before anything else, so windows and subtotals only ever see
-groups: days, products or the values of a category.
+groups: days, products or the values of a category. An aggregate that is needed more than once is
+materialized, so that the lines are not scanned again.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,7 @@ from orderlake.operators.keyed import join_on, last_per_key
 from orderlake.operators.refine import recency
 from orderlake.operators.summaries import customer_sales
 from orderlake.schema import CATEGORY_COLUMNS
+from orderlake.session import materialize
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 PERCENTILE_ACCURACY = 5000
@@ -60,7 +62,9 @@ def order_totals(lines: DataFrame) -> DataFrame:
 
 def seasonality(lines: DataFrame) -> DataFrame:
     """Mean daily sales per month and weekday, and their ratio to the mean over all days with sales."""
-    days = _dated(lines).groupBy("order_date").agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
+    days = materialize(
+        _dated(lines).groupBy("order_date").agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"))
+    )
     cells = with_calendar_features(days).groupBy(*CALENDAR_FEATURES).agg(
         F.sum("lines").alias("line_count"),
         F.count("*").alias("sales_days"),
@@ -94,7 +98,7 @@ def category_cube(lines: DataFrame) -> DataFrame:
 
 def daily_trend(lines: DataFrame) -> DataFrame:
     """Each market's sales on every calendar day, with moving means, weekly ratio and year to date."""
-    daily = _dated(lines).groupBy("market", "order_date").agg(F.sum("sales").alias("total_sales"))
+    daily = materialize(_dated(lines).groupBy("market", "order_date").agg(F.sum("sales").alias("total_sales")))
     calendar = daily.agg(F.sequence(F.min("order_date"), F.max("order_date"))).scalar()
     grid = daily.select("market").distinct().withColumn("days", calendar)
     grid = grid.select("market", F.explode("days").alias("order_date"))

@@ -8,6 +8,8 @@
 ==================  =====================================================
 """
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.schema import LINE_SCHEMA
@@ -18,24 +20,27 @@ from orderlake.sources.location import Location
 from orderlake.sources.topics import FolderTopic
 
 
-def _path(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+def _table(spark: SparkSession, data_dir: str, name: str) -> Location:
+    table = Location(spark, str(data_dir)) / f"{name}.parquet"
+    if not table.exists():
+        raise FileNotFoundError(f"There is no table at {table.uri}")
+    return table
 
 
 def order_export(spark: SparkSession, data_dir: str) -> Exports:
-    return Exports(Location(spark, _path(data_dir, "order_export")))
+    return Exports(_table(spark, data_dir, "order_export"))
 
 
 def order_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    return FolderTopic(Location(spark, _path(data_dir, "order_messages")))
+    return FolderTopic(_table(spark, data_dir, "order_messages"))
 
 
 def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LINE_SCHEMA).parquet(_path(data_dir, "bronze_orders"))
+    return spark.read.schema(LINE_SCHEMA).parquet(_table(spark, data_dir, "bronze_orders").uri)
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LINE_SCHEMA).parquet(_path(data_dir, "silver_orders"))
+    return spark.read.schema(LINE_SCHEMA).parquet(_table(spark, data_dir, "silver_orders").uri)
 
 
 def empty_lake(spark: SparkSession) -> Lake:
@@ -43,6 +48,6 @@ def empty_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_path(spark, "lake"))
 
 
-def lake_on(spark: SparkSession, data_dir: str, *layers: str) -> Lake:
-    """A new lake whose ``"bronze"`` or ``"silver"`` layer is the data folder's table, read in place."""
-    return Lake(spark, scratch_path(spark, "lake"), **{layer: _path(data_dir, f"{layer}_orders") for layer in layers})
+def lake_on(spark: SparkSession, data_dir: str, layer: Literal["bronze", "silver"]) -> Lake:
+    """A new lake in which one layer is the data folder's table, read in place."""
+    return Lake(spark, scratch_path(spark, "lake"), **{layer: _table(spark, data_dir, f"{layer}_orders").uri})

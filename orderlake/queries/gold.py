@@ -131,7 +131,7 @@ def customer_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history in three batches, upserting only the customers that each one touches."""
     lake = empty_lake(spark)
     lines = silver_orders(spark, data_dir).select(*CUSTOMER_ACTIVITY.inputs, "ingestion_time")
-    for _ in deliver(lines, lake.silver.root, F.unix_micros("ingestion_time"), 3):
+    for _ in deliver(lines, lake.silver.root, F.col("ingestion_time"), 3):
         wait_for(start_gold(lake, summaries=[CUSTOMER_ACTIVITY]))
     return stored_figures(lake, CUSTOMER_ACTIVITY)
 

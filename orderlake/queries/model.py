@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.ml import diagnostics, features, selection
 from orderlake.ml.forest import ModelStore, fit_with_holdout, train_and_save
-from orderlake.ml.scoring import save_and_reload, score_table
+from orderlake.ml.scoring import BATCH_PREDICTIONS, save_and_reload, score_table
 from orderlake.queries import common_sql as sql
 from orderlake.queries.dataset import bronze_orders, empty_lake, lake_on, silver_orders
 from orderlake.streaming.runner import wait_for
@@ -151,7 +151,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = empty_lake(spark)
     trained = fit_with_holdout(silver_orders(spark, data_dir))
     model = save_and_reload(trained.model, ModelStore(lake.model), trained.held_out)
-    table = lake.gold("batch_predictions")
+    table = lake.gold(BATCH_PREDICTIONS)
     score_table(model, bronze_orders(spark, data_dir), table)
     return table.read()
 

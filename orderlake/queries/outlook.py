@@ -28,7 +28,7 @@ def live_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the history as a stream that renews the forecast after each batch; return the last one."""
     lake = empty_lake(spark)
     lines = silver_orders(spark, data_dir).select("order_date", "sales", "ingestion_time")
-    for _ in deliver(lines, lake.silver.root, F.unix_micros("ingestion_time"), 2):
+    for _ in deliver(lines, lake.silver.root, F.col("ingestion_time"), 2):
         wait_for([start_live_forecast(lake)])
     return forecast_table(lake).read()
 

@@ -40,7 +40,7 @@ SILVER_ROWS_SQL = f"""
 def silver_refine_bounded_state(spark: SparkSession, data_dir: str, horizon: str = DEFAULT_HORIZON) -> DataFrame:
     """Replay bronze in order of ingestion through a refinery that forgets events after ``horizon``."""
     lake = empty_lake(spark)
-    for _ in deliver(bronze_orders(spark, data_dir), lake.bronze, F.unix_micros("ingestion_time"), 2):
+    for _ in deliver(bronze_orders(spark, data_dir), lake.bronze, F.col("ingestion_time"), 2):
         wait_for([start_bounded_silver(lake, horizon)])
     return lake.silver.read().select("event_id", "event_time", "order_item_id", "customer_id", "order_date", "sales")
 
@@ -103,7 +103,7 @@ CURRENT_LINES_SQL = f"""
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history batch by batch, compact it, and report each folder's rows, sales and files."""
     lake = empty_lake(spark)
-    for batch in instalments(silver_orders(spark, data_dir), F.unix_micros("ingestion_time"), 4):
+    for batch in instalments(silver_orders(spark, data_dir), F.col("ingestion_time"), 4):
         lake.silver.append(silver_rows(batch))
     files = compact_silver(lake)
     folders = lake.silver.read().groupBy(*DATE_FOLDERS)

@@ -32,10 +32,7 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     """Start a session. SQL settings given here or to ``spark-submit`` win over the library's defaults."""
     builder = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    defaults = dict(_SQL_DEFAULTS)
-    if _is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
+    for key, value in {**_SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(default_partitions(spark))}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -45,10 +42,15 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def default_partitions(spark: SparkSession) -> int:
+    """One partition per core. A cluster gets at least Spark's usual 200, since it may yet grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(200, cores)
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings under which a long list of files is looked up in a task per core, not a task per file."""
-    tasks = max(8, spark.sparkContext.defaultParallelism)
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(default_partitions(spark))}
 
 
 @contextmanager

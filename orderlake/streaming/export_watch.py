@@ -13,7 +13,7 @@ from orderlake.sources.lake import Lake
 from orderlake.sources.topics import Topic
 from orderlake.sources.versions import VersionedTable
 from orderlake.streaming.runner import start_batches
-from orderlake.streaming.sinks import Deliveries, upsert_changes
+from orderlake.streaming.sinks import BatchAttempts, upsert_changes
 
 
 def publishing_log(lake: Lake) -> VersionedTable:
@@ -28,15 +28,15 @@ def start_export_watch(exports: Exports, topic: Topic, lake: Lake, pace: Pace =
     after a stop carries the same ids as before.
     """
     checkpoint = lake.checkpoint("export_watch")
-    deliveries = Deliveries(checkpoint)
+    attempts = BatchAttempts(checkpoint)
     log = upsert_changes(publishing_log(lake))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(exports.records_of(batch)) as records:
             files = inspect_files(records)
-            events = stamp_events(order_lines(records, files), deliveries.stream_id)
+            events = stamp_events(order_lines(records, files), attempts.stream_id)
             with cached(encode_events(events, keep=("file_name", "sales"))) as messages:
-                topic.publish(messages, is_retry=not deliveries.begin(batch_id))
+                topic.publish(messages, is_retry=not attempts.begin(batch_id))
                 log(_log_entries(files, messages), batch_id)
 
     return start_batches(exports.stream(pace), handle, checkpoint, pace)

@@ -4,10 +4,10 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlake.session import listing_settings, overriding
+from orderlake.session import default_partitions, listing_settings, overriding
 from orderlake.sources.file_streams import Pace
 from orderlake.sources.location import Location
 
@@ -17,6 +17,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SMALL_STATE_DIVISOR = 16
@@ -49,18 +50,24 @@ def start_batches(
 ) -> StreamingQuery:
     """Hand each batch of a stream to ``handle``, which must tolerate getting a batch again.
 
-    ``large_state`` is for state that grows with the data. It is kept in RocksDB instead of on the
-    heap, unless the session names a store. Other state is a few pre-aggregated groups and gets a
-    fraction of the session's shuffle partitions, since each partition writes files in every batch.
+    ``large_state`` is for an aggregate whose groups grow with the data.
     """
-    conf, settings = rows.sparkSession.conf, {}
-    if large_state and conf.get(_STATE_STORE, None) is None:
-        settings = _STATE_ON_DISK
-    elif not large_state and mode != "append":
-        settings = {_PARTITIONS: str(max(2, int(conf.get(_PARTITIONS)) // _SMALL_STATE_DIVISOR))}
+    settings = {} if mode == "append" else _state_settings(rows.sparkSession, large_state)
     return _start(rows.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, pace, settings)
 
 
+def _state_settings(spark: SparkSession, large: bool) -> dict[str, str]:
+    """Where state is kept and in how many partitions, each of which writes files in every batch.
+
+    Large state gets the session's shuffle partitions, or else one per core, and lives in RocksDB
+    unless the session names a store. A few pre-aggregated groups need only a fraction of that.
+    """
+    partitions = int(spark.conf.get(_PARTITIONS, None) or default_partitions(spark))
+    if not large:
+        return {_PARTITIONS: str(max(2, partitions // _SMALL_STATE_DIVISOR))}
+    return {_PARTITIONS: str(partitions), **({} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK)}
+
+
 def start_all(starts: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
     """Start all the streams or none: if one cannot start, those before it are stopped again."""
     with ExitStack() as undo:

@@ -9,7 +9,7 @@ from orderlake.functions.dates import utc_date
 from orderlake.ml.features import LABEL, MODEL_INPUTS, is_usable
 from orderlake.ml.forest import ModelStore, predict
 from orderlake.ml.scoring import require_equal_predictions
-from orderlake.operators.refine import EVENT_KEY, arrival_columns, refine, valid_copies
+from orderlake.operators.refine import EVENT_KEY, refine, valid_copies
 from orderlake.sources.appended import AppendTable
 from orderlake.sources.file_streams import CATCH_UP, Pace
 from orderlake.sources.lake import Lake
@@ -47,16 +47,16 @@ class LiveModel:
 
         def handle(events: DataFrame, batch_id: int) -> None:
             version = F.lit(self.version).alias("model_version")
-            append(events.select("event_id", "order_date", LABEL, "prediction", version), batch_id)
+            append(predict(self.model, events).select("event_id", "order_date", LABEL, "prediction", version), batch_id)
 
-        return start_first_copies(self._scored_stream(pace), handle, checkpoint, pace, append.foreign_keys())
+        return start_first_copies(self._candidates(pace), handle, checkpoint, pace, append.foreign_keys())
 
     def start_error_watch(self, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Keep the model's bias and RMSE per ingestion day current."""
         add = add_up(self.errors, _ERROR_MEANS)
 
         def handle(events: DataFrame, batch_id: int) -> None:
-            sums = events.groupBy(utc_date("ingestion_time").alias("ingestion_date")).agg(
+            sums = predict(self.model, events).groupBy(utc_date("ingestion_time").alias("ingestion_date")).agg(
                 F.expr("count(*) AS scored_rows"),
                 F.expr("sum(sales) AS total_sales"),
                 F.expr("sum(prediction - sales) AS total_error"),
@@ -65,20 +65,17 @@ class LiveModel:
             add(sums, batch_id)
 
         checkpoint = self.lake.checkpoint(f"model_error/{self.version}")
-        return start_first_copies(self._scored_stream(pace), handle, checkpoint, pace)
+        return start_first_copies(self._candidates(pace), handle, checkpoint, pace)
 
     def check_against_batch(self) -> None:
         """Raise unless this model's streamed predictions are what it predicts for bronze in batch."""
         events = refine(_scorable(self.lake.read_bronze()), (*EVENT_KEY, *MODEL_INPUTS))
-        expected = predict(self.model, events).selectExpr("event_id", "prediction AS expected")
         streamed = self.predictions.read().where(F.col("model_version") == self.version)
-        require_equal_predictions(streamed.join(expected, "event_id", "left"), "Streamed and batch predictions")
+        matched = streamed.selectExpr("event_id", "prediction AS expected").join(events, "event_id", "left")
+        require_equal_predictions(predict(self.model, matched), "Streamed and batch predictions")
 
-    def _scored_stream(self, pace: Pace) -> DataFrame:
-        # Scoring comes before deduplication, so that the features need not be shuffled.
-        copies = valid_copies(_scorable(self.lake.stream_bronze(pace)), (*MODEL_INPUTS, LABEL))
-        scored = predict(self.model, copies)
-        return scored.select("event_id", "order_date", LABEL, "prediction", *arrival_columns(copies))
+    def _candidates(self, pace: Pace) -> DataFrame:
+        return valid_copies(_scorable(self.lake.stream_bronze(pace)), (*MODEL_INPUTS, LABEL))
 
 
 def _scorable(bronze: DataFrame) -> DataFrame:

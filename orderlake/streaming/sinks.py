@@ -17,7 +17,7 @@ from orderlake.sources.versions import VersionedTable
 from orderlake.streaming.runner import BatchHandler
 
 
-class Deliveries:
+class BatchAttempts:
     """Tells a batch's first delivery from a repeated one, by a marker beside the checkpoint."""
 
     def __init__(self, checkpoint: Location):
@@ -49,8 +49,8 @@ class Appender:
 
     def __init__(self, table: AppendTable, checkpoint: Location):
         self._table = table
-        self._deliveries = Deliveries(checkpoint)
-        self._name = self._deliveries.stream_id.hex
+        self._attempts = BatchAttempts(checkpoint)
+        self._name = self._attempts.stream_id.hex
         self._foreign = checkpoint / "foreign_keys"
         others = uuid.uuid5(uuid.NAMESPACE_OID, ",".join(name for name in table.writers() if name != self._name))
         self._in_state = checkpoint / "writers_in_state" / others.hex
@@ -65,7 +65,7 @@ class Appender:
         return follow_parquet(self._foreign, self._table.schema, CATCH_UP).select(*self._table.key)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        if self._deliveries.begin(batch_id) and not self._state_lags:
+        if self._attempts.begin(batch_id) and not self._state_lags:
             self._table.append(rows, self._name)
             return
         self._table.append_missing(rows, self._name)

@@ -1,6 +1,7 @@
 import pytest
 
 from orderlake.cli import JOB_ARGUMENTS, build_parser, main
+from orderlake.ml.scoring import BATCH_PREDICTIONS
 from orderlake.operators.summaries import SALES_SUMMARY
 from orderlake.plans.backfill import current_lines_table
 from orderlake.queries.gold import stored_figures
@@ -33,6 +34,8 @@ def test_one_job_per_layer_from_csv_to_live_predictions(run, lake, exports):
         run(*job)
     assert "240.0" in run("show", "sales_summary")
     assert "usable_rows=12" in run("train", "--trees", "3")
+    run("predict")
+    assert_rows(lake.gold(BATCH_PREDICTIONS).read().select("prediction"), [(20.0,)] * 12)
     run("score")
     assert LiveModel(lake).predictions.read().count() == 12
     assert "|13 " in run("report", "validation_funnel")
@@ -49,6 +52,12 @@ def test_running_again_and_upkeep_change_no_figure(run, lake, exports):
     assert_rows(current_lines_table(lake).read().select("outcome"), [("inserted",)] * 12)
 
 
+def test_loaded_exports_feed_the_restated_summary(run, lake, exports):
+    for job in (["load", exports], ["load", exports], ["publish", exports], ["bronze"]):
+        run(*job)
+    assert "|2024-01-07|12|240.0|480.0|10.0|" in run("restate").replace(" ", "")
+
+
 def test_the_lake_defaults_to_the_configured_bucket(monkeypatch):
     monkeypatch.setenv("ORDERLAKE_BUCKET", "shop")
     assert build_parser().parse_args(["gold"]).lake == "s3a://shop"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlake.ml import features
 from orderlake.ml.diagnostics import feature_correlations
 from orderlake.ml.forest import (
+    MAX_EQUAL_ROWS,
     WEIGHT,
     ForestSettings,
     ModelStore,
@@ -91,13 +92,19 @@ def test_the_model_depends_neither_on_storage_order_nor_on_held_out_labels(spark
 
 
 def test_equal_lines_are_merged_without_losing_their_weight(spark):
-    prices, sales = [1.0] * 7 + [2.0, 2.0, 4.0], [10.0] * 7 + [30.0, 50.0, 20.0]
+    prices, sales = [1.0] * 97 + [2.0, 2.0, 4.0], [10.0] * 97 + [30.0, 50.0, 20.0]
     training = TrainingSet(frame(spark, [line("e", product_price=p, sales=s) for p, s in zip(prices, sales)]))
-    assert (training.rows.count(), training.count, training.mean_sales) == (4, 10, 17)
+    assert (training.rows.count(), training.count, training.mean_sales) == (MAX_EQUAL_ROWS + 3, 100, 10.7)
     slope = training.fit(LinearRegression(labelCol="sales", weightCol=WEIGHT)).stages[-1].coefficients[0]
     assert slope == pytest.approx(np.polyfit(prices, sales, 1)[0], rel=1e-4)
 
 
+def test_every_tree_learns_a_common_line(spark):
+    lines = frame(spark, [line(f"e{n}") for n in range(200)])
+    model = fit_with_holdout(lines).model
+    assert_rows(predict(model, lines).select("prediction").distinct(), [(20.0,)])
+
+
 def test_a_category_may_have_more_values_than_the_usual_bins(spark):
     lines = [{**row, "market": f"market {n % 70}"} for n, row in enumerate(priced_lines())]
     model = fit_with_holdout(frame(spark, lines), SMALL_FOREST).model

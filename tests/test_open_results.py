@@ -69,6 +69,12 @@ def test_a_heavy_customer_is_found_among_many_light_ones(spark):
     assert_rows(heavy_customers(spark.range(200_000, numPartitions=16).selectExpr(customer)), [(0, 2000, 200_000)])
 
 
+def test_a_missing_table_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="bronze_orders"):
+        silver.silver_refine(spark, str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
 def test_an_infinite_original_does_not_spoil_the_excess(spark):
     lines = [
         line("a1", order_item_id=1, sales=INFINITY),
