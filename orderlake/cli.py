@@ -14,7 +14,8 @@ from orderlake.ml.selection import retrain_and_promote, tune_forest
 from orderlake.operators.exports import inspect_files
 from orderlake.operators.summaries import CUSTOMER_ACTIVITY, GOLD_SUMMARIES, INGESTION_LAG, MARKET_WINDOWS
 from orderlake.plans import end_to_end
-from orderlake.plans.backfill import load_exports, merge_into_silver, upsert_order_lines
+from orderlake.plans.backfill import load_exports, merge_into_silver
+from orderlake.plans.order_lines import start_current_lines
 from orderlake.plans.publishing import SKIPPED_FILES, publish_exports, quarantine_faulty_records, republish
 from orderlake.plans.rebuild import build_order_table, rebuild_summary, reconcile
 from orderlake.plans.reporting import REPORTS, run_report
@@ -80,11 +81,12 @@ JOB_ARGUMENTS = {
     "forecast": PACE,
     "load": ("exports",),
     "merge": (),
-    "lines": (),
+    "lines": PACE,
     "restate": (),
     "rebuild": (),
     "compact": (),
     "reconcile": (),
+    "superseded": (),
     "recent": ("--days",),
     "report": ("report", *TOPIC),
     "show": ("table",),
@@ -184,8 +186,8 @@ class Jobs:
         merge_into_silver(self.lake.read_bronze(), self.lake)
 
     def lines(self) -> None:
-        """Bring the table of current order lines up to date with silver."""
-        upsert_order_lines(self.lake.silver.read(), self.lake)
+        """Stream silver into the table of current order lines."""
+        wait_for([start_current_lines(self.lake, self._pace())])
 
     def restate(self) -> None:
         """Fold the bronze events that silver lacks into stored daily sales, and print the changed days."""
@@ -205,6 +207,11 @@ class Jobs:
         """Fail unless silver and the gold sales tables hold the same total."""
         reconcile(self.lake).show()
 
+    def superseded(self) -> None:
+        """Print the paths of old table and model versions, which can go once their readers are done."""
+        for path in self.lake.superseded():
+            print(path)
+
     def recent(self) -> None:
         """Store and print sales per market for the latest days, reading only their folders."""
         table = self.lake.report("recent_sales")

@@ -36,9 +36,10 @@ DEFAULT_BINS = 32
 MAX_EQUAL_ROWS = 16
 WEIGHT = "weight"
 
-# A cached training row carries a bootstrap count and a node id per tree: about 1 KB for 100 trees.
-MAX_ROWS_PER_TASK = 250_000
-MIN_ROWS_PER_TASK = 1_000
+# For 100 trees a cached training row takes about 1 KB, and each task shuffles up to 50 MB of node
+# statistics however few rows it has. Even a small set needs several tasks to search the splits.
+ROWS_PER_TASK = 100_000
+MIN_TASKS = 8
 
 
 class NoTrainingRows(ValueError):
@@ -64,8 +65,8 @@ class TrainingSet:
     the rows are all that MLlib has to cache, resample and pass over again and again.
 
     Bootstrap samples follow the order of rows, so the rows are dealt and sorted by their content. The
-    model then depends on which lines there are, not on how they were stored, and a partition that is
-    lost with its executor comes back the same.
+    model then depends on which lines there are, not on their storage or the size of the cluster, and
+    a partition that is lost with its executor comes back the same.
     """
 
     def __init__(self, lines: DataFrame, name: str = "sales", keep: Sequence[str] = ()):
@@ -83,8 +84,7 @@ class TrainingSet:
         labels = _category_labels(counted, min(MAX_CATEGORY_VALUES, size // 3))
         self.bins = max(DEFAULT_BINS, *(len(values) + 1 for values in labels))
         self._encoding = _encoding_steps(labels)
-        busy_cores = min(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(size / MIN_ROWS_PER_TASK))
-        tasks = max(busy_cores, math.ceil(size / MAX_ROWS_PER_TASK))
+        tasks = max(MIN_TASKS, math.ceil(size / ROWS_PER_TASK))
         dealt = weighted.repartition(tasks, *content).sortWithinPartitions(*content)
         self.rows = PipelineModel(self._encoding).transform(dealt)
 

@@ -1,8 +1,10 @@
 """Choosing between models: by cross-validation, forward in time, and against other regressors."""
 
 import logging
+import operator
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -56,20 +58,31 @@ def tune_forest(
     return lines.sparkSession.createDataFrame(rows, schema)
 
 
+class _Trial(NamedTuple):
+    train_rows: int | None
+    test_rows: int
+    baseline_rmse: float | None
+    rmse: float
+
+
+def _try_out(model: PipelineModel, training: TrainingSet | None, later_lines: DataFrame) -> _Trial:
+    error = measure(model, later_lines, training.mean_sales if training else None)
+    return _Trial(train_rows=training.count if training else None, **error._asdict())
+
+
 def backtest_by_month(lines: DataFrame, months: int = 3, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """For each of the latest months, train on everything before it and measure on the month itself."""
     usable = usable_lines(lines)
-    month = F.trunc("order_date", "month")
-    latest = usable.select(month.alias("start")).distinct().orderBy(F.desc("start")).limit(months + 1).collect()
+    starts = usable.select(F.trunc("order_date", "month").alias("start")).distinct()
+    # One month more is fetched and left out, so that each of the others has a month to learn from.
+    latest = [row.start for row in starts.orderBy(F.desc("start")).take(months + 1)][:-1]
 
-    def test_month(start: date) -> tuple:
+    def backtest(start: date) -> tuple:
         training = TrainingSet(usable.where(F.col("order_date") < start))
-        model = training.fit(training.forest(settings))
-        in_month = F.col("order_date").between(start, F.last_day(F.lit(start)))
-        error = measure(model, usable.where(in_month), training.mean_sales)
-        return start, training.count, error.test_rows, error.baseline_rmse, error.rmse
+        month = usable.where(F.col("order_date").between(start, F.last_day(F.lit(start))))
+        return start, *_try_out(training.fit(training.forest(settings)), training, month)
 
-    rows = side_by_side(lines.sparkSession, test_month, [row.start for row in latest[:-1]])
+    rows = side_by_side(lines.sparkSession, backtest, latest)
     return lines.sparkSession.createDataFrame(rows, f"month_start date, {_TRIAL_FIGURES}")
 
 
@@ -84,37 +97,36 @@ def retrain_and_promote(
 
     The candidate learns from all earlier lines. An empty store first gets a model that learns from
     the lines aged ``first_model_age`` days and over. For a model that was already there, the training
-    rows and their baseline are not known and are reported as null.
+    rows and their baseline are not known and are reported as null; the contest is only fair if it is
+    older than the trial period.
     """
     usable = usable_lines(lines)
     newest = usable.agg(F.max("order_date")).first()[0]
     if newest is None:
         raise NoTrainingRows("There are no usable order lines to train or to try a model on.")
-    trial = usable.where(F.col("order_date") > newest - timedelta(trial_days))
-
-    def train(role: str, age: int) -> tuple[PipelineModel, int | None, float | None]:
-        training = TrainingSet(usable.where(F.col("order_date") <= newest - timedelta(age)), role)
-        return training.fit(training.forest(settings)), training.count, training.mean_sales
-
-    def enter(role: str) -> tuple[PipelineModel, tuple]:
-        train_rows = mean_sales = None
-        if role == "candidate":
-            model, train_rows, mean_sales = train(role, trial_days)
-        else:
-            if not store.exists():
-                first_model, train_rows, mean_sales = train(role, first_model_age)
-                store.save(first_model)
-            model = store.load()
-        error = measure(model, trial, mean_sales)
-        return model, (role, train_rows, error.test_rows, error.baseline_rmse, error.rmse)
-
-    (_, current), (candidate_model, candidate) = side_by_side(lines.sparkSession, enter, ["current", "candidate"])
-    promoted = candidate[-1] < current[-1]
+    trial_lines = usable.where(F.col("order_date") > newest - timedelta(trial_days))
+
+    def aged(days: int, role: str) -> TrainingSet:
+        return TrainingSet(usable.where(F.col("order_date") <= newest - timedelta(days)), role)
+
+    def try_current() -> _Trial:
+        training = None if store.exists() else aged(first_model_age, "current")
+        if training:
+            store.save(training.fit(training.forest(settings)))
+        return _try_out(store.load(), training, trial_lines)
+
+    def try_candidate() -> tuple[PipelineModel, _Trial]:
+        training = aged(trial_days, "candidate")
+        model = training.fit(training.forest(settings))
+        return model, _try_out(model, training, trial_lines)
+
+    current, (new_model, candidate) = side_by_side(lines.sparkSession, operator.call, [try_current, try_candidate])
+    promoted = candidate.rmse < current.rmse
     if promoted:
-        store.save(candidate_model)
-    log.info("Candidate RMSE is %s against %s; promoted: %s", candidate[-1], current[-1], promoted)
-    schema = f"model_role string, {_TRIAL_FIGURES}, serving boolean"
-    return lines.sparkSession.createDataFrame([(*current, not promoted), (*candidate, promoted)], schema)
+        store.save(new_model)
+    log.info("Candidate RMSE is %s against %s; promoted: %s", candidate.rmse, current.rmse, promoted)
+    rows = [("current", *current, not promoted), ("candidate", *candidate, promoted)]
+    return lines.sparkSession.createDataFrame(rows, f"model_role string, {_TRIAL_FIGURES}, serving boolean")
 
 
 def compare_regressors(lines: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.values import all_finite
 from orderlake.ml.features import SEED
 from orderlake.session import materialize, side_by_side
 
@@ -15,20 +16,25 @@ def value_tiers(customers: DataFrame, tiers: int = 5, starts: int = 3, seed: int
     """Add a ``tier`` to the gold customer table, numbered from 0 by rising total sales.
 
     Tiers are k-means clusters of the standardised logarithms of total and mean sales. The tightest
-    of several starts is kept, since one start can spend a cluster on a few outliers.
+    of several starts is kept, since one start can spend a cluster on a few outliers. A customer with
+    infinite sales has no place among the others, and a null tier.
     """
     customers = materialize(customers)
+    placed = _with_tier(customers.where(all_finite(*MEASURES)), tiers, range(seed, seed + starts))
+    return placed.unionByName(customers.where(~all_finite(*MEASURES)), allowMissingColumns=True)
+
+
+def _with_tier(customers: DataFrame, tiers: int, seeds: range) -> DataFrame:
     moments = customers.agg(*(F.struct(F.avg(F.ln(name)), F.stddev_pop(F.ln(name))) for name in MEASURES)).first()
     if not any(spread for _, spread in moments):
         return customers.withColumn("tier", F.lit(0))
     axes = [(F.ln(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(MEASURES, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*axes)))
 
-    def cluster(start: int) -> KMeansModel:
-        return KMeans(k=tiers, seed=seed + start, initSteps=tiers, maxIter=100, tol=1e-3).fit(points)
+    def cluster(seed: int) -> KMeansModel:
+        return KMeans(k=tiers, seed=seed, initSteps=tiers, maxIter=100, tol=1e-3).fit(points)
 
-    models = side_by_side(customers.sparkSession, cluster, range(starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    best = min(side_by_side(customers.sparkSession, cluster, seeds), key=lambda model: model.summary.trainingCost)
     clustered = best.transform(points)
     means = clustered.groupBy("prediction").agg(*(F.avg(F.ln(name)).alias(name) for name in MEASURES))
     rising = [row.prediction for row in means.orderBy(*MEASURES).take(tiers)]

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.ids import content_id
 from orderlake.operators.keyed import absent_from
-from orderlake.operators.refine import LINE_KEY, current_lines, is_valid, recency, refine, silver_rows
+from orderlake.operators.refine import is_valid, refine, silver_rows
 from orderlake.plans.publishing import SKIPPED_FILES, exported_lines
-from orderlake.schema import LINE_COLUMNS, ORDER_COLUMNS
+from orderlake.schema import ORDER_COLUMNS
 from orderlake.session import cached, materialize
 from orderlake.sources.exports import Exports
 from orderlake.sources.lake import Lake
-from orderlake.sources.versions import VersionedTable
 
 
 def load_exports(exports: Exports, lake: Lake) -> DataFrame:
@@ -41,28 +40,3 @@ def merge_into_silver(bronze: DataFrame, lake: Lake) -> DataFrame:
     files_before = lake.silver.files()
     lake.silver.append_missing(silver_rows(refine(bronze)))
     return absent_from(lake.silver.files(), files_before, ["path"])
-
-
-def current_lines_table(lake: Lake) -> VersionedTable:
-    """One row per order line, with the ``outcome`` of the last upsert that concerned it."""
-    return lake.gold("current_order_lines", LINE_KEY)
-
-
-def store_order_lines(events: DataFrame, lake: Lake) -> None:
-    """Replace the table of current order lines with the most recent of ``events`` for each line."""
-    lines = current_lines(events.select(*LINE_COLUMNS))
-    current_lines_table(lake).replace(lines.withColumn("outcome", F.lit("unchanged")))
-
-
-def upsert_order_lines(events: DataFrame, lake: Lake) -> None:
-    """Let refined events update their order lines, writing only the lines that change.
-
-    An event must be newer than the stored one, so late arrivals and repeated runs change nothing.
-    """
-    table = current_lines_table(lake)
-    if not table.exists():
-        store_order_lines(events.limit(0), lake)
-    stored = table.read().select(*LINE_KEY, recency().alias("stored"))
-    offered = current_lines(events.select(*LINE_COLUMNS)).join(stored, list(LINE_KEY), "left")
-    newer = offered.where(F.isnull("stored") | (recency() > F.col("stored")))
-    table.upsert(newer.selectExpr(*LINE_COLUMNS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"))

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.refine import refine, silver_rows
 from orderlake.operators.summaries import (
     CUSTOMER_ACTIVITY,
     CUSTOMER_SALES,
@@ -23,7 +24,6 @@ from orderlake.sources.lake import Lake
 from orderlake.streaming.gold import hourly_sales_table, start_gold, start_hourly_sales, start_ingestion_lag
 from orderlake.streaming.replay import deliver
 from orderlake.streaming.runner import wait_for
-from orderlake.streaming.silver import start_silver
 
 
 def stored_figures(lake: Lake, summary: Summary) -> DataFrame:
@@ -97,7 +97,7 @@ ORDER_TABLE_SQL = f"""
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and the two gold sales tables, then prove from what is stored that they agree."""
     lake = lake_on(spark, data_dir, "bronze")
-    wait_for([start_silver(lake)])
+    lake.silver.append(silver_rows(refine(lake.read_bronze())))
     for summary in (SALES_SUMMARY, CUSTOMER_SALES):
         lake.summary(summary).replace(summary.compute(lake.silver.read()))
     return reconcile(lake)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.keyed import join_on
 from orderlake.operators.refine import RULES, new_events, silver_rows
-from orderlake.plans.backfill import current_lines_table, merge_into_silver, store_order_lines, upsert_order_lines
+from orderlake.plans.backfill import merge_into_silver
+from orderlake.plans.order_lines import current_lines_table, store_order_lines, upsert_order_lines
 from orderlake.plans.silver_upkeep import compact_silver, recent_sales
 from orderlake.queries import common_sql as sql
 from orderlake.queries.dataset import bronze_orders, empty_lake, lake_on, silver_orders
@@ -82,10 +83,10 @@ MERGED_SILVER_SQL = f"""
 
 def order_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per order line: start from the history and upsert the new bronze events."""
-    lake, history = empty_lake(spark), silver_orders(spark, data_dir)
-    store_order_lines(history, lake)
-    upsert_order_lines(new_events(bronze_orders(spark, data_dir), history), lake)
-    lines = current_lines_table(lake).read()
+    table, history = current_lines_table(empty_lake(spark)), silver_orders(spark, data_dir)
+    store_order_lines(history, table)
+    upsert_order_lines(new_events(bronze_orders(spark, data_dir), history), table)
+    lines = table.read()
     return lines.select("order_item_id", "event_id", "event_time", "customer_id", "order_status", "sales", "outcome")
 
 

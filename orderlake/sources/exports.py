@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from orderlake.schema import RECORD_SCHEMA
 from orderlake.session import cached
 from orderlake.sources.csv_records import join_lines, located_lines
-from orderlake.sources.file_streams import Pace, follow
+from orderlake.sources.file_streams import CATCH_UP, Pace, follow
 from orderlake.sources.location import Location
 from orderlake.sources.spreading import spread_if_small
 
@@ -38,12 +38,13 @@ class Exports:
     def stream(self, pace: Pace) -> DataFrame:
         """The content of arriving files, to be passed batch by batch to ``records_of``.
 
-        An export must arrive whole: as one CSV file, or within one batch of archive files.
+        An export must arrive whole: as one CSV file, or in archive files that appear together.
+        An archive is therefore never divided by ``files_per_batch``.
         """
         # A copied export may keep an old modification time, and by default Spark would pass it over.
         reader = self.location.spark.readStream.option("maxFileAge", "36500d")
         if self._is_archive:
-            records = follow(reader.format("parquet").schema(RECORD_SCHEMA), self.location, pace)
+            records = follow(reader.format("parquet").schema(RECORD_SCHEMA), self.location, CATCH_UP)
             return spread_if_small(records, _RECORD, self.location, self._scan().inputFiles())
         return located_lines(follow(reader.format("text").option("lineSep", "\n"), self.location, pace))
 

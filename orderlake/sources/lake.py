@@ -1,6 +1,6 @@
 """Where each table, checkpoint and model lies under the lake's root."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from orderlake.schema import BRONZE_SCHEMA, SILVER_SCHEMA
 from orderlake.sources.dated import DatedTable
 from orderlake.sources.file_streams import Pace, follow_parquet
 from orderlake.sources.location import Location
-from orderlake.sources.versions import VersionedTable
+from orderlake.sources.versions import VersionedTable, superseded_paths
 
 
 class Lake:
@@ -54,5 +54,10 @@ class Lake:
     def quarantine(self, name: str) -> Location:
         return self.root / "quarantine" / name
 
+    def superseded(self) -> Iterator[str]:
+        """The paths that no new read will use. Whoever runs the lake may remove them."""
+        for area in ("gold", "models", "quarantine", "reports"):
+            yield from superseded_paths(self.root / area)
+
     def checkpoint(self, name: str) -> Location:
         return self.root / "checkpoints" / name

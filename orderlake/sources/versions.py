@@ -11,7 +11,7 @@ A root has one writer at a time.
 
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -61,18 +61,28 @@ class Versions:
     def folder(self, version: Version) -> Location:
         return self.root / f"version={version.name}"
 
+    def marker(self, version: Version) -> Location:
+        return self.root / "_commits" / version.name
+
     def current(self) -> list[Version]:
         """The latest full version and the changes after it, oldest first."""
+        return self._history()[1]
+
+    def superseded(self) -> list[Version]:
+        """The versions that no new read will use."""
+        return self._history()[0]
+
+    def _history(self) -> tuple[list[Version], list[Version]]:
         versions = [Version(name) for name in (self.root / "_commits").names()]
         start = max((place for place, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
+        return versions[:start], versions[start:]
 
     def commit(self, write: Callable[[str], None], kind: str = FULL, batch_id: int | None = None) -> Version:
         """Have ``write`` fill a new folder, then make it visible."""
         number = max((version.number for version in self.current()), default=0) + 1
         version = Version(f"{number:010d}-{kind}-{'x' if batch_id is None else batch_id}-{uuid.uuid4().hex[:8]}")
         write(self.folder(version).uri)
-        (self.root / "_commits" / version.name).mark()
+        self.marker(version).mark()
         if kind == FULL:
             self._own_superseded += [(time.monotonic(), old) for old in self._own_current]
             self._own_current = []
@@ -83,10 +93,23 @@ class Versions:
     def _remove_own_expired(self) -> None:
         while self._own_superseded and time.monotonic() - self._own_superseded[0][0] >= self.retention_seconds:
             _, version = self._own_superseded.pop(0)
-            (self.root / "_commits" / version.name).remove()
+            self.marker(version).remove()
             self.folder(version).remove()
 
 
+def superseded_paths(folder: Location) -> Iterator[str]:
+    """The markers and folders of all superseded versions in or below ``folder``."""
+    names = folder.names()
+    if "_commits" in names:
+        versions = Versions(folder)
+        for version in versions.superseded():
+            yield from (versions.marker(version).uri, versions.folder(version).uri)
+        return
+    for name in names:
+        if "." not in name and not name.startswith("_"):
+            yield from superseded_paths(folder / name)
+
+
 class VersionedTable:
     """A Parquet table that is replaced as a whole or, given a key, upserted.
 

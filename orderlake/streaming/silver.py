@@ -48,7 +48,7 @@ def start_bounded_silver(
 
     State stops growing. The price is that an event is known by its id and time together, and that
     rows which lack either, or come later than the horizon, are dropped. The ``silver_dropped_rows``
-    report counts them.
+    report counts them. Watch it: one sender's clock far in the future makes all other rows late.
     """
     checkpoint = lake.checkpoint("bounded_silver")
     append = Appender(DatedTable(lake.silver.root, lake.silver.schema, _STAMPS), checkpoint)

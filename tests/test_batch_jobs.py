@@ -4,7 +4,8 @@ import pytest
 
 from orderlake.operators.refine import refine, silver_rows
 from orderlake.operators.summaries import CUSTOMER_SALES, SALES_SUMMARY, daily_sales
-from orderlake.plans.backfill import current_lines_table, merge_into_silver, store_order_lines, upsert_order_lines
+from orderlake.plans.backfill import merge_into_silver
+from orderlake.plans.order_lines import current_lines_table, store_order_lines, upsert_order_lines
 from orderlake.plans.rebuild import LayersDisagree, build_order_table, rebuild_summary, reconcile
 from orderlake.plans.restatement import restate_daily_sales, restated_sales_table
 from orderlake.schema import LINE_COLUMNS, PERSONAL_COLUMNS
@@ -44,11 +45,11 @@ def test_an_older_event_never_overwrites_a_newer_one(spark, lake):
         line("b1", order_item_id=2),
         line("no line"),
     ]
-    store_order_lines(frame(spark, history), lake)
+    store_order_lines(frame(spark, history), current_lines_table(lake))
     first = [line("a2", order_item_id=1, event_time=at(4)), line("b2", order_item_id=2), line(None, order_item_id=3)]
     second = [line("b15", order_item_id=2), line("c0", order_item_id=3, event_time=None)]
     for events in (first, first, second):
-        upsert_order_lines(frame(spark, events), lake)
+        upsert_order_lines(frame(spark, events), current_lines_table(lake))
         table = current_lines_table(lake).read()
         assert table.columns == [*LINE_COLUMNS, "outcome"]
         assert_rows(

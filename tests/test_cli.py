@@ -3,7 +3,7 @@ import pytest
 from orderlake.cli import JOB_ARGUMENTS, build_parser, main
 from orderlake.ml.scoring import BATCH_PREDICTIONS
 from orderlake.operators.summaries import SALES_SUMMARY
-from orderlake.plans.backfill import current_lines_table
+from orderlake.plans.order_lines import current_lines_table
 from orderlake.queries.gold import stored_figures
 from orderlake.streaming.scoring import LiveModel
 from tests.builders import SUNDAY, export_file, write_csv
@@ -48,6 +48,7 @@ def test_running_again_and_upkeep_change_no_figure(run, lake, exports):
     run("rebuild")
     assert "240.0" in run("reconcile") and "240.0" in run("recent", "--days", "1")
     assert lake.read_bronze().count() == 25
+    assert "gold/sales_summary/version=0000000001" in run("superseded")
     run("lines")
     assert_rows(current_lines_table(lake).read().select("outcome"), [("inserted",)] * 12)
 

@@ -1,6 +1,7 @@
 import csv
 import os
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,11 +9,13 @@ import pytest
 
 from orderlake.operators.events import decode_events
 from orderlake.operators.exports import faulty_records, inspect_files, order_lines
+from orderlake.operators.summaries import SALES_SUMMARY
 from orderlake.plans.backfill import load_exports
-from orderlake.plans.end_to_end import own_topic
+from orderlake.plans.end_to_end import exports_to_gold, own_topic
 from orderlake.plans.publishing import publish_exports
 from orderlake.session import overriding
 from orderlake.sources.exports import Exports
+from orderlake.sources.file_streams import Pace
 from orderlake.streaming.export_watch import publishing_log, start_export_watch
 from orderlake.streaming.runner import wait_for
 from tests.builders import HEADERS, SUNDAY, csv_record, export_file, forget_last_commit, record_rows, records, write_csv
@@ -141,6 +144,14 @@ def test_publishing_reports_skipped_files_and_makes_new_events_each_time(lake, f
     assert all(row.event_time for row in sent)
 
 
+def test_placeholder_dates_get_through_every_layer(lake, folder, tmp_path):
+    placeholders = {"1/1/0001 0:00": date(1, 1, 1), "1582-10-10": date(1582, 10, 10), "12/31/9999": date(9999, 12, 31)}
+    write_csv(tmp_path / "exports/a.csv", export_file(*({"order_date": text} for text in placeholders)))
+    exports_to_gold(Exports(folder / "exports"), lake)
+    assert_rows(lake.read_summary(SALES_SUMMARY).select("order_date"), [(found,) for found in placeholders.values()])
+    assert lake.silver.latest_day() == date(9999, 12, 31)
+
+
 def test_loading_again_adds_nothing(lake, folder, tmp_path):
     content = export_file(
         {"order_city": "X", "latitude": "0.0"},
@@ -159,6 +170,13 @@ def test_loading_again_adds_nothing(lake, folder, tmp_path):
     assert_rows(lake.silver.read(), first_run)
 
 
+def test_the_watcher_keeps_an_archived_export_with_its_header(spark, lake, folder):
+    archive = folder / "exports.parquet"
+    records(spark, {"a.csv": export_file({}, {})}).write.option("maxRecordsPerFile", 1).parquet(archive.uri)
+    wait_for([start_export_watch(Exports(archive), own_topic(lake), lake, Pace(files_per_batch=1))])
+    assert own_topic(lake).read().count() == 2
+
+
 def test_the_watcher_publishes_each_file_once_across_a_crash(lake, folder, tmp_path):
     topic = own_topic(lake)
 

@@ -26,7 +26,8 @@ from orderlake.ml.forest import (
 )
 from orderlake.ml.scoring import PredictionsDiffer, require_equal_predictions, score_table
 from orderlake.ml.selection import backtest_by_month, retrain_and_promote
-from orderlake.streaming.runner import wait_for
+from orderlake.sources.file_streams import CATCH_UP
+from orderlake.streaming.runner import start_appending, wait_for
 from orderlake.streaming.scoring import LiveModel
 from tests.builders import INFINITY, NAN, SUNDAY, at, day, forget_last_commit, frame, land, line
 from tests.comparison import assert_rows, rows_of
@@ -180,6 +181,14 @@ def test_a_constant_variable_has_no_correlation(spark):
     assert_rows(found.where("correlation IS NOT NULL"), [("order_item_quantity", "sales", 2, 1.0)])
 
 
+def test_a_model_predicts_a_stream_as_it_does_a_table(lake, fitted):
+    land(lake.bronze, priced_lines(20))
+    scored = predict(fitted.model, lake.stream_bronze(CATCH_UP)).select("event_id", "prediction")
+    wait_for([start_appending(scored, lake.root / "scored", lake.checkpoint("scored"), CATCH_UP)])
+    expected = predict(fitted.model, lake.read_bronze()).select("event_id", "prediction")
+    assert_rows(lake.spark.read.parquet((lake.root / "scored").uri), rows_of(expected))
+
+
 def test_the_scoring_streams_score_each_event_once_across_restarts(lake):
     ModelStore(lake.model).save(formula("product_price * order_item_quantity"))
     deliveries = [

@@ -62,6 +62,17 @@ def test_a_writer_removes_only_superseded_versions_of_its_own(spark, folder, tmp
     assert sorted(path.name for path in tmp_path.glob("version=*")) == [f"version={version.name}" for version in kept]
 
 
+def test_only_versions_that_no_read_needs_are_listed_as_superseded(spark, lake):
+    rows, table = frame(spark, [("a", 1)], PAIRS), lake.report("nested/table", ["name"])
+    old = [table.replace(rows), table.upsert(rows)]
+    lake.gold("single").replace(rows)
+    assert list(lake.superseded()) == []
+    table.replace(rows)
+    table.upsert(rows)
+    paths = (place(version).uri for version in old for place in (table.versions.marker, table.versions.folder))
+    assert list(lake.superseded()) == list(paths)
+
+
 def test_files_left_by_a_crashed_write_are_not_adopted(lake):
     append(lake, line("e1"))
     root = Path(lake.silver.root.uri)
