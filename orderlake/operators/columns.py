@@ -20,19 +20,19 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def each_typed(texts: Column, field_type: str) -> Column:
     """An array of raw texts as an array of values."""
-    return F.transform(texts, lambda text: typed(text, field_type))
+    return texts if field_type == "string" else F.transform(texts, lambda text: typed(text, field_type))
 
 
 def type_fields(
-    rows: DataFrame, keep: Sequence[str], fields: Sequence[Field], texts_of: Callable[[Sequence[Field]], Column]
+    rows: DataFrame, keep: Sequence[str], fields: Sequence[Field], texts_of: Callable[[str], Column]
 ) -> DataFrame:
-    """The ``keep`` columns and a typed column per field; ``texts_of`` gives some fields' raw texts.
+    """The ``keep`` columns and a typed column per field; ``texts_of`` gives one type's raw texts.
 
     Fields of one type are typed together as an array. One expression per field would add up to a
     generated method too large for the JVM to compile, and Spark would run it interpreted.
     """
     groups = by_type(fields)
-    values = F.struct(*(each_typed(texts_of(group), kind).alias(f"{kind}s") for kind, group in groups.items()))
+    values = F.struct(*(each_typed(texts_of(kind), kind).alias(f"{kind}s") for kind in groups))
     columns = (f"typed.{field.type}s[{groups[field.type].index(field)}] AS {field.column}" for field in fields)
     return with_costly_column(rows, "typed", values).selectExpr(*keep, *columns)
 

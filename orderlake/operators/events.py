@@ -10,7 +10,7 @@ from orderlake.functions.dates import utc_date, with_date_folders
 from orderlake.functions.ids import record_id
 from orderlake.functions.json_members import parse_object, text_of
 from orderlake.operators.columns import type_fields, with_costly_column
-from orderlake.schema import EVENT_FIELDS, Field
+from orderlake.schema import EVENT_FIELDS, Field, by_type
 
 _WIRE_FORMAT = {
     "ignoreNullFields": "true",
@@ -43,8 +43,9 @@ def _written(field: Field) -> str:
     return f"if(abs({field.column}) < float('inf'), {field.column}, NULL)" if field.type == "float" else field.column
 
 
-def members_of(fields: Sequence[Field]) -> Column:
-    """Some of the ``members`` that ``with_members`` adds, as an array."""
+def members_of(field_type: str) -> Column:
+    """Those of the ``members`` from ``with_members`` that belong to fields of one type, as an array."""
+    fields = by_type(EVENT_FIELDS)[field_type]
     return F.expr("array({})".format(", ".join(f"members.{field.json_name}" for field in fields)))
 
 
@@ -60,7 +61,7 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A blank or unreadable member is null and leaves the others intact. A value that is not a JSON
     object gives 55 nulls.
     """
-    return type_fields(with_members(messages), keep, EVENT_FIELDS, lambda some: F.transform(members_of(some), text_of))
+    return type_fields(with_members(messages), keep, EVENT_FIELDS, lambda kind: F.transform(members_of(kind), text_of))
 
 
 def bronze_rows(messages: DataFrame, clock: Column | None = None) -> DataFrame:

@@ -23,8 +23,8 @@ def _texts(values: Iterable[str]) -> Column:
     return F.expr("array({})".format(", ".join(f"'{value}'" for value in values)))
 
 
-def _expected_headers() -> Column:
-    return _texts(field.header for field in ORDER_FIELDS)
+def _headers_of(fields: Iterable[Field]) -> Column:
+    return _texts(field.header for field in fields)
 
 
 def inspect_files(records: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def inspect_files(records: DataFrame) -> DataFrame:
         .agg(F.max("header").alias("header"), F.sum("data_records").alias("data_records"))
         .withColumn("headers", F.coalesce(split_cells("header"), F.array()))
     )
-    missing = F.array_except(_expected_headers(), "headers")
-    extra = F.array_except("headers", _expected_headers())
+    missing = F.array_except(_headers_of(ORDER_FIELDS), "headers")
+    extra = F.array_except("headers", _headers_of(ORDER_FIELDS))
     return materialize(
         files.select(
             "file_name",
@@ -56,17 +56,23 @@ def inspect_files(records: DataFrame) -> DataFrame:
 
 
 def _with_cells(records: DataFrame, files: DataFrame) -> DataFrame:
-    """The data records of accepted files, with their ``cells`` and the ``places`` of the fields."""
-    places = F.transform(_expected_headers(), lambda name: (F.array_position("headers", name) - 1).cast("int"))
-    layouts = files.where("accepted").select("file_name", F.size("headers").alias("width"), places.alias("places"))
+    """The data records of accepted files, with their ``cells`` and where each type's fields are."""
+
+    def place(header: Column) -> Column:
+        return (F.array_position("headers", header) - 1).cast("int")
+
+    places = (
+        F.transform(_headers_of(fields), place).alias(f"{kind}_places")
+        for kind, fields in by_type(ORDER_FIELDS).items()
+    )
+    layouts = files.where("accepted").select("file_name", F.size("headers").alias("width"), *places)
     placed = join_lookup(records.where(_IS_DATA), layouts, ["file_name"])
     return with_costly_column(placed, "cells", split_cells("record_bytes"))
 
 
-def _cells_of(fields: Sequence[Field]) -> Column:
-    """The cells of some fields as an array, with null for an empty or missing one."""
-    places = ", ".join(f"places[{ORDER_FIELDS.index(field)}]" for field in fields)
-    return F.expr(f"transform(array({places}), place -> if(get(cells, place) = '', NULL, get(cells, place)))")
+def _cells_of(field_type: str) -> Column:
+    """The cells of all fields of one type as an array, with null for an empty or missing one."""
+    return F.expr(f"transform({field_type}_places, place -> if(get(cells, place) = '', NULL, get(cells, place)))")
 
 
 def order_lines(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -92,8 +98,8 @@ def faulty_records(records: DataFrame, files: DataFrame) -> DataFrame:
 def _unreadable(fields: Sequence[Field], field_type: str) -> Column:
     cells = F.arrays_zip(
         _texts(field.column for field in fields).alias("field_name"),
-        _cells_of(fields).alias("cell_text"),
-        each_typed(_cells_of(fields), field_type).alias("value"),
+        _cells_of(field_type).alias("cell_text"),
+        each_typed(_cells_of(field_type), field_type).alias("value"),
     )
     lost = F.filter(cells, lambda cell: cell["cell_text"].isNotNull() & cell["value"].isNull())
     return F.transform(lost, lambda cell: cell.dropFields("value"))

@@ -1,7 +1,5 @@
 """What is wrong with the messages in a topic, and how they load its partitions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from orderlake.functions.json_members import is_blank, parse_object, text_of
 from orderlake.functions.values import typed
 from orderlake.operators.columns import with_costly_column
 from orderlake.operators.events import members_of, with_members
-from orderlake.schema import EVENT_FIELDS, STAMP_FIELDS, Field, by_type
+from orderlake.schema import EVENT_FIELDS, STAMP_FIELDS, by_type
 
 _VERDICTS = ("absent", "blank", "unreadable", "typed")
 
@@ -36,7 +34,7 @@ def field_errors(messages: DataFrame) -> DataFrame:
     """
     groups = by_type(EVENT_FIELDS)
     names = [field.json_name for fields in groups.values() for field in fields]
-    verdicts = F.concat(*(_verdicts(fields, kind) for kind, fields in groups.items()))
+    verdicts = F.concat(*(_verdicts(kind) for kind in groups))
     judged = with_members(messages).where("members IS NOT NULL").select(F.posexplode(verdicts).alias("at", "verdict"))
     every_field = messages.sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "string(NULL)")
     return (
@@ -48,7 +46,7 @@ def field_errors(messages: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(fields: Sequence[Field], field_type: str) -> Column:
+def _verdicts(field_type: str) -> Column:
     def verdict(member: Column) -> Column:
         return (
             F.when(member.isNull(), "absent")
@@ -57,7 +55,7 @@ def _verdicts(fields: Sequence[Field], field_type: str) -> Column:
             .otherwise("typed")
         )
 
-    return F.transform(members_of(fields), verdict)
+    return F.transform(members_of(field_type), verdict)
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
