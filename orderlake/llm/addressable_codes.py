@@ -31,7 +31,7 @@ def best_widths(values: np.ndarray, max_levels: int) -> tuple[int, ...]:
     """The chunk widths that store these values in the fewest bits."""
     bits = max(1, int(values.max(initial=0)).bit_length())
     reaching = [len(values), *(np.count_nonzero(values >= 1 << bit) for bit in range(1, bits))]
-    # best[low] is the cheapest way to store all bits from ``low`` up; each round allows one more level.
+    # best[low] is the cheapest way to store all bits from ``low`` up; each pass allows one more level.
     best = [(reaching[low] * (bits - low), (bits - low,)) for low in range(bits)]
     for _ in range(max_levels - 1):
         for low in range(bits):

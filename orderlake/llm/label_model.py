@@ -11,7 +11,8 @@ import numpy as np
 
 from orderlake.llm.learning import sigmoid
 
-_ROUNDS = 40
+_MAX_STEPS = 1000
+_TOLERANCE = 1e-5
 # Before any data, a voter is taken to have seen this many texts of each label, and to fire at these rates on them.
 _PRIOR_TEXTS = 2.0
 _PRIOR_FIRE_RATES = np.array([0.01, 0.1])
@@ -99,7 +100,9 @@ def fit_label_model(votes: np.ndarray, texts: np.ndarray, labelled: np.ndarray |
     known = np.zeros((2, len(votes))) if labelled is None else labelled
     known = known * np.clip(texts.sum() / max(known.sum(), 1), 1, 10)
     toxic = 1 - 0.99 * 0.3 ** votes.sum(axis=1)
-    for _ in range(_ROUNDS):
+    for _ in range(_MAX_STEPS):
         model = _maximise(votes, known + np.stack([1 - toxic, toxic]) * texts)
-        toxic = model.posterior(votes)
+        before, toxic = toxic, model.posterior(votes)
+        if np.abs(toxic - before).max(initial=0) < _TOLERANCE:
+            break
     return model

@@ -50,3 +50,14 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     """
     known = labels.groupBy("doc_id").agg(F.avg(F.col("label").cast("double")).alias("label")).dropna()
     return _with_texts(docs, known.join(docs.select("doc_id"), "doc_id", "left_semi"), bound)
+
+
+def without_copies(sample: DataFrame) -> DataFrame:
+    """A sample with about one row for each family of near copies, whose rare words would otherwise look common.
+
+    A text is known by the smallest hash among its longer clauses, which few edits change.
+    """
+    clauses = F.filter(F.split("text", "[.,\\n]"), lambda clause: F.octet_length(clause) >= 24)
+    family = F.coalesce(F.array_min(F.transform(clauses, lambda clause: F.xxhash64(clause))), F.xxhash64("text"))
+    number = F.row_number().over(Window.partitionBy(family).orderBy("doc_id", "text"))
+    return stored(sample.withColumn("number", number).filter(F.col("number") == 1).drop("number"))

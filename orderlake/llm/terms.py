@@ -1,10 +1,12 @@
-"""The terms of a text: its words in lower case without punctuation, and their stems, written like ``idiot*``.
+"""The terms of a text: its words in lower case without punctuation, and their stems.
 
-Stems let one entry stand for all inflections and compounds of a word, in any language.
+A stem lets one entry stand for many forms of a word, in any language. ``idiot*`` takes any continuation, compounds
+too, and ``idiot??`` exactly two more characters, which is how an inflection looks.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,39 +17,54 @@ from pyspark.sql import functions as F
 from orderlake.llm.arrays import binaries, flat_bytes
 from orderlake.llm.texts import Words, split_words, text_slices, whole_text
 
-STEM_LENGTHS = range(3, 9)
+STEM_LENGTHS = range(4, 9)
+ENDING_LENGTHS = range(1, 5)
 
+_SHORTEST_INFLECTED = 3
+_TO_THE_END = 2**31 - 1
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 
 
 def _words_and_forms(texts: pa.Array) -> tuple[Words, pa.Array]:
-    """The words, and the vocabulary once whole and once per stem length, with null where a word is too short."""
+    """The words, and the vocabulary once whole and once per kind of stem, with null where a word is too short."""
     data, bounds = flat_bytes(texts)
     words = split_words(binaries(data.tobytes().translate(_PUNCTUATION_TO_SPACE), bounds).view(pa.string()))
     whole = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _OTHER_PUNCTUATION))
     lengths = pc.utf8_length(whole)
-    stems = (
-        pc.if_else(pc.greater_equal(lengths, size), pc.utf8_replace_slice(whole, size, 2**31 - 1, "*"), None)
-        for size in STEM_LENGTHS
-    )
-    return words, pa.concat_arrays([whole, *stems])
+    stems = [(size, pc.utf8_replace_slice(whole, size, _TO_THE_END, "*")) for size in STEM_LENGTHS]
+    for size in ENDING_LENGTHS:
+        stems.append((_SHORTEST_INFLECTED + size, pc.utf8_replace_slice(whole, -size, _TO_THE_END, "?" * size)))
+    forms = (pc.if_else(pc.greater_equal(lengths, least), stem, None) for least, stem in stems)
+    return words, pa.concat_arrays([whole, *forms])
+
+
+class Matches(NamedTuple):
+    """The words of some texts, and for each form of each word in their vocabulary a term's number or -1."""
+
+    words: Words
+    numbers: np.ndarray
 
+    @classmethod
+    def of(cls, words: Words, numbers: pa.Array) -> "Matches":
+        """Keep only the words that match a term."""
+        numbers = numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS) + len(ENDING_LENGTHS), -1).T
+        matching = (numbers >= 0).any(axis=1)[words.codes]
+        return cls(words._replace(codes=words.codes[matching], rows=words.rows[matching]), numbers)
 
-def _occurrences(words: Words, terms: pa.Array, numbers: pa.Array) -> Words:
-    """Each term once per text, given the term number, or null, of every form of every word."""
-    numbers = numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
-    matters = (numbers >= 0).any(axis=1)[words.codes]
-    words = words._replace(codes=words.codes[matters], rows=words.rows[matters]).distinct()
-    found = numbers[words.codes]
-    rows = np.repeat(words.rows, (found >= 0).sum(axis=1))
-    return Words(terms, found[found >= 0].astype(np.int64), rows, words.n_texts).distinct()
+    def terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of text and term number, sorted."""
+        words = self.words.distinct()
+        found = self.numbers[words.codes]
+        rows = np.repeat(words.rows, (found >= 0).sum(axis=1))
+        pairs = words._replace(codes=found[found >= 0].astype(np.int64), rows=rows).distinct()
+        return pairs.rows, pairs.codes
 
 
-def find_terms(texts: pa.Array, terms: pa.Array) -> Words:
-    """Which of some distinct terms each text holds, in the order of texts and then of terms."""
+def match_terms(texts: pa.Array, terms: Sequence[str]) -> Matches:
+    """Look for distinct terms, which are numbered by their place."""
     words, forms = _words_and_forms(texts)
-    return _occurrences(words, terms, pc.index_in(forms, terms))
+    return Matches.of(words, pc.index_in(forms, pa.array(terms, pa.string())))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,14 +72,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch["text"]):
             words, forms = _words_and_forms(batch["text"][part])
             encoded = forms.dictionary_encode()
-            terms, codes, rows, _ = _occurrences(words, encoded.dictionary, encoded.indices)
+            terms, (rows, codes) = encoded.dictionary, Matches.of(words, encoded.indices).terms()
             mass = np.bincount(codes, batch["label"][part].to_numpy()[rows], len(terms)).astype(np.float64)
             texts = np.bincount(codes, minlength=len(terms))
             yield pa.record_batch({"term": terms, "texts": texts, "mass": mass}).filter(texts > 0)
 
 
-def telling_terms(sample: DataFrame, precision: float, most: int, significance: float = 4.5) -> list[str]:
-    """The terms of ``(text, label)`` that go with label 1, surest first.
+def telling_terms(sample: DataFrame, precision: float, most: int, significance: float = 4.5) -> dict[str, float]:
+    """The terms of ``(text, label)`` that go with label 1, surest first, each with its precision.
 
     The texts that hold such a term have a mean label of ``precision`` or more, which also lies ``significance``
     standard errors above that of all texts.
@@ -71,7 +88,7 @@ def telling_terms(sample: DataFrame, precision: float, most: int, significance:
     rows = sample.select(whole_text().alias("text"), (F.round(F.col("label") * 1024) / 1024).alias("label"))
     base = rows.agg(F.avg("label")).first()[0]
     if base is None or base in (0, 1):
-        return []
+        return {}
     texts, mass = F.sum("texts"), F.sum("mass")
     surprise = (mass - texts * base) / F.sqrt(texts * base * (1 - base))
     found = (
@@ -79,7 +96,7 @@ def telling_terms(sample: DataFrame, precision: float, most: int, significance:
         .groupBy("term")
         .agg((mass / texts).alias("precision"), surprise.alias("surprise"))
         .filter((F.col("precision") >= precision) & (F.col("surprise") >= significance))
-        .orderBy(F.desc("surprise"), F.desc(F.length(F.rtrim("term", F.lit("*")))), F.desc("term"))
+        .orderBy(F.desc("surprise"), F.desc(F.length(F.rtrim("term", F.lit("*?")))), "term")
         .limit(most)
     )
-    return [row.term for row in found.collect()]
+    return {row.term: row.precision for row in found.collect()}

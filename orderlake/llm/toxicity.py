@@ -17,8 +17,8 @@ from orderlake.llm.arrays import bounds_of, flat_values, lists
 from orderlake.llm.frames import stored
 from orderlake.llm.label_model import LabelModel, fit_label_model, votes_of
 from orderlake.llm.learning import Adam, sigmoid
-from orderlake.llm.samples import SampleBound, sample_labelled, sample_texts
-from orderlake.llm.terms import find_terms, telling_terms
+from orderlake.llm.samples import SampleBound, sample_labelled, sample_texts, without_copies
+from orderlake.llm.terms import match_terms, telling_terms
 from orderlake.llm.texts import per_text
 from orderlake.llm.voters import DEFAULT_VOTERS, Voters, with_mined_lexicons
 
@@ -32,7 +32,6 @@ class Supervision:
     """
 
     voters: Voters = DEFAULT_VOTERS
-    mined_lexicons: int = 4
     sample: SampleBound = SampleBound(documents=12_000, text_bytes=48 * 1024 * 1024)
     max_terms: int = 10_000
     steps: int = 300
@@ -45,19 +44,18 @@ class _Features:
     """A feature for each term, and one for each lexicon, which its rare terms share with its common ones."""
 
     terms: list[str]
-    lexicon_bits: np.ndarray
-    n_lexicons: int
+    voters: Voters
 
     def __len__(self) -> int:
-        return len(self.terms) + self.n_lexicons
+        return len(self.terms) + len(self.voters.lexicons)
 
     def of(self, texts: pa.Array) -> pa.ListArray:
         """The numbers of the features that each text has."""
-        found = find_terms(texts, pa.array(self.terms, pa.string()))
-        hits, lexicons = np.nonzero(votes_of(self.lexicon_bits[found.codes], self.n_lexicons))
-        codes, rows = np.append(found.codes, len(self.terms) + lexicons), np.append(found.rows, found.rows[hits])
-        found = found._replace(codes=codes, rows=rows).distinct()
-        return lists(found.codes.astype(np.int32), bounds_of(found.total()))
+        matches = match_terms(texts, self.terms)
+        rows, terms = matches.terms()
+        voted, lexicons = np.nonzero(self.voters.lexicon_votes(matches, self.terms))
+        rows, features = np.append(rows, voted), np.append(terms, len(self.terms) + lexicons).astype(np.int32)
+        return lists(features[np.argsort(rows, kind="stable")], bounds_of(np.bincount(rows, minlength=len(texts))))
 
 
 def _probabilities(weights: dict[str, np.ndarray], rows: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
@@ -127,14 +125,12 @@ def fit_toxicity_model(
     """
     voters, labelled = plan.voters, None
     if labels is not None:
-        labelled = sample_labelled(docs, labels, plan.sample)
-        voters = with_mined_lexicons(voters, labelled, plan.mined_lexicons, plan.max_terms)
+        labelled = without_copies(sample_labelled(docs, labels, plan.sample))
+        voters = with_mined_lexicons(voters, labelled, plan.max_terms)
     label_model = _fit_voters(docs, labelled, voters)
 
-    def posterior(texts: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(votes_of(voters.ballots(texts).to_numpy(), len(voters.names))))
-
-    sample = stored(sample_texts(docs, plan.sample).withColumn("label", per_text(posterior, "double")))
-    term_votes = dict.fromkeys(telling_terms(sample, precision=0.5, most=plan.max_terms), 0) | voters.term_votes()
-    features = _Features(list(term_votes), np.array(list(term_votes.values()), np.int64), len(voters.lexicons))
+    posterior = per_text(lambda texts: pa.array(label_model.posterior(voters.votes(texts))), "double")
+    sample = stored(without_copies(sample_texts(docs, plan.sample)).withColumn("label", posterior))
+    telling = telling_terms(sample, precision=0.5, most=plan.max_terms)
+    features = _Features(list(dict.fromkeys([*telling, *voters.terms])), voters)
     return ToxicityModel(voters, label_model, features, _fit_weights(sample, features, label_model.prevalence, plan))

@@ -2,20 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import run_bounds
-from orderlake.llm.terms import find_terms, telling_terms
-from orderlake.llm.texts import per_text
+from orderlake.llm.terms import Matches, match_terms, telling_terms
 
 MAX_VOTERS = 20
 
-# Everyday words of abuse by kind and language. A star marks a stem of three to eight characters.
+_SURE_PRECISION = 0.98
+_SUSPECT_PRECISION = 0.7
+_BEYOND_CHANCE = 6.5
+
+# Everyday words of abuse by kind and language. A star marks a stem of four to eight characters.
 LEXICONS = {
     "insults": ("bastard*", "cretin*", "dimwit*", "dumbass*", "idiot*", "imbecil*", "loser*", "moron*", "scum*"),
     "contempt": ("brainless", "disgusting", "dumb", "filthy", "pathetic", "repulsive", "stupid*", "worthless"),
@@ -34,11 +36,18 @@ PATTERNS = {
 }
 
 
+class Lexicon(NamedTuple):
+    """Votes when at least ``min_words`` words of a text match its terms."""
+
+    terms: Sequence[str]
+    min_words: int = 1
+
+
 @dataclass(frozen=True)
 class Voters:
-    """Named lexicons of terms and named patterns. A text's votes are the bits of one number, in that order."""
+    """Named lexicons and named patterns. A text's ballot is a number whose bits are their votes, in that order."""
 
-    lexicons: Mapping[str, Sequence[str]]
+    lexicons: Mapping[str, Lexicon]
     patterns: Mapping[str, str]
 
     def __post_init__(self):
@@ -49,49 +58,48 @@ class Voters:
     def names(self) -> list[str]:
         return [*self.lexicons, *self.patterns]
 
-    def term_votes(self) -> dict[str, int]:
-        """Each term, with the bits of the lexicons that hold it."""
-        votes: dict[str, int] = {}
-        for bit, terms in enumerate(self.lexicons.values()):
-            for term in terms:
-                votes[term] = votes.get(term, 0) | 1 << bit
+    @property
+    def terms(self) -> list[str]:
+        return list(dict.fromkeys(term for lexicon in self.lexicons.values() for term in lexicon.terms))
+
+    def lexicon_votes(self, matches: Matches, terms: Sequence[str]) -> np.ndarray:
+        """A column per lexicon, from matches against a list of terms that includes theirs."""
+        votes = np.zeros((matches.words.n_texts, len(self.lexicons)), bool)
+        for column, (own_terms, min_words) in enumerate(self.lexicons.values()):
+            is_own = np.append(pc.is_in(pa.array(terms, pa.string()), pa.array(own_terms, pa.string())), False)
+            votes[:, column] = matches.words.total(is_own[matches.numbers].any(axis=1)[matches.words.codes]) >= min_words
         return votes
 
+    def _pattern_votes(self, texts: pa.Array) -> np.ndarray:
+        """Few texts match any pattern, so one pass finds those that are worth a pass per pattern."""
+        any_pattern = "|".join(f"(?:{pattern})" for pattern in self.patterns.values())
+        suspects = np.flatnonzero(pc.match_substring_regex(texts, any_pattern, ignore_case=True))
+        votes = np.zeros((len(texts), len(self.patterns)), bool)
+        for column, pattern in enumerate(self.patterns.values()):
+            votes[suspects, column] = pc.match_substring_regex(texts.take(suspects), pattern, ignore_case=True)
+        return votes
+
+    def votes(self, texts: pa.Array) -> np.ndarray:
+        """A row of zeros and ones per text."""
+        by_lexicons = self.lexicon_votes(match_terms(texts, self.terms), self.terms)
+        return np.hstack([by_lexicons, self._pattern_votes(texts)]).astype(np.int64)
+
     def ballots(self, texts: pa.Array) -> pa.Array:
-        term_votes, ballots = self.term_votes(), np.zeros(len(texts), np.int64)
-        found = find_terms(texts, pa.array(term_votes.keys(), pa.string()))
-        np.bitwise_or.at(ballots, found.rows, np.array(list(term_votes.values()), np.int64)[found.codes])
-        if self.patterns:
-            # Few texts match any pattern, so one pass finds those that are worth a pass per pattern.
-            any_pattern = "|".join(f"(?:{pattern})" for pattern in self.patterns.values())
-            suspects = pc.indices_nonzero(pc.match_substring_regex(texts, any_pattern, ignore_case=True)).to_numpy()
-            for bit, pattern in enumerate(self.patterns.values(), start=len(self.lexicons)):
-                matches = pc.match_substring_regex(texts.take(suspects), pattern, ignore_case=True)
-                ballots[suspects[matches.to_numpy(zero_copy_only=False)]] |= 1 << bit
-        return pa.array(ballots)
+        return pa.array(self.votes(texts) @ (1 << np.arange(len(self.names))))
 
 
-DEFAULT_VOTERS = Voters(LEXICONS, PATTERNS)
+DEFAULT_VOTERS = Voters({name: Lexicon(terms) for name, terms in LEXICONS.items()}, PATTERNS)
 
 
-def with_mined_lexicons(voters: Voters, labelled: DataFrame, lexicons: int, max_terms: int) -> Voters:
+def with_mined_lexicons(voters: Voters, labelled: DataFrame, max_terms: int) -> Voters:
     """Add lexicons drawn from ``(text, label)``, for the abuse that no written list knows.
 
-    Each toxic text nominates the surest of its telling terms, and a term needs two nominations. Words that merely
-    stand beside a better one are thus left out. The terms are split by rank, so the lexicons differ in accuracy.
+    Terms that stand almost only in toxic texts make one. Those that mostly do make three, which vote at one, two
+    and three matches: a single such word is often innocent, and the label model finds out how often.
     """
-    terms = telling_terms(labelled, precision=0.9, most=max_terms) if lexicons else []
-    if not terms:
+    precisions = telling_terms(labelled, _SUSPECT_PRECISION, max_terms, _BEYOND_CHANCE)
+    if not precisions:
         return voters
-
-    def nominee(texts: pa.Array) -> pa.Array:
-        found, best = find_terms(texts, pa.array(terms)), np.full(len(texts), -1)
-        firsts = run_bounds(found.rows)[:-1]
-        best[found.rows[firsts]] = found.codes[firsts]
-        return pa.array(best, mask=best < 0)
-
-    nominations = labelled.filter(F.col("label") > 0.5).select(per_text(nominee, "long").alias("rank")).dropna()
-    ranks = sorted(row.rank for row in nominations.groupBy("rank").count().filter(F.col("count") >= 2).collect())
-    tiers = enumerate(np.array_split(ranks, lexicons), start=1)
-    mined = {f"mined_{number}": [terms[rank] for rank in tier] for number, tier in tiers if len(tier)}
-    return replace(voters, lexicons={**voters.lexicons, **mined})
+    sure = Lexicon([term for term, precision in precisions.items() if precision >= _SURE_PRECISION])
+    suspects = {f"mined_suspects_{count}": Lexicon(list(precisions), count) for count in (1, 2, 3)}
+    return replace(voters, lexicons={**voters.lexicons, "mined_sure": sure, **suspects})
