@@ -2,7 +2,9 @@
 
 import json
 import os
+import string
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from orderlake.llm.arrays import binaries, bounds_of, flat_bytes, lists, portions, ranges
+from orderlake.llm.arrays import binaries, bounds_of, flat_bytes, flat_values, lists, portions
 from orderlake.llm.texts import per_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 SLICE_BYTES = 6 * 1024 * 1024
 
 _BYTES_PER_CALL = 64 * 1024
+_REMEMBERED_PIECES = 400_000
+# A piece that the pre-tokenizer leaves whole: Latin, Greek or Cyrillic letters after at most one blank.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я]+$"
+# The alphabet of byte-level vocabularies: a visible byte is itself, and the others are the characters from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte).isspace()]
+_BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_BYTE_CHARACTERS[_INVISIBLE_BYTES] = 256 + np.arange(len(_INVISIBLE_BYTES))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # Bytes that start a character which cannot be white space. All Unicode white space starts with C2 or E1 to E3.
 _STARTS_INK = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -27,12 +37,15 @@ def _word_cuts(data: np.ndarray, bounds: np.ndarray, keep_whole: np.ndarray) ->
     """Bounds of pieces that a byte-level pre-tokenizer splits alike on their own and within their text.
 
     It always splits before the last white space in front of a word, and unless that is a blank, also behind it.
+    It also splits between a letter and a full stop or comma.
     """
     cuts = np.zeros(len(data) + 1, bool)
     cuts[bounds] = True
     spaces = np.flatnonzero(data[:-1] <= 0x20)
     spaces = spaces[_IS_SPACE[data[spaces]] & _STARTS_INK[data[spaces + 1]] & ~cuts[spaces + 1]]
     cuts[spaces] = cuts[spaces[data[spaces] != 0x20] + 1] = True
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    cuts[stops[_IS_LETTER[data[stops - 1]]]] = True
     for text in keep_whole:
         cuts[bounds[text] + 1 : bounds[text + 1]] = False
     return np.flatnonzero(cuts)
@@ -49,6 +62,7 @@ class TextEncoder:
         self._definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
         self._end_id = end_id
         self._loaded: Tokenizer | None = None
+        self._known_pieces, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         settings = json.loads(self._definition)
         splitter = settings.get("pre_tokenizer") or {}
         self._added_tokens = [token["content"] for token in settings.get("added_tokens", [])]
@@ -57,6 +71,7 @@ class TextEncoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
+            and not any(token.strip().isalpha() or token == " " for token in self._added_tokens)
         )
 
     def _tokenizer(self) -> Tokenizer:
@@ -66,14 +81,38 @@ class TextEncoder:
             self._loaded.no_padding()
         return self._loaded
 
-    def _encode_each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of separate strings laid end to end, and how many each has."""
+    def _encode_any(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of separate strings, through all of the tokenizer's steps."""
         ids, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for part in portions(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL):
-            encoding = self._tokenizer().encode(pieces[part].to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=part.stop - part.start))
-        return np.concatenate(ids), np.concatenate(sizes)
+            found = self._tokenizer().encode(pieces[part].to_pylist(), is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, np.int32))
+            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=part.stop - part.start))
+        return lists(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """The ids of plain words, straight from the tokenizer's model. Its other steps would cost as much again."""
+        data, bounds = flat_bytes(words)
+        spelled, tokenize = _BYTE_CHARACTERS[data].tobytes().decode("utf-16-le"), self._tokenizer().model.tokenize
+        ids, ends = [], [0]
+        for start, end in pairwise(bounds.tolist()):
+            ids += [token.id for token in tokenize(spelled[start:end])]
+            ends.append(len(ids))
+        return lists(np.array(ids, np.int32), ends)
+
+    def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
+        is_plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD)) & self._splits_at_words
+        ids = pa.concat_arrays([self._encode_any(pieces.filter(~is_plain)), self._encode_plain(pieces.filter(is_plain))])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each piece. The first pieces that a task meets, and so the most common, are remembered."""
+        n_known = len(self._known_pieces)
+        numbered = pa.concat_arrays([self._known_pieces, pieces]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_new(numbered.dictionary[n_known:])])
+        if self._splits_at_words and n_known < _REMEMBERED_PIECES and numbered.dictionary.nbytes < 4 * SLICE_BYTES:
+            self._known_pieces, self._known_ids = numbered.dictionary, ids
+        return ids.take(numbered.indices[n_known:])
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         if not self._splits_at_words:
@@ -86,13 +125,9 @@ class TextEncoder:
         """The ids of each text. Where the vocabulary allows it, each distinct word is encoded only once."""
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(texts, data, bounds)
-        pieces = binaries(data, cuts).view(pa.string()).dictionary_encode()
-        known_ids, known_sizes = self._encode_each(pieces.dictionary)
-        codes, known_starts = pieces.indices.to_numpy(), bounds_of(known_sizes)
-        sizes = known_sizes[codes]
-        ids = [known_ids[ranges(known_starts[codes[part]], sizes[part])] for part in portions(sizes, 1 << 16)]
-        ends = bounds_of(sizes)[np.searchsorted(cuts, bounds)]
-        closed = np.insert(np.concatenate([known_ids[:0], *ids]), ends[1:], self._end_id)
+        ids = self._encode_pieces(binaries(data, cuts).view(pa.string()))
+        ends = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        closed = np.insert(flat_values(ids), ends[1:], self._end_id)
         return lists(closed, ends + np.arange(len(ends)))
 
     def _column(self, finish: Callable[[pa.ListArray], pa.Array], result_type: str) -> Column:
