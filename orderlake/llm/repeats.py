@@ -75,10 +75,11 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Arr
     return binaries(np.concatenate([data[:0], *parts]), bounds_of(sizes))
 
 
-def _first_equal(excerpts: pa.Array) -> np.ndarray:
-    """For each excerpt, the index of the first one with the same bytes."""
-    kinds = excerpts.dictionary_encode().indices.to_numpy()
-    return np.unique(kinds, return_index=True)[1][kinds]
+def _is_later_copy(excerpts: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+    """Which excerpts have the very bytes of one with a smaller id."""
+    kinds, first_ids = excerpts.dictionary_encode().indices.to_numpy(), np.full(len(excerpts), _LAST_ID)
+    np.minimum.at(first_ids, kinds, doc_ids)
+    return doc_ids > first_ids[kinds]
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,7 @@ class _Search:
         sizes, addresses = windows + self.min_length - 1, self._address(anchors)
         doc_ids = block.rows["doc_id"].to_numpy()[np.searchsorted(block.bounds, starts, side="right") - 1]
         excerpts = _excerpts(block.data, starts, sizes)
-        is_copy = doc_ids > doc_ids[_first_equal(excerpts)]
+        is_copy = _is_later_copy(excerpts, doc_ids)
         copy_starts, copy_ends = _merged(starts[is_copy], (starts + sizes)[is_copy])
 
         sender = rows["block"][0]
@@ -179,7 +180,8 @@ class _Search:
     def find_matches(self, packets: pa.Table) -> pa.Table:
         """Shard to blocks: the spans that an earlier document holds.
 
-        A shard is sorted a few lanes at a time. Lanes are further bits of the anchor, so no match crosses them.
+        A shard is sorted a few lanes at a time. Lanes are further bits of the anchor, so no match crosses them. Of
+        equal excerpts only those of the first document are sorted, since the others match it from end to end.
         """
         data, _ = flat_bytes(packets["bytes"].combine_chunks())
         sizes, doc_ids = flat_values(packets["sizes"]).astype(np.int64), flat_values(packets["doc_ids"])
@@ -189,8 +191,11 @@ class _Search:
 
         copies = _repeated(packets, "sender", "copy_starts") << 32 | flat_values(packets["copy_starts"])
         spans = [(copies, copies + flat_values(packets["copy_sizes"]))]
-        for part in portions(np.bincount(lanes, suffixes), _SORTED_SUFFIXES):
-            chosen = np.flatnonzero((lanes >= part.start) & (lanes < part.stop))
+        is_copy = _is_later_copy(binaries(data, offsets), doc_ids)
+        spans.append((places[is_copy], (places + sizes)[is_copy]))
+        firsts = np.flatnonzero(~is_copy)
+        for part in portions(np.bincount(lanes[firsts], suffixes[firsts]), _SORTED_SUFFIXES):
+            chosen = firsts[(lanes[firsts] >= part.start) & (lanes[firsts] < part.stop)]
             if len(chosen):
                 owners, skips = np.repeat(chosen, suffixes[chosen]), ranges(np.zeros_like(chosen), suffixes[chosen])
                 factors = longest_previous_factors(
