@@ -15,11 +15,13 @@ Whatever goes from one block to one shard, or back, travels as one row of arrays
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,6 +77,16 @@ def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Arr
     return binaries(np.concatenate([data[:0], *parts]), bounds_of(sizes))
 
 
+def _compressed(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Excerpts are most of what is shuffled, and Spark's default codec does little for short pieces of text."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    return pa.array([compressor.compress(data[start:end]) for start, end in pairwise(bounds)], pa.binary())
+
+
+def _decompressed(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())), np.uint8)
+
+
 def _is_later_copy(excerpts: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
     """Which excerpts have the very bytes of one with a smaller id."""
     kinds, first_ids = excerpts.dictionary_encode().indices.to_numpy(), np.full(len(excerpts), _LAST_ID)
@@ -167,7 +179,7 @@ class _Search:
             {
                 "shard": (addresses[sent[bounds[:-1]]] >> 32).astype(np.int32),
                 "sender": pa.repeat(sender, len(bounds) - 1),
-                "bytes": binaries(data, offsets[bounds]),
+                "bytes": _compressed(data, offsets[bounds]),
                 "sizes": lists(sizes[sent].astype(np.int16), bounds),
                 "lanes": lists(addresses[sent].astype(np.int8), bounds),
                 "doc_ids": lists(doc_ids[sent], bounds),
@@ -183,7 +195,7 @@ class _Search:
         A shard is sorted a few lanes at a time. Lanes are further bits of the anchor, so no match crosses them. Of
         equal excerpts only those of the first document are sorted, since the others match it from end to end.
         """
-        data, _ = flat_bytes(packets["bytes"].combine_chunks())
+        data = _decompressed(packets["bytes"])
         sizes, doc_ids = flat_values(packets["sizes"]).astype(np.int64), flat_values(packets["doc_ids"])
         places = _repeated(packets, "sender", "starts") << 32 | flat_values(packets["starts"])
         offsets, suffixes = bounds_of(sizes), sizes - self.min_length + 1
