@@ -21,6 +21,8 @@ The pattern stops at the first thing that is not JSON, and ``from_json`` then re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.values import typed
+
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _BARE_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|null"
 _UP_TO_SCALAR = rf'(?:[\s,\[\]{{}}]+|"{_STRING_BODY}"\s*:|true|false)*+'
@@ -44,8 +46,9 @@ def is_blank(member: Column) -> Column:
     return member.isin("NaN|", "null|")
 
 
-def text_of(member: Column) -> Column:
-    """A string member's content or a number's spelling; null for everything else."""
+def value_of(member: Column, field_type: str) -> Column:
+    """A string member's content or a number's spelling, as a value of the type; null for everything else."""
+    is_string = member.startswith("|")
     is_number = member.endswith("|") & ~is_blank(member)
-    content, spelling = F.substr(member, F.lit(2)), F.substring_index(member, "|", 1)
-    return F.when(member.startswith("|"), content).when(is_number, spelling)
+    text = F.when(is_string, F.substr(member, F.lit(2))).when(is_number, F.substring_index(member, "|", 1))
+    return typed(text, field_type, is_json_number=~is_string)

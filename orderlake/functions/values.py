@@ -8,14 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER = r"^[+-]?\d++(?:\.0*+)?\z"
-NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 DATE = r"^(?:(\d\d?)/(\d\d?)/(\d{4})|(\d{4})-(\d\d)-(\d\d))(?: \d\d?:\d\d.*)?\z"
 CLOCK_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 UTC_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
-def typed(text: Column, field_type: str) -> Column:
-    """The value of ``text`` in ``field_type``."""
+def typed(text: Column, field_type: str, is_json_number: Column | bool = False) -> Column:
+    """The value of ``text`` in ``field_type``. Only a float that JSON wrote as a bare number may have an exponent."""
     match field_type:
         case "string":
             return text
@@ -23,7 +23,7 @@ def typed(text: Column, field_type: str) -> Column:
             return F.when(text.rlike(INTEGER), F.substring_index(text, ".", 1).try_cast(field_type))
         case "float":
             number = text.try_cast("float")
-            return F.when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), number)
+            return F.when((F.lit(is_json_number) | text.rlike(DECIMAL)) & (F.abs(number) < float("inf")), number)
         case "date":
             # Either spelling is rewritten as year-month-day; anything else is reduced to "--".
             return F.regexp_replace(text, f"(?s){DATE}|^.+", "$3$4-$1$5-$2$6").try_cast("date")

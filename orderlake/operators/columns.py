@@ -24,15 +24,15 @@ def each_typed(texts: Column, field_type: str) -> Column:
 
 
 def type_fields(
-    rows: DataFrame, keep: Sequence[str], fields: Sequence[Field], texts_of: Callable[[str], Column]
+    rows: DataFrame, keep: Sequence[str], fields: Sequence[Field], values_of: Callable[[str], Column]
 ) -> DataFrame:
-    """The ``keep`` columns and a typed column per field; ``texts_of`` gives one type's raw texts.
+    """The ``keep`` columns and a typed column per field; ``values_of`` gives one type's values as an array.
 
     Fields of one type are typed together as an array. One expression per field would add up to a
     generated method too large for the JVM to compile, and Spark would run it interpreted.
     """
     groups = by_type(fields)
-    values = F.struct(*(each_typed(texts_of(kind), kind).alias(f"{kind}s") for kind in groups))
+    values = F.struct(*(values_of(kind).alias(f"{kind}s") for kind in groups))
     columns = (f"typed.{field.type}s[{groups[field.type].index(field)}] AS {field.column}" for field in fields)
     return with_costly_column(rows, "typed", values).selectExpr(*keep, *columns)
 

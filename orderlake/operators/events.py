@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_date, with_date_folders
 from orderlake.functions.ids import record_id
-from orderlake.functions.json_members import parse_object, text_of
+from orderlake.functions.json_members import parse_object, value_of
 from orderlake.operators.columns import type_fields, with_costly_column
 from orderlake.schema import EVENT_FIELDS, Field, by_type
 
@@ -61,7 +61,11 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     A blank or unreadable member is null and leaves the others intact. A value that is not a JSON
     object gives 55 nulls.
     """
-    return type_fields(with_members(messages), keep, EVENT_FIELDS, lambda kind: F.transform(members_of(kind), text_of))
+    return type_fields(with_members(messages), keep, EVENT_FIELDS, _values_of)
+
+
+def _values_of(field_type: str) -> Column:
+    return F.transform(members_of(field_type), lambda member: value_of(member, field_type))
 
 
 def bronze_rows(messages: DataFrame, clock: Column | None = None) -> DataFrame:

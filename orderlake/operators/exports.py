@@ -75,12 +75,16 @@ def _cells_of(field_type: str) -> Column:
     return F.expr(f"transform({field_type}_places, place -> if(get(cells, place) = '', NULL, get(cells, place)))")
 
 
+def _values_of(field_type: str) -> Column:
+    return each_typed(_cells_of(field_type), field_type)
+
+
 def order_lines(records: DataFrame, files: DataFrame) -> DataFrame:
     """``file_name``, ``record_no`` and the 53 typed fields of each data record of an accepted file.
 
     ``files`` is the result of ``inspect_files``. Nothing is validated and repeats stay.
     """
-    return type_fields(_with_cells(records, files), ("file_name", "record_no"), ORDER_FIELDS, _cells_of)
+    return type_fields(_with_cells(records, files), ("file_name", "record_no"), ORDER_FIELDS, _values_of)
 
 
 def faulty_records(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -99,7 +103,7 @@ def _unreadable(fields: Sequence[Field], field_type: str) -> Column:
     cells = F.arrays_zip(
         _texts(field.column for field in fields).alias("field_name"),
         _cells_of(field_type).alias("cell_text"),
-        each_typed(_cells_of(field_type), field_type).alias("value"),
+        _values_of(field_type).alias("value"),
     )
     lost = F.filter(cells, lambda cell: cell["cell_text"].isNotNull() & cell["value"].isNull())
     return F.transform(lost, lambda cell: cell.dropFields("value"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.json_members import is_blank, parse_object, text_of
+from orderlake.functions.json_members import is_blank, parse_object, value_of
 from orderlake.functions.values import typed
 from orderlake.operators.columns import with_costly_column
 from orderlake.operators.events import members_of, with_members
@@ -51,7 +51,7 @@ def _verdicts(field_type: str) -> Column:
         return (
             F.when(member.isNull(), "absent")
             .when(is_blank(member), "blank")
-            .when(typed(text_of(member), field_type).isNull(), "unreadable")
+            .when(value_of(member, field_type).isNull(), "unreadable")
             .otherwise("typed")
         )
 
@@ -87,7 +87,7 @@ def key_audit(messages: DataFrame) -> DataFrame:
     keyed = with_members(messages, fields).where("members IS NOT NULL").select(
         key.alias("key"),
         typed(key, "bigint").alias("keyed_customer"),
-        typed(text_of(F.col("members.Customer_Id")), "bigint").alias("customer_id"),
+        value_of(F.col("members.Customer_Id"), "bigint").alias("customer_id"),
     )
     verdict = """CASE
         WHEN customer_id IS NULL THEN 'no_customer'

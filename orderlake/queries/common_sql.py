@@ -13,7 +13,7 @@ IS_USABLE = """coalesce(order_date IS NOT NULL AND isfinite(sales) AND isfinite(
     AND isfinite(order_item_discount_rate), false)"""
 
 
-def typed(text: str, field_type: str) -> str:
+def typed(text: str, field_type: str, is_json_number: str = "false") -> str:
     """The value of raw text in a field type."""
     day = f"split_part({text}, ' ', 1)"
     instant = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
@@ -23,7 +23,7 @@ def typed(text: str, field_type: str) -> str:
         "string": text,
         "int": whole,
         "bigint": whole,
-        "float": rf"""CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        "float": rf"""CASE WHEN ({is_json_number} OR regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)'))
             AND isfinite(TRY_CAST({text} AS FLOAT)) THEN TRY_CAST({text} AS FLOAT) END""",
         "date": rf"""CASE WHEN regexp_full_match({text}, '(\d\d?/\d\d?/\d{{4}}|\d{{4}}-\d\d-\d\d)( \d\d?:\d\d.*)?')
             THEN try_strptime({day}, ['%m/%d/%Y', '%Y-%m-%d'])::DATE END""",
@@ -71,7 +71,10 @@ def member_text(name: str) -> str:
 
 
 _MEMBERS = ", ".join(f'{member_text(f.json_name)} AS "{f.column}"' for f in EVENT_FIELDS)
-_TYPED_MEMBERS = ", ".join(typed(f'raw."{f.column}"', f.type) + f' AS "{f.column}"' for f in EVENT_FIELDS)
+_TYPED_MEMBERS = ", ".join(
+    typed(f'raw."{f.column}"', f.type, f"json_type(body, '$.{f.json_name}') = 'DOUBLE'") + f' AS "{f.column}"'
+    for f in EVENT_FIELDS
+)
 MESSAGE_EVENTS = f"""{MESSAGE_OBJECTS},
     message_members AS MATERIALIZED (SELECT topic_partition, topic_offset, body, {_MEMBERS} FROM message_objects),
     message_events AS MATERIALIZED (

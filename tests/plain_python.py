@@ -12,6 +12,10 @@ from orderlake.schema import EVENT_FIELDS
 BLANK = object()
 
 
+class JsonNumber(str):
+    """The spelling of a bare number, which alone may have an exponent."""
+
+
 def _integer(text: str, bits: int) -> int | None:
     if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?", text):
         return None
@@ -20,7 +24,7 @@ def _integer(text: str, bits: int) -> int | None:
 
 
 def _float(text: str) -> float | None:
-    if not set(text) <= set("0123456789+-.eE"):
+    if not isinstance(text, JsonNumber) and not set(text) <= set("0123456789+-."):
         return None
     with np.errstate(over="ignore"):
         number = np.float32(float(text))
@@ -69,7 +73,7 @@ def _constant(name: str):
 def members(value: bytes | None) -> dict | None:
     """A JSON object's members, numbers as they were spelled; None for anything else."""
     try:
-        found = json.loads((value or b"").decode(), parse_int=str, parse_float=str, parse_constant=_constant)
+        found = json.loads((value or b"").decode(), parse_int=str, parse_float=JsonNumber, parse_constant=_constant)
     except ValueError:
         return None
     return found if isinstance(found, dict) else None

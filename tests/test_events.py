@@ -201,3 +201,9 @@ def test_partition_load_counts_gaps_and_breaks_ties_by_bytes(spark):
         partition_load(frame(spark, rows, MESSAGE_SCHEMA)),
         [(0, 3, 0.75, 4, 5, 9, 2, 0, "1001", 1), (1, 1, 0.25, 0, 1, 1, 0, 1, None, 0)],
     )
+
+
+def test_only_a_bare_number_may_have_an_exponent(spark):
+    values = [b'{"Sales": 12E2}', b'{"Sales": "12E2"}', b'{"Sales": "1200"}', b'{"Sales": 1e39}']
+    decoded = decode_events(messages(spark, values), keep=["topic_offset"])
+    assert_rows(decoded.select("topic_offset", "sales"), [(0, 1200.0), (1, None), (2, 1200.0), (3, None)])

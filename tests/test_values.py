@@ -13,7 +13,7 @@ from tests.comparison import assert_rows, rows_of
 MEANINGS = {
     "int": {"3": 3, "2.0": 2, "-7.000": -7, "007": 7, "2147483647": 2147483647, "-0.0": 0},
     "bigint": {"3000000000": 3000000000, "9007199254740993.0": 9007199254740993},
-    "float": {"-12.5": -12.5, "3": 3.0, "327.99": 327.989990234375, "1.0E7": 1e7, "0.004": 0.004000000189989805},
+    "float": {"-12.5": -12.5, "3": 3.0, "327.99": 327.989990234375, "0.004": 0.004000000189989805},
     "date": {
         "1/31/2018 22:56": date(2018, 1, 31),
         "02/29/2024": date(2024, 2, 29),
@@ -30,7 +30,7 @@ MEANINGS = {
 UNREADABLE = {
     "int": ["2.5", "3000000000", "two", " 3", "3\n", "1e3", "0x10", "٣", "", "NaN"],
     "bigint": ["9223372036854775808", "1,001"],
-    "float": ["12,50", "NaN", "Infinity", "inf", "1e39", "1f", "1d", " 1", "0x1p3", "-", "."],
+    "float": ["12,50", "NaN", "Infinity", "inf", "1e39", "12E2", "1.0E7", "9" * 40, "1f", "1d", " 1", "0x1p3", "-", "."],
     "date": ["2/30/2025 1:00", "31/1/2018", "2025", "2025-1-5", "1/1/25", "2018-01-31T00:00:00", "pending", ""],
     "timestamp": ["2025-04-15", "2025-04-15 10:00:00", "2025-04-15T25:00:00", "2025-04-15T10:00:00 UTC", "unset"],
 }
