@@ -9,7 +9,6 @@ from orderlake.operators.keyed import join_on
 from orderlake.session import materialize
 
 HORIZON_DAYS = 28
-RHYTHM_WEEKS = 52
 
 
 def forecast_daily_sales(lines: DataFrame, by: Sequence[str] = (), horizon: int = HORIZON_DAYS) -> DataFrame:
@@ -26,10 +25,7 @@ def forecast_daily_sales(lines: DataFrame, by: Sequence[str] = (), horizon: int
     phases = groups.where(f"datediff(last_day, first_day) + 1 >= {3 * horizon}").selectExpr(
         "*", f"stack(2, 'backtest', last_day + 1 - {horizon}, 'future', last_day + 1) AS (phase, start)"
     )
-    memory = max(7 * RHYTHM_WEEKS, horizon)
-    days = phases.selectExpr(
-        "*", f"explode(sequence(greatest(first_day, start - {memory}), start + {horizon - 1})) AS order_date"
-    )
+    days = phases.selectExpr("*", f"explode(sequence(first_day, start + {horizon - 1})) AS order_date")
     series = join_on(days, daily, [*by, "order_date"], "left").selectExpr(
         *by,
         "phase",
