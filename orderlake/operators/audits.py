@@ -12,6 +12,9 @@ from orderlake.session import materialize
 # 2 ** 14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# This many event ids take about 30 MB.
+_BROADCAST_IDS = 500_000
+
 # Each check: the numbers it needs to be finite, and the condition under which a line fails it.
 # Amounts may be a cent apart through rounding.
 CONSISTENCY_CHECKS = {
@@ -52,29 +55,33 @@ def validation_funnel(bronze: DataFrame) -> DataFrame:
 def duplicate_events(bronze: DataFrame) -> DataFrame:
     """The event ids that came more than once, and in how many differing ``versions``.
 
-    Copies are compared by a 128-bit fingerprint, so that the 54 compared columns are never shuffled.
+    The repeated ids are found first, from six columns. Only their copies go on to the distinct counts, in which a
+    128-bit fingerprint stands for the 54 compared columns.
     """
-    # The hash skips nulls, so each column is followed by its null flag.
-    content = ", ".join(f"{column}, {column} IS NULL" for column in ("event_time", *ORDER_COLUMNS))
-    copies = bronze.where("event_id IS NOT NULL").select(
-        "event_id",
-        "ingestion_time",
-        is_valid().alias("valid"),
-        F.expr(f"xxhash64({content}) AS print_a"),
-        F.expr(f"xxhash64(event_id, {content}) AS print_b"),
-    )
-    return (
-        copies.groupBy("event_id")
+    events = bronze.where("event_id IS NOT NULL")
+    repeated = materialize(
+        events.groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
-            F.count_if("valid").alias("valid_copies"),
-            F.count_distinct("ingestion_time").alias("batches"),
-            F.count_distinct("print_a", "print_b").alias("versions"),
+            F.count_if(is_valid()).alias("valid_copies"),
             F.min("ingestion_time").alias("first_ingested"),
             F.max("ingestion_time").alias("last_ingested"),
         )
         .where("copies > 1")
     )
+    # The hash skips nulls, so each column is followed by its null flag.
+    content = ", ".join(f"{column}, {column} IS NULL" for column in ("event_time", *ORDER_COLUMNS))
+    prints = ("event_id", "ingestion_time", f"struct(xxhash64({content}), xxhash64(event_id, {content})) AS print")
+    if repeated.count() <= _BROADCAST_IDS:
+        copies = events.join(F.broadcast(repeated), "event_id", "left_semi").selectExpr(*prints)
+    else:
+        copies = events.selectExpr(*prints).join(repeated.select("event_id"), "event_id")
+    kinds = copies.groupBy("event_id").agg(
+        F.count_distinct("ingestion_time").alias("batches"), F.count_distinct("print").alias("versions")
+    )
+    return repeated.join(kinds, "event_id").select(
+        "event_id", "copies", "valid_copies", "batches", "versions", "first_ingested", "last_ingested"
+    )
 
 
 def replayed_lines(silver: DataFrame) -> DataFrame:
