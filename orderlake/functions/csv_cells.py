@@ -14,6 +14,8 @@ EXPORT_ENCODING = "ISO-8859-1"
 QUOTED_RUNS = r'(?:"[^"]*")*+'
 CELL = rf"{QUOTED_RUNS}[^,]*"
 UNFINISHED_RECORD = rf'^(?:{QUOTED_RUNS}(?!")[^,]*,)*+{QUOTED_RUNS}"[^"]*\z'
+_CLEAN_CELL = r'(?:(?:"[^"]*")++|(?!")[^,\n]*+)'
+WELL_QUOTED_RECORD = rf"^{_CLEAN_CELL}(?:,{_CLEAN_CELL})*+\r?\z"
 
 
 def split_cells(record_bytes: str) -> Column:
@@ -33,3 +35,8 @@ def ends_inside_quotes(text: Column) -> Column:
     A quote opens a cell only as its first character, so an inch mark in a plain cell opens nothing.
     """
     return text.rlike(UNFINISHED_RECORD)
+
+
+def is_well_quoted(record: Column) -> Column:
+    """False when text follows a closing quote within its cell, as when a stray quote ends at the next cell's first."""
+    return record.rlike(WELL_QUOTED_RECORD)

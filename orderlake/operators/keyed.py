@@ -51,11 +51,6 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure a join side, and mark it for broadcast only if it is small."""
-    return F.broadcast(rows) if _size_in_bytes(rows) <= BROADCAST_BYTES else rows
-
-
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

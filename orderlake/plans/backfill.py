@@ -1,27 +1,30 @@
 """Adding to order tables in batch, without stream state. Every job here is safe to run again."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.ids import content_id
-from orderlake.operators.keyed import absent_from
 from orderlake.operators.refine import is_valid, refine, silver_rows
-from orderlake.plans.publishing import SKIPPED_FILES, exported_lines
+from orderlake.plans.publishing import exported_lines
 from orderlake.schema import ORDER_COLUMNS
 from orderlake.session import cached, materialize
+from orderlake.sources.appended import epoch_of
 from orderlake.sources.exports import Exports
 from orderlake.sources.lake import Lake
 
 
-def load_exports(exports: Exports, lake: Lake) -> DataFrame:
+def load_exports(exports: Exports, lake: Lake, withhold: Sequence[str] = ()) -> DataFrame:
     """Load valid order lines straight into silver, and return the ``valid_records`` offered per day.
 
     A line's event id derives from its content, so a repeated record, a resent file and a second run
-    add nothing.
+    add nothing. Columns in ``withhold`` are not stored.
     """
-    with exported_lines(exports, lake.report(SKIPPED_FILES)) as exported, cached(_distinct_lines(exported)) as lines:
+    with cached(_distinct_lines(exported_lines(exports, lake))) as lines:
         now = F.current_timestamp()
-        lake.silver.append_missing(silver_rows(lines.withColumns({"event_time": now, "ingestion_time": now})))
+        events = lines.withColumns({"event_time": now, "ingestion_time": now}).drop(*withhold)
+        lake.silver.append_missing(silver_rows(events))
         return materialize(lines.groupBy("order_date").agg(F.sum("records").alias("valid_records")))
 
 
@@ -35,8 +38,8 @@ def _distinct_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_silver(bronze: DataFrame, lake: Lake) -> DataFrame:
-    """Add the bronze events that silver lacks as new files, and return the listing of those files."""
-    files_before = lake.silver.files()
-    lake.silver.append_missing(silver_rows(refine(bronze)))
-    return absent_from(lake.silver.files(), files_before, ["path"])
+def merge_into_silver(bronze: DataFrame, lake: Lake, withhold: Sequence[str] = ()) -> DataFrame:
+    """Add the bronze events that silver lacks as new files, and return those rows as they are stored."""
+    before = max(lake.silver.epochs(), default=0)
+    lake.silver.append_missing(silver_rows(refine(bronze).drop(*withhold)))
+    return lake.silver.read_after(before).where(epoch_of(F.col("_metadata.file_path")) > before)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.ml.forest import DEFAULT_FOREST, ForestSettings, ModelStore, TrainingReport, train_and_save
 from orderlake.operators.summaries import GOLD_SUMMARIES
-from orderlake.plans.publishing import SKIPPED_FILES, publish_exports
+from orderlake.plans.publishing import publish_exports
 from orderlake.plans.rebuild import build_order_table
 from orderlake.sources.exports import Exports
 from orderlake.sources.file_streams import CATCH_UP, Pace
@@ -16,7 +16,7 @@ from orderlake.streaming.bronze import start_bronze
 from orderlake.streaming.export_watch import start_export_watch
 from orderlake.streaming.gold import start_gold, start_summary
 from orderlake.streaming.runner import start_all, wait_for
-from orderlake.streaming.silver import start_silver
+from orderlake.streaming.silver import Refinery
 
 
 def own_topic(lake: Lake) -> FolderTopic:
@@ -24,25 +24,25 @@ def own_topic(lake: Lake) -> FolderTopic:
     return FolderTopic(lake.root / "topic")
 
 
-def topic_to_silver(topic: Topic, lake: Lake, pace: Pace = CATCH_UP) -> None:
+def topic_to_silver(topic: Topic, lake: Lake, pace: Pace = CATCH_UP, refinery: Refinery = Refinery()) -> None:
     """Bring bronze and then silver up to date with the topic."""
     if pace.interval:
         raise ValueError("Layers that run without end must run side by side; use start_layers.")
     wait_for([start_bronze(topic, lake, pace)])
-    wait_for([start_silver(lake, pace)])
+    wait_for([refinery.start(lake, pace)])
 
 
-def topic_to_gold(topic: Topic, lake: Lake, pace: Pace = CATCH_UP) -> None:
+def topic_to_gold(topic: Topic, lake: Lake, pace: Pace = CATCH_UP, refinery: Refinery = Refinery()) -> None:
     """Bring all layers up to date with the topic, each from its checkpoint, and stop."""
-    topic_to_silver(topic, lake, pace)
+    topic_to_silver(topic, lake, pace, refinery)
     wait_for(start_gold(lake, pace))
 
 
-def exports_to_gold(exports: Exports, lake: Lake, topic: Topic | None = None) -> None:
+def exports_to_gold(exports: Exports, lake: Lake, topic: Topic | None = None, refinery: Refinery = Refinery()) -> None:
     """Publish the exports and carry their order lines through to the gold summaries."""
     topic = topic or own_topic(lake)
-    publish_exports(exports, topic, lake.report(SKIPPED_FILES))
-    topic_to_gold(topic, lake)
+    publish_exports(exports, topic, lake)
+    topic_to_gold(topic, lake, refinery=refinery)
 
 
 def topic_to_model(topic: Topic, lake: Lake, settings: ForestSettings = DEFAULT_FOREST) -> TrainingReport:
@@ -52,11 +52,13 @@ def topic_to_model(topic: Topic, lake: Lake, settings: ForestSettings = DEFAULT_
     return train_and_save(orders.read(), ModelStore(lake.model), settings)
 
 
-def start_layers(topic: Topic, lake: Lake, pace: Pace, exports: Exports | None = None) -> list[StreamingQuery]:
+def start_layers(
+    topic: Topic, lake: Lake, pace: Pace, exports: Exports | None = None, refinery: Refinery = Refinery()
+) -> list[StreamingQuery]:
     """Start all layers side by side, and a watch on ``exports`` if given, to run until stopped."""
     if not pace.interval:
         raise ValueError("Layers that end when they have caught up must run in turn; use topic_to_gold.")
     watch = [partial(start_export_watch, exports, topic)] if exports else []
     gold = (partial(start_summary, summary) for summary in GOLD_SUMMARIES)
-    layers = (*watch, partial(start_bronze, topic), start_silver, *gold)
+    layers = (*watch, partial(start_bronze, topic), refinery.start, *gold)
     return start_all(partial(start, lake, pace) for start in layers)

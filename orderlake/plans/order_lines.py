@@ -6,38 +6,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.refine import LINE_KEY, current_lines, recency
 from orderlake.schema import LINE_COLUMNS
+from orderlake.session import cached
 from orderlake.sources.file_streams import CATCH_UP, Pace
 from orderlake.sources.lake import Lake
-from orderlake.sources.versions import VersionedTable
+from orderlake.sources.ranged import RangedTable
 from orderlake.streaming.runner import start_batches
 
 
-def current_lines_table(lake: Lake) -> VersionedTable:
-    """Each line's most recent event, with the ``outcome`` of the write that stored it."""
-    return lake.gold("current_order_lines", LINE_KEY)
-
-
-def store_order_lines(events: DataFrame, table: VersionedTable) -> None:
+def store_order_lines(events: DataFrame, table: RangedTable) -> None:
     """Replace the table with the most recent of ``events`` for each line."""
     table.replace(current_lines(events.select(*LINE_COLUMNS)).withColumn("outcome", F.lit("unchanged")))
 
 
-def upsert_order_lines(events: DataFrame, table: VersionedTable) -> None:
-    """Let refined events update their order lines, writing only the lines that change.
+def upsert_order_lines(events: DataFrame, table: RangedTable) -> None:
+    """Let refined events update their order lines, and note the ``outcome`` in each line that changes.
 
-    An event must be newer than the stored one, so late arrivals and repeated runs change nothing.
+    Only the ranges of ids that the events touch are read, and of those only three columns. An event must be
+    newer than the stored one, so late arrivals and repeated runs change nothing.
     """
-    offered = current_lines(events.select(*LINE_COLUMNS))
-    if not table.exists():
-        table.replace(offered.withColumn("outcome", F.lit("inserted")))
-        return
-    matched = offered.join(table.read().select(*LINE_KEY, recency().alias("stored")), list(LINE_KEY), "left")
-    newer = matched.where(F.isnull("stored") | (recency() > F.col("stored")))
-    table.upsert(newer.selectExpr(*LINE_COLUMNS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"))
+    with cached(current_lines(events.select(*LINE_COLUMNS))) as offered:
+        stored = table.read_around(offered).select(*LINE_KEY, recency().alias("stored"))
+        newer = offered.join(stored, list(LINE_KEY), "left").where(F.isnull("stored") | (recency() > F.col("stored")))
+        table.upsert(newer.selectExpr(*LINE_COLUMNS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"))
 
 
 def start_current_lines(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Upsert each batch of silver. A batch reads three columns of the whole table, so keep them few."""
-    table = current_lines_table(lake)
-    checkpoint = lake.checkpoint("current_order_lines")
-    return start_batches(lake.silver.stream(pace), lambda batch, _: upsert_order_lines(batch, table), checkpoint, pace)
+    """Upsert each batch of silver into the lake's table of order lines."""
+    checkpoint = lake.checkpoint("order_lines")
+    events = lake.silver.stream(pace, checkpoint)
+    return start_batches(events, lambda batch, _: upsert_order_lines(batch, lake.order_lines), checkpoint, pace)

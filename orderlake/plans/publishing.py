@@ -2,18 +2,16 @@
 
 import logging
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderlake.operators.events import encode_events, stamp_events
 from orderlake.operators.exports import faulty_records, inspect_files, order_lines
-from orderlake.session import scratch_path
+from orderlake.sources.appended import AppendTable
+from orderlake.sources.csv_records import BROKEN_LINE_SCHEMA, CsvContent
 from orderlake.sources.exports import Exports
 from orderlake.sources.lake import Lake
-from orderlake.sources.location import Location
 from orderlake.sources.topics import Topic
 from orderlake.sources.versions import VersionedTable
 
@@ -22,29 +20,30 @@ log = logging.getLogger(__name__)
 SKIPPED_FILES = "skipped_files"
 
 
-def publish_exports(exports: Exports, topic: Topic, skipped: VersionedTable | None = None) -> None:
-    """Publish every data record of the exports as a new event, keyed by customer.
+def publish_exports(exports: Exports, topic: Topic, lake: Lake) -> None:
+    """Publish every complete data record of the exports as a new event, keyed by customer.
 
-    Nothing is validated, and publishing the same exports again makes new events of them. Files that
-    lack a header are left out and listed in ``skipped``, by default a table in the shared folder.
+    Nothing is validated, and publishing the same exports again makes new events of them. What cannot be
+    published is reported in the lake, as ``exported_lines`` describes.
     """
-    with exported_lines(exports, skipped) as lines:
-        topic.publish(encode_events(stamp_events(lines, uuid.uuid4())))
+    topic.publish(encode_events(stamp_events(exported_lines(exports, lake), uuid.uuid4())))
 
 
-@contextmanager
-def exported_lines(exports: Exports, skipped: VersionedTable | None) -> Iterator[DataFrame]:
-    """The typed order lines of the accepted files, after the others have been reported."""
-    with exports.reusable_records() as records:
-        files = inspect_files(records)
-        _report_skipped(files, skipped)
-        yield order_lines(records, files)
+def exported_lines(exports: Exports, lake: Lake) -> DataFrame:
+    """The typed order lines of the accepted files.
+
+    Files that lack a header are first listed in the report ``skipped_files``, and lines that a quote has
+    spoiled are put in quarantine.
+    """
+    content = exports.content()
+    files = inspect_files(content.headers)
+    _report_skipped(files, lake.report(SKIPPED_FILES))
+    quarantine_broken_lines(content, files, lake)
+    return order_lines(content.records, files)
 
 
-def _report_skipped(files: DataFrame, table: VersionedTable | None) -> None:
+def _report_skipped(files: DataFrame, table: VersionedTable) -> None:
     """Store each file that is not accepted with the headers it lacks, and warn if there are any."""
-    spark = files.sparkSession
-    table = table or VersionedTable(Location(spark, scratch_path(spark, SKIPPED_FILES)))
     refused = files.where("NOT accepted").select("file_name", "missing_headers")
     written = Observation()
     table.replace(refused.observe(written, F.count("*").alias("files")))
@@ -52,6 +51,21 @@ def _report_skipped(files: DataFrame, table: VersionedTable | None) -> None:
         log.warning("Skipped %d export files that lack headers; they are listed in %s", count, table.root.uri)
 
 
+def broken_lines_table(lake: Lake) -> AppendTable:
+    """The lines of accepted exports that belong to no complete record, byte for byte."""
+    return AppendTable(lake.quarantine("broken_lines"), BROKEN_LINE_SCHEMA, ["file_name", "line_no", "line_bytes"])
+
+
+def quarantine_broken_lines(content: CsvContent, files: DataFrame, lake: Lake) -> None:
+    """Keep the unfinished end of a file that was cut off, and what a stray quote has swallowed."""
+    if content.broken is None:
+        return
+    broken, table = content.broken.join(files.where("accepted"), "file_name", "left_semi"), broken_lines_table(lake)
+    if count := broken.count():
+        table.append_missing(broken)
+        log.warning("%d export lines follow an unclosed or stray quote; they are kept in %s", count, table.root.uri)
+
+
 def quarantine_faulty_records(records: DataFrame, files: DataFrame, lake: Lake) -> VersionedTable:
     """Store the records that would lose something in typing, with their original bytes."""
     table = VersionedTable(lake.quarantine("export_records"))

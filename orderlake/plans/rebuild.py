@@ -10,7 +10,7 @@ from orderlake.ml.features import LABEL, MODEL_INPUTS
 from orderlake.operators.refine import is_valid, refine
 from orderlake.operators.summaries import CUSTOMER_SALES, SALES_SUMMARY, Summary
 from orderlake.session import materialize
-from orderlake.sources.lake import Lake
+from orderlake.sources.lake import ORDER_TABLE, Lake
 from orderlake.sources.versions import VersionedTable
 
 # What the order-level gold table keeps: ids, the model's inputs and its label. No personal field.
@@ -24,16 +24,16 @@ class LayersDisagree(RuntimeError):
     """Sales were lost or doubled on the way from silver to gold."""
 
 
-def rebuild_summary(summary: Summary, lake: Lake) -> VersionedTable:
-    """Replace a gold summary with one computed from all of bronze, reading only its own columns."""
+def rebuild_summary(summary: Summary, lake: Lake, events: DataFrame | None = None) -> VersionedTable:
+    """Replace a gold summary, from refined ``events`` or else from all of bronze, reading only its own columns."""
     table = lake.summary(summary)
-    table.replace(summary.compute(refine(lake.read_bronze(), summary.inputs)))
+    table.replace(summary.compute(refine(lake.read_bronze(), summary.inputs) if events is None else events))
     return table
 
 
 def build_order_table(lake: Lake, events: DataFrame | None = None) -> VersionedTable:
     """Replace the order-level gold table, from refined ``events`` or else from all of bronze."""
-    table = lake.gold("orders")
+    table = lake.gold(ORDER_TABLE)
     table.replace(refine(lake.read_bronze(), ORDER_TABLE_COLUMNS) if events is None else events[[*ORDER_TABLE_COLUMNS]])
     return table
 

@@ -1,11 +1,12 @@
-"""Folding late events into a stored daily summary, without summing the history again."""
+"""Folding late events into the stored daily summary, summing only the days that have changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.keyed import join_on
+from orderlake.operators.keyed import absent_from, join_on
 from orderlake.operators.refine import EVENT_KEY, new_events
 from orderlake.operators.summaries import SALES_SUMMARY
+from orderlake.session import materialize
 from orderlake.sources.appended import AppendTable
 from orderlake.sources.lake import Lake
 from orderlake.sources.versions import VersionedTable
@@ -13,45 +14,50 @@ from orderlake.sources.versions import VersionedTable
 _LEDGER_SCHEMA = "event_id string, order_date date, sales float, product_price float, restatement int"
 
 
-def restated_sales_table(lake: Lake) -> VersionedTable:
-    """Daily sales, with the counts and sums that it takes to keep the mean price exact."""
-    return lake.gold("restated_sales_summary", SALES_SUMMARY.key)
-
-
 def restate_daily_sales(bronze: DataFrame, lake: Lake) -> DataFrame:
-    """Add the bronze events that silver lacks to their days, and return the days that changed.
+    """Bring ``sales_summary`` up to silver plus the bronze events that silver lacks; return the days that gained some.
 
-    The table starts as the summary of silver. New events first go into a ledger under the number of
-    the restatement, and the table records the last number it has taken in. So an event counts once,
-    whether the same rows are offered again or a run stops between the two writes.
+    Such events first go into a ledger, once each. A day is then summed afresh, from its silver folder and the ledger
+    rows that silver still lacks, whenever the number of either differs from the last restatement. So the table equals
+    a full rebuild, whether silver has moved on, the same rows are offered again or a run was stopped halfway.
     """
-    table, history = restated_sales_table(lake), lake.silver.read()
+    table, history = lake.summary(SALES_SUMMARY), lake.silver.read()
     if not table.exists():
-        table.replace(_with_mean(_day_totals(history)), batch_id=0)
-    number = table.last_batch_id() + 1
-    ledger = AppendTable(table.root / "_ledger", _LEDGER_SCHEMA, EVENT_KEY)
+        table.replace(SALES_SUMMARY.compute(history))
+    tally = lake.report("restated_days")
+    number = (tally.last_batch_id() or 0) + 1
+    ledger = AppendTable(tally.root / "_ledger", _LEDGER_SCHEMA, EVENT_KEY)
     ledger.append_missing(new_events(bronze, history, SALES_SUMMARY.inputs).withColumn("restatement", F.lit(number)))
 
-    added = _day_totals(ledger.read().where(F.col("restatement") == number))
-    before = table.read().selectExpr("order_date", "struct(line_count, total_sales, total_price) AS old")
-    restated = join_on(added, before, table.key, "left").selectExpr(
-        "order_date",
-        "line_count AS added_lines",
-        "old.total_sales AS old_total_sales",
-        *(f"{total} + coalesce(old.{total}, 0) AS {total}" for total in ("line_count", "total_sales", "total_price")),
-    )
-    changed = _with_mean(restated)
-    table.upsert(changed.drop("added_lines", "old_total_sales"), batch_id=number)
-    return changed.select("order_date", "added_lines", "old_total_sales", "total_sales", "avg_product_price")
+    pending = materialize(absent_from(ledger.read(), history, EVENT_KEY))
+    counts = materialize(_line_counts(history, pending))
+    days = [row.order_date for row in _changed_days(counts, tally, table).collect()]
+    lines = lake.silver.read(days).select(*SALES_SUMMARY.inputs).union(pending.select(*SALES_SUMMARY.inputs))
+    before = table.read()
+    if days:
+        table.replace(before.where(~_is_among(days)).unionByName(SALES_SUMMARY.compute(lines.where(_is_among(days)))))
+    tally.replace(counts.withColumn("summary_version", F.lit(table.latest().name)), batch_id=number)
 
+    added = pending.where(F.col("restatement") == number).groupBy("order_date").agg(F.count("*").alias("added_lines"))
+    with_old = join_on(added, before.selectExpr("order_date", "total_sales AS old_total_sales"), table.key, "left")
+    return join_on(with_old, table.read().drop("processed_time"), table.key, "inner")
 
-def _day_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("order_date").agg(
-        F.count("*").alias("line_count"),
-        F.sum("sales").alias("total_sales"),
-        F.sum("product_price").alias("total_price"),
-    )
 
+def _line_counts(history: DataFrame, pending: DataFrame) -> DataFrame:
+    lines = history.selectExpr("order_date", "true AS in_silver").union(pending.selectExpr("order_date", "false"))
+    return lines.groupBy("order_date").agg(F.count_if("in_silver").alias("silver_lines"), F.count("*").alias("lines"))
 
-def _with_mean(days: DataFrame) -> DataFrame:
-    return days.selectExpr("*", "total_price / line_count AS avg_product_price", "current_timestamp() processed_time")
+
+def _changed_days(counts: DataFrame, tally: VersionedTable, table: VersionedTable) -> DataFrame:
+    """The days whose counts are not those of the last restatement; all days if another job has written since."""
+    days = counts.select("order_date").union(table.read().select("order_date")).distinct()
+    if not tally.exists():
+        return days
+    known = tally.read().where(F.col("summary_version") == table.latest().name).select(*counts.columns)
+    return days.subtract(counts.intersect(known).select("order_date"))
+
+
+def _is_among(days: list) -> Column:
+    return F.coalesce(F.col("order_date").isin([day for day in days if day]), F.lit(False)) | (
+        F.isnull("order_date") & F.lit(None in days)
+    )

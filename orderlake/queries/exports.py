@@ -8,25 +8,41 @@ from orderlake.operators.exports import inspect_files
 from orderlake.operators.keyed import join_on
 from orderlake.plans.backfill import load_exports
 from orderlake.plans.end_to_end import own_topic
-from orderlake.plans.publishing import SKIPPED_FILES, publish_exports, quarantine_faulty_records, republish
+from orderlake.plans.publishing import broken_lines_table, publish_exports, quarantine_faulty_records, republish
 from orderlake.queries import common_sql as sql
 from orderlake.queries.dataset import empty_lake, order_export, silver_orders
 from orderlake.schema import ORDER_FIELDS
 from orderlake.sources.exports import Exports
+from orderlake.sources.lake import Lake
+from orderlake.sources.location import Location
 from orderlake.streaming.export_watch import publishing_log, start_export_watch
 from orderlake.streaming.replay import deliver
 from orderlake.streaming.runner import wait_for
 
 
-def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every exported order line, and return each message's key and fields as the topic has them."""
-    lake = empty_lake(spark)
+def _published(exports: Exports, lake: Lake) -> DataFrame:
     topic = own_topic(lake)
-    publish_exports(order_export(spark, data_dir), topic, lake.report(SKIPPED_FILES))
+    publish_exports(exports, topic, lake)
     messages = topic.read().withColumn("message_key", F.col("message_key").cast("string"))
     return decode_events(messages, keep=["message_key"]).drop("event_id", "event_time")
 
 
+def publish_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a folder of CSV files, and return each message's key and fields as the topic has them.
+
+    A file that was cut off inside quotes adds one row that holds only its path, as ``cut_file``.
+    """
+    lake = empty_lake(spark)
+    messages = _published(Exports(Location(spark, folder)), lake)
+    unfinished = broken_lines_table(lake).read().where("fault = 'unclosed_quote'")
+    return messages.unionByName(unfinished.selectExpr("file_name AS cut_file").distinct(), allowMissingColumns=True)
+
+
+def publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every exported order line, and return each message's key and fields as the topic has them."""
+    return _published(order_export(spark, data_dir), empty_lake(spark))
+
+
 PUBLISHED_ORDERS_SQL = f"""
     WITH {sql.EXPORT_LINES} SELECT customer_id::VARCHAR AS message_key, {sql.ORDER_LIST} FROM export_lines"""
 

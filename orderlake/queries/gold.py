@@ -1,5 +1,7 @@
 """Jobs that build gold tables, as streams or in one batch."""
 
+import sys
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +18,11 @@ from orderlake.operators.summaries import (
     SHIPPING_PERFORMANCE,
     Summary,
 )
+from orderlake.plans.backfill import load_exports
 from orderlake.plans.rebuild import build_order_table, rebuild_summary, reconcile
 from orderlake.plans.restatement import restate_daily_sales
 from orderlake.queries import common_sql as sql
-from orderlake.queries.dataset import bronze_orders, empty_lake, lake_on, silver_orders
+from orderlake.queries.dataset import bronze_orders, empty_lake, lake_on, order_export, silver_orders
 from orderlake.sources.lake import Lake
 from orderlake.streaming.gold import hourly_sales_table, start_gold, start_hourly_sales, start_ingestion_lag
 from orderlake.streaming.replay import deliver
@@ -31,10 +34,10 @@ def stored_figures(lake: Lake, summary: Summary) -> DataFrame:
     return lake.read_summary(summary).drop("processed_time")
 
 
-def stacked_summaries(lake: Lake) -> DataFrame:
-    """The three stored summaries in one frame, told apart by ``summary`` and keyed by ``group_key``."""
+def stacked_summaries(read: Callable[[Summary], DataFrame]) -> DataFrame:
+    """The three summaries in one frame, told apart by ``summary`` and keyed by ``group_key``."""
     tables = (
-        lake.read_summary(summary)
+        read(summary)
         .select(F.lit(summary.name).alias("summary"), F.col(*summary.key).cast("string").alias("group_key"), "*")
         .drop(*summary.key)
         for summary in GOLD_SUMMARIES
@@ -46,12 +49,37 @@ def gold_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into daily sales, customer sales and shipping performance; return all three."""
     lake = lake_on(spark, data_dir, "silver")
     wait_for(start_gold(lake))
-    return stacked_summaries(lake).drop("processed_time")
+    return stacked_summaries(lake.read_summary).drop("processed_time")
 
 
 GOLD_SUMMARIES_SQL = sql.stacked_summaries("silver_orders")
 
 
+def backfill_to_served_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the exports into a lake that holds the history, and return gold as a plain Parquet reader finds it."""
+    lake = empty_lake(spark)
+    lake.silver.append(silver_rows(silver_orders(spark, data_dir)))
+    wait_for(start_gold(lake))
+    load_exports(order_export(spark, data_dir), lake)
+    wait_for(start_gold(lake))
+
+    def read_plainly(summary: Summary) -> DataFrame:
+        table = lake.summary(summary)
+        path = (table if table.exists() else rebuild_summary(summary, lake, lake.silver.read())).serve()
+        print(path, file=sys.stderr)
+        return spark.read.parquet(path)
+
+    return stacked_summaries(read_plainly).drop("processed_time")
+
+
+BACKFILLED_SUMMARIES_SQL = f"""
+    WITH {sql.EXPORT_LINES},
+    lines AS MATERIALIZED (
+        SELECT {sql.ORDER_LIST} FROM silver_orders
+        UNION ALL SELECT DISTINCT {sql.ORDER_LIST} FROM export_lines WHERE {sql.IS_VALID})
+    {sql.stacked_summaries("lines")}"""
+
+
 def _rebuilt(summary: Summary, spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_on(spark, data_dir, "bronze")
     rebuild_summary(summary, lake)

@@ -1,16 +1,18 @@
 """Jobs that build and maintain silver."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.keyed import join_on
 from orderlake.operators.refine import RULES, new_events, silver_rows
 from orderlake.plans.backfill import merge_into_silver
-from orderlake.plans.order_lines import current_lines_table, store_order_lines, upsert_order_lines
+from orderlake.plans.order_lines import store_order_lines, upsert_order_lines
 from orderlake.plans.silver_upkeep import compact_silver, recent_sales
 from orderlake.queries import common_sql as sql
 from orderlake.queries.dataset import bronze_orders, empty_lake, lake_on, silver_orders
-from orderlake.schema import DATE_FOLDERS
+from orderlake.schema import DATE_FOLDERS, PERSONAL_COLUMNS
 from orderlake.sources.lake import Lake
 from orderlake.streaming.replay import deliver, instalments
 from orderlake.streaming.runner import wait_for
@@ -38,6 +40,16 @@ SILVER_ROWS_SQL = f"""
     FROM kept"""
 
 
+def silver_without_personal_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze into silver without ever storing e-mail, names, password or street; return what is stored."""
+    lake = lake_on(spark, data_dir, "bronze")
+    wait_for([start_silver(lake, withhold=PERSONAL_COLUMNS)])
+    return lake.silver.read().drop(*PERSONAL_COLUMNS)
+
+
+IMPERSONAL_SILVER_ROWS_SQL = f"SELECT * EXCLUDE ({', '.join(PERSONAL_COLUMNS)}) FROM ({SILVER_ROWS_SQL})"
+
+
 def silver_refine_bounded_state(spark: SparkSession, data_dir: str, horizon: str = DEFAULT_HORIZON) -> DataFrame:
     """Replay bronze in order of ingestion through a refinery that forgets events after ``horizon``."""
     lake = empty_lake(spark)
@@ -70,7 +82,7 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into a stored copy of the history, and mark the rows that were ``inserted``."""
     lake = _lake_with_history(spark, data_dir)
     before = lake.silver.read().withColumn("inserted", F.lit(False))
-    added = lake.silver.read_files(merge_into_silver(bronze_orders(spark, data_dir), lake))
+    added = merge_into_silver(bronze_orders(spark, data_dir), lake)
     merged = before.unionByName(added.withColumn("inserted", F.lit(True)))
     return merged.select(*_MERGED_COLUMNS.split(", "), "ingestion_time", "inserted")
 
@@ -81,9 +93,44 @@ MERGED_SILVER_SQL = f"""
     UNION ALL SELECT {_MERGED_COLUMNS}, {sql.utc("ingestion_time")}, true FROM fresh"""
 
 
+# An outage in April 2025, by ingestion time: the stream stopped, some days were backfilled, and it caught up.
+_STOPPED, _BACKFILL_FROM, _BACKFILL_UNTIL, _CAUGHT_UP = (datetime(2025, 4, day, tzinfo=UTC) for day in (5, 8, 11, 12))
+
+
+def silver_resume_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return silver after its stream has stopped, resumed behind a backfill, and started again without a checkpoint."""
+    lake, bronze, ingested = _lake_with_history(spark, data_dir), bronze_orders(spark, data_dir), F.col("ingestion_time")
+
+    def stream(arrivals: DataFrame, into: Lake) -> None:
+        arrivals.write.mode("append").parquet(into.bronze.uri)
+        wait_for([start_silver(into)])
+
+    stream(bronze.where(ingested < _STOPPED), lake)
+    merge_into_silver(bronze.where((ingested >= _BACKFILL_FROM) & (ingested < _BACKFILL_UNTIL)), lake)
+    stream(bronze.where((ingested >= _STOPPED) & (ingested < _CAUGHT_UP)), lake)
+    stream(bronze.where(ingested >= _CAUGHT_UP), Lake(spark, lake.root.uri, checkpoints="new_checkpoints"))
+    key, *others = _MERGED_COLUMNS.split(", ")
+    return lake.silver.read().select(key, "event_time", *others, "ingestion_time", *DATE_FOLDERS)
+
+
+RESUMED_SILVER_SQL = f"""
+    WITH offers AS (
+        SELECT *, 0 AS run FROM silver_orders
+        UNION ALL
+        SELECT *, CASE WHEN {sql.utc("ingestion_time")} < '{_STOPPED.date()}' THEN 1
+                       WHEN {sql.utc("ingestion_time")} >= '{_BACKFILL_FROM.date()}'
+                        AND {sql.utc("ingestion_time")} < '{_BACKFILL_UNTIL.date()}' THEN 2
+                       ELSE 3 END
+        FROM bronze_orders WHERE {sql.IS_VALID})
+    SELECT event_id, {sql.utc("event_time")} AS event_time, order_item_id, customer_id, order_date,
+           order_item_quantity, sales, {sql.utc("ingestion_time")} AS ingestion_time,
+           year(order_date)::INT AS year, month(order_date)::INT AS month, day(order_date)::INT AS day
+    FROM offers QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY run, offers.ingestion_time) = 1"""
+
+
 def order_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per order line: start from the history and upsert the new bronze events."""
-    table, history = current_lines_table(empty_lake(spark)), silver_orders(spark, data_dir)
+    table, history = empty_lake(spark).order_lines, silver_orders(spark, data_dir)
     store_order_lines(history, table)
     upsert_order_lines(new_events(bronze_orders(spark, data_dir), history), table)
     lines = table.read()

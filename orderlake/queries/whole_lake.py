@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.summaries import CUSTOMER_SALES, GOLD_SUMMARIES, SALES_SUMMARY
 from orderlake.plans import end_to_end
-from orderlake.plans.publishing import SKIPPED_FILES, publish_exports
+from orderlake.plans.publishing import publish_exports
 from orderlake.plans.rebuild import reconcile
 from orderlake.queries import common_sql as sql
 from orderlake.queries.dataset import empty_lake, order_export, order_topic
@@ -79,7 +79,7 @@ def gold_live_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         for _ in deliver(order_topic(spark, data_dir).read(), inbox, F.col("topic_offset"), 2):
             for layer in layers:
                 layer.processAllAvailable()
-            snapshot = stacked_summaries(lake)
+            snapshot = stacked_summaries(lake.read_summary)
             log.info("Gold is current as of %s", snapshot.agg(F.max("processed_time")).first()[0])
     return snapshot.selectExpr("* EXCEPT (processed_time)", "processed_time")
 
@@ -93,7 +93,7 @@ def broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = empty_lake(spark)
     topic = open_topic(spark, os.environ.get(TRIAL_TOPIC_VARIABLE) or (lake.root / "topic").uri)
-    publish_exports(order_export(spark, data_dir), topic, lake.report(SKIPPED_FILES))
+    publish_exports(order_export(spark, data_dir), topic, lake)
     wait_for([start_bronze(topic, lake)])
     transport = F.lit("folder" if isinstance(topic, FolderTopic) else "kafka").alias("transport")
     return (

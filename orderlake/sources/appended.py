@@ -2,19 +2,43 @@
 
 A file never changes or disappears once it is visible, so a stream can follow the folder. A write
 that was cut short is finished by adding the keys that are still missing, never by undoing it.
-A table has one writer at a time.
+
+A table has one writer at a time. Each change of writer starts a new *epoch*, and file names begin with
+their epoch, so a pattern on the name selects what was added since any earlier one.
 """
 
 import secrets
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.operators.keyed import absent_from
 from orderlake.sources.file_streams import Pace, follow_parquet
 from orderlake.sources.location import Location
 
+# Writers whose name begins like this add no rows.
+COMPACTION = "compaction-"
+
+
+def _epoch_name(epoch: int) -> str:
+    return f"E{epoch:06d}"
+
+
+def epoch_of(path: Column) -> Column:
+    """The epoch that wrote a file; null for a file of another program."""
+    return F.regexp_extract(path, r"/E(\d{6})-[^/]*$", 1).try_cast("int")
+
+
+def files_after(epoch: int) -> dict[str, str]:
+    """Reader options that pass over the files of this epoch and earlier ones. Files of other programs always count."""
+    if not epoch:
+        return {}
+    name = _epoch_name(epoch)
+    greater = (f"{name[:place]}[!0-{name[place]}]*" for place in range(1, len(name)))
+    return {"pathGlobFilter": "{[!E]*," + ",".join(greater) + "}"}
+
 
 class AppendTable:
     """A folder of Parquet files with a declared schema and a key."""
@@ -26,8 +50,15 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The table as of now, empty before the first write. Later appends do not change it."""
-        paths = [self.root.uri] if self.root.exists() else []
-        return self.root.spark.read.schema(self.schema).parquet(*paths)
+        return self._appended_after(0)
+
+    def read_after(self, epoch: int) -> DataFrame:
+        """At least the rows that were added after an epoch, and as few others as the files allow."""
+        return self._appended_after(epoch)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """At least the part of the table in which these very rows would have been stored."""
+        return self.read()
 
     def stream(self, pace: Pace) -> DataFrame:
         """Every row that was or will be appended, once."""
@@ -35,22 +66,38 @@ class AppendTable:
 
     def append(self, rows: DataFrame, writer: str | None = None) -> None:
         """Add rows whose keys the caller knows to be new. A stream gives its name as ``writer``."""
-        (self.root / "_writers" / (writer or uuid.uuid4().hex)).mark()
-        self._write(rows)
+        self._write(rows, self._enter(writer or uuid.uuid4().hex))
 
     def append_missing(self, rows: DataFrame, writer: str | None = None) -> None:
         """Add the rows whose key the table lacks. Safe to repeat, also after a failure."""
         self.append(absent_from(rows, self.read(), self.key) if self.has_files() else rows, writer)
 
-    def writers(self) -> list[str]:
-        """One name for each stream and each single job that has appended."""
-        return (self.root / "_writers").names()
+    def epochs(self) -> dict[int, str]:
+        """The writer of each epoch, from 1 on."""
+        markers = (name.partition("-") for name in (self.root / "_epochs").names())
+        return {int(epoch.removeprefix("E")): writer for epoch, _, writer in markers}
 
     def has_files(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in self.root.names())
 
-    def _write(self, rows: DataFrame, folders: Sequence[str] = ()) -> None:
-        # Hadoop's committer publishes whatever lies in the attempt's staging folder. A number of its
-        # own keeps this write from adopting the task files of one that crashed.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        rows.write.options(**attempt).partitionBy(*folders).mode("append").parquet(self.root.uri)
+    def _appended_after(self, epoch: int) -> DataFrame:
+        paths = [self.root.uri] if self.root.exists() else []
+        return self.root.spark.read.schema(self.schema).options(**files_after(epoch)).parquet(*paths)
+
+    def _enter(self, writer: str) -> int:
+        """The epoch in which this writer writes now."""
+        epochs = self.epochs()
+        epoch = max(epochs, default=0)
+        if epochs.get(epoch) != writer:
+            epoch += 1
+            (self.root / "_epochs" / f"{_epoch_name(epoch)}-{writer}").mark()
+        return epoch
+
+    def _write(self, rows: DataFrame, epoch: int, folders: Sequence[str] = ()) -> None:
+        options = {
+            "mapreduce.output.basename": _epoch_name(epoch),
+            # Hadoop's committer publishes whatever lies in the attempt's staging folder. A number of its
+            # own keeps this write from adopting the task files of one that crashed.
+            "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+        }
+        rows.write.options(**options).partitionBy(*folders).mode("append").parquet(self.root.uri)

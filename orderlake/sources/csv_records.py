@@ -1,110 +1,136 @@
 """From lines of CSV text to numbered records, however large a file is.
 
 Spark's CSV source binds all files by one header, and a line feed in a quoted cell forces it to read
-each file in a single task. Here files are read as text in ordinary splits. A split cannot know
-whether it begins inside quotes, so it is worked out for both cases. One row per split then settles
-which case is real, and how many records came before.
+each file in a single task. Here files are read as text in ordinary splits, in three scans:
+
+1. A split cannot know whether it begins inside quotes, so it is summed up for both cases, where it lies.
+   One row per split then settles which case is real, and how many records came before.
+2. Headers and the lines of records that span several are picked out. Only these are shuffled, to be joined.
+3. Records of one line, nearly all, go straight from the scan to whoever reads them.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.csv_cells import EXPORT_ENCODING, ends_inside_quotes
+from orderlake.functions.csv_cells import EXPORT_ENCODING, ends_inside_quotes, is_well_quoted
+from orderlake.session import default_partitions, materialize
+from orderlake.sources import csv_splits
+
+# A longer record is taken for the work of a stray quote, and reported instead of being gathered in one task.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+BROKEN_LINE_SCHEMA = "file_name string, record_no bigint, line_no bigint, line_bytes binary, fault string"
 
-_SPLIT = ["file_name", "split_start"]
-_RECORDS_BEGUN = "CASE WHEN torn THEN count_if_torn WHEN begins_quoted THEN count_if_quoted ELSE count_if_plain END"
+# At 25 bytes each, this many splits are broadcast. They cover over 100 TB of text.
+_BROADCAST_SPLITS = 1_000_000
+_RECORD = ["file_name", "record_no"]
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+class CsvContent(NamedTuple):
+    """``records`` has ``file_name``, ``record_no`` and ``record_bytes``; ``headers`` is a cheap part with all numbered 0.
+
+    ``broken`` has the lines of what is no record, numbered by ``line_no`` within their file, with their ``line_bytes``
+    and a ``fault``: an ``unclosed_quote`` that runs to the end of the file, or a ``stray_quote`` that swallowed lines.
+    """
+
+    records: DataFrame
+    headers: DataFrame
+    broken: DataFrame | None = None
+
+
+def fix_split_size(spark: SparkSession) -> None:
+    """Spark sizes small splits by the cores it has just now. Pin that number, so that all scans cut alike."""
+    if spark.conf.get(_FEWEST_SPLITS, None) is None:
+        spark.conf.set(_FEWEST_SPLITS, default_partitions(spark))
 
 
 def located_lines(text: DataFrame) -> DataFrame:
-    """The rows of a text source as Latin-1 lines, each with its file and the start of its split."""
+    """The rows of a text source as bytes, each with its file and the start of its split."""
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.decode(F.col("value").cast("binary"), EXPORT_ENCODING).alias("line"),
+        F.col("value").cast("binary").alias("line"),
     )
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
-    """``file_name``, ``record_no`` and ``record_bytes`` from ``located_lines`` in reading order."""
-    numbered = _with_record_numbers(_within_splits(lines))
-    joined = (
-        numbered.where("NOT is_whole")
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"], "\n").alias("line"))
+def read_content(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> CsvContent:
+    """Assemble ``located_lines``, which must come in reading order and be cut alike on every scan."""
+    marked = _with_quote_marks(lines)
+    summaries = marked.drop("line").mapInArrow(csv_splits.summarise, csv_splits.SUMMARY_SCHEMA)
+    starts = materialize(_split_starts(summaries))
+    if starts.count() <= _BROADCAST_SPLITS:
+        placed = marked.join(F.broadcast(starts), "split", "left")
+    else:
+        ordered = marked.withColumn("order", F.monotonically_increasing_id()).repartition("split")
+        placed = ordered.join(starts, "split", "left").sortWithinPartitions("split", "order").drop("order")
+
+    pieces = materialize(placed.mapInArrow(csv_splits.headers_and_pieces, csv_splits.PIECE_SCHEMA))
+    joined = materialize(_joined(pieces, max_record_bytes))
+    complete = joined.where("fault IS NULL")
+    whole = placed.mapInArrow(csv_splits.whole_lines, csv_splits.WHOLE_SCHEMA)
+    broken = pieces.join(joined.where("fault IS NOT NULL").drop("line"), _RECORD)
+    return CsvContent(
+        records=_as_records(whole).union(_as_records(complete)),
+        headers=_as_records(joined.where("record_no = 0")),
+        broken=broken.select(*_RECORD, "line_no", F.col("line").alias("line_bytes"), "fault"),
     )
-    records = numbered.where("is_whole").select(*joined.columns).unionByName(joined)
-    line = F.col("line")
-    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.select("file_name", "record_no", F.encode(without_line_end, EXPORT_ENCODING).alias("record_bytes"))
-
-
-def _within_splits(lines: DataFrame) -> DataFrame:
-    """Mark and count the lines that start a record, had their split begun outside or inside quotes."""
-    line = F.col("line")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    alone = lines.withColumns(
+
+
+def _with_quote_marks(lines: DataFrame) -> DataFrame:
+    """Say of each line whether it ends inside quotes, had it begun outside or inside them."""
+    has_quote, text = F.contains("line", F.lit(b'"')), F.decode("line", EXPORT_ENCODING)
+    return lines.withColumns(
         {
-            "line_id": F.monotonically_increasing_id(),
-            "opens_quote": line.contains('"') & ends_inside_quotes(line),
-            "from_quoted": ~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line)),
+            "split": F.xxhash64("file_name", "split_start"),
+            "from_plain": has_quote & ends_inside_quotes(text),
+            "from_quoted": ~has_quote | ends_inside_quotes(F.concat(F.lit('"'), text)),
         }
     )
-    return (
-        _chain_quotes(alone.withColumn("from_plain", F.col("opens_quote")), in_split)
-        .withColumn("starts_if_plain", ~F.lag("from_plain", 1, False).over(in_split))
-        .withColumn("starts_if_quoted", ~F.lag("from_quoted", 1, True).over(in_split))
-        .withColumn("count_if_plain", F.count_if("starts_if_plain").over(so_far))
-        .withColumn("count_if_quoted", F.count_if("starts_if_quoted").over(so_far))
-        .withColumn("count_if_torn", F.row_number().over(in_split))
-    )
 
 
-def _chain_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Carry the state of quoting through consecutive pieces of text, be they lines or splits.
+def _split_starts(summaries: DataFrame) -> DataFrame:
+    """For each split, whether it begins inside quotes, and how many lines and records begin before it.
 
-    ``from_plain`` and ``from_quoted`` say whether a piece ends inside quotes, had it begun outside or
-    inside them. They come back saying the same of all pieces up to and including that one. A piece
-    keeps the state, flips it or settles it, so the last settled state and the flips since decide.
+    A split keeps the state of quoting, flips it or settles it, so the last settled state and the flips since decide.
     """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_file = Window.partitionBy("file_name").orderBy("split_start")
     plain, quoted, flipped = F.col("from_plain"), F.col("from_quoted"), F.col("flipped")
+    settled = F.last(F.when(plain == quoted, plain != flipped), ignorenulls=True).over(in_file)
+
+    def before(amount: Column) -> Column:
+        return F.sum(amount).over(in_file) - amount
+
     return (
-        pieces.withColumn("flipped", F.count_if(plain & ~quoted).over(so_far) % 2 == 1)
-        .withColumn("settled", F.last(F.when(plain == quoted, plain != flipped), ignorenulls=True).over(so_far))
-        .withColumn("from_plain", F.coalesce("settled", F.lit(False)) != flipped)
-        .withColumn("from_quoted", F.coalesce("settled", F.lit(True)) != flipped)
-        .drop("flipped", "settled")
+        summaries.withColumn("flipped", F.count_if(plain & ~quoted).over(in_file) % 2 == 1)
+        .withColumn("ends_quoted", F.coalesce(settled, F.lit(False)) != flipped)
+        .withColumn("begins_quoted", F.lag("ends_quoted", 1, False).over(in_file))
+        .select(
+            "split",
+            "begins_quoted",
+            before(F.col("lines")).alias("lines_before"),
+            before(F.expr("if(begins_quoted, records_if_quoted, records_if_plain)")).alias("records_before"),
+        )
     )
 
 
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    """For each split, whether it begins inside quotes and how many records begin before it.
-
-    A file that ends inside quotes is ``torn``. Its lines are taken as one record each, because the
-    stray quote would otherwise swallow the rest of the file into a single cell.
-    """
-    outcome = ("from_plain", "from_quoted", "count_if_plain", "count_if_quoted", "count_if_torn")
-    splits = lines.groupBy(*_SPLIT).agg(*(F.max_by(column, "line_id").alias(column) for column in outcome))
-    in_file = Window.partitionBy("file_name").orderBy("split_start")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _joined(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
+    """One row per record of ``pieces``, with either its whole ``line`` or a ``fault``."""
+    too_long = F.sum(F.length("line")) > max_record_bytes
+    fault = F.when(F.every("ends_quoted"), "unclosed_quote").when(too_long, "stray_quote")
+    sized = pieces.groupBy(*_RECORD).agg(fault.alias("fault"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", F.decode("line", EXPORT_ENCODING).alias("text"))))
+    is_sound = (F.col("lines") == 1) | is_well_quoted(F.col("text"))
     return (
-        _chain_quotes(splits, in_file)
-        .withColumn("begins_quoted", F.lag("from_plain", 1, False).over(in_file))
-        .withColumn("torn", F.last("from_plain").over(whole_file))
-        .withColumn("records_before", F.sum(F.expr(_RECORDS_BEGUN)).over(in_file) - F.expr(_RECORDS_BEGUN))
-        .select(*_SPLIT, "begins_quoted", "torn", "records_before")
+        pieces.join(sized.where("fault IS NOT NULL"), _RECORD, "left_anti")
+        .groupBy(F.struct(*_RECORD).alias("record"))
+        .agg(F.array_join(in_order["text"], "\n").alias("text"), F.count("*").alias("lines"))
+        .select("record.*", F.when(~is_sound, "stray_quote").alias("fault"), "text")
+        .select(*_RECORD, "fault", F.when(F.isnull("fault"), F.encode("text", EXPORT_ENCODING)).alias("line"))
+        .unionByName(sized.where("fault IS NOT NULL"), allowMissingColumns=True)
     )
 
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Give each line its record's number, and say whether it is that whole record."""
-    # Spark sizes small splits by the cores it has, so its two scans could differ if those change.
-    before = "coalesce(records_before, raise_error('The cluster was resized while reading exports; run again.'))"
-    return lines.join(_split_offsets(lines), _SPLIT, "left").selectExpr(
-        "file_name",
-        f"{before} + {_RECORDS_BEGUN} - 1 AS record_no",
-        "(torn OR if(begins_quoted, starts_if_quoted, starts_if_plain) AND NOT opens_quote) IS NOT FALSE AS is_whole",
-        "line_id",
-        "line",
-    )
+def _as_records(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(*_RECORD, "if(endswith(line, X'0D'), substr(line, 1, length(line) - 1), line) record_bytes")

@@ -1,24 +1,27 @@
 """Append-only tables in ``year=/month=/day=`` folders, and the compaction of their small files."""
 
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.keyed import absent_from, join_lookup, join_on
+from orderlake.operators.keyed import join_lookup
 from orderlake.schema import DATE_FOLDERS
 from orderlake.session import listing_settings, materialize, overriding
-from orderlake.sources.appended import AppendTable
+from orderlake.sources.appended import COMPACTION, AppendTable, epoch_of, files_after
+from orderlake.sources.file_streams import Pace, follow_parquet
+from orderlake.sources.generations import GENERATION, Generations, partition_of, scan_folders
 from orderlake.sources.location import Location
-from orderlake.sources.versions import CHANGES, Versions
+from orderlake.sources.versions import Version
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
-_FILE_ID = (*DATE_FOLDERS, "file_name")
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FROM_THE_START = "uncompacted"
 
 # Rebalancing splits a hot date over several tasks. Opening a file costs more than filling a small
 # one, so small dates are shared among all cores instead of being merged into one task.
@@ -31,98 +34,143 @@ _LAYOUT_SETTINGS = {
 class DatedTable(AppendTable):
     """An append-only table laid out by date.
 
-    Each compaction commits its files under ``_compacted``, with the list of those they stand for,
-    and ``read`` takes the new files instead of the listed ones. Streams and plain Parquet readers
-    skip that folder and go on reading the appended files. Nobody sees a row twice or not at all.
+    A compaction is an epoch of its own. It copies the rows of all earlier epochs into a generation of date folders
+    under ``_compacted``. A read is then two scans, however many compactions there were: the compacted folders,
+    and the files of later epochs. Nobody sees a row twice or not at all.
     """
 
     def __init__(self, root: Location, schema: str, key: Sequence[str]):
         super().__init__(root, schema, key)
-        self._compactions = Versions(root / "_compacted")
-
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The table as of now. Given ``days``, no other day's folder is listed or opened."""
-        if not self.root.is_file() and self._compactions.current():
-            return self.read_files(self.files(days))
-        return super().read() if days is None else self._scan(self.root.uri, _folders(self.root, days))
-
-    def files(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The files that make up the table now: ``path``, ``length`` and folder. None is opened."""
-        compactions = self._compaction_folders()
-        listed = reduce(DataFrame.unionByName, (_listing(base, days) for base in (self.root, *compactions)))
-        if not compactions:
-            return listed
-        replaced = self.root.spark.read.parquet(*(f"{base.uri}-replaces" for base in compactions))
-        return absent_from(listed, replaced, _FILE_ID)
-
-    def read_files(self, files: DataFrame) -> DataFrame:
-        """The rows of a selection from ``files``. Only paths are collected, as for any file scan."""
-        paths = {self.root.uri: []}
-        for base, path in files.select("base", "path").collect():
-            paths.setdefault(base, []).append(path)
-        return reduce(DataFrame.unionByName, (self._scan(base, sorted(found)) for base, found in paths.items()))
+        self._compacted = Generations(root / "_compacted", DATE_FOLDERS)
+
+    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+        """The table as of now. Given ``days``, with None for undated rows, no other day's folder is listed.
+
+        A table that another program stored without date folders is always read whole.
+        """
+        compaction = self._last_compaction()
+        epoch, compacted = compaction.batch_id if compaction else 0, self._compacted.folders(compaction)
+        if days is None or self._has_loose_files():
+            rows = self._appended_after(epoch)
+        else:
+            wanted = set(map(_day_folder, days))
+            compacted = [folder for folder in compacted if partition_of(folder) in wanted]
+            present = [folder for folder in sorted(wanted) if (self.root / folder).exists()]
+            rows = scan_folders(self.root, present, self.schema, **files_after(epoch))
+        return rows.unionByName(self._compacted.scan(compacted, self.schema).drop(GENERATION)) if compacted else rows
+
+    def read_after(self, epoch: int) -> DataFrame:
+        compaction = self._last_compaction()
+        return self.read() if compaction and compaction.batch_id > epoch else self._appended_after(epoch)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        return self.read([row[0] for row in rows.select(F.make_date(*DATE_FOLDERS)).distinct().collect()])
+
+    def stream(self, pace: Pace, checkpoint: Location | None = None) -> DataFrame:
+        """Every row once. Given its checkpoint, a new stream starts from the compacted files.
+
+        The checkpoint remembers which compaction that was, so later ones change nothing for the stream.
+        """
+        compaction = self._starting_point(checkpoint) if checkpoint else None
+        if not compaction:
+            return super().stream(pace)
+        compacted = follow_parquet(self._compacted.root, f"{self.schema}, {GENERATION} int", pace)
+        history = compacted.where(_folder_name(GENERATION, *DATE_FOLDERS).isin(self._compacted.folders(compaction)))
+        later = follow_parquet(self.root, self.schema, pace, **files_after(compaction.batch_id))
+        return later.unionByName(history.drop(GENERATION))
+
+    def files(self) -> DataFrame:
+        """The files that make up the table now: ``path``, ``length``, folder and ``generation``. None is opened."""
+        compaction = self._last_compaction()
+        appended = self._listing([self.root], **files_after(compaction.batch_id if compaction else 0))
+        return appended.union(self._listing([self._compacted.root / name for name in self._compacted.folders(compaction)]))
+
+    def has_files(self) -> bool:
+        return super().has_files() or bool(self._last_compaction())
 
     def latest_day(self) -> date | None:
         """The greatest date that has a folder, found from folder names alone."""
-        found = (_greatest_folder(base, DATE_FOLDERS) for base in (self.root, *self._compaction_folders()))
+        compacted = (partition_of(folder).split("/") for folder in self._compacted.folders(self._last_compaction()))
+        values = ([level.partition("=")[2] for level in levels] for levels in compacted)
+        found = [_greatest_folder(self.root, DATE_FOLDERS), *(tuple(map(int, day)) for day in values if day[0].isdigit())]
         return max((date(*numbers) for numbers in found if numbers), default=None)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite each folder's small files into as few as ``target_bytes`` allows.
+        """Rewrite what was appended since the last compaction into as few files as ``target_bytes`` allows.
 
-        Large files, and folders that would not shrink, are left alone. Nothing changes for readers
-        until the one commit at the end, so a stopped run can simply be started again.
+        An earlier generation of a day that has grown is folded in only while it is small, so a few late rows never
+        cause a large day to be rewritten. Files that other programs put here are left alone. Nothing changes for
+        readers until the one commit at the end, so a stopped run can simply be started again.
         """
-        small = materialize(self.files().where(F.col("length") < target_bytes / 2))
-        plan = (
-            small.groupBy(*DATE_FOLDERS)
-            .agg(F.count("*").alias("file_count"), F.ceil(F.sum("length") / target_bytes).alias("shards"))
-            .where("shards < file_count")
-            .drop("file_count")
+        previous, last_epoch = self._last_compaction(), max(self.epochs(), default=0)
+        covered = previous.batch_id if previous else 0
+        if last_epoch == covered:
+            return
+        parts = materialize(
+            self.files()
+            .where(epoch_of(F.col("path")).isNotNull() | F.isnotnull(GENERATION))
+            .groupBy(GENERATION, *DATE_FOLDERS, _folder_name(*DATE_FOLDERS).alias("day_folder"))
+            .agg(F.sum("length").alias("length"))
         )
-        replaced = join_on(small, plan, DATE_FOLDERS, "left_semi")
-        total_bytes = replaced.agg(F.sum("length")).first()[0]
+        grown = parts.where(F.isnull(GENERATION)).select("day_folder")
+        parts = parts.where(F.isnull(GENERATION) | (F.col("length") < target_bytes / 2)).join(grown, "day_folder", "semi")
+        folded_in = F.collect_list(F.when(F.isnotnull(GENERATION), _folder_name(GENERATION, *DATE_FOLDERS)))
+        total_bytes, replaced = parts.agg(F.sum("length"), folded_in).first()
         if not total_bytes:
             return
-        tasks = max(2 * math.ceil(total_bytes / target_bytes), self.root.spark.sparkContext.defaultParallelism)
-        rows = (
-            join_lookup(self.read_files(replaced), plan, DATE_FOLDERS)
-            .repartition(tasks, *DATE_FOLDERS, F.pmod(F.xxhash64(*self.key), "shards"))
-            .drop("shards")
-        )
 
-        def write(folder: str) -> None:
-            rows.write.partitionBy(*DATE_FOLDERS).parquet(f"{folder}/rows")
-            replaced.select(*_FILE_ID).write.parquet(f"{folder}/rows-replaces")
-
-        self._compactions.commit(write, CHANGES)
-
-    def _write(self, rows: DataFrame, folders: Sequence[str] = DATE_FOLDERS) -> None:
+        fresh = self._appended_after(covered).where(epoch_of(F.col("_metadata.file_path")).isNotNull())
+        rows = fresh.unionByName(self._compacted.scan(replaced, self.schema).drop(GENERATION))
+        plan = materialize(parts.groupBy(*DATE_FOLDERS).agg(F.ceil(F.sum("length") / target_bytes).alias("shards")))
+        tasks = max(2 * math.ceil(total_bytes / target_bytes), self.root.spark.sparkContext.defaultParallelism)
+        shard = F.pmod(F.xxhash64(*self.key), "shards")
+        dealt = join_lookup(rows, plan, DATE_FOLDERS).repartition(tasks, *DATE_FOLDERS, shard).drop("shards")
+        self._compacted.commit(dealt, self._enter(f"{COMPACTION}{uuid.uuid4().hex}"), replaced)
+
+    def superseded(self) -> Iterator[str]:
+        """The appended files and the compacted folders that no new read or new stream will use."""
+        if compaction := self._last_compaction():
+            replaced = self._listing([self.root]).where(epoch_of(F.col("path")) <= compaction.batch_id)
+            yield from (row.path for row in replaced.toLocalIterator())
+            yield from self._compacted.superseded()
+
+    def _write(self, rows: DataFrame, epoch: int, folders: Sequence[str] = DATE_FOLDERS) -> None:
         with overriding(rows.sparkSession, _LAYOUT_SETTINGS):
-            super()._write(rows.hint("rebalance", *folders), folders)
-
-    def _compaction_folders(self) -> list[Location]:
-        return [self._compactions.folder(version) / "rows" for version in self._compactions.current()]
-
-    def _scan(self, base: str, paths: Sequence[str]) -> DataFrame:
-        reader = self.root.spark.read.schema(self.schema)
-        with overriding(self.root.spark, listing_settings(self.root.spark)):
-            return (reader.option("basePath", base) if paths else reader).parquet(*paths)
+            super()._write(rows.hint("rebalance", *folders), epoch, folders)
+
+    def _last_compaction(self) -> Version | None:
+        return None if self.root.is_file() else self._compacted.latest()
+
+    def _has_loose_files(self) -> bool:
+        return any(not name.startswith(("_", ".", f"{DATE_FOLDERS[0]}=")) for name in self.root.names())
+
+    def _starting_point(self, checkpoint: Location) -> Version | None:
+        note = checkpoint / "starts_from"
+        if not note.names():
+            compaction = self._last_compaction()
+            (note / (compaction.name if compaction else _FROM_THE_START)).mark()
+        (name,) = note.names()
+        return None if name == _FROM_THE_START else Version(name)
+
+    def _listing(self, folders: Sequence[Location], **options: str) -> DataFrame:
+        spark = self.root.spark
+        reader = spark.read.format("binaryFile").schema(_LISTING_SCHEMA).options(recursiveFileLookup=True, **options)
+        levels = (
+            f"try_cast(regexp_extract(split_part(path, '/', {depth}), '^{level}=(.*)') AS int) AS {level}"
+            for depth, level in enumerate((GENERATION, *DATE_FOLDERS), -len(DATE_FOLDERS) - 2)
+        )
+        with overriding(spark, listing_settings(spark)):
+            listed = reader.load([folder.uri for folder in folders] if self.root.exists() else [])
+        return listed.selectExpr("path", "length", *levels)
 
 
-def _folders(base: Location, days: Iterable[date] | None) -> list[str]:
-    wanted = [base] if days is None else [base / f"year={day.year}/month={day.month}/day={day.day}" for day in days]
-    return [folder.uri for folder in wanted if folder.exists()]
+def _day_folder(day: date | None) -> str:
+    return "/".join(f"{level}={getattr(day, level) if day else _NULL_FOLDER}" for level in DATE_FOLDERS)
 
 
-def _listing(base: Location, days: Iterable[date] | None) -> DataFrame:
-    reader = base.spark.read.format("binaryFile").schema(_LISTING_SCHEMA).option("recursiveFileLookup", True)
-    folder_values = (
-        f"try_cast(split_part(split_part(path, '/', {depth}), '=', 2) AS int) AS {level}"
-        for depth, level in enumerate(DATE_FOLDERS, -len(_FILE_ID))
-    )
-    listed = reader.load(_folders(base, days)).selectExpr("path", "length", *folder_values, "_metadata.file_name")
-    return listed.withColumn("base", F.lit(base.uri))
+def _folder_name(*levels: str) -> Column:
+    parts = (F.concat(F.lit(f"{level}="), F.coalesce(F.col(level).cast("string"), F.lit(_NULL_FOLDER))) for level in levels)
+    return F.concat_ws("/", *parts)
 
 
 def _greatest_folder(base: Location, levels: Sequence[str]) -> tuple[int, ...] | None:

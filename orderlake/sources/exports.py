@@ -4,13 +4,10 @@ An export location is a CSV file or a folder of them or, if its name ends in ``.
 that already holds the records.
 """
 
-from contextlib import AbstractContextManager, nullcontext
-
 from pyspark.sql import DataFrame
 
 from orderlake.schema import RECORD_SCHEMA
-from orderlake.session import cached
-from orderlake.sources.csv_records import join_lines, located_lines
+from orderlake.sources.csv_records import CsvContent, fix_split_size, located_lines, read_content
 from orderlake.sources.file_streams import CATCH_UP, Pace, follow
 from orderlake.sources.location import Location
 from orderlake.sources.spreading import spread_if_small
@@ -25,32 +22,33 @@ class Exports:
         self.location = location
         self._is_archive = location.uri.endswith(".parquet")
 
-    def records(self) -> DataFrame:
-        """The records of all files that are there now."""
+    def content(self) -> CsvContent:
+        """What all files hold that are there now."""
         stored = self._scan()
-        records = stored if self._is_archive else join_lines(located_lines(stored))
-        return spread_if_small(records, _RECORD, self.location, stored.inputFiles())
+        if self._is_archive:
+            return CsvContent(spread_if_small(stored, _RECORD, self.location, stored.inputFiles()), headers=stored)
+        fix_split_size(self.location.spark)
+        return read_content(located_lines(stored))
 
-    def reusable_records(self) -> AbstractContextManager[DataFrame]:
-        """``records`` for a block that reads them more than once. CSV lines are joined only once."""
-        return nullcontext(self.records()) if self._is_archive else cached(self.records())
+    def records(self) -> DataFrame:
+        """The complete records of all files that are there now."""
+        return self.content().records
 
     def stream(self, pace: Pace) -> DataFrame:
-        """The content of arriving files, to be passed batch by batch to ``records_of``.
+        """The content of arriving files, to be passed batch by batch to ``content_of``.
 
         An export must arrive whole: as one CSV file, or in archive files that appear together.
         An archive is therefore never divided by ``files_per_batch``.
         """
-        # A copied export may keep an old modification time, and by default Spark would pass it over.
-        reader = self.location.spark.readStream.option("maxFileAge", "36500d")
-        if self._is_archive:
-            records = follow(reader.format("parquet").schema(RECORD_SCHEMA), self.location, CATCH_UP)
-            return spread_if_small(records, _RECORD, self.location, self._scan().inputFiles())
-        return located_lines(follow(reader.format("text").option("lineSep", "\n"), self.location, pace))
-
-    def records_of(self, batch: DataFrame) -> DataFrame:
-        """The records in one batch of ``stream``."""
-        return batch if self._is_archive else join_lines(batch)
+        reader = self.location.spark.readStream
+        if not self._is_archive:
+            return located_lines(follow(reader.format("text").option("lineSep", "\n"), self.location, pace))
+        records = follow(reader.format("parquet").schema(RECORD_SCHEMA), self.location, CATCH_UP)
+        return records if pace.interval else spread_if_small(records, _RECORD, self.location, self._scan().inputFiles())
+
+    def content_of(self, batch: DataFrame) -> CsvContent:
+        """What one batch of ``stream`` holds."""
+        return CsvContent(batch, headers=batch) if self._is_archive else read_content(batch)
 
     def _scan(self) -> DataFrame:
         reader = self.location.spark.read

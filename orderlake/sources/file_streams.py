@@ -13,8 +13,10 @@ class Pace:
     """How a stream runs.
 
     Without an ``interval`` it works off what has arrived and ends; with one, such as ``"1 minute"``,
-    it runs until stopped. The limits divide a backlog into batches and leave nothing out:
-    ``files_per_batch`` applies to folders, ``messages_per_batch`` to a broker.
+    it runs until stopped. The limits divide a backlog into batches and change no result.
+    ``messages_per_batch`` applies to a broker, in offset order. ``files_per_batch`` applies to exports and to
+    silver. A folder topic and bronze are never divided: the order of their files is not that of the messages,
+    and would decide which copy of an event comes first.
     """
 
     interval: str | None = None
@@ -24,9 +26,13 @@ class Pace:
 
 CATCH_UP = Pace()
 
+# A copied file may keep an old modification time, and by default Spark passes over those older than a week.
+_ANY_AGE = "36500d"
+
 
 def follow(reader: DataStreamReader, source: Location, pace: Pace) -> DataFrame:
     """Stream the files at ``source``, which may be one file or a folder that is yet to be filled."""
+    reader = reader.option("maxFileAge", _ANY_AGE)
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     if source.is_file():
@@ -38,6 +44,6 @@ def follow(reader: DataStreamReader, source: Location, pace: Pace) -> DataFrame:
     return reader.load(source.uri)
 
 
-def follow_parquet(source: Location, schema: str, pace: Pace) -> DataFrame:
+def follow_parquet(source: Location, schema: str, pace: Pace, **options: str) -> DataFrame:
     """Stream a Parquet table under a declared schema."""
-    return follow(source.spark.readStream.format("parquet").schema(schema), source, pace)
+    return follow(source.spark.readStream.format("parquet").schema(schema).options(**options), source, pace)

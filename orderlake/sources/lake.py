@@ -4,40 +4,56 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators.refine import EVENT_KEY
-from orderlake.operators.summaries import Summary
-from orderlake.schema import BRONZE_SCHEMA, SILVER_SCHEMA
+from orderlake.operators.refine import EVENT_KEY, LINE_KEY
+from orderlake.operators.summaries import GOLD_SUMMARIES, Summary
+from orderlake.schema import BRONZE_SCHEMA, LINE_SCHEMA, SILVER_SCHEMA
 from orderlake.sources.dated import DatedTable
-from orderlake.sources.file_streams import Pace, follow_parquet
+from orderlake.sources.file_streams import CATCH_UP, follow_parquet
 from orderlake.sources.location import Location
+from orderlake.sources.ranged import RangedTable
 from orderlake.sources.versions import VersionedTable, superseded_paths
 
+ORDER_TABLE = "orders"
+SERVED_TABLES = (*(summary.name for summary in GOLD_SUMMARIES), ORDER_TABLE)
+
 
 class Lake:
     """The tables under one root, which may be any Hadoop file system URI.
 
     ``bronze`` and ``silver`` point a layer at an existing Parquet table somewhere else, so that the
-    later layers can be built on it in place.
+    later layers can be built on it in place. ``checkpoints`` names the folder of the streams' checkpoints
+    under the root; with a new name, all streams start afresh.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bronze: str | None = None, silver: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        bronze: str | None = None,
+        silver: str | None = None,
+        checkpoints: str = "checkpoints",
+    ):
         self.spark = spark
         self.root = Location(spark, root)
         self.bronze = Location(spark, bronze) if bronze else self.root / "bronze/orders"
         silver_root = Location(spark, silver) if silver else self.root / "silver/orders"
         self.silver = DatedTable(silver_root, SILVER_SCHEMA, EVENT_KEY)
+        self.order_lines = RangedTable(self.root / "gold/order_lines", f"{LINE_SCHEMA}, outcome string", *LINE_KEY)
         self.model = self.root / "models/sales"
+        self._checkpoints = self.root / checkpoints
 
     def read_bronze(self) -> DataFrame:
         """The bronze rows committed so far."""
         return self.spark.read.schema(BRONZE_SCHEMA).parquet(self.bronze.uri)
 
-    def stream_bronze(self, pace: Pace) -> DataFrame:
-        """Bronze rows as they are committed."""
-        return follow_parquet(self.bronze, BRONZE_SCHEMA, pace)
+    def stream_bronze(self) -> DataFrame:
+        """Bronze rows as they are committed. A batch takes whole commits, so copies of an event come in order."""
+        return follow_parquet(self.bronze, BRONZE_SCHEMA, CATCH_UP)
 
     def gold(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.root / "gold" / name, key)
+        """A gold table. Plain readers find it at ``gold/<name>``: the ``SERVED_TABLES`` always, others once served."""
+        gold = self.root / "gold"
+        return VersionedTable(gold / "_versions" / name, key, served_at=gold / name, always_served=name in SERVED_TABLES)
 
     def summary(self, summary: Summary) -> VersionedTable:
         return self.gold(summary.name, summary.key)
@@ -56,8 +72,10 @@ class Lake:
 
     def superseded(self) -> Iterator[str]:
         """The paths that no new read will use. Whoever runs the lake may remove them."""
-        for area in ("gold", "models", "quarantine", "reports"):
+        for area in ("gold/_versions", "models", "quarantine", "reports"):
             yield from superseded_paths(self.root / area)
+        yield from self.order_lines.generations.superseded()
+        yield from self.silver.superseded()
 
     def checkpoint(self, name: str) -> Location:
-        return self.root / "checkpoints" / name
+        return self._checkpoints / name

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder. Only names and empty marker files pass through here; rows go through Spark."""
+    """A file or folder. Only names and small notes pass through here; rows go through Spark."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
@@ -18,8 +20,11 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.uri!r})"
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        path = self._java("org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -37,7 +42,19 @@ class Location:
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         files, path = self._resolve()
-        return sorted(entry.getPath().getName() for entry in files.listStatus(path)) if files.exists(path) else []
+        return self._endings(files.listStatus(path), 1) if files.exists(path) else []
+
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths below this folder that match a pattern such as ``year=*/month=*``, relative to it."""
+        files, path = (self / pattern)._resolve()
+        return self._endings(files.globStatus(path), pattern.count("/") + 1)
+
+    def _endings(self, entries, depth: int) -> list[str]:
+        """The last parts of listed paths, fetched from the JVM in one call however many they are."""
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        scheme = listed.partition("/")[0]
+        return sorted("/".join(path.split("/")[-depth:]) for path in listed.split(f",{scheme}/") if path)
 
     def make_folder(self) -> None:
         files, path = self._resolve()
@@ -48,6 +65,28 @@ class Location:
         files, path = self._resolve()
         return files.createNewFile(path)
 
+    def write_note(self, text: str) -> None:
+        """Create a small text file here, where there must be none yet."""
+        files, path = self._resolve()
+        with closing(files.create(path, False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_note(self) -> str:
+        files, path = self._resolve()
+        with closing(files.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this folder in the calling process, so it should be small."""
+        (files, path), (target_files, target_path) = self._resolve(), target._resolve()
+        self._java("org.apache.hadoop.fs.FileUtil").copy(files, path, target_files, target_path, False, files.getConf())
+
+    def move_to(self, target: Location) -> None:
+        """Rename this path to one that does not exist yet."""
+        (files, path), (_, target_path) = self._resolve(), target._resolve()
+        if files.exists(target_path) or not files.rename(path, target_path):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
+
     def remove(self) -> None:
         """Remove this path. It is only for what the caller has made itself in the same run."""
         files, path = self._resolve()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.schema import MESSAGE_SCHEMA
 from orderlake.sources.appended import AppendTable
-from orderlake.sources.file_streams import Pace
+from orderlake.sources.file_streams import CATCH_UP, Pace
 from orderlake.sources.location import Location
 from orderlake.sources.spreading import spread_if_small
 
@@ -99,7 +99,9 @@ class FolderTopic:
 
     def stream(self, pace: Pace) -> DataFrame:
         """All messages, from the earliest one on a first start and from the checkpoint afterwards."""
-        return self._for_parsing(self._table.stream(pace), self._table.read())
+        messages = self._table.stream(CATCH_UP)
+        # What the folder holds now says nothing of the batches that a stream without end will get.
+        return messages.drop("event_id") if pace.interval else self._for_parsing(messages, self._table.read())
 
     def _for_parsing(self, messages: DataFrame, stored: DataFrame) -> DataFrame:
         position = ("topic_partition", "topic_offset")

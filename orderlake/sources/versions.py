@@ -3,10 +3,11 @@
 Nothing is overwritten. Each write goes to a new folder and becomes visible through one empty marker
 file, which needs no atomic rename and so works on object stores too::
 
-    <root>/version=0000000007-full-12-3f9c01ab/    the files
+    <root>/_version-0000000007-full-12-3f9c01ab/   the files
     <root>/_commits/0000000007-full-12-3f9c01ab    the marker, written last
 
-A root has one writer at a time.
+Readers pass over names that start with an underscore, so a plain read of a root fails instead of mixing
+versions. Such readers are served a copy at a fixed path. A root has one writer at a time.
 """
 
 import time
@@ -17,14 +18,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.keyed import broadcast_if_small, join_on, last_per_key
+from orderlake.operators.keyed import join_on, last_per_key
 from orderlake.sources.location import Location
+from orderlake.sources.serving import RETIRED_PREFIX, ServedFolder
 
 FULL = "full"
 CHANGES = "changes"
 RETENTION_SECONDS = 3600.0
 FOLD_AFTER_CHANGES = 50
 
+# Up to this size, copying a version's files costs less than a Spark job that rewrites them.
+_COPY_BYTES = 16 * 1024 * 1024
+
 
 class Version(NamedTuple):
     """A commit. Its name holds its number, its kind, the batch that wrote it if any, and a token."""
@@ -59,7 +64,7 @@ class Versions:
         self._own_superseded: list[tuple[float, Version]] = []
 
     def folder(self, version: Version) -> Location:
-        return self.root / f"version={version.name}"
+        return self.root / f"_version-{version.name}"
 
     def marker(self, version: Version) -> Location:
         return self.root / "_commits" / version.name
@@ -98,12 +103,13 @@ class Versions:
 
 
 def superseded_paths(folder: Location) -> Iterator[str]:
-    """The markers and folders of all superseded versions in or below ``folder``."""
+    """The markers and folders of all superseded versions and served copies in or below ``folder``."""
     names = folder.names()
     if "_commits" in names:
         versions = Versions(folder)
         for version in versions.superseded():
             yield from (versions.marker(version).uri, versions.folder(version).uri)
+        yield from ((folder / name).uri for name in names if name.startswith(RETIRED_PREFIX))
         return
     for name in names:
         if "." not in name and not name.startswith("_"):
@@ -115,6 +121,9 @@ class VersionedTable:
 
     An upsert writes only the changed rows, and ``read`` lays them over the last full version. After
     ``fold_after`` upserts the table is written in full again, which bounds the work of a read.
+
+    Once a table has been served at ``served_at``, or if it is ``always_served``, every write renews the copy there.
+    That costs a pass over the whole table, also after an upsert.
     """
 
     def __init__(
@@ -123,15 +132,24 @@ class VersionedTable:
         key: Sequence[str] = (),
         fold_after: int = FOLD_AFTER_CHANGES,
         retention_seconds: float = RETENTION_SECONDS,
+        served_at: Location | None = None,
+        always_served: bool = False,
     ):
         self.root = root
         self.key = tuple(key)
         self.fold_after = fold_after
         self.versions = Versions(root, retention_seconds)
+        self.served = ServedFolder(served_at or root / "current", root)
+        self._always_served = always_served
 
     def exists(self) -> bool:
         return bool(self.versions.current())
 
+    def latest(self) -> Version:
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been committed to {self.root.uri}")
+        return self.versions.current()[-1]
+
     def last_batch_id(self) -> int | None:
         """The batch that wrote the latest version, if a batch did."""
         versions = self.versions.current()
@@ -147,13 +165,10 @@ class VersionedTable:
             return self.read_version(base)
         if not self.key:
             raise ValueError(f"{self.root.uri} has been upserted, so reading it takes its key")
-        folders = [self.versions.folder(version) for version in changes]
         stored = self.read_version(base)
-        reader = self.root.spark.read.schema(f"{stored.schema.toDDL()}, version string")
-        changed = reader.option("basePath", self.root.uri).parquet(*(folder.uri for folder in folders))
-        latest = changed if len(changes) == 1 else last_per_key(changed, self.key, F.col("version"))
-        changed_keys = broadcast_if_small(changed.select(*self.key))
-        return join_on(stored, changed_keys, self.key, "left_anti").unionByName(latest.drop("version"))
+        changed = self.root.spark.read.schema(stored.schema).parquet(*(self.versions.folder(v).uri for v in changes))
+        latest = changed if len(changes) == 1 else last_per_key(changed, self.key, F.col("_metadata.file_path"))
+        return join_on(stored, changed.select(*self.key), self.key, "left_anti").unionByName(latest)
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows that one commit wrote."""
@@ -161,7 +176,9 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> Version:
         """Make ``rows`` the whole table."""
-        return self.versions.commit(rows.write.parquet, FULL, batch_id)
+        version = self.versions.commit(rows.write.parquet, FULL, batch_id)
+        self.renew_served_copy()
+        return version
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> Version:
         """Insert or replace ``rows``, which hold each key once."""
@@ -171,4 +188,24 @@ class VersionedTable:
         version = self.versions.commit(rows.write.parquet, CHANGES if earlier else FULL, batch_id)
         if earlier >= self.fold_after:
             self.replace(self.read(), batch_id)
+        self.renew_served_copy()
         return version
+
+    def serve(self) -> str:
+        """The fixed path at which any Parquet reader finds exactly the current rows."""
+        latest = self.latest()
+        folder = self.versions.folder(latest)
+
+        def fill(target: Location) -> None:
+            if latest.kind == FULL and folder.size() <= _COPY_BYTES:
+                folder.copy_to(target)
+            else:
+                self.read().write.parquet(target.uri)
+
+        self.served.update(latest.name, fill)
+        return self.served.path.uri
+
+    def renew_served_copy(self) -> None:
+        """Bring the served copy up to date, if there is to be one. A stop may have left it a version behind."""
+        if self._always_served or self.served.label():
+            self.serve()

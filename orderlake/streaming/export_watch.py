@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.events import encode_events, stamp_events
 from orderlake.operators.exports import inspect_files, order_lines
+from orderlake.plans.publishing import quarantine_broken_lines
 from orderlake.session import cached
 from orderlake.sources.exports import Exports
 from orderlake.sources.file_streams import CATCH_UP, Pace
@@ -32,12 +33,13 @@ def start_export_watch(exports: Exports, topic: Topic, lake: Lake, pace: Pace =
     log = upsert_changes(publishing_log(lake))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(exports.records_of(batch)) as records:
-            files = inspect_files(records)
-            events = stamp_events(order_lines(records, files), attempts.stream_id)
-            with cached(encode_events(events, keep=("file_name", "sales"))) as messages:
-                topic.publish(messages, is_retry=not attempts.begin(batch_id))
-                log(_log_entries(files, messages), batch_id)
+        content = exports.content_of(batch)
+        files = inspect_files(content.headers)
+        quarantine_broken_lines(content, files, lake)
+        events = stamp_events(order_lines(content.records, files), attempts.stream_id)
+        with cached(encode_events(events, keep=("file_name", "sales"))) as messages:
+            topic.publish(messages, is_retry=not attempts.begin(batch_id))
+            log(_log_entries(files, messages), batch_id)
 
     return start_batches(exports.stream(pace), handle, checkpoint, pace)
 

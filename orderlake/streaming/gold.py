@@ -21,10 +21,10 @@ from orderlake.streaming.sinks import add_up, upsert_changes
 
 def start_summary(summary: Summary, lake: Lake, pace: Pace = CATCH_UP, rows: DataFrame | None = None) -> StreamingQuery:
     """Keep one summary current from the stream ``rows``, which is silver unless given."""
-    table = lake.summary(summary)
+    table, checkpoint = lake.summary(summary), lake.checkpoint(summary.name)
     mode, handle = ("update", upsert_changes(table)) if summary.grows else ("complete", table.replace)
-    result = summary.compute(lake.silver.stream(pace) if rows is None else rows)
-    return start_batches(result, handle, lake.checkpoint(summary.name), pace, mode, large_state=summary.grows)
+    result = summary.compute(lake.silver.stream(pace, checkpoint) if rows is None else rows)
+    return start_batches(result, handle, checkpoint, pace, mode, large_state=summary.grows)
 
 
 def start_gold(
@@ -36,7 +36,7 @@ def start_gold(
 
 def start_ingestion_lag(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep the hourly lag between publishing and ingestion current from bronze."""
-    return start_summary(INGESTION_LAG, lake, pace, lake.stream_bronze(pace))
+    return start_summary(INGESTION_LAG, lake, pace, lake.stream_bronze())
 
 
 def hourly_sales_table(lake: Lake) -> VersionedTable:
@@ -57,7 +57,7 @@ def start_hourly_sales(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
         )
         add(sums, batch_id)
 
-    rows = valid_copies(lake.stream_bronze(pace), ("event_time", "order_item_quantity", "sales", "product_price"))
+    rows = valid_copies(lake.stream_bronze(), ("event_time", "order_item_quantity", "sales", "product_price"))
     return start_first_copies(rows, handle, lake.checkpoint("hourly_sales"), pace)
 
 
@@ -67,10 +67,10 @@ def forecast_table(lake: Lake) -> VersionedTable:
 
 def start_live_forecast(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Renew the daily sales forecast after each batch of silver, from running totals per day."""
-    table = forecast_table(lake)
+    table, checkpoint = forecast_table(lake), lake.checkpoint("daily_sales_forecast")
 
     def handle(days: DataFrame, batch_id: int) -> None:
         table.replace(forecast_daily_sales(days), batch_id)
 
-    totals = lake.silver.stream(pace).groupBy("order_date").agg(F.sum("sales").alias("sales"))
-    return start_batches(totals, handle, lake.checkpoint("daily_sales_forecast"), pace, mode="complete")
+    totals = lake.silver.stream(pace, checkpoint).groupBy("order_date").agg(F.sum("sales").alias("sales"))
+    return start_batches(totals, handle, checkpoint, pace, mode="complete")

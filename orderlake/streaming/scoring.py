@@ -49,7 +49,7 @@ class LiveModel:
             version = F.lit(self.version).alias("model_version")
             append(predict(self.model, events).select("event_id", "order_date", LABEL, "prediction", version), batch_id)
 
-        return start_first_copies(self._candidates(pace), handle, checkpoint, pace, append.foreign_keys())
+        return start_first_copies(self._candidates(), handle, checkpoint, pace, append.foreign_keys())
 
     def start_error_watch(self, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Keep the model's bias and RMSE per ingestion day current."""
@@ -65,7 +65,7 @@ class LiveModel:
             add(sums, batch_id)
 
         checkpoint = self.lake.checkpoint(f"model_error/{self.version}")
-        return start_first_copies(self._candidates(pace), handle, checkpoint, pace)
+        return start_first_copies(self._candidates(), handle, checkpoint, pace)
 
     def check_against_batch(self) -> None:
         """Raise unless this model's streamed predictions are what it predicts for bronze in batch."""
@@ -74,8 +74,8 @@ class LiveModel:
         matched = streamed.selectExpr("event_id", "prediction AS expected").join(events, "event_id", "left")
         require_equal_predictions(predict(self.model, matched), "Streamed and batch predictions")
 
-    def _candidates(self, pace: Pace) -> DataFrame:
-        return valid_copies(_scorable(self.lake.stream_bronze(pace)), (*MODEL_INPUTS, LABEL))
+    def _candidates(self) -> DataFrame:
+        return valid_copies(_scorable(self.lake.stream_bronze()), (*MODEL_INPUTS, LABEL))
 
 
 def _scorable(bronze: DataFrame) -> DataFrame:

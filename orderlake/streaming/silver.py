@@ -1,6 +1,7 @@
 """From bronze into silver."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -34,11 +35,11 @@ def start_silver(lake: Lake, pace: Pace = CATCH_UP, withhold: Sequence[str] = ()
     def handle(events: DataFrame, batch_id: int) -> None:
         append(silver_rows(events), batch_id)
 
-    return start_first_copies(_valid_stream(lake, pace, withhold), handle, checkpoint, pace, append.foreign_keys())
+    return start_first_copies(_valid_stream(lake, withhold), handle, checkpoint, pace, append.foreign_keys())
 
 
-def _valid_stream(lake: Lake, pace: Pace, withhold: Sequence[str]) -> DataFrame:
-    return valid_copies(lake.stream_bronze(pace), [column for column in LINE_COLUMNS if column not in withhold])
+def _valid_stream(lake: Lake, withhold: Sequence[str]) -> DataFrame:
+    return valid_copies(lake.stream_bronze(), [column for column in LINE_COLUMNS if column not in withhold])
 
 
 def start_bounded_silver(
@@ -59,12 +60,25 @@ def start_bounded_silver(
             append(silver_rows(unseen(settled)), batch_id)
             count(_fates(settled), batch_id)
 
-    rows = _valid_stream(lake, pace, withhold)
+    rows = _valid_stream(lake, withhold)
     stamps = rows.select(*_STAMPS).union(append.foreign_keys()).where(_IS_STAMPED)
     counted = with_running_counts(rows, stamps.withWatermark("event_time", horizon), _STAMPS)
     return start_batches(counted, handle, checkpoint, pace, mode="update", large_state=True)
 
 
+@dataclass(frozen=True)
+class Refinery:
+    """How silver is kept: the columns to ``withhold``, and the ``horizon`` after which events are forgotten, if any."""
+
+    withhold: Sequence[str] = ()
+    horizon: str | None = None
+
+    def start(self, lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
+        if self.horizon:
+            return start_bounded_silver(lake, self.horizon, pace, self.withhold)
+        return start_silver(lake, pace, self.withhold)
+
+
 def _fates(settled: DataFrame) -> DataFrame:
     """How a batch's valid rows fared. The watermark leaves late rows without a running count."""
     kept = "int(copies_now <=> copies_ever)"
@@ -79,5 +93,5 @@ def _fates(settled: DataFrame) -> DataFrame:
 
 def start_rejects(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Quarantine the bronze rows that validation drops, with a flag for each rule they break."""
-    rows = rejected_rows(lake.stream_bronze(pace).drop(*DATE_FOLDERS))
+    rows = rejected_rows(lake.stream_bronze().drop(*DATE_FOLDERS))
     return start_appending(rows, lake.quarantine(REJECTS), lake.checkpoint(REJECTS), pace)

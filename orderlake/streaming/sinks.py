@@ -10,7 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.sources.appended import AppendTable
+from orderlake.operators.keyed import absent_from
+from orderlake.session import cached
+from orderlake.sources.appended import COMPACTION, AppendTable
 from orderlake.sources.file_streams import CATCH_UP, follow_parquet
 from orderlake.sources.location import Location
 from orderlake.sources.versions import VersionedTable
@@ -42,9 +44,8 @@ class BatchAttempts:
 class Appender:
     """Appends the batches of a stream that keeps the table's keys in its state.
 
-    Rows that a backfill or an earlier checkpoint has stored are unknown to that state. They are
-    handed to it once, through ``foreign_keys``, so that batches need not be joined with the table.
-    That is left for a batch that may be a repeat.
+    Rows that a backfill or an earlier checkpoint has stored are unknown to that state. Their keys, and no others, are
+    handed to it once through ``foreign_keys``, so that batches need not be joined with the table.
     """
 
     def __init__(self, table: AppendTable, checkpoint: Location):
@@ -52,25 +53,35 @@ class Appender:
         self._attempts = BatchAttempts(checkpoint)
         self._name = self._attempts.stream_id.hex
         self._foreign = checkpoint / "foreign_keys"
-        others = uuid.uuid5(uuid.NAMESPACE_OID, ",".join(name for name in table.writers() if name != self._name))
-        self._in_state = checkpoint / "writers_in_state" / others.hex
-        self._state_lags = not self._in_state.exists() and table.has_files()
-        if self._state_lags:
-            table.read().select(*table.key).write.mode("append").parquet(self._foreign.uri)
+        self._in_state = checkpoint / "epochs_in_state"
+
+        epochs, known = table.epochs(), max(map(int, self._in_state.names()), default=None)
+        others = (epoch for epoch, writer in epochs.items() if not writer.startswith((self._name, COMPACTION)))
+        first_unknown = 1 if known is None else min((epoch for epoch in others if epoch > known), default=None)
+        self._epoch = max(epochs, default=0)
+        self._handed_over: DataFrame | None = None
+        if first_unknown and table.has_files():
+            self._handed_over = table.read_after(first_unknown - 1).select(*table.key)
+            self._handed_over.write.mode("append").parquet(self._foreign.uri)
         else:
-            self._in_state.mark()
+            (self._in_state / str(self._epoch)).mark()
 
     def foreign_keys(self) -> DataFrame:
         """A stream of the keys that others have stored. Its first new batch takes them all."""
         return follow_parquet(self._foreign, self._table.schema, CATCH_UP).select(*self._table.key)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        if self._attempts.begin(batch_id) and not self._state_lags:
-            self._table.append(rows, self._name)
-            return
-        self._table.append_missing(rows, self._name)
-        self._in_state.mark()
-        self._state_lags = False
+        table = self._table
+        # The first batch may have been planned before the handover, and then its state lacks those keys.
+        new = rows if self._handed_over is None else absent_from(rows, self._handed_over, table.key)
+        if self._attempts.begin(batch_id):
+            table.append(new, self._name)
+        else:
+            with cached(new):
+                table.append(absent_from(new, table.read_around(new), table.key), self._name)
+        if self._handed_over is not None:
+            (self._in_state / str(self._epoch)).mark()
+            self._handed_over = None
 
 
 def _is_committed(table: VersionedTable, rows: DataFrame, batch_id: int) -> bool:
@@ -78,6 +89,7 @@ def _is_committed(table: VersionedTable, rows: DataFrame, batch_id: int) -> bool
     if batch_id == 0 or table.last_batch_id() != batch_id:
         return False
     rows.write.format("noop").mode("append").save()
+    table.renew_served_copy()
     return True
 
 

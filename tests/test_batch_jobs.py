@@ -5,9 +5,9 @@ import pytest
 from orderlake.operators.refine import refine, silver_rows
 from orderlake.operators.summaries import CUSTOMER_SALES, SALES_SUMMARY, daily_sales
 from orderlake.plans.backfill import merge_into_silver
-from orderlake.plans.order_lines import current_lines_table, store_order_lines, upsert_order_lines
+from orderlake.plans.order_lines import store_order_lines, upsert_order_lines
 from orderlake.plans.rebuild import LayersDisagree, build_order_table, rebuild_summary, reconcile
-from orderlake.plans.restatement import restate_daily_sales, restated_sales_table
+from orderlake.plans.restatement import restate_daily_sales
 from orderlake.schema import LINE_COLUMNS, PERSONAL_COLUMNS
 from orderlake.sources.versions import VersionedTable
 from tests.builders import SUNDAY, at, day, frame, land, line
@@ -31,7 +31,7 @@ def test_a_merge_adds_only_unknown_events_and_leaves_other_folders_alone(spark,
     untouched = {path: path.stat().st_mtime_ns for path in old_folder.rglob("*")}
     bronze = frame(spark, [line("e2", sales=99.0, order_date=day(-40)), line("e3", market="North"), line(None)])
 
-    added = lake.silver.read_files(merge_into_silver(bronze, lake))
+    added = merge_into_silver(bronze, lake)
     assert_rows(added.select("event_id", "market"), [("e3", "North"), (None, None)])
     assert merge_into_silver(bronze, lake).isEmpty()
     assert_rows(lake.silver.read().select("event_id", "sales"), [(name, 20.0) for name in ("e1", "e2", "e3", None)])
@@ -45,12 +45,12 @@ def test_an_older_event_never_overwrites_a_newer_one(spark, lake):
         line("b1", order_item_id=2),
         line("no line"),
     ]
-    store_order_lines(frame(spark, history), current_lines_table(lake))
+    store_order_lines(frame(spark, history), lake.order_lines)
     first = [line("a2", order_item_id=1, event_time=at(4)), line("b2", order_item_id=2), line(None, order_item_id=3)]
     second = [line("b15", order_item_id=2), line("c0", order_item_id=3, event_time=None)]
     for events in (first, first, second):
-        upsert_order_lines(frame(spark, events), current_lines_table(lake))
-        table = current_lines_table(lake).read()
+        upsert_order_lines(frame(spark, events), lake.order_lines)
+        table = lake.order_lines.read()
         assert table.columns == [*LINE_COLUMNS, "outcome"]
         assert_rows(
             table.select("order_item_id", "event_id", "outcome"),
@@ -63,12 +63,13 @@ def test_restatements_count_each_event_once_even_across_a_stop(spark, lake, monk
     first = [line("e1", sales=99.0, ingestion_time=at(1)), line("e4", product_price=40.0), line(None, order_date=None)]
     second = [*first, line("e5", order_date=day(1))]
     store_history(lake, *history)
+    rebuild_summary(SALES_SUMMARY, lake, lake.silver.read())
 
     def stop(*arguments, **options):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(VersionedTable, "upsert", stop)
+        patch.setattr(VersionedTable, "replace", stop)
         restate_daily_sales(frame(spark, first), lake)
 
     changed = restate_daily_sales(frame(spark, first), lake)
@@ -76,7 +77,22 @@ def test_restatements_count_each_event_once_even_across_a_stop(spark, lake, monk
     assert_rows(restate_daily_sales(frame(spark, first), lake), [])
     assert_rows(restate_daily_sales(frame(spark, second), lake), [(day(1), 1, None, 20.0, 10.0)])
     rebuilt = daily_sales(refine(frame(spark, history + second)))
-    assert_rows(restated_sales_table(lake).read().select(*rebuilt.columns), rows_of(rebuilt))
+    assert_rows(lake.summary(SALES_SUMMARY).read().select(*rebuilt.columns), rows_of(rebuilt))
+
+
+def test_a_restatement_equals_a_rebuild_after_silver_has_moved_on(spark, lake):
+    quiet, late = line("e0", order_date=day(-9)), line("e2", order_date=day(1))
+    store_history(lake, quiet, line("e1"))
+    restate_daily_sales(frame(spark, [late]), lake)
+    stamps = dict(rows_of(lake.read_summary(SALES_SUMMARY).select("order_date", "processed_time")))
+    store_history(lake, line("e2"), line("e3", order_date=day(2)))
+
+    assert_rows(restate_daily_sales(frame(spark, [late, line("e4")]), lake), [(SUNDAY, 1, 20.0, 60.0, 10.0)])
+    restated = rows_of(spark.read.parquet(f"{lake.root.uri}/gold/sales_summary"))
+    assert_rows([row[:2] for row in restated], [(day(-9), 20.0), (SUNDAY, 60.0), (day(2), 20.0)])
+    assert min(restated)[-1] == stamps[day(-9)]
+    assert restate_daily_sales(frame(spark, [late, line("e4")]), lake).isEmpty()
+    assert_rows(lake.read_summary(SALES_SUMMARY), restated)
 
 
 def test_the_order_table_holds_no_personal_field_and_is_replaced_whole(lake):

@@ -12,8 +12,10 @@ from orderlake.operators.exports import faulty_records, inspect_files, order_lin
 from orderlake.operators.summaries import SALES_SUMMARY
 from orderlake.plans.backfill import load_exports
 from orderlake.plans.end_to_end import exports_to_gold, own_topic
-from orderlake.plans.publishing import publish_exports
+from orderlake.plans.publishing import SKIPPED_FILES, broken_lines_table, publish_exports
+from orderlake.queries.exports import publish_csv_folder
 from orderlake.session import overriding
+from orderlake.sources import csv_records
 from orderlake.sources.exports import Exports
 from orderlake.sources.file_streams import Pace
 from orderlake.streaming.export_watch import publishing_log, start_export_watch
@@ -114,10 +116,42 @@ def test_records_come_out_the_same_wherever_a_file_is_split(spark, folder, tmp_p
         assert_rows(by_short_name(Exports(folder).records()), record_rows(files))
 
 
-def test_a_quote_that_never_closes_does_not_swallow_the_file(folder, tmp_path):
-    content = [b"a,b", b'1,"cut off', b"2,whole", b"3,whole"]
-    write_csv(tmp_path / "torn.csv", content)
-    assert_rows(by_short_name(Exports(folder / "torn.csv").records()), record_rows({"torn.csv": content}))
+@pytest.mark.parametrize("split_bytes", ["128m", "1500"])
+def test_a_cut_off_file_keeps_its_complete_records_and_its_end_is_reported(spark, tmp_path, split_bytes):
+    whole = export_file(*({"order_city": f"two\nlines {number}"} for number in range(100)))
+    write_csv(tmp_path / "cut.csv", [*whole, b'CARD,"cut', b"off"], b"\r\n")
+    write_csv(tmp_path / "skipped.csv", [b"a,b", b'1,"cut'])
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        result = publish_csv_folder(spark, str(tmp_path))
+    expected = [(f"two\nlines {number}", None) for number in range(100)] + [(None, f"file:{tmp_path}/cut.csv")]
+    assert_rows(result.select("order_city", "cut_file"), expected)
+
+
+def test_what_a_quote_swallows_is_quarantined_line_by_line_and_once(lake, folder, tmp_path, caplog):
+    header, plain, quoted = export_file({}, {"order_city": "a,b"})
+    content = [header, plain, b'1,"stray', plain, quoted, plain, b'2,"never closed', plain]
+    write_csv(tmp_path / "exports/a.csv", content)
+    for _ in range(2):
+        assert_rows(load_exports(Exports(folder / "exports"), lake), [(SUNDAY, 2)])
+    faults = {2: "stray_quote", 3: "stray_quote", 4: "stray_quote", 6: "unclosed_quote", 7: "unclosed_quote"}
+    kept = broken_lines_table(lake).read().select("line_no", "line_bytes", "fault")
+    assert_rows(kept, [(number, content[number], fault) for number, fault in faults.items()])
+    assert "5 export lines follow an unclosed or stray quote" in caplog.text
+
+
+def test_an_endless_record_is_not_gathered_even_without_a_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "_BROADCAST_SPLITS", 0)
+    write_csv(tmp_path / "a.csv", [b"a,b", b'1,"' + b"line\n" * 100 + b'"', b'2,"x\ny"', b"3,z"])
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        content = csv_records.read_content(csv_records.located_lines(spark.read.text(str(tmp_path))), 200)
+        assert_rows(content.records.drop("file_name"), [(0, b"a,b"), (2, b'2,"x\ny"'), (3, b"3,z")])
+        assert content.broken.count() == 101
+
+
+def test_records_of_one_line_are_scanned_once_more_and_never_shuffled(folder, tmp_path):
+    write_csv(tmp_path / "a.csv", export_file({}, {"order_city": "two\nlines"}))
+    plan = Exports(folder).records()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "partitioning(" not in plan and "Window" not in plan
 
 
 def test_csv_files_give_back_the_archived_records(spark, folder, tmp_path, data_dir):
@@ -131,9 +165,9 @@ def test_csv_files_give_back_the_archived_records(spark, folder, tmp_path, data_
 def test_publishing_reports_skipped_files_and_makes_new_events_each_time(lake, folder, tmp_path, caplog):
     write_csv(tmp_path / "exports/good.csv", export_file({}, {}, {"customer_id": ""}))
     write_csv(tmp_path / "exports/bad.csv", export_file({}, headers=HEADERS[1:]))
-    topic, skipped = own_topic(lake), lake.report("skipped")
-    publish_exports(Exports(folder / "exports"), topic, skipped)
-    publish_exports(Exports(folder / "exports"), topic)
+    topic, skipped = own_topic(lake), lake.report(SKIPPED_FILES)
+    publish_exports(Exports(folder / "exports"), topic, lake)
+    publish_exports(Exports(folder / "exports"), topic, lake)
 
     assert by_short_name(skipped.read()) == [("bad.csv", "Type")]
     assert caplog.text.count("Skipped 1 export files") == 2

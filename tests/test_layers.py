@@ -1,7 +1,9 @@
 """The streams, stopped and restarted at awkward moments."""
 
+import os
 import shutil
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -26,7 +28,7 @@ from orderlake.schema import MESSAGE_SCHEMA, PERSONAL_COLUMNS
 from orderlake.sources.dated import DatedTable
 from orderlake.sources.file_streams import Pace
 from orderlake.streaming.bronze import DEAD_LETTERS, start_dead_letters
-from orderlake.streaming.gold import hourly_sales_table, start_gold, start_hourly_sales
+from orderlake.streaming.gold import hourly_sales_table, start_gold, start_hourly_sales, start_summary
 from orderlake.streaming.replay import instalments
 from orderlake.streaming.runner import running, wait_for
 from orderlake.streaming.silver import DROPPED_ROWS, REJECTS, start_bounded_silver, start_rejects, start_silver
@@ -55,6 +57,7 @@ SECOND_BATCH = [
     line("e4", order_date=day(1), sales=50.0, product_price=50.0, ingestion_time=at(2), **shipped("Air", 2, 1)),
     line(None, sales=888.0, ingestion_time=at(2)),
 ]
+YEARS_AGO = 1_500_000_000
 KEPT = [("e1", 20.0), ("e2", 90.0), ("e4", 50.0), (None, 40.0)]
 
 
@@ -104,17 +107,70 @@ def test_lost_checkpoints_double_nothing(lake):
     assert_rows(stored_figures(lake, CUSTOMER_SALES), [(0, 60.0, 30.0), (7, 140.0, 70.0)])
 
 
-def test_stored_ids_enter_the_state_once_instead_of_being_joined_to_every_batch(spark, lake, monkeypatch):
+def test_copies_in_the_files_of_one_commit_give_the_same_silver_at_every_pace(lake):
+    for offset, sales in ((30, 300), (20, 200), (10, 5)):
+        land(lake.root / "topic", message_rows([payload("e1", Sales=sales)], offset), MESSAGE_SCHEMA)
+    topic_to_gold(own_topic(lake), lake, Pace(files_per_batch=1))
+    assert len(lake.read_bronze().inputFiles()) > 1
+    assert_rows(silver_sales(lake), [("e1", 5.0)])
+
+
+def test_a_file_with_an_old_date_reaches_gold(lake):
+    def catch_up(age_new_files_in):
+        for layer, start in ((lake.bronze, start_silver), (lake.silver.root, partial(start_summary, SALES_SUMMARY))):
+            for path in age_new_files_in(layer):
+                os.utime(path, (YEARS_AGO, YEARS_AGO))
+            wait_for([start(lake)])
+
+    land(lake.bronze, [line("e1")])
+    catch_up(lambda layer: [])
+    known = set(Path(lake.root.uri).rglob("*.parquet"))
+    land(lake.bronze, [line("e2")])
+    catch_up(lambda layer: set(Path(layer.uri).rglob("*.parquet")) - known)
+    assert_rows(stored_figures(lake, SALES_SUMMARY), [(SUNDAY, 40.0, 10.0)])
+
+
+def test_a_backfill_hands_only_its_own_ids_to_the_state(spark, lake):
+    land(lake.bronze, [line(f"s{number}", sales=1.0) for number in range(5)])
+    wait_for([start_silver(lake)])
     merge_into_silver(frame(spark, [line("e1"), line(None)]), lake)
-    joins = []
-    join = DatedTable.append_missing
-    monkeypatch.setattr(DatedTable, "append_missing", lambda *arguments: joins.append(join(*arguments)))
     for deliveries in (["e2", "e1"], [None, "e3"]):
-        for event_id in deliveries:
-            land(lake.bronze, [line(event_id, sales=5.0)])
-        wait_for([start_silver(lake, Pace(files_per_batch=1))])
-    assert_rows(silver_sales(lake), [("e1", 20.0), (None, 20.0), ("e2", 5.0), ("e3", 5.0)])
-    assert len(joins) == 1
+        land(lake.bronze, [line(event_id, sales=5.0) for event_id in deliveries])
+        wait_for([start_silver(lake)])
+    assert_rows(silver_sales(lake).where("sales > 1"), [("e1", 20.0), (None, 20.0), ("e2", 5.0), ("e3", 5.0)])
+    assert_rows(spark.read.parquet((lake.checkpoint("silver") / "foreign_keys").uri), [("e1",), (None,)])
+
+
+def test_only_a_retried_batch_reads_silver_and_only_its_own_days(lake, monkeypatch):
+    opened, read = [], DatedTable.read
+
+    def watched_read(*arguments):
+        opened.extend(Path(file).parent.name for file in read(*arguments).inputFiles())
+        return read(*arguments)
+
+    monkeypatch.setattr(DatedTable, "read", watched_read)
+    for batch in ([line("e1", order_date=day(-3)), line("e2")], [line("e3")]):
+        land(lake.bronze, batch)
+        wait_for([start_silver(lake)])
+    assert opened == []
+    forget_last_commit(lake.checkpoint("silver"))
+    wait_for([start_silver(lake)])
+    assert set(opened) == {"day=7"}
+    assert lake.silver.read().count() == 3
+
+
+def test_a_new_stream_starts_from_the_compacted_files_and_ignores_later_compactions(spark, lake):
+    merge_into_silver(frame(spark, [line("e1"), line("e2", order_date=None)]), lake)
+    lake.silver.compact()
+    for path in list(lake.superseded()):
+        Path(path.removeprefix("file:")).unlink()
+    for event_id in ("e3", "e4"):
+        merge_into_silver(frame(spark, [line(event_id), line("e1")]), lake)
+        wait_for(start_gold(lake, summaries=[SALES_SUMMARY]))
+        lake.silver.compact()
+    wait_for(start_gold(lake, summaries=[SALES_SUMMARY, CUSTOMER_SALES]))
+    assert_rows(stored_figures(lake, SALES_SUMMARY), [(SUNDAY, 60.0, 10.0), (None, 20.0, 10.0)])
+    assert_rows(stored_figures(lake, CUSTOMER_SALES), [(7, 80.0, 20.0)])
 
 
 def test_withheld_columns_never_reach_silver(spark, lake):

@@ -18,6 +18,8 @@ STATEMENTS = {
     messages.message_key_audit: messages.KEY_AUDIT_SQL,
     messages.topic_partition_load: messages.PARTITION_LOAD_SQL,
     silver.silver_refine: silver.SILVER_ROWS_SQL,
+    silver.silver_without_personal_fields: silver.IMPERSONAL_SILVER_ROWS_SQL,
+    silver.silver_resume_after_backfill: silver.RESUMED_SILVER_SQL,
     silver.silver_rejects: silver.REJECTED_ROWS_SQL,
     silver.silver_merge: silver.MERGED_SILVER_SQL,
     silver.order_line_upsert: silver.CURRENT_LINES_SQL,
@@ -28,6 +30,7 @@ STATEMENTS = {
     audits.order_line_consistency: audits.LINE_CONSISTENCY_SQL,
     audits.heavy_customers_approx: audits.HEAVY_CUSTOMERS_SQL,
     gold.gold_summaries: gold.GOLD_SUMMARIES_SQL,
+    gold.backfill_to_served_gold: gold.BACKFILLED_SUMMARIES_SQL,
     gold.sales_summary_rebuild: gold.DAILY_SALES_SQL,
     gold.customer_sales_rebuild: gold.CUSTOMER_SALES_SQL,
     gold.shipping_performance_rebuild: gold.SHIPPING_PERFORMANCE_SQL,

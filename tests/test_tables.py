@@ -1,13 +1,16 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orderlake.operators.refine import silver_rows
 from orderlake.plans.silver_upkeep import compact_silver, recent_sales
 from orderlake.session import overriding
 from orderlake.sources.location import Location
+from orderlake.sources.ranged import RangedTable
 from orderlake.sources.versions import VersionedTable
 from tests.builders import day, frame, line
 from tests.comparison import assert_rows, rows_of
@@ -59,7 +62,7 @@ def test_a_writer_removes_only_superseded_versions_of_its_own(spark, folder, tmp
     table.replace(rows)
     table.upsert(rows)
     kept = [earlier_run, table.replace(rows), table.upsert(rows)]
-    assert sorted(path.name for path in tmp_path.glob("version=*")) == [f"version={version.name}" for version in kept]
+    assert sorted(path.name for path in tmp_path.glob("_version-*")) == [f"_version-{each.name}" for each in kept]
 
 
 def test_only_versions_that_no_read_needs_are_listed_as_superseded(spark, lake):
@@ -73,6 +76,58 @@ def test_only_versions_that_no_read_needs_are_listed_as_superseded(spark, lake):
     assert list(lake.superseded()) == list(paths)
 
 
+def test_a_plain_reader_gets_the_current_rows_or_an_error(spark, lake):
+    table, path = lake.gold("customer_sales", ["name"]), f"{lake.root.uri}/gold/customer_sales"
+    table.replace(frame(spark, [("a", 1), ("gone", 1)], PAIRS))
+    table.replace(frame(spark, [("a", 2), ("b", 2)], PAIRS))
+    lake.gold("customer_sales", ["name"]).upsert(frame(spark, [("b", 3)], PAIRS))
+    with pytest.raises(Exception, match="disk on fire"):
+        table.replace(failing(frame(spark, [("c", 4)], PAIRS).repartition(2)))
+    for read in (spark.read.parquet, pq.read_table):
+        assert_rows(read(path), [("a", 2), ("b", 3)])
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.root.uri)
+    assert sum("_retired-" in listed for listed in lake.superseded()) == 1
+
+
+def test_a_stop_between_the_two_renames_is_mended_by_serving_again(spark, lake, monkeypatch):
+    table, move = lake.gold("orders"), Location.move_to
+    table.replace(frame(spark, [("a", 1)], PAIRS))
+
+    def move_only_away(self, target):
+        if target.uri == table.served.path.uri:
+            raise KeyboardInterrupt
+        move(self, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Location, "move_to", move_only_away)
+        table.replace(frame(spark, [("b", 2)], PAIRS))
+    assert not table.served.path.exists()
+    assert_rows(spark.read.parquet(lake.gold("orders").serve()), [("b", 2)])
+
+
+def test_a_folder_of_someone_else_is_never_served_over(spark, lake):
+    (lake.root / "gold/orders/notes.txt").mark()
+    with pytest.raises(FileExistsError):
+        lake.gold("orders").replace(frame(spark, [("a", 1)], PAIRS))
+    assert (lake.root / "gold/orders").names() == ["notes.txt"]
+
+
+def test_an_upsert_reads_and_folds_only_the_ranges_that_it_touches(spark, folder):
+    schema = "id bigint, amount int"
+    table, expected = RangedTable(folder, schema, "id", ids_per_range=10, fold_after=3), dict.fromkeys(range(-5, 30), 0)
+    table.replace(frame(spark, expected.items(), schema))
+    untouched = {file for file in table.read().inputFiles() if "id_range=2/" not in file}
+    for changes in ({21: 1, 22: 1}, {}, {21: 2}, {22: 3}):
+        batch = frame(spark, changes.items(), schema)
+        assert all("id_range=2/" in file for file in table.read_around(batch).inputFiles())
+        table.upsert(batch)
+        expected |= changes
+        assert_rows(table.read(), list(expected.items()))
+    assert len(set(table.read().inputFiles()) - untouched) == 2
+    assert [Path(path).name for path in table.generations.superseded()] == ["id_range=2"] * 3
+
+
 def test_files_left_by_a_crashed_write_are_not_adopted(lake):
     append(lake, line("e1"))
     root = Path(lake.silver.root.uri)
@@ -114,6 +169,27 @@ def test_a_compacted_table_goes_on_growing_and_being_compacted(lake):
     assert len(lake.silver.read().inputFiles()) == 1
 
 
+def test_reads_stay_two_scans_and_need_none_of_the_superseded_files(lake):
+    for number in range(11):
+        append(lake, line(f"e{number}", order_date=day(number % 2)))
+        if number % 4 == 1:
+            lake.silver.compact()
+    assert lake.silver.read()._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+    for path in (Path(listed.removeprefix("file:")) for listed in list(lake.superseded())):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert len(list(Path(lake.silver.root.uri).rglob("*.parquet"))) == 3
+    assert_rows(lake.silver.read().select("event_id"), [(f"e{number}",) for number in range(11)])
+
+
+def test_files_of_another_program_stay_in_a_compacted_table(spark, lake):
+    append(lake, line("e1"))
+    foreign = silver_rows(frame(spark, [line("e2")]))
+    foreign.write.mode("append").partitionBy("year", "month", "day").parquet(lake.silver.root.uri)
+    lake.silver.compact()
+    assert_rows(lake.silver.read().select("event_id"), [("e1",), ("e2",)])
+    assert len(list(lake.superseded())) == 1
+
+
 def test_folders_without_files_are_no_obstacle(lake):
     assert_rows(compact_silver(lake), [])
     append(lake, line("e1"), line("e2", order_date=day(40)))
@@ -126,8 +202,12 @@ def test_a_stopped_compaction_is_invisible_and_can_be_run_again(lake, monkeypatc
     append(lake, line("e1"))
     append(lake, line("e2"))
 
+    mark = Location.mark
+
     def stop(self):
-        raise KeyboardInterrupt
+        if "_commits" in self.uri:
+            raise KeyboardInterrupt
+        return mark(self)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Location, "mark", stop)
