@@ -8,6 +8,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -18,34 +19,36 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import CALENDAR_FEATURES, with_calendar_features
 from orderlake.ml import features
-from orderlake.ml.features import FEATURES, INDEXES, LABEL, MODEL_INPUTS, NUMERIC_FEATURES, SEED, TEST_SHARE
+from orderlake.ml.features import FEATURES, INDEXES, LABEL, MODEL_INPUTS, SEED, TEST_SHARE
 from orderlake.schema import CATEGORY_COLUMNS
 from orderlake.session import materialize
 from orderlake.sources.location import Location
+from orderlake.sources.serving import ServedFolder
 from orderlake.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
-# A tree needs a bin for every value of a category, and the numbering is part of the model. Values
-# rarer than this many others are treated like unseen ones; their rows still count.
-MAX_CATEGORY_VALUES = 4096
+# A tree needs a bin for every value of a category, and the numbering is part of the model. With more
+# values than this, the statistics of a few nodes would fill a task, so training is refused.
+MAX_CATEGORY_VALUES = 100_000
 DEFAULT_BINS = 32
 
-# Equal lines are kept as up to this many rows that share their weight. As a single row, even the most
-# common line would be missing from a third of the bootstrap samples.
-MAX_EQUAL_ROWS = 16
-WEIGHT = "weight"
-
 # For 100 trees a cached training row takes about 1 KB, and each task shuffles up to 50 MB of node
 # statistics however few rows it has. Even a small set needs several tasks to search the splits.
 ROWS_PER_TASK = 100_000
 MIN_TASKS = 8
 
+_TRAINED_UNTIL = "_trained_until"
+
 
 class NoTrainingRows(ValueError):
     """There is no usable order line to learn from."""
 
 
+class TooManyCategoryValues(ValueError):
+    """A category has more values than MLlib's trees can take."""
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     trees: int = 100
@@ -60,39 +63,32 @@ DEFAULT_FOREST = ForestSettings()
 class TrainingSet:
     """Usable order lines made ready for MLlib, with the steps that do the same for new lines.
 
-    Many lines that agree in features, label and the ``keep`` columns become a few rows with a ``weight``.
-    Prices, quantities and categories repeat, so the number of rows levels off as the lines grow, and
-    the rows are all that MLlib has to cache, resample and pass over again and again.
-
-    Bootstrap samples follow the order of rows, so the rows are dealt and sorted by their content. The
-    model then depends on which lines there are, not on their storage or the size of the cluster, and
-    a partition that is lost with its executor comes back the same.
+    Every line is one of the ``rows``. Bootstrap samples follow their order, so they are dealt and sorted
+    by event id. The model then depends on which lines there are, not on their storage or the size of the
+    cluster, and a partition that is lost with its executor comes back the same.
     """
 
     def __init__(self, lines: DataFrame, name: str = "sales", keep: Sequence[str] = ()):
-        content = (*NUMERIC_FEATURES, *CATEGORY_COLUMNS, LABEL, *keep)
-        counted = materialize(with_calendar_features(lines).groupBy(*content).count())
-        weighted = counted.withColumn("shares", F.least("count", F.lit(MAX_EQUAL_ROWS)).cast("int")).selectExpr(
-            *content, f"explode(array_repeat(count / shares, shares)) AS {WEIGHT}"
+        combinations = lines.groupBy(*CATEGORY_COLUMNS)
+        counted = materialize(
+            combinations.agg(F.count("*").alias("lines"), F.sum(LABEL).alias("total"), F.max("order_date").alias("last"))
         )
-        size, self.count, self.mean_sales = counted.selectExpr(
-            f"sum(least(count, {MAX_EQUAL_ROWS}))", "sum(count)", f"sum(count * double({LABEL})) / sum(count)"
-        ).first()
-        if not size:
+        self.count, total, self.last_day = counted.agg(F.sum("lines"), F.sum("total"), F.max("last")).first()
+        if not self.count:
             raise NoTrainingRows(f"The {name} model has no usable order lines to learn from.")
-        # MLlib also wants more rows than a category has values, even in a fold of these rows.
-        labels = _category_labels(counted, min(MAX_CATEGORY_VALUES, size // 3))
+        self.mean_sales = total / self.count
+        labels = _category_labels(counted, self.count)
         self.bins = max(DEFAULT_BINS, *(len(values) + 1 for values in labels))
         self._encoding = _encoding_steps(labels)
-        tasks = max(MIN_TASKS, math.ceil(size / ROWS_PER_TASK))
-        dealt = weighted.repartition(tasks, *content).sortWithinPartitions(*content)
-        self.rows = PipelineModel(self._encoding).transform(dealt)
+        narrow = lines.select("event_id", *MODEL_INPUTS, LABEL, *keep)
+        tasks = max(MIN_TASKS, math.ceil(self.count / ROWS_PER_TASK))
+        dealt = materialize(narrow.repartition(tasks, "event_id").sortWithinPartitions(*narrow.columns))
+        self.rows = PipelineModel(self._encoding).transform(with_calendar_features(dealt))
 
     def forest(self, settings: ForestSettings) -> RandomForestRegressor:
         """A forest for these rows. Cached node ids spare each pass the walk down every tree."""
         return RandomForestRegressor(
             labelCol=LABEL,
-            weightCol=WEIGHT,
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             seed=settings.seed,
@@ -110,10 +106,16 @@ class TrainingSet:
         return PipelineModel([SQLTransformer(statement=f"SELECT *, {calendar} FROM __THIS__"), *self._encoding, fitted])
 
 
-def _category_labels(counted: DataFrame, most: int) -> list[list[str]]:
-    numbering = features.category_numbering(counted, F.col("count"))
-    kept = numbering.where(f"category_value IS NOT NULL AND category_index < {most}")
-    numbered = sorted(kept.collect(), key=lambda row: row.category_index)
+def _category_labels(counted: DataFrame, lines: int) -> list[list[str]]:
+    """Every value of each category, in the order of its number. The values are counted before they are fetched."""
+    numbering = features.category_numbering(counted, F.col("lines")).where("category_value IS NOT NULL")
+    # One more number stands for null and unseen values, and MLlib wants a row for each number.
+    most = min(MAX_CATEGORY_VALUES, lines - 1)
+    if crowded := numbering.groupBy("column_name").count().where(F.col("count") > most).first():
+        raise TooManyCategoryValues(
+            f"{crowded.column_name} has {crowded['count']} values, but a forest on {lines} lines takes at most {most}."
+        )
+    numbered = sorted(numbering.collect(), key=lambda row: row.category_index)
     return [[row.category_value for row in numbered if row.column_name == column] for column in CATEGORY_COLUMNS]
 
 
@@ -148,12 +150,12 @@ def measure(model: PipelineModel, held_out: DataFrame, training_mean: float | No
 
     Equal lines are predicted once, since walking the trees costs far more than grouping.
     """
-    distinct = held_out.groupBy(*MODEL_INPUTS, LABEL).agg(F.count("*").alias(WEIGHT))
+    distinct = held_out.groupBy(*MODEL_INPUTS, LABEL).agg(F.count("*").alias("lines"))
     rmse, baseline_rmse = (
-        F.sqrt(F.sum(F.pow(guess - F.col(LABEL).cast("double"), 2) * F.col(WEIGHT)) / F.sum(WEIGHT))
+        F.sqrt(F.sum(F.pow(guess - F.col(LABEL).cast("double"), 2) * F.col("lines")) / F.sum("lines"))
         for guess in (F.col("prediction"), F.lit(training_mean))
     )
-    return HeldOutError(*_transform(model, distinct).agg(F.zeroifnull(F.sum(WEIGHT)), rmse, baseline_rmse).first())
+    return HeldOutError(*_transform(model, distinct).agg(F.zeroifnull(F.sum("lines")), rmse, baseline_rmse).first())
 
 
 class HeldOutFit(NamedTuple):
@@ -170,13 +172,37 @@ def fit_with_holdout(lines: DataFrame, settings: ForestSettings = DEFAULT_FOREST
 
 
 class ModelStore:
-    """The saved model. A save that is cut short leaves the one before it in service."""
+    """The saved model. A save that is cut short leaves the one before it in service.
+
+    A copy lies at the fixed path ``<root>/current``. It is made of MLlib's own stages, so ``PipelineModel.load``
+    opens it without this library, and it scores order lines as they are.
+    """
 
     def __init__(self, root: Location):
         self._versions = Versions(root)
+        self._served = ServedFolder(root / "current", root)
+
+    def save(self, model: PipelineModel, trained_until: date | None = None) -> Version:
+        """Save and serve a model, with the last order date that it has learnt from."""
+
+        def write(uri: str) -> None:
+            model.save(uri)
+            if trained_until:
+                (Location(self._versions.root.spark, uri) / _TRAINED_UNTIL).write_note(trained_until.isoformat())
+
+        version = self._versions.commit(write)
+        self.serve()
+        return version
+
+    def serve(self) -> str:
+        """The fixed path of the model in service."""
+        version = self.serving()
+        self._served.update(version.name, self._versions.folder(version).copy_to)
+        return self._served.path.uri
 
-    def save(self, model: PipelineModel) -> Version:
-        return self._versions.commit(model.save)
+    def trained_until(self) -> date | None:
+        note = self._versions.folder(self.serving()) / _TRAINED_UNTIL
+        return date.fromisoformat(note.read_note()) if note.exists() else None
 
     def exists(self) -> bool:
         return bool(self._versions.current())
@@ -205,7 +231,7 @@ def train_and_save(lines: DataFrame, store: ModelStore, settings: ForestSettings
     """Train the sales model on an order-level table, measure it on held-out lines and save it."""
     model, training, held_out = fit_with_holdout(lines, settings)
     error = measure(model, held_out, training.mean_sales)
-    store.save(model)
+    store.save(model, training.last_day)
     log.info("Held-out RMSE is %s, against %s for the training mean", error.rmse, error.baseline_rmse)
     return TrainingReport(
         input_rows=lines.count(),

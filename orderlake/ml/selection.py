@@ -15,17 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.ml.features import LABEL, NUMERIC_FEATURES, SEED, draw, split, usable_lines
-from orderlake.ml.forest import DEFAULT_FOREST, WEIGHT, ForestSettings, ModelStore, NoTrainingRows, TrainingSet, measure
+from orderlake.ml.forest import DEFAULT_FOREST, ForestSettings, ModelStore, NoTrainingRows, TrainingSet, measure
 from orderlake.session import side_by_side
 
 log = logging.getLogger(__name__)
 
 TRIAL_DAYS = 28
 
-_TARGET = {"labelCol": LABEL, "weightCol": WEIGHT}
 _TRIAL_FIGURES = "train_rows bigint, test_rows bigint, baseline_rmse double, rmse double"
 
 
+class NoTrialRows(ValueError):
+    """No order line is new to the saved model, so a contest would favour it."""
+
+
 def tune_forest(
     lines: DataFrame,
     store: ModelStore,
@@ -44,13 +47,13 @@ def tune_forest(
     validator = CrossValidator(
         estimator=forest,
         estimatorParamMaps=[{forest.numTrees: trees, forest.maxDepth: depth} for trees, depth in grid],
-        evaluator=RegressionEvaluator(**_TARGET),
+        evaluator=RegressionEvaluator(labelCol=LABEL),
         numFolds=folds,
         foldCol="fold",
         parallelism=len(grid),
     )
-    tuned = validator.fit(training.rows.select("features", LABEL, WEIGHT, "fold"))
-    store.save(training.complete(tuned.bestModel))
+    tuned = validator.fit(training.rows.select("features", LABEL, "fold"))
+    store.save(training.complete(tuned.bestModel), training.last_day)
     errors = [float(error) for error in tuned.avgMetrics]
     best = errors.index(min(errors))
     rows = [(*setting, training.count, errors[place], place == best) for place, setting in enumerate(grid)]
@@ -97,14 +100,17 @@ def retrain_and_promote(
 
     The candidate learns from all earlier lines. An empty store first gets a model that learns from
     the lines aged ``first_model_age`` days and over. For a model that was already there, the training
-    rows and their baseline are not known and are reported as null; the contest is only fair if it is
-    older than the trial period.
+    rows and their baseline are not known and are reported as null. Both models are tried only on days
+    that neither has learnt from, so without such days ``NoTrialRows`` is raised.
     """
     usable = usable_lines(lines)
     newest = usable.agg(F.max("order_date")).first()[0]
     if newest is None:
         raise NoTrainingRows("There are no usable order lines to train or to try a model on.")
-    trial_lines = usable.where(F.col("order_date") > newest - timedelta(trial_days))
+    seen_until = max(newest - timedelta(trial_days), (store.exists() and store.trained_until()) or date.min)
+    if seen_until >= newest:
+        raise NoTrialRows(f"The saved model has learnt from orders up to {seen_until}, and there are no later ones.")
+    trial_lines = usable.where(F.col("order_date") > seen_until)
 
     def aged(days: int, role: str) -> TrainingSet:
         return TrainingSet(usable.where(F.col("order_date") <= newest - timedelta(days)), role)
@@ -112,7 +118,7 @@ def retrain_and_promote(
     def try_current() -> _Trial:
         training = None if store.exists() else aged(first_model_age, "current")
         if training:
-            store.save(training.fit(training.forest(settings)))
+            store.save(training.fit(training.forest(settings)), training.last_day)
         return _try_out(store.load(), training, trial_lines)
 
     def try_candidate() -> tuple[PipelineModel, _Trial]:
@@ -123,7 +129,7 @@ def retrain_and_promote(
     current, (new_model, candidate) = side_by_side(lines.sparkSession, operator.call, [try_current, try_candidate])
     promoted = candidate.rmse < current.rmse
     if promoted:
-        store.save(new_model)
+        store.save(new_model, newest - timedelta(trial_days))
     log.info("Candidate RMSE is %s against %s; promoted: %s", candidate.rmse, current.rmse, promoted)
     rows = [("current", *current, not promoted), ("candidate", *candidate, promoted)]
     return lines.sparkSession.createDataFrame(rows, f"model_role string, {_TRIAL_FIGURES}, serving boolean")
@@ -136,8 +142,8 @@ def compare_regressors(lines: DataFrame, settings: ForestSettings = DEFAULT_FORE
     numbers = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="numbers")
     estimators = {
         "forest": training.forest(settings),
-        "boosted": GBTRegressor(maxIter=20, maxDepth=5, maxBins=training.bins, seed=settings.seed, **_TARGET),
-        "linear": Pipeline(stages=[numbers, LinearRegression(featuresCol="numbers", **_TARGET)]),
+        "boosted": GBTRegressor(maxIter=20, maxDepth=5, maxBins=training.bins, seed=settings.seed, labelCol=LABEL),
+        "linear": Pipeline(stages=[numbers, LinearRegression(featuresCol="numbers", labelCol=LABEL)]),
     }
     errors = side_by_side(
         lines.sparkSession,

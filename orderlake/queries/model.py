@@ -1,11 +1,16 @@
 """Jobs that prepare, train, question and apply the sales model."""
 
+import sys
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.ml import diagnostics, features, selection
 from orderlake.ml.forest import ModelStore, fit_with_holdout, train_and_save
 from orderlake.ml.scoring import BATCH_PREDICTIONS, save_and_reload, score_table
+from orderlake.plans.rebuild import build_order_table
 from orderlake.queries import common_sql as sql
 from orderlake.queries.dataset import bronze_orders, empty_lake, lake_on, silver_orders
 from orderlake.streaming.runner import wait_for
@@ -110,6 +115,19 @@ def train_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([report], f"{counts}, trees int, rmse double, baseline_rmse double")
 
 
+def gold_to_served_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train from a rebuilt order table, then score it as another job would: from the two served paths alone."""
+    lake, history = empty_lake(spark), silver_orders(spark, data_dir)
+    build_order_table(lake, history)
+    orders_path, store = build_order_table(lake, history).serve(), ModelStore(lake.model)
+    report = train_and_save(spark.read.parquet(orders_path), store)
+    print(orders_path, store.serve(), f"Held-out RMSE: {report.rmse}", sep="\n", file=sys.stderr)
+
+    model = PipelineModel.load(store.serve())
+    scored = model.transform(spark.read.parquet(orders_path).where(features.is_usable()))
+    return scored.select("event_id", "sales", F.lit(model.stages[-1].getNumTrees).alias("trees"), "prediction")
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the forest's prediction for each held-out line, next to the real amount."""
     predictions = diagnostics.holdout_predictions(silver_orders(spark, data_dir))

@@ -7,17 +7,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from orderlake.ml import features
 from orderlake.ml.diagnostics import feature_correlations
 from orderlake.ml.forest import (
-    MAX_EQUAL_ROWS,
-    WEIGHT,
     ForestSettings,
     ModelStore,
     NoTrainingRows,
+    TooManyCategoryValues,
     TrainingSet,
     fit_with_holdout,
     measure,
@@ -25,7 +23,7 @@ from orderlake.ml.forest import (
     train_and_save,
 )
 from orderlake.ml.scoring import PredictionsDiffer, require_equal_predictions, score_table
-from orderlake.ml.selection import backtest_by_month, retrain_and_promote
+from orderlake.ml.selection import NoTrialRows, backtest_by_month, retrain_and_promote
 from orderlake.sources.file_streams import CATCH_UP
 from orderlake.streaming.runner import start_appending, wait_for
 from orderlake.streaming.scoring import LiveModel
@@ -92,12 +90,20 @@ def test_the_model_depends_neither_on_storage_order_nor_on_held_out_labels(spark
     assert_rows(predict(again.model, fitted.held_out), rows_of(predict(fitted.model, fitted.held_out)))
 
 
-def test_equal_lines_are_merged_without_losing_their_weight(spark):
-    prices, sales = [1.0] * 97 + [2.0, 2.0, 4.0], [10.0] * 97 + [30.0, 50.0, 20.0]
-    training = TrainingSet(frame(spark, [line("e", product_price=p, sales=s) for p, s in zip(prices, sales)]))
-    assert (training.rows.count(), training.count, training.mean_sales) == (MAX_EQUAL_ROWS + 3, 100, 10.7)
-    slope = training.fit(LinearRegression(labelCol="sales", weightCol=WEIGHT)).stages[-1].coefficients[0]
-    assert slope == pytest.approx(np.polyfit(prices, sales, 1)[0], rel=1e-4)
+def test_equal_lines_are_each_a_training_row(spark):
+    training = TrainingSet(frame(spark, [line(f"e{n}") for n in range(200)]))
+    assert (training.rows.count(), training.count, training.mean_sales) == (200, 200, 20.0)
+
+
+@pytest.mark.parametrize(("count", "markets"), [(12, 6), (5100, 5000)])
+def test_every_seen_value_gets_a_number_of_its_own(spark, count, markets):
+    training = TrainingSet(frame(spark, [line(f"e{n}", market=f"market {n % markets}") for n in range(count)]))
+    assert_rows(training.rows.select("market_index").distinct(), [(float(index),) for index in range(markets)])
+
+
+def test_more_values_than_mllib_can_take_fail_clearly(spark):
+    with pytest.raises(TooManyCategoryValues, match="market has 4 values"):
+        TrainingSet(frame(spark, [line(f"e{n}", market=f"market {n}") for n in range(4)]))
 
 
 def test_every_tree_learns_a_common_line(spark):
@@ -132,7 +138,8 @@ def test_a_save_that_is_cut_short_leaves_the_earlier_model(folder, fitted, monke
     monkeypatch.setattr(unfinished, "save", save_part)
     with pytest.raises(KeyboardInterrupt):
         store.save(unfinished)
-    assert_rows(predict(ModelStore(folder).load(), fitted.held_out), rows_of(predict(fitted.model, fitted.held_out)))
+    for loaded in (PipelineModel.load((folder / "current").uri), ModelStore(folder).load()):
+        assert_rows(predict(loaded, fitted.held_out), rows_of(predict(fitted.model, fitted.held_out)))
 
 
 def test_batch_scoring_keeps_every_row(spark, lake, fitted):
@@ -174,6 +181,17 @@ def test_only_a_better_candidate_replaces_the_saved_model(spark, folder, serving
     assert (store.serving() != before) == promoted
 
 
+def test_a_saved_model_is_tried_only_on_days_that_it_has_not_seen(spark, folder):
+    store, lines = ModelStore(folder), frame(spark, priced_lines())
+    train_and_save(lines.where(F.col("order_date") <= day(189)), store, SMALL_FOREST)
+    later = lines.where(F.col("order_date") > store.trained_until()).count()
+    assert 30 <= later < 40
+    assert_rows(retrain_and_promote(lines, store, settings=SMALL_FOREST).select("test_rows"), [(later,)] * 2)
+    store.save(formula("0"), trained_until=day(199))
+    with pytest.raises(NoTrialRows):
+        retrain_and_promote(lines, store, settings=SMALL_FOREST)
+
+
 def test_a_constant_variable_has_no_correlation(spark):
     lines = frame(spark, [line("e1"), line("e2", sales=30.0, order_item_quantity=3)])
     found = feature_correlations(lines)
@@ -183,7 +201,7 @@ def test_a_constant_variable_has_no_correlation(spark):
 
 def test_a_model_predicts_a_stream_as_it_does_a_table(lake, fitted):
     land(lake.bronze, priced_lines(20))
-    scored = predict(fitted.model, lake.stream_bronze(CATCH_UP)).select("event_id", "prediction")
+    scored = predict(fitted.model, lake.stream_bronze()).select("event_id", "prediction")
     wait_for([start_appending(scored, lake.root / "scored", lake.checkpoint("scored"), CATCH_UP)])
     expected = predict(fitted.model, lake.read_bronze()).select("event_id", "prediction")
     assert_rows(lake.spark.read.parquet((lake.root / "scored").uri), rows_of(expected))

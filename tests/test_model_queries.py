@@ -1,5 +1,6 @@
 """The full-size forest on the sample tables: exact counts, and accuracy on rows it has not seen."""
 
+import re
 from types import SimpleNamespace
 
 import numpy as np
@@ -150,3 +151,13 @@ def test_error_stream(spark, data_dir, database):
         FROM {SCORED_EVENTS} GROUP BY ALL"""
     assert_matches_sql(result.drop("bias", "rmse"), database, days)
     assert_rows(result.selectExpr("every(abs(bias) <= rmse)", "avg(rmse) < avg(avg_sales) / 2"), [(True, True)])
+
+
+def test_the_served_model_scores_each_usable_line_of_the_served_table_once(spark, data_dir, database, usable, capsys):
+    scored = model.gold_to_served_model(spark, data_dir)
+    assert re.search(r"gold/orders\n.*models/sales/current\nHeld-out RMSE: \d", capsys.readouterr().err)
+    assert scored.dtypes == [("event_id", "string"), ("sales", "float"), ("trees", "int"), ("prediction", "double")]
+    assert_matches_sql(scored.drop("prediction"), database, f"SELECT event_id, sales, 100 AS trees FROM {USABLE}")
+    found = scored.toPandas()
+    assert found.prediction.between(usable.least, usable.greatest).all()
+    assert rms(found.prediction - found.sales) < usable.spread / 2
