@@ -16,7 +16,7 @@ from orderlake.operators.summaries import CUSTOMER_ACTIVITY, GOLD_SUMMARIES, ING
 from orderlake.plans import end_to_end
 from orderlake.plans.backfill import load_exports, merge_into_silver
 from orderlake.plans.order_lines import start_current_lines
-from orderlake.plans.publishing import SKIPPED_FILES, publish_exports, quarantine_faulty_records, republish
+from orderlake.plans.publishing import publish_exports, quarantine_broken_lines, quarantine_faulty_records, republish
 from orderlake.plans.rebuild import build_order_table, rebuild_summary, reconcile
 from orderlake.plans.reporting import REPORTS, run_report
 from orderlake.plans.restatement import restate_daily_sales
@@ -25,16 +25,17 @@ from orderlake.schema import PERSONAL_COLUMNS
 from orderlake.session import build_session
 from orderlake.sources.exports import Exports
 from orderlake.sources.file_streams import Pace
-from orderlake.sources.lake import Lake
+from orderlake.sources.lake import SERVED_TABLES, Lake
 from orderlake.sources.location import Location
 from orderlake.sources.object_store import BUCKET_VARIABLE, configured_root, use_configured_store
 from orderlake.sources.topics import Topic, open_topic
+from orderlake.sources.versions import VersionedTable
 from orderlake.streaming.bronze import start_bronze, start_dead_letters
 from orderlake.streaming.export_watch import start_export_watch
 from orderlake.streaming.gold import start_gold, start_hourly_sales, start_ingestion_lag, start_live_forecast
 from orderlake.streaming.runner import start_all, wait_for
 from orderlake.streaming.scoring import LiveModel
-from orderlake.streaming.silver import start_bounded_silver, start_rejects, start_silver
+from orderlake.streaming.silver import Refinery, start_rejects
 
 SILVER_SUMMARIES = {summary.name: summary for summary in (*GOLD_SUMMARIES, CUSTOMER_ACTIVITY, MARKET_WINDOWS)}
 ALL_SUMMARIES = {**SILVER_SUMMARIES, INGESTION_LAG.name: INGESTION_LAG}
@@ -43,11 +44,13 @@ ARGUMENTS = {
     "exports": {"help": "a CSV file, a folder of them, or a .parquet archive of records"},
     "report": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "table": {"choices": ALL_SUMMARIES},
+    "names": {"nargs": "*", "metavar": "NAME", "help": "gold tables, or 'model' (default: all that are always served)"},
+    "--source": {"choices": ("silver", "bronze"), "default": "silver", "help": "bronze lacks what 'load' has added"},
     "--exports": {"help": "exports to publish first; each file is published once"},
     "--topic": {"help": "kafka://host:port/name or a folder (default: a folder in the lake)"},
     "--topic-option": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "for the Kafka connector"},
     "--interval": {"help": "run until stopped, one batch per interval, such as '1 minute' (default: catch up and end)"},
-    "--files-per-batch": {"type": int, "help": "work off a backlog of files in batches of this size"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog of exports or of silver in batches of this size"},
     "--messages-per-batch": {"type": int, "help": "work off a broker's backlog in batches of this size"},
     "--horizon": {"help": "forget events after this much event time, such as '24 hours' (default: never)"},
     "--without-personal": {"action": "store_true", "help": "store no e-mail, name, password or street"},
@@ -60,6 +63,7 @@ ARGUMENTS = {
 }
 TOPIC = ("--topic", "--topic-option")
 PACE = ("--interval", "--files-per-batch", "--messages-per-batch")
+REFINERY = ("--horizon", "--without-personal")
 MODEL = ("--orders", "--model")
 FOREST = ("--trees", "--max-depth")
 
@@ -69,9 +73,9 @@ JOB_ARGUMENTS = {
     "watch": ("exports", *TOPIC, *PACE),
     "republish": TOPIC,
     "bronze": (*TOPIC, *PACE),
-    "silver": ("--horizon", "--without-personal", *PACE),
+    "silver": (*REFINERY, *PACE),
     "gold": ("--summaries", *PACE),
-    "run": ("--exports", *TOPIC, *PACE),
+    "run": ("--exports", *TOPIC, *REFINERY, *PACE),
     "monitor": (*TOPIC, *PACE),
     "train": (*MODEL, *FOREST),
     "tune": MODEL,
@@ -79,16 +83,17 @@ JOB_ARGUMENTS = {
     "predict": MODEL,
     "score": PACE,
     "forecast": PACE,
-    "load": ("exports",),
-    "merge": (),
+    "load": ("exports", "--without-personal"),
+    "merge": ("--without-personal",),
     "lines": PACE,
     "restate": (),
-    "rebuild": (),
+    "rebuild": ("--source",),
     "compact": (),
     "reconcile": (),
     "superseded": (),
     "recent": ("--days",),
     "report": ("report", *TOPIC),
+    "serve": ("names",),
     "show": ("table",),
 }
 
@@ -102,17 +107,18 @@ class Jobs:
         self.lake = Lake(spark, options.lake)
 
     def check(self) -> None:
-        """Check exports for missing headers and unreadable cells, without publishing them."""
-        with self._exports().reusable_records() as records:
-            files = inspect_files(records)
-            faulty = quarantine_faulty_records(records, files, self.lake).read()
+        """Check exports for missing headers, broken quotes and unreadable cells, without publishing them."""
+        content = self._exports().content()
+        files = inspect_files(content.records)
+        quarantine_broken_lines(content, files, self.lake)
+        faulty = quarantine_faulty_records(content.records, files, self.lake).read()
         self.lake.report("export_headers").replace(files.drop("headers"))
         files.drop("headers").orderBy("accepted").show(truncate=False)
         faulty.selectExpr("file_name", "record_no", "inline(faults)").show(truncate=False)
 
     def publish(self) -> None:
         """Publish every order line of the exports as a new event."""
-        publish_exports(self._exports(), self._topic(), self.lake.report(SKIPPED_FILES))
+        publish_exports(self._exports(), self._topic(), self.lake)
 
     def watch(self) -> None:
         """Publish each export file once, as it arrives."""
@@ -128,9 +134,7 @@ class Jobs:
 
     def silver(self) -> None:
         """Stream bronze into silver."""
-        start = partial(start_bounded_silver, horizon=self.options.horizon) if self.options.horizon else start_silver
-        withhold = PERSONAL_COLUMNS if self.options.without_personal else ()
-        wait_for([start(self.lake, pace=self._pace(), withhold=withhold)])
+        wait_for([self._refinery().start(self.lake, self._pace())])
 
     def gold(self) -> None:
         """Stream silver into the gold summaries."""
@@ -141,11 +145,11 @@ class Jobs:
         topic, pace = self._topic(), self._pace()
         exports = self._exports() if self.options.exports else None
         if pace.interval:
-            wait_for(end_to_end.start_layers(topic, self.lake, pace, exports))
+            wait_for(end_to_end.start_layers(topic, self.lake, pace, exports, self._refinery()))
             return
         if exports:
             self.watch()
-        end_to_end.topic_to_gold(topic, self.lake, pace)
+        end_to_end.topic_to_gold(topic, self.lake, pace, self._refinery())
 
     def monitor(self) -> None:
         """Quarantine dead letters and rejected rows, and keep ingestion lag and hourly sales."""
@@ -153,8 +157,10 @@ class Jobs:
         wait_for(start_all(partial(start, self.lake, self._pace()) for start in streams))
 
     def train(self) -> None:
-        """Train the sales model, report its held-out error and save it."""
-        print(train_and_save(self._orders(), self._model_store(), self._forest()))
+        """Train the sales model, report its held-out error, save it and print its path."""
+        store = self._model_store()
+        print(train_and_save(self._orders(), store, self._forest()))
+        print(store.serve())
 
     def tune(self) -> None:
         """Choose the forest's size and depth by cross-validation, and save the best."""
@@ -179,11 +185,11 @@ class Jobs:
 
     def load(self) -> None:
         """Backfill silver straight from exports; a resent file or a second run adds nothing."""
-        load_exports(self._exports(), self.lake)
+        load_exports(self._exports(), self.lake, self._withheld())
 
     def merge(self) -> None:
         """Add to silver the bronze events that it lacks, without stream state."""
-        merge_into_silver(self.lake.read_bronze(), self.lake)
+        merge_into_silver(self.lake.read_bronze(), self.lake, self._withheld())
 
     def lines(self) -> None:
         """Stream silver into the table of current order lines."""
@@ -194,10 +200,11 @@ class Jobs:
         restate_daily_sales(self.lake.read_bronze(), self.lake).show()
 
     def rebuild(self) -> None:
-        """Rebuild the gold summaries and the order-level table from bronze in one batch."""
+        """Rebuild the gold summaries and the order-level table in one batch, and print their paths."""
+        events = self.lake.silver.read() if self.options.source == "silver" else None
         for summary in GOLD_SUMMARIES:
-            rebuild_summary(summary, self.lake)
-        build_order_table(self.lake)
+            print(rebuild_summary(summary, self.lake, events).serve())
+        print(build_order_table(self.lake, events).serve())
 
     def compact(self) -> None:
         """Rewrite silver's small files into few."""
@@ -208,7 +215,7 @@ class Jobs:
         reconcile(self.lake).show()
 
     def superseded(self) -> None:
-        """Print the paths of old table and model versions, which can go once their readers are done."""
+        """Print the paths of old versions and compacted-away files, which can go once their readers are done."""
         for path in self.lake.superseded():
             print(path)
 
@@ -222,10 +229,28 @@ class Jobs:
         """Store a report in the lake and print its first rows."""
         run_report(self.options.report, self.lake, self._topic()).read().show(truncate=False)
 
+    def serve(self) -> None:
+        """Print the fixed paths at which any Parquet reader finds gold tables, and MLlib the model."""
+        stores = {name: self._served(name) for name in self.options.names or (*SERVED_TABLES, "model")}
+        for name, store in stores.items():
+            if name in self.options.names or store.exists():
+                print(store.serve())
+
     def show(self) -> None:
         """Print the first rows of a gold table's latest snapshot."""
         self.lake.read_summary(ALL_SUMMARIES[self.options.table]).show(truncate=False)
 
+    def _served(self, name: str) -> ModelStore | VersionedTable:
+        if name == "model":
+            return ModelStore(self.lake.model)
+        return self.lake.summary(ALL_SUMMARIES[name]) if name in ALL_SUMMARIES else self.lake.gold(name)
+
+    def _withheld(self) -> Sequence[str]:
+        return PERSONAL_COLUMNS if self.options.without_personal else ()
+
+    def _refinery(self) -> Refinery:
+        return Refinery(self._withheld(), self.options.horizon)
+
     def _exports(self) -> Exports:
         return Exports(Location(self.spark, self.options.exports))
 

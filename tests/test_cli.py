@@ -1,10 +1,11 @@
 import pytest
+from pyspark.ml import PipelineModel
 
 from orderlake.cli import JOB_ARGUMENTS, build_parser, main
 from orderlake.ml.scoring import BATCH_PREDICTIONS
 from orderlake.operators.summaries import SALES_SUMMARY
-from orderlake.plans.order_lines import current_lines_table
 from orderlake.queries.gold import stored_figures
+from orderlake.schema import PERSONAL_COLUMNS
 from orderlake.streaming.scoring import LiveModel
 from tests.builders import SUNDAY, export_file, write_csv
 from tests.comparison import assert_rows
@@ -48,15 +49,33 @@ def test_running_again_and_upkeep_change_no_figure(run, lake, exports):
     run("rebuild")
     assert "240.0" in run("reconcile") and "240.0" in run("recent", "--days", "1")
     assert lake.read_bronze().count() == 25
-    assert "gold/sales_summary/version=0000000001" in run("superseded")
+    assert "sales_summary/_version-0000000001" in run("superseded")
     run("lines")
-    assert_rows(current_lines_table(lake).read().select("outcome"), [("inserted",)] * 12)
+    assert_rows(lake.order_lines.read().select("outcome"), [("inserted",)] * 12)
 
 
 def test_loaded_exports_feed_the_restated_summary(run, lake, exports):
     for job in (["load", exports], ["load", exports], ["publish", exports], ["bronze"]):
         run(*job)
     assert "|2024-01-07|12|240.0|480.0|10.0|" in run("restate").replace(" ", "")
+    assert "480.0" in run("show", "sales_summary")
+
+
+def test_no_job_stores_personal_fields_when_told_not_to(spark, run, lake, exports):
+    run("run", "--exports", exports, "--without-personal", "--horizon", "24 hours")
+    run("load", exports, "--without-personal")
+    stored = spark.read.option("mergeSchema", True).parquet(lake.silver.root.uri)
+    assert stored.count() == 24 and set(stored.columns).isdisjoint(PERSONAL_COLUMNS)
+    assert lake.checkpoint("bounded_silver").exists()
+
+
+def test_rebuilt_gold_holds_a_backfill_once_and_is_served_with_its_model(spark, run, lake, exports):
+    for job in (["load", exports], ["rebuild"], ["rebuild"]):
+        run(*job)
+    assert "input_rows=12" in run("train", "--trees", "3", "--orders", f"{lake.root.uri}/gold/orders")
+    *tables, model = run("serve").split()
+    assert [spark.read.parquet(path).count() for path in tables] == [1, 1, 1, 12]
+    assert PipelineModel.load(model).stages[-1].getNumTrees == 3
 
 
 def test_the_lake_defaults_to_the_configured_bucket(monkeypatch):
