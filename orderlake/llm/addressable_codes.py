@@ -87,7 +87,8 @@ def access(levels: list[Level], places: np.ndarray) -> np.ndarray:
         pending, (block, within) = pending[goes_on], np.divmod(places[goes_on], RANK_BLOCK_BITS)
         words = np.frombuffer(level.continues, "<u8").reshape(-1, _BLOCK_WORDS)[block]
         ignored = np.clip(64 * np.arange(1, _BLOCK_WORDS + 1) - within[:, None], 0, 64).astype(np.uint64)
-        places = np.frombuffer(level.ranks, "<u4")[block] + np.bitwise_count(words << ignored).sum(axis=1, dtype=np.int64)
+        ones_before = np.bitwise_count(words << ignored).sum(axis=1, dtype=np.int64)
+        places = np.frombuffer(level.ranks, "<u4")[block] + ones_before
     return values
 
 

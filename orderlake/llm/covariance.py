@@ -104,7 +104,8 @@ def _starts(summary: DataFrame, size: int) -> DataFrame:
             F.lit(number).alias("start"), F.array(*centres).alias("centre"), F.array(*cells).alias("precision")
         )
 
-    quartiles, means, squares = ([F.col(f"{kind}_{i}") for i in range(size)] for kind in ("quartiles", "mean", "square"))
+    kinds = ("quartiles", "mean", "square")
+    quartiles, means, squares = ([F.col(f"{kind}_{i}") for i in range(size)] for kind in kinds)
     robust = start(0, [q[1] for q in quartiles], [((q[2] - q[0]) / 1.349) ** 2 for q in quartiles])
     classic = start(1, means, [square - mean**2 for mean, square in zip(means, squares)])
     return summary.select("group", F.inline(F.array(robust, classic)))
@@ -142,7 +143,7 @@ def robust_estimates(
     summed = F.array(*(F.sum(F.col("moments")[i]) for i in range((dimensions + 1) * (dimensions + 2) // 2)))
     estimates = _starts(summary, dimensions).withColumn("log_det", F.lit(float("inf")))
     for _ in range(max_steps):
-        both = estimates.groupBy("group").agg(F.collect_list(F.struct("start", "centre", "precision")).alias("estimates"))
+        both = estimates.groupBy("group").agg(F.expr("collect_list(struct(start, centre, precision)) AS estimates"))
         before = estimates.select("group", "start", F.col("log_det").alias("before"))
         estimates = stored(
             chunks.join(broadcast_if_few(both, n_groups), "group")

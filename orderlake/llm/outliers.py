@@ -66,7 +66,8 @@ def _yardsticks(eligible: DataFrame, rules: Rules) -> DataFrame:
 def _squared_distance(coordinates: list[Column]) -> Column:
     size = len(coordinates)
     offsets = [value - F.col("centre")[i] for i, value in enumerate(coordinates)]
-    return sum(offsets[i] * sum(offsets[j] * F.col("precision")[i * size + j] for j in range(size)) for i in range(size))
+    precision = F.col("precision")
+    return sum(offsets[i] * sum(offsets[j] * precision[i * size + j] for j in range(size)) for i in range(size))
 
 
 def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:

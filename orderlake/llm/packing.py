@@ -23,7 +23,7 @@ class Batching:
 
     def __post_init__(self):
         if not 1 <= self.max_length <= self.token_budget or self.buckets < 1:
-            raise ValueError("There must be a bucket, and the token budget must hold a sequence of the greatest length.")
+            raise ValueError("There must be a bucket, and the token budget must hold the longest sequence.")
 
 
 def optimal_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:

@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% takes from each document, with sources weighed 3, 1, 2 and repeated at most twice."""
+    """The words that a mix of 150% takes from each document, with sources weighed 3, 1, 2 and used at most twice."""
     sized = stored(_spread_documents(spark, data_dir).select("doc_id", "source", word_count().alias("size")))
     allocated = allocate_copies(sized, size=F.col("size"))
     return allocated.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -64,10 +64,11 @@ def _tiles(keyed: DataFrame, tile_size: int) -> DataFrame:
     """
     sizes = keyed.groupBy("key").agg(F.count("fingerprint").alias("size")).filter(F.col("size") > 1)
     n_chunks = F.ceil(F.col("size") / tile_size)
+    chunk = F.struct("key", F.pmod(F.xxhash64("fingerprint"), "n_chunks").alias("part"))
     chunks = stored(
         keyed.join(sizes, "key")
         .select("key", n_chunks.alias("n_chunks"), "fingerprint")
-        .groupBy(F.struct("key", F.pmod(F.xxhash64("fingerprint"), "n_chunks").alias("part")).alias("chunk"), "n_chunks")
+        .groupBy(chunk.alias("chunk"), "n_chunks")
         .agg(F.collect_list("fingerprint").alias("left"))
     )
     crowded = chunks.filter(F.col("n_chunks") > 1)

@@ -112,10 +112,9 @@ class TokenStore:
             for segment, levels in _opened(batches):
                 bounds = bounds_of(segment["lengths"])
                 ids = lists(addressable_codes.decode(levels, segment["n_tokens"]).astype(np.int32), bounds)
-                yield pa.record_batch(
-                    [pa.array(segment["doc_ids"], pa.int64()), segment["start"] + bounds[:-1], np.diff(bounds), derive(ids)],
-                    ["doc_id", "start", "n_tokens", column.split()[0]],
-                )
+                doc_ids, starts = pa.array(segment["doc_ids"], pa.int64()), segment["start"] + bounds[:-1]
+                names = ["doc_id", "start", "n_tokens", column.split()[0]]
+                yield pa.record_batch([doc_ids, starts, np.diff(bounds), derive(ids)], names)
 
         return self.segments().mapInArrow(read, f"doc_id long, start long, n_tokens long, {column}")
 

@@ -102,8 +102,8 @@ class TextEncoder:
 
     def _encode_new(self, pieces: pa.Array) -> pa.ListArray:
         is_plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD)) & self._splits_at_words
-        ids = pa.concat_arrays([self._encode_any(pieces.filter(~is_plain)), self._encode_plain(pieces.filter(is_plain))])
-        return ids.take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
+        ids = [self._encode_any(pieces.filter(~is_plain)), self._encode_plain(pieces.filter(is_plain))]
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each piece. The first pieces that a task meets, and so the most common, are remembered."""

@@ -98,8 +98,9 @@ def _fit_voters(docs: DataFrame, labelled: DataFrame | None, voters: Voters) ->
 
 def _fit_weights(sample: DataFrame, features: _Features, prevalence: float, plan: Supervision) -> dict[str, np.ndarray]:
     """Ridge logistic regression on probabilities as labels."""
+    has = per_text(features.of, "array<int>").alias("has")
     table = (
-        sample.select("doc_id", F.xxhash64("text").alias("tie"), "label", per_text(features.of, "array<int>").alias("has"))
+        sample.select("doc_id", F.xxhash64("text").alias("tie"), "label", has)
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("tie", "ascending")])
     )

@@ -67,7 +67,8 @@ class Voters:
         votes = np.zeros((matches.words.n_texts, len(self.lexicons)), bool)
         for column, (own_terms, min_words) in enumerate(self.lexicons.values()):
             is_own = np.append(pc.is_in(pa.array(terms, pa.string()), pa.array(own_terms, pa.string())), False)
-            votes[:, column] = matches.words.total(is_own[matches.numbers].any(axis=1)[matches.words.codes]) >= min_words
+            matching = is_own[matches.numbers].any(axis=1)
+            votes[:, column] = matches.words.total(matching[matches.words.codes]) >= min_words
         return votes
 
     def _pattern_votes(self, texts: pa.Array) -> np.ndarray:

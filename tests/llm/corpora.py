@@ -16,9 +16,9 @@ ODD_TEXTS = [
     " \t\n\r\v\f",
     "one",
     "Two WORDS",
-    "no break space\u0085here and \x1c there",
+    "no\N{NO-BREAK SPACE}break\N{EM SPACE}space\u0085here and \x1c there",
     "ÄÖÜ İstanbul 日本語 🙂🙂 \x00 zero\x00bytes",
-    "a\n\nb\n\n\n c  d   \n \n\n　e\n\n",
+    "a\n\nb\n\n\n c  d   \n\N{NO-BREAK SPACE}\n\n\N{IDEOGRAPHIC SPACE}e\n\n",
     "it's <|endoftext|> over\n\n<|endoftext|>  <|endoftext|>",
     "line\nline\n \n \nline\r\n#*$%&|<> line",
     "x " * 400,

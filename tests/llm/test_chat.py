@@ -22,7 +22,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     for conv_id, turns in chats.items():
         ids[turns].append(conv_id)
     prefixes = {turns[:count] for turns in ids for count in range(len(turns))}
-    return [(min(same), 0, len(turns), len(same), rendered(turns)) for turns, same in ids.items() if turns not in prefixes]
+    return [(min(ids[turns]), 0, len(turns), len(ids[turns]), rendered(turns)) for turns in ids.keys() - prefixes]
 
 
 def test_only_maximal_conversations_stay(spark):

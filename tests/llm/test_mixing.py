@@ -44,7 +44,7 @@ def test_the_query_meets_its_targets_without_python(spark, data_dir):
 
 def test_the_draw_prefers_long_documents_and_ignores_partitioning(spark):
     choose = random.Random(8)
-    sources = ["hot"] * 30 + [None, "", "Z", "a", "é", "￿", "🙂"]
+    sources = ["hot"] * 30 + [None, "", "Z", "a", "é", "\uffff", "🙂"]
     rows = [(i, choose.choice(sources), choose.choice([10, 1000])) for i in range(4000)] + [(-1, "mute", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, words long")
     first, second = (allocate_copies(frame, size=F.col("words")).collect() for frame in (docs, docs.repartition(3)))

@@ -61,4 +61,5 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_count(spark):
 
 
 def test_an_empty_index_finds_nothing(spark):
-    assert build_index(spark.createDataFrame([], SCHEMA)).search(spark.createDataFrame([(1, [1.0, 2.0])], SCHEMA)).isEmpty()
+    index = build_index(spark.createDataFrame([], SCHEMA))
+    assert index.search(spark.createDataFrame([(1, [1.0, 2.0])], SCHEMA)).isEmpty()

@@ -50,9 +50,10 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     def table(seed: int) -> str:
         return prose(seed, 100).replace(" ", " | ")
 
-    rows = [(i, prose(i, 60 + i), "en", None) for i in range(120)] + [(i, table(i), "en", "tables") for i in range(200, 320)]
+    rows = [(i, prose(i, 60 + i), "en", None) for i in range(120)]
+    rows += [(i, table(i), "en", "tables") for i in range(200, 320)]
     rows += [(500, table(500), "en", None), (501, prose(501, 100), "en", "tables")]
-    assert sorted(row.doc_id for row in apply_quality_rules(documents(spark, rows)).collect() if not row.kept) == [500, 501]
+    assert_rows(apply_quality_rules(documents(spark, rows)).where("NOT kept").select("doc_id"), [(500,), (501,)])
 
 
 def test_the_query_counts_exactly_and_tells_junk_from_prose(spark, data_dir):
@@ -60,7 +61,8 @@ def test_the_query_counts_exactly_and_tells_junk_from_prose(spark, data_dir):
     expected = [plain_counts(*row) for row in read_rows(data_dir, "documents", "doc_id", "text")]
     assert_rows([tuple(row[: len(BASE)]) for row in result], expected)
     quality = dict(read_rows(data_dir, "labels", "doc_id", "quality"))
-    bad, good = ([row.kept for row in result if quality.get(row.doc_id) == label and not row.base_failed] for label in (0, 1))
+    judged = [row for row in result if not row.base_failed]
+    bad, good = ([row.kept for row in judged if quality.get(row.doc_id) == label] for label in (0, 1))
     assert np.mean(good) > 0.99 and np.mean(bad) < 0.1
 
 

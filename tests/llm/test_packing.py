@@ -56,7 +56,8 @@ def test_every_token_is_placed_once(spark):
 def test_filled_batches_hold_the_documents(spark):
     tokens = documents(spark, list(enumerate(ODD_TEXTS))).select("doc_id", TextEncoder().token_ids().alias("token_ids"))
     plan = plan_batches(tokens.withColumn("n_tokens", F.size("token_ids")), SMALL)
-    matrices, rebuilt = {row.batch_id: row.input_ids for row in fill_batches(plan, tokens, -1).collect()}, defaultdict(list)
+    matrices = {row.batch_id: row.input_ids for row in fill_batches(plan, tokens, -1).collect()}
+    rebuilt = defaultdict(list)
     for row in sorted(plan.collect()):
         sequence = matrices[row.batch_id][row.slot]
         assert sequence[row.n_tokens :] == [-1] * (row.padded_length - row.n_tokens)

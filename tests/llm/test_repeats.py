@@ -60,7 +60,7 @@ def test_every_window_gets_one_anchor_that_depends_on_its_bytes_alone(texts):
     stretches = anchored_stretches(np.frombuffer(data, np.uint8), bounds, 16)
     starts = ranges(stretches.starts, stretches.windows).tolist()
     assert starts == [at for start, end in itertools.pairwise(bounds) for at in range(start, end - 15)]
-    pairs = {(data[at : at + 16], anchor) for at, anchor in zip(starts, np.repeat(stretches.anchors, stretches.windows))}
+    pairs = set(zip((data[at : at + 16] for at in starts), np.repeat(stretches.anchors, stretches.windows)))
     assert len(pairs) == len({window for window, _ in pairs})
 
 
@@ -68,7 +68,7 @@ def test_every_window_gets_one_anchor_that_depends_on_its_bytes_alone(texts):
 def test_repeats_equal_brute_force_however_the_work_is_cut(spark, shape):
     choose, passages = random.Random(1), [prose(seed, 30) + " é日🙂" for seed in range(8)]
     patchwork = [
-        (1000 + choose.randrange(5000), "".join(text[choose.randrange(120) :] for text in choose.choices(passages, k=3)))
+        (choose.randint(1000, 6000), "".join(text[choose.randrange(120) :] for text in choose.choices(passages, k=3)))
         for _ in range(150)
     ]
     rows = [*odd_rows(), *patchwork, (200, "y" * 49), (201, "y" * 50), (202, "x " * 5000), (203, prose(100, 9000))]

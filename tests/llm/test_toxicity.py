@@ -58,7 +58,8 @@ def test_the_classifier_learns_a_word_that_no_voter_knows(spark):
 
 
 def test_without_documents_every_score_is_the_prior(spark):
-    model = fit_toxicity_model(documents(spark, []), spark.createDataFrame([(1, 1), (2, None)], "doc_id long, label int"))
+    labels = spark.createDataFrame([(1, 1), (2, None)], "doc_id long, label int")
+    model = fit_toxicity_model(documents(spark, []), labels)
     assert model.score(documents(spark, [(1, None)])).first().score == pytest.approx(0.1)
     assert model.score(documents(spark, [])).isEmpty()
 
