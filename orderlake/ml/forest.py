@@ -69,10 +69,8 @@ class TrainingSet:
     """
 
     def __init__(self, lines: DataFrame, name: str = "sales", keep: Sequence[str] = ()):
-        combinations = lines.groupBy(*CATEGORY_COLUMNS)
-        counted = materialize(
-            combinations.agg(F.count("*").alias("lines"), F.sum(LABEL).alias("total"), F.max("order_date").alias("last"))
-        )
+        figures = (F.count("*").alias("lines"), F.sum(LABEL).alias("total"), F.max("order_date").alias("last"))
+        counted = materialize(lines.groupBy(*CATEGORY_COLUMNS).agg(*figures))
         self.count, total, self.last_day = counted.agg(F.sum("lines"), F.sum("total"), F.max("last")).first()
         if not self.count:
             raise NoTrainingRows(f"The {name} model has no usable order lines to learn from.")

@@ -99,7 +99,8 @@ _STOPPED, _BACKFILL_FROM, _BACKFILL_UNTIL, _CAUGHT_UP = (datetime(2025, 4, day,
 
 def silver_resume_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return silver after its stream has stopped, resumed behind a backfill, and started again without a checkpoint."""
-    lake, bronze, ingested = _lake_with_history(spark, data_dir), bronze_orders(spark, data_dir), F.col("ingestion_time")
+    lake = _lake_with_history(spark, data_dir)
+    bronze, ingested = bronze_orders(spark, data_dir), F.col("ingestion_time")
 
     def stream(arrivals: DataFrame, into: Lake) -> None:
         arrivals.write.mode("append").parquet(into.bronze.uri)

@@ -29,7 +29,7 @@ _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 class CsvContent(NamedTuple):
-    """``records`` has ``file_name``, ``record_no`` and ``record_bytes``; ``headers`` is a cheap part with all numbered 0.
+    """``records`` has ``file_name``, ``record_no`` and ``record_bytes``; ``headers`` is a cheap way to number 0.
 
     ``broken`` has the lines of what is no record, numbered by ``line_no`` within their file, with their ``line_bytes``
     and a ``fault``: an ``unclosed_quote`` that runs to the end of the file, or a ``stray_quote`` that swallowed lines.

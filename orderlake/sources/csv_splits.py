@@ -21,6 +21,8 @@ SUMMARY_SCHEMA = (
 WHOLE_SCHEMA = "file_name string, record_no bigint, line binary"
 PIECE_SCHEMA = f"{WHOLE_SCHEMA}, line_no bigint, ends_quoted boolean"
 
+_STATE_AT_START = ("begins_quoted", "lines_before", "records_before")
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -63,7 +65,7 @@ def _numbered(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for split in _by_split(batches):
         state = None
         for part in split:
-            quoted, lines, records = state or (part[name][0].as_py() for name in ("begins_quoted", "lines_before", "records_before"))
+            quoted, lines, records = state or (part[name][0].as_py() for name in _STATE_AT_START)
             states = _quoting(part, quoted)
             record_no = records + np.cumsum(~states[:-1]) - 1
             numbered = {

@@ -83,7 +83,8 @@ class DatedTable(AppendTable):
         """The files that make up the table now: ``path``, ``length``, folder and ``generation``. None is opened."""
         compaction = self._last_compaction()
         appended = self._listing([self.root], **files_after(compaction.batch_id if compaction else 0))
-        return appended.union(self._listing([self._compacted.root / name for name in self._compacted.folders(compaction)]))
+        compacted = [self._compacted.root / folder for folder in self._compacted.folders(compaction)]
+        return appended.union(self._listing(compacted))
 
     def has_files(self) -> bool:
         return super().has_files() or bool(self._last_compaction())
@@ -92,7 +93,8 @@ class DatedTable(AppendTable):
         """The greatest date that has a folder, found from folder names alone."""
         compacted = (partition_of(folder).split("/") for folder in self._compacted.folders(self._last_compaction()))
         values = ([level.partition("=")[2] for level in levels] for levels in compacted)
-        found = [_greatest_folder(self.root, DATE_FOLDERS), *(tuple(map(int, day)) for day in values if day[0].isdigit())]
+        found = [tuple(map(int, day)) for day in values if _NULL_FOLDER not in day]
+        found.append(_greatest_folder(self.root, DATE_FOLDERS))
         return max((date(*numbers) for numbers in found if numbers), default=None)
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -113,7 +115,8 @@ class DatedTable(AppendTable):
             .agg(F.sum("length").alias("length"))
         )
         grown = parts.where(F.isnull(GENERATION)).select("day_folder")
-        parts = parts.where(F.isnull(GENERATION) | (F.col("length") < target_bytes / 2)).join(grown, "day_folder", "semi")
+        is_rewritten = F.isnull(GENERATION) | (F.col("length") < target_bytes / 2)
+        parts = parts.where(is_rewritten).join(grown, "day_folder", "left_semi")
         folded_in = F.collect_list(F.when(F.isnotnull(GENERATION), _folder_name(GENERATION, *DATE_FOLDERS)))
         total_bytes, replaced = parts.agg(F.sum("length"), folded_in).first()
         if not total_bytes:
@@ -169,7 +172,7 @@ def _day_folder(day: date | None) -> str:
 
 
 def _folder_name(*levels: str) -> Column:
-    parts = (F.concat(F.lit(f"{level}="), F.coalesce(F.col(level).cast("string"), F.lit(_NULL_FOLDER))) for level in levels)
+    parts = (F.expr(f"concat('{level}=', coalesce(string({level}), '{_NULL_FOLDER}'))") for level in levels)
     return F.concat_ws("/", *parts)
 
 

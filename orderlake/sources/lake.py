@@ -52,8 +52,8 @@ class Lake:
 
     def gold(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
         """A gold table. Plain readers find it at ``gold/<name>``: the ``SERVED_TABLES`` always, others once served."""
-        gold = self.root / "gold"
-        return VersionedTable(gold / "_versions" / name, key, served_at=gold / name, always_served=name in SERVED_TABLES)
+        versions, served = self.root / "gold/_versions" / name, self.root / "gold" / name
+        return VersionedTable(versions, key, served_at=served, always_served=name in SERVED_TABLES)
 
     def summary(self, summary: Summary) -> VersionedTable:
         return self.gold(summary.name, summary.key)
