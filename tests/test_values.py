@@ -30,7 +30,7 @@ MEANINGS = {
 UNREADABLE = {
     "int": ["2.5", "3000000000", "two", " 3", "3\n", "1e3", "0x10", "٣", "", "NaN"],
     "bigint": ["9223372036854775808", "1,001"],
-    "float": ["12,50", "NaN", "Infinity", "inf", "12E2", "1.0E7", "9" * 40, "1f", "1d", " 1", "0x1p3", "-", "."],
+    "float": [*"12,50 NaN Infinity inf 1e39 12E2 1.0E7 1f 1d 0x1p3 - .".split(), " 1", "9" * 40],
     "date": ["2/30/2025 1:00", "31/1/2018", "2025", "2025-1-5", "1/1/25", "2018-01-31T00:00:00", "pending", ""],
     "timestamp": ["2025-04-15", "2025-04-15 10:00:00", "2025-04-15T25:00:00", "2025-04-15T10:00:00 UTC", "unset"],
 }
