@@ -21,7 +21,7 @@ class Stretches(NamedTuple):
     windows: np.ndarray
     anchors: np.ndarray
 
-    def take(self, which: np.ndarray) -> "Stretches":
+    def take(self, which: np.ndarray | slice) -> "Stretches":
         return Stretches(*(column[which] for column in self))
 
 

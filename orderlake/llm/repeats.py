@@ -36,13 +36,17 @@ HOT_ANCHOR = 10_000
 _LAST_ID = 2**63 - 1
 _ROW_BYTES = 64
 _SORTED_SUFFIXES = 50_000
+_EXCERPT_BYTES_AT_ONCE = 32 * 1024 * 1024
+_NO_SOURCE = -1
 _REPORTS = "shard int, sender int, anchors array<int>, counts array<int>"
 _ANSWERS = "receiver int, shard int, anchors array<int>, hot array<boolean>"
+# Runs of windows that match an earlier document or, where a source is given, do so wherever the run there does.
+_RUNS = "run_starts array<int>, run_windows array<int>, run_sources array<int>"
 _EXCERPTS = (
     "shard int, sender int, bytes binary, sizes array<short>, lanes array<byte>, doc_ids array<long>, "
-    "starts array<int>, copy_starts array<int>, copy_sizes array<int>"
+    f"starts array<int>, {_RUNS}"
 )
-_MATCHES = "receiver int, starts array<int>, sizes array<int>"
+_MATCHES = f"receiver int, {_RUNS}"
 _CUT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -72,6 +76,23 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[gaps[:-1]], ends[gaps[1:]]
 
 
+def _runs(starts: np.ndarray, windows: np.ndarray, sources: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    columns = {"run_starts": starts, "run_windows": windows, "run_sources": sources}
+    return {name: lists(values.astype(np.int32), bounds) for name, values in columns.items()}
+
+
+def _matched_windows(matches: pa.Table, size: int) -> np.ndarray:
+    """For each position of a block, whether the window there matches an earlier document."""
+    starts, windows, sources = (flat_values(matches[f"run_{name}"]) for name in ("starts", "windows", "sources"))
+    certain = sources == _NO_SOURCE
+    edges = np.column_stack(_merged(starts[certain], (starts + windows)[certain])).ravel()
+    matched = np.repeat(np.arange(len(edges) + 1) % 2 == 1, np.diff(edges, prepend=0, append=size))
+    starts, windows, sources = starts[~certain], windows[~certain], sources[~certain]
+    for part in portions(windows, 1 << 20):
+        matched[ranges(starts[part], windows[part])] = matched[ranges(sources[part], windows[part])]
+    return matched
+
+
 def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     parts = [data[ranges(starts[part], sizes[part])] for part in portions(sizes, 1 << 17)]
     return binaries(np.concatenate([data[:0], *parts]), bounds_of(sizes))
@@ -156,24 +177,31 @@ class _Search:
         return both.take(np.argsort(both.starts, kind="stable"))
 
     def send_excerpts(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        """Block to shards: the bytes of its candidates.
+        """Block to shards: the bytes of its candidates."""
+        block = _open_block(rows)
+        candidates = self._candidates(block, answers)
+        parts = list(portions(candidates.windows + self.min_length, _EXCERPT_BYTES_AT_ONCE)) or [slice(0)]
+        return pa.concat_tables(self._packets(block, candidates.take(part)) for part in parts)
+
+    def _packets(self, block: _Block, candidates: Stretches) -> pa.Table:
+        """Each distinct excerpt is sent once, so a passage that stands everywhere cannot flood its shard.
 
-        An excerpt that an earlier document of the same block holds is a match already. Only its place is sent, with
-        the block's first packet, so a passage that stands everywhere reaches its shard once per block.
+        Its copies in later documents are matches already, and those in its own document will share its fate. Only
+        their places travel, with the first packet, and come back as they are.
         """
-        block = _open_block(rows)
-        starts, windows, anchors = self._candidates(block, answers)
+        starts, windows, anchors = candidates
         sizes, addresses = windows + self.min_length - 1, self._address(anchors)
         doc_ids = block.rows["doc_id"].to_numpy()[np.searchsorted(block.bounds, starts, side="right") - 1]
         excerpts = _excerpts(block.data, starts, sizes)
-        is_copy = _is_later_copy(excerpts, doc_ids)
-        copy_starts, copy_ends = _merged(starts[is_copy], (starts + sizes)[is_copy])
+        kinds = excerpts.dictionary_encode().indices.to_numpy()
+        sent = np.flatnonzero(np.diff(np.maximum.accumulate(kinds), prepend=-1))
+        copies = np.flatnonzero(sent[kinds] != np.arange(len(kinds)))
+        originals = sent[kinds[copies]]
+        sources = np.where(doc_ids[copies] > doc_ids[originals], _NO_SOURCE, starts[originals])
 
-        sender = rows["block"][0]
-        sent = np.flatnonzero(~is_copy)
+        sender = block.rows["block"][0]
         sent = sent[np.argsort(((addresses[sent] >> 32) - sender.as_py()) % self.shards, kind="stable")]
         bounds = run_bounds(addresses[sent] >> 32)
-        in_first_packet = np.minimum(np.arange(len(bounds)), 1) * len(copy_starts)
         data, offsets = flat_bytes(excerpts.take(sent))
         return pa.table(
             {
@@ -184,13 +212,12 @@ class _Search:
                 "lanes": lists(addresses[sent].astype(np.int8), bounds),
                 "doc_ids": lists(doc_ids[sent], bounds),
                 "starts": lists(starts[sent].astype(np.int32), bounds),
-                "copy_starts": lists(copy_starts.astype(np.int32), in_first_packet),
-                "copy_sizes": lists((copy_ends - copy_starts).astype(np.int32), in_first_packet),
+                **_runs(starts[copies], windows[copies], sources, np.minimum(np.arange(len(bounds)), 1) * len(copies)),
             }
         )
 
     def find_matches(self, packets: pa.Table) -> pa.Table:
-        """Shard to blocks: the spans that an earlier document holds.
+        """Shard to blocks: the windows that an earlier document holds.
 
         A shard is sorted a few lanes at a time. Lanes are further bits of the anchor, so no match crosses them. Of
         equal excerpts only those of the first document are sorted, since the others match it from end to end.
@@ -201,11 +228,8 @@ class _Search:
         offsets, suffixes = bounds_of(sizes), sizes - self.min_length + 1
         lanes = flat_values(packets["lanes"]).view(np.uint8).astype(np.int64)
 
-        copies = _repeated(packets, "sender", "copy_starts") << 32 | flat_values(packets["copy_starts"])
-        spans = [(copies, copies + flat_values(packets["copy_sizes"]))]
         is_copy = _is_later_copy(binaries(data, offsets), doc_ids)
-        spans.append((places[is_copy], (places + sizes)[is_copy]))
-        firsts = np.flatnonzero(~is_copy)
+        runs, firsts = [(places[is_copy], (places + suffixes)[is_copy])], np.flatnonzero(~is_copy)
         for part in portions(np.bincount(lanes[firsts], suffixes[firsts]), _SORTED_SUFFIXES):
             chosen = firsts[(lanes[firsts] >= part.start) & (lanes[firsts] < part.stop)]
             if len(chosen):
@@ -214,23 +238,20 @@ class _Search:
                     data, offsets[owners] + skips, sizes[owners] - skips, doc_ids[owners], self.min_length
                 )
                 matched = (places[owners] + skips)[factors > 0]
-                spans.append(_merged(matched, matched + factors[factors > 0]))
+                runs.append(_merged(matched, matched + factors[factors > 0] - self.min_length + 1))
 
-        starts, ends = _merged(*map(np.concatenate, zip(*spans)))
+        starts, ends = _merged(*map(np.concatenate, zip(*runs)))
         bounds = run_bounds(starts >> 32)
-        return pa.table(
-            {
-                "receiver": (starts[bounds[:-1]] >> 32).astype(np.int32),
-                "starts": lists(starts.astype(np.int32), bounds),
-                "sizes": lists((ends - starts).astype(np.int32), bounds),
-            }
-        )
+        found = _runs(starts, ends - starts, np.full(len(starts), _NO_SOURCE), bounds)
+        carried = packets.select(["sender", *found]).filter(pc.list_value_length(pc.field("run_starts")) > 0)
+        answers = pa.table({"receiver": (starts[bounds[:-1]] >> 32).astype(np.int32), **found})
+        return pa.concat_tables([answers, carried.rename_columns(answers.column_names).cast(answers.schema)])
 
     def cut(self, rows: pa.Table, matches: pa.Table) -> pa.Table:
         """A block's rows with their removed spans and the bytes that are left."""
         rows, data, bounds = _open_block(rows)
-        starts = flat_values(matches["starts"]).astype(np.int64)
-        starts, ends = _merged(starts, starts + flat_values(matches["sizes"]))
+        changes = np.flatnonzero(np.diff(_matched_windows(matches, len(data)), prepend=False, append=False))
+        starts, ends = _merged(changes[::2], changes[1::2] - 1 + self.min_length)
         if self.whole_characters:
             continues = np.append(data & 0xC0 == 0x80, False)
             continues[bounds] = False

@@ -5,14 +5,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderlake.llm import queries
 from orderlake.llm.anchors import anchored_stretches
-from orderlake.llm.arrays import bounds_of, ranges
-from orderlake.llm.repeats import find_repeats, remove_repeats
+from orderlake.llm.arrays import bounds_of, flat_values, ranges
+from orderlake.llm.repeats import _Search, find_repeats, remove_repeats
 from orderlake.llm.suffixes import longest_previous_factors
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, read_rows, with_clashes
@@ -75,6 +76,13 @@ def test_repeats_equal_brute_force_however_the_work_is_cut(spark, shape):
     assert_rows(found(find_repeats(with_clashes(documents(spark, rows)), **shape)), brute_force(rows))
 
 
+def test_a_long_run_of_one_byte_reaches_its_shard_as_one_excerpt():
+    search = _Search(min_length=50, shards=1, hot_anchor=10, whole_characters=False)
+    block = pa.table({"block": pa.array([0, 0], pa.int32()), "doc_id": [1, 2], "bytes": [b"-" * 100_000] * 2})
+    packets = search.send_excerpts(block, search.answer_reports(search.report_anchors(block)))
+    assert flat_values(packets["sizes"]).tolist() == [50]
+
+
 def test_the_query_equals_brute_force_and_shuffles_the_texts_once(spark, data_dir):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
