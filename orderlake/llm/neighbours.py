@@ -18,6 +18,7 @@ from orderlake.llm.arrays import bounds_of, flat_values, lists, ranges, run_boun
 from orderlake.llm.frames import stored
 from orderlake.llm.quantizer import Quantizer
 
+_FEWEST_SHARD_ROWS = 128
 _PROBES = "query_id long, vector array<double>, shard long, cells array<int>"
 _FOUND = "query_id long, vec_id long, score double, cell int"
 
@@ -29,6 +30,7 @@ class Indexing:
     Codebooks are fitted on at most ``sample_rows`` vectors, with as many centroids as leave about ``cell_rows``
     vectors in a cell. Then ``trial_queries`` of the sample are searched exhaustively, to learn how many entries a
     query must visit to find the share ``recall`` of its ``neighbours``. It visits ``min_entries`` in any case.
+    A shard has at most ``shard_rows`` entries, and fewer if that would leave shuffle partitions without one.
     """
 
     neighbours: int = 10
@@ -137,7 +139,7 @@ class MultiIndex:
         layout = replace(self.layout, entries_to_visit=int(self.layout.bounds[-1])) if exhaustive else self.layout
         n_blocks = max(1, math.ceil(queries.count() / layout.plan.query_block_rows))
         block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int")
-        probes = queries.mapInArrow(layout.probe, _PROBES).withColumn("block", block)
+        probes = queries.repartition(n_blocks, "vec_id").mapInArrow(layout.probe, _PROBES).withColumn("block", block)
         entries = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         meetings = probes.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
         found = meetings.applyInArrow(lambda asked, held: layout.rerank(asked, held), _FOUND)
@@ -191,7 +193,8 @@ def build_index(rows: DataFrame, plan: Indexing = Indexing()) -> MultiIndex:
     celled = stored(vectors.withColumn("cell", cell("vector")))
     counted, sizes = celled.groupBy("cell").count().toArrow(), np.zeros(quantizer.n_cells, np.int64)
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    layout = _Layout(quantizer, bounds_of(sizes), plan, count)
+    even_share = max(_FEWEST_SHARD_ROWS, count // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    layout = _Layout(quantizer, bounds_of(sizes), replace(plan, shard_rows=min(plan.shard_rows, even_share)), count)
 
     shard = F.arrow_udf(lambda ids, cells: layout.shards(ids, cells), "long")
     index = MultiIndex(celled.withColumn("shard", shard("vec_id", "cell")), layout)
