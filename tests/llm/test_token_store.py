@@ -16,7 +16,7 @@ from orderlake.session import overriding
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, read_rows, with_clashes
 
-FRAGMENTS = [*"  \n\n\t\r\N{NO-BREAK SPACE}\N{EM SPACE}\x1c", *"a7.,'àЯé日“", "the", "'s"]
+FRAGMENTS = [*"  \n\n\t\r\N{NO-BREAK SPACE}\N{EM SPACE}\x1c", *"a7.,#'×àЯé日“", "the", "'s"]
 
 
 @pytest.fixture(scope="module")
