@@ -102,15 +102,18 @@ class DatedTable(AppendTable):
 
         An earlier generation of a day that has grown is folded in only while it is small, so a few late rows never
         cause a large day to be rewritten. Files that other programs put here are left alone. Nothing changes for
-        readers until the one commit at the end, so a stopped run can simply be started again.
+        readers until the one commit at the end, so a stopped run can simply be started again. Appends that begin
+        meanwhile fall in a later epoch; one that was under way already and lands meanwhile makes the run fail.
         """
         previous, last_epoch = self._last_compaction(), max(self.epochs(), default=0)
         covered = previous.batch_id if previous else 0
         if last_epoch == covered:
             return
+        epoch = self._enter(f"{COMPACTION}{uuid.uuid4().hex}")
+        is_due = epoch_of(F.col("path")) < epoch
         parts = materialize(
             self.files()
-            .where(epoch_of(F.col("path")).isNotNull() | F.isnotnull(GENERATION))
+            .where(is_due | F.isnotnull(GENERATION))
             .groupBy(GENERATION, *DATE_FOLDERS, _folder_name(*DATE_FOLDERS).alias("day_folder"))
             .agg(F.sum("length").alias("length"))
         )
@@ -118,17 +121,21 @@ class DatedTable(AppendTable):
         is_rewritten = F.isnull(GENERATION) | (F.col("length") < target_bytes / 2)
         parts = parts.where(is_rewritten).join(grown, "day_folder", "left_semi")
         folded_in = F.collect_list(F.when(F.isnotnull(GENERATION), _folder_name(GENERATION, *DATE_FOLDERS)))
-        total_bytes, replaced = parts.agg(F.sum("length"), folded_in).first()
+        appended = F.sum(F.when(F.isnull(GENERATION), F.col("length")))
+        total_bytes, due_bytes, replaced = parts.agg(F.sum("length"), appended, folded_in).first()
         if not total_bytes:
             return
 
-        fresh = self._appended_after(covered).where(epoch_of(F.col("_metadata.file_path")).isNotNull())
+        fresh = self._appended_after(covered).where(epoch_of(F.col("_metadata.file_path")) < epoch)
         rows = fresh.unionByName(self._compacted.scan(replaced, self.schema).drop(GENERATION))
         plan = materialize(parts.groupBy(*DATE_FOLDERS).agg(F.ceil(F.sum("length") / target_bytes).alias("shards")))
         tasks = max(2 * math.ceil(total_bytes / target_bytes), self.root.spark.sparkContext.defaultParallelism)
         shard = F.pmod(F.xxhash64(*self.key), "shards")
         dealt = join_lookup(rows, plan, DATE_FOLDERS).repartition(tasks, *DATE_FOLDERS, shard).drop("shards")
-        self._compacted.commit(dealt, self._enter(f"{COMPACTION}{uuid.uuid4().hex}"), replaced)
+        self._compacted.write(dealt, epoch)
+        if self.files().where(is_due).agg(F.sum("length")).first()[0] != due_bytes:
+            raise RuntimeError(f"An append to {self.root.uri} landed during compaction. Nothing changed; run it again.")
+        self._compacted.commit(epoch, replaced)
 
     def superseded(self) -> Iterator[str]:
         """The appended files and the compacted folders that no new read or new stream will use."""

@@ -60,9 +60,12 @@ class Generations:
         """The rows of some folders, each with its ``generation``."""
         return scan_folders(self.root, folders, f"{schema}, {GENERATION} int")
 
-    def commit(self, rows: DataFrame, number: int, replaced: Collection[str] = ()) -> None:
-        """Write rows as a new generation, and let its folders count from now on and the ``replaced`` no longer."""
+    def write(self, rows: DataFrame, number: int) -> None:
+        """Write rows as a new generation, which counts only once it is committed."""
         rows.write.partitionBy(*self.levels).parquet((self.root / f"{GENERATION}={number}").uri)
+
+    def commit(self, number: int, replaced: Collection[str] = ()) -> None:
+        """Let a generation's folders count from now on, and the ``replaced`` no longer."""
         listed = "\n".join(sorted({*self.folders(self.latest()), *self._stored(number)} - {*replaced}))
         self._index.commit(lambda uri: (Location(self.root.spark, uri) / _LIST).write_note(listed), batch_id=number)
 

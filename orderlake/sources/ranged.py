@@ -69,8 +69,9 @@ class RangedTable:
         return self.generations.folders(self.generations.latest())
 
     def _commit(self, rows: DataFrame, replaced: Collection[str] = ()) -> None:
-        placed = rows.withColumn(_RANGE, self._range()).hint("rebalance", _RANGE)
-        self.generations.commit(placed, self.generations.unused_number(), replaced)
+        number = self.generations.unused_number()
+        self.generations.write(rows.withColumn(_RANGE, self._range()).hint("rebalance", _RANGE), number)
+        self.generations.commit(number, replaced)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         """Only the later generations of a range are aggregated. Its first, the large one, is merely filtered."""

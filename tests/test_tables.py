@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.refine import silver_rows
 from orderlake.plans.silver_upkeep import compact_silver, recent_sales
 from orderlake.session import overriding
+from orderlake.sources.generations import Generations
 from orderlake.sources.location import Location
 from orderlake.sources.ranged import RangedTable
 from orderlake.sources.versions import VersionedTable
@@ -217,6 +218,20 @@ def test_a_stopped_compaction_is_invisible_and_can_be_run_again(lake, monkeypatc
     assert (lake.silver.read().count(), lake.silver.files().count()) == (2, 1)
 
 
+def test_rows_that_land_during_a_compaction_are_not_lost(spark, lake, monkeypatch):
+    append(lake, line("e1"))
+    write = Generations.write
+    arrivals = [
+        lambda: lake.silver._write(silver_rows(frame(spark, [line("begun before")])), epoch=1),
+        lambda: append(lake, line("begun meanwhile")),
+    ]
+    monkeypatch.setattr(Generations, "write", lambda *arguments: (write(*arguments), arrivals.pop(0)()))
+    with pytest.raises(RuntimeError, match="landed during compaction"):
+        lake.silver.compact()
+    lake.silver.compact()
+    assert_rows(lake.silver.read().select("event_id"), [("e1",), ("begun before",), ("begun meanwhile",)])
+
+
 def test_a_large_folder_is_compacted_into_several_files(lake):
     for batch in range(6):
         append(lake, *(line(f"e{batch}-{number}") for number in range(20)))
