@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.refine import LINE_KEY, current_lines, recency
 from orderlake.schema import LINE_COLUMNS
-from orderlake.session import cached
 from orderlake.sources.file_streams import CATCH_UP, Pace
 from orderlake.sources.lake import Lake
 from orderlake.sources.ranged import RangedTable
@@ -24,10 +23,10 @@ def upsert_order_lines(events: DataFrame, table: RangedTable) -> None:
     Only the ranges of ids that the events touch are read, and of those only three columns. An event must be
     newer than the stored one, so late arrivals and repeated runs change nothing.
     """
-    with cached(current_lines(events.select(*LINE_COLUMNS))) as offered:
-        stored = table.read_around(offered).select(*LINE_KEY, recency().alias("stored"))
-        newer = offered.join(stored, list(LINE_KEY), "left").where(F.isnull("stored") | (recency() > F.col("stored")))
-        table.upsert(newer.selectExpr(*LINE_COLUMNS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"))
+    offered = current_lines(events.select(*LINE_COLUMNS))
+    stored = table.read_around(events).select(*LINE_KEY, recency().alias("stored"))
+    newer = offered.join(stored, list(LINE_KEY), "left").where(F.isnull("stored") | (recency() > F.col("stored")))
+    table.upsert(newer.selectExpr(*LINE_COLUMNS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"))
 
 
 def start_current_lines(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
