@@ -4,14 +4,16 @@ A chat service that logs the whole history at every request stores each conversa
 longer each time. Training on them all would repeat the opening turns over and over.
 """
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.frames import broadcast_if_few, stored, with_totals_before
 
 _LANES = ("hash_a", "hash_b")
+_HASH = "struct<n_turns: long, hash_a: decimal(38, 0), hash_b: decimal(38, 0)>"
 
 
 @dataclass(frozen=True)
@@ -47,32 +49,57 @@ def _place(turn: Column) -> Column:
     )
 
 
-def _positions(turns: DataFrame) -> DataFrame:
-    places = turns.select("conv_id", _place(F.col("turn")).alias("place")).distinct()
-    return stored(with_totals_before(places, ["place"], {"position": F.lit(1)}, within=["conv_id"]))
+def _totals_in_one_task(places: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    so_far = Window.partitionBy("conv_id").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return places.withColumns({name: F.sum(amount).over(so_far) - amount for name, amount in amounts.items()})
 
 
-def _maximal(positions: DataFrame) -> DataFrame:
-    """The conversations whose hash is not that of another's first turns.
+def _totals_across_tasks(places: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+    return with_totals_before(places, ["place"], amounts, within=["conv_id"])
+
+
+def _rolled(places: DataFrame, totals_before: Callable[[DataFrame, Mapping[str, Column]], DataFrame]) -> DataFrame:
+    """Give each turn its ``position``, and the hash of its conversation ``before`` it and ``through`` it.
 
     The rolling hash of a prefix is the sum of its turns' hashes, each keyed by the turn's position, in two
     independent 64-bit lanes. Being a sum, it can be rolled over a conversation that spans many tasks.
     """
-    steps = positions.select(
-        "conv_id",
-        "position",
-        *(F.xxhash64(F.lit(lane), "position", "place.role", "place.digest").alias(f"step_{lane}") for lane in _LANES),
-    )
-    amounts = {lane: F.col(f"step_{lane}").cast("decimal(20, 0)") for lane in _LANES}
-    rolled = with_totals_before(steps, ["position"], amounts, within=["conv_id"])
-    prefixes = rolled.filter(F.col("position") > 0).select(F.col("position").alias("n_turns"), *_LANES).distinct()
+    position = F.col("position")
+    steps = {
+        lane: F.xxhash64(F.lit(lane), position, "place.role", "place.digest").cast("decimal(20, 0)") for lane in _LANES
+    }
+    before = F.struct(position, *_LANES).cast(_HASH)
+    through = F.struct(position + 1, *(F.col(lane) + step for lane, step in steps.items())).cast(_HASH)
+    rolled = totals_before(totals_before(places, {"position": F.lit(1)}), steps)
+    return rolled.select("conv_id", "place", position, before.alias("before"), through.alias("through"))
+
+
+def _prefix_hashes(turns: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The hashes at all turns, and the positions of those turns that lie beyond their conversation's first part.
+
+    A conversation that was counted as short is rolled in one task, after a single shuffle of its digests. Only the
+    long ones pay for being cut into ranges. The hashes are the same either way.
+    """
+    places = turns.select("conv_id", _place(F.col("turn")).alias("place"))
+    long_ids = stored(turns.groupBy("conv_id").count().filter(F.col("count") > part_turns).select("conv_id"))
+    n_long = long_ids.count()
+    long_ids = broadcast_if_few(long_ids, n_long)
+    short = _rolled(places.join(long_ids, "conv_id", "anti").repartition("conv_id").distinct(), _totals_in_one_task)
+    long_places = places.join(long_ids, "conv_id", "semi").distinct()
+    long = stored(_rolled(long_places, _totals_across_tasks) if n_long else short.limit(0))
+    return short.union(long), long.filter(F.col("position") >= part_turns).select("conv_id", "place", "position")
+
+
+def _maximal(hashes: DataFrame) -> DataFrame:
+    """The conversations whose hash is not that of another's first turns."""
+    prefixes = hashes.filter(F.col("position") > 0).select(F.col("before").alias("whole")).distinct()
     return (
-        steps.groupBy("conv_id")
-        .agg(F.count("*").alias("n_turns"), *(F.sum(amount).alias(lane) for lane, amount in amounts.items()))
-        .groupBy("n_turns", *_LANES)
+        hashes.groupBy("conv_id")
+        .agg(F.max("through").alias("whole"))
+        .groupBy("whole")
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(prefixes, ["n_turns", *_LANES], "left_anti")
-        .select("conv_id", "n_turns", "n_copies")
+        .join(prefixes, "whole", "left_anti")
+        .select("conv_id", "whole.n_turns", "n_copies")
     )
 
 
@@ -111,12 +138,11 @@ def format_conversations(logs: DataFrame, template: ChatTemplate = ChatTemplate(
     ``unknown``, a null text is empty, and a row without ``conv_id`` belongs to no conversation. No rows give no rows.
     """
     turns = _turns(logs)
-    positions = _positions(turns)
+    hashes, overflow = _prefix_hashes(turns, part_turns)
     last_part = F.floor((F.col("n_turns") - 1) / part_turns).cast("int")
-    kept_parts = _maximal(positions).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+    kept_parts = _maximal(hashes).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
 
     # Only turns beyond the first part need to be looked up, so the texts are usually shuffled just once.
-    overflow = positions.filter(F.col("position") >= part_turns)
     part = F.floor(F.coalesce("position", F.lit(0)) / part_turns).cast("int")
     keyed = F.transform(F.collect_set("turn"), lambda turn: F.struct(_place(turn).alias("place"), turn.alias("turn")))
     return (

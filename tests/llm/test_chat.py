@@ -60,5 +60,15 @@ def test_a_long_conversation_comes_in_parts_and_absorbs_its_snapshot(spark):
     assert "".join(part.text for part in parts) == rendered(("user", f"turn {turn}") for turn in range(450))
 
 
+def test_short_and_long_conversations_absorb_each_other(spark):
+    def chat(conv_id: int, topic: str, n_turns: int) -> list[tuple]:
+        return [(conv_id, turn, "user", f"{topic} {turn}") for turn in range(n_turns)]
+
+    # Repeated rows make conversations 3 and 5 count as long, although they have few turns.
+    rows = chat(1, "a", 5) + chat(2, "a", 6) + chat(3, "b", 2) * 4 + chat(4, "b", 3) + chat(5, "b", 3) * 2
+    result = format_conversations(spark.createDataFrame(rows, SCHEMA), part_turns=5)
+    assert_rows(result.select("conv_id", "part", "n_turns", "n_copies"), [(2, 0, 6, 1), (2, 1, 6, 1), (4, 0, 3, 2)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
