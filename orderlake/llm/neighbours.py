@@ -8,14 +8,16 @@ shard in one task, and only each query's best few leave it, so pairs of query an
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import bounds_of, flat_values, lists, ranges, run_bounds, scrambled
-from orderlake.llm.frames import stored
+from orderlake.llm.frames import broadcast_if_few, stored
 from orderlake.llm.quantizer import Quantizer
 
 _FEWEST_SHARD_ROWS = 128
@@ -46,19 +48,38 @@ class Indexing:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return flat_values(vectors).reshape(len(vectors), dimensions)
+    return flat_values(vectors).reshape(len(vectors), dimensions).astype(np.float64, copy=False)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """``(vec_id, vector)`` for finite vectors that are not zero, one per id."""
-    vector = F.col("embedding").cast("array<double>")
+    """``(vec_id, vector)`` for finite vectors that are not zero, one per id.
+
+    Single precision stays as it is until a task computes with it, and only vectors that share an id are grouped.
+    """
+    is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    sound = (F.size(F.array_compact(vector)) == F.size(vector)) & (largest > 0) & (largest < float("inf"))
-    return (
-        rows.filter(F.col("vec_id").isNotNull() & sound)
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(vector).alias("vector"))
-    )
+    is_sound = (F.size(F.array_compact(vector)) == F.size(vector)) & (largest > 0) & (largest < float("inf"))
+    named = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").dropna(subset="vec_id")
+    sound = named.filter(is_sound).select("vec_id", vector.alias("vector"))
+    shared = stored(named.groupBy("vec_id").count().filter(F.col("count") > 1).select("vec_id"))
+    if not (n_shared := shared.count()):
+        return sound
+    shared = broadcast_if_few(shared, n_shared)
+    smallest = sound.join(shared, "vec_id", "left_semi").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    return sound.join(shared, "vec_id", "left_anti").union(stored(smallest))
+
+
+def _sample(vectors: DataFrame, count: int, plan: Indexing) -> pa.Table:
+    """The vectors whose ids hash lowest, in that order. Hashes too high to have a chance never leave the scan."""
+    draw = F.xxhash64(F.lit(plan.seed), "vec_id")
+    share = (1.1 * plan.sample_rows + 1000) / max(count, 1)
+    return vectors.filter(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "vec_id").limit(plan.sample_rows).toArrow()
+
+
+def _best(found: DataFrame, neighbours: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell").filter(F.col("rank") <= neighbours)
 
 
 @dataclass(frozen=True)
@@ -119,13 +140,20 @@ class _Layout:
         query_ids, rows, scores = map(np.concatenate, zip(*found))
         return pa.table({"query_id": query_ids, "vec_id": ids[rows], "score": scores, "cell": cells[rows]})
 
-    def entries_before(self, vectors: pa.Array, cells: pa.Array) -> pa.Array:
+    def rerank_all(self, queries: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each of a few queries' nearest in every batch of entries, whatever their cells."""
+        for batch in batches:
+            cells = np.unique(batch["cell"].to_numpy())
+            visited = lists(np.tile(cells, len(queries)), np.arange(len(queries) + 1) * len(cells))
+            yield from self.rerank(queries.append_column("cells", visited), pa.table(batch)).to_batches()
+
+    def entries_before(self, vectors: pa.ChunkedArray, cells: pa.ChunkedArray) -> list[int]:
         """How many entries a query visits before it comes to a cell."""
         sizes, counts = np.diff(self.bounds), []
         for query, cell in zip(_matrix(vectors, self.quantizer.dimensions), cells.to_numpy()):
             distances = np.add.outer(*self.quantizer.half_distances(query)).ravel()
             counts.append(sizes[distances < distances[cell]].sum())
-        return pa.array(counts, pa.int64())
+        return counts
 
 
 @dataclass(frozen=True)
@@ -136,16 +164,20 @@ class MultiIndex:
     layout: _Layout
 
     def _nearest(self, queries: DataFrame, exhaustive: bool) -> DataFrame:
+        """A shard is sent once per block of the queries that visit it, and not at all if none does."""
         layout = replace(self.layout, entries_to_visit=int(self.layout.bounds[-1])) if exhaustive else self.layout
-        n_blocks = max(1, math.ceil(queries.count() / layout.plan.query_block_rows))
-        block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int")
-        probes = queries.repartition(n_blocks, "vec_id").mapInArrow(layout.probe, _PROBES).withColumn("block", block)
-        entries = self.entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        meetings = probes.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
-        found = meetings.applyInArrow(lambda asked, held: layout.rerank(asked, held), _FOUND)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "cell")
-        return ranked.filter(F.col("rank") <= layout.plan.neighbours)
+        block_rows = layout.plan.query_block_rows
+        tasks = max(1, math.ceil(queries.count() / block_rows))
+        probes = stored(queries.repartition(tasks, "vec_id").mapInArrow(layout.probe, _PROBES))
+        demand = stored(probes.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks")))
+        demand = broadcast_if_few(demand, demand.count())
+        asked = probes.join(demand, "shard").withColumn("block", F.pmod(F.xxhash64("query_id"), "n_blocks"))
+        held = self.entries.join(demand, "shard").withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))"))
+        # Under one compound key, a busy shard's blocks part even if the join has gathered them.
+        sides = (side.withColumn("meeting", F.concat_ws("/", "shard", "block")) for side in (asked, held))
+        asked, held = (side.drop("shard", "block", "n_blocks").groupBy("meeting") for side in sides)
+        found = asked.cogroup(held).applyInArrow(lambda block, shard: layout.rerank(block, shard), _FOUND)
+        return _best(found, layout.plan.neighbours)
 
     def search(self, queries: DataFrame, exhaustive: bool = False) -> DataFrame:
         """For rows of ``(vec_id, embedding)``, give ``query_id, rank, vec_id, score``, the Euclidean distance.
@@ -154,7 +186,8 @@ class MultiIndex:
         entries get no rows. An exhaustive search visits every cell, and so is exact.
         """
         fitting = _usable(queries.filter(F.size("embedding") == self.layout.quantizer.dimensions))
-        return self._nearest(stored(fitting), exhaustive).drop("cell")
+        widened = stored(fitting).withColumn("vector", F.col("vector").cast("array<double>"))
+        return self._nearest(widened, exhaustive).drop("cell")
 
     def recall(self, queries: DataFrame) -> float:
         """The share of the queries' true neighbours that a search finds."""
@@ -162,11 +195,13 @@ class MultiIndex:
         compared = self.search(queries, exhaustive=True).join(found, ["query_id", "vec_id"], "left")
         return compared.agg(F.coalesce(F.try_divide(F.count("found"), F.count("*")), F.lit(1.0))).first()[0]
 
-    def _calibrated(self, trials: DataFrame) -> "MultiIndex":
-        layout = self.layout
-        depth = F.arrow_udf(lambda vectors, cells: layout.entries_before(vectors, cells), "long")("vector", "cell")
-        truth = self._nearest(trials, exhaustive=True).join(F.broadcast(trials.toDF("query_id", "vector")), "query_id")
-        depths = [row[0] for row in truth.select(depth).collect()] or [0]
+    def _calibrated(self, trials: pa.Table) -> "MultiIndex":
+        """The few trial queries travel to the entries, which are scanned where they lie."""
+        layout, trials = self.layout, trials.rename_columns(["query_id", "vector"])
+        found = self.entries.drop("shard").mapInArrow(partial(layout.rerank_all, trials), _FOUND)
+        truth = _best(found, layout.plan.neighbours).toArrow()
+        asking = trials["vector"].take(pc.index_in(truth["query_id"], trials["query_id"]))
+        depths = layout.entries_before(asking, truth["cell"]) or [0]
         needed = max(int(np.quantile(depths, layout.plan.recall)), layout.plan.min_entries, layout.plan.neighbours)
         return replace(self, layout=replace(layout, entries_to_visit=needed + 1))
 
@@ -178,14 +213,13 @@ def build_index(rows: DataFrame, plan: Indexing = Indexing()) -> MultiIndex:
     finite, or differs in length from most others. Of rows with one id the smallest vector counts. An index of no
     rows finds nothing.
     """
-    vectors = stored(_usable(rows))
+    vectors = _usable(rows)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
     dimensions, count = lengths.first() or (2, 0)
     vectors = vectors.filter(F.size("vector") == dimensions)
 
-    draw = (F.xxhash64(F.lit(plan.seed), "vec_id"), F.col("vec_id"))
-    sample = stored(vectors.orderBy(*draw).limit(plan.sample_rows))
-    points = _matrix(sample.toArrow()["vector"], dimensions) if count else np.zeros((1, dimensions))
+    sample = _sample(vectors, count, plan)
+    points = _matrix(sample["vector"], dimensions) if count else np.zeros((1, dimensions))
     centroids = min(plan.max_centroids, math.isqrt(count // plan.cell_rows) + 1)
     quantizer = Quantizer.fit(points, centroids, plan.seed)
 
@@ -198,4 +232,4 @@ def build_index(rows: DataFrame, plan: Indexing = Indexing()) -> MultiIndex:
 
     shard = F.arrow_udf(lambda ids, cells: layout.shards(ids, cells), "long")
     index = MultiIndex(celled.withColumn("shard", shard("vec_id", "cell")), layout)
-    return index._calibrated(stored(sample.orderBy(*draw).limit(plan.trial_queries)))
+    return index._calibrated(sample.take(np.arange(min(len(sample), plan.trial_queries))))

@@ -60,6 +60,17 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_count(spark):
     assert_rows(build_index(frame).search(frame), brute_force(good, range(4)))
 
 
+def test_single_precision_is_stored_as_such_and_scored_in_double(spark):
+    points = np.random.default_rng(8).normal(1000, 0.01, size=(30, 6)).astype(np.float32)
+    rows = list(enumerate(points.tolist()))
+    frame = spark.createDataFrame([*rows, (3, [2000.0] * 6), (4, None)], "vec_id long, embedding array<float>")
+    index = build_index(frame, Indexing(sample_rows=10))
+    assert dict(index.entries.dtypes)["vector"] == "array<float>" and index.entries.count() == len(rows)
+    found, truth = sorted(index.search(frame).collect()), brute_force(rows, range(len(rows)))
+    assert [row[:3] for row in found] == [row[:3] for row in truth]
+    assert [row.score for row in found] == pytest.approx([row[3] for row in truth], rel=1e-12)
+
+
 def test_an_empty_index_finds_nothing(spark):
     index = build_index(spark.createDataFrame([], SCHEMA))
     assert index.search(spark.createDataFrame([(1, [1.0, 2.0])], SCHEMA)).isEmpty()
