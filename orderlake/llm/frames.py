@@ -28,6 +28,15 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def as_lookup(per_key: DataFrame) -> DataFrame:
+    """Narrow rows, one per key, made safe to join with rows in which a key is hot.
+
+    A join straight to an aggregate keeps the aggregate's partitions, which Spark cannot split. One to a table can be.
+    """
+    table = stored(per_key)
+    return broadcast_if_few(table, table.count())
+
+
 def with_totals_before(
     rows: DataFrame, order: Sequence[str], amounts: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import bounds_of, flat_values, portions, ranges
 from orderlake.llm.components import connected_components, spanning_links
-from orderlake.llm.frames import stored
+from orderlake.llm.frames import as_lookup, stored
 from orderlake.llm.golay import MAX_DISTANCE, fuzzy_keys
 from orderlake.llm.texts import per_text
 
@@ -62,7 +62,7 @@ def _tiles(keyed: DataFrame, tile_size: int) -> DataFrame:
 
     A crowded key is split into chunks, and each pair of its chunks is joined under a key of its own.
     """
-    sizes = keyed.groupBy("key").agg(F.count("fingerprint").alias("size")).filter(F.col("size") > 1)
+    sizes = as_lookup(keyed.groupBy("key").agg(F.count("*").alias("size")).filter(F.col("size") > 1))
     n_chunks = F.ceil(F.col("size") / tile_size)
     chunk = F.struct("key", F.pmod(F.xxhash64("fingerprint"), "n_chunks").alias("part"))
     chunks = stored(
@@ -108,7 +108,7 @@ def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile
     links = _tiles(keyed, tile_size).mapInArrow(partial(_verified, max_distance), "a long, b long")
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    names = as_lookup(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     return rooted.join(names, "root").select("fingerprint", "component_id")
 
 

@@ -1,8 +1,9 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from orderlake.llm.frames import with_totals_before
+from orderlake.llm.frames import BROADCAST_ROWS, as_lookup, with_totals_before
 from orderlake.llm.samples import SampleBound, sample_labelled
 from orderlake.session import overriding
 from tests.comparison import assert_rows
@@ -23,6 +24,21 @@ def test_totals_run_through_a_group_that_spans_many_tasks(spark):
         assert_rows(result, expected)
 
 
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    rows = spark.range(3 * BROADCAST_ROWS, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with overriding(spark, settings):
+        joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
+        sizes = Counter(row["count"] for row in joined.collect())
+    assert sizes == {1: 2 * BROADCAST_ROWS, BROADCAST_ROWS: BROADCAST_ROWS}
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_sample_keeps_both_bounds_and_whole_texts(spark):
     rows = [(number, prose(number, 50)) for number in range(100)]
     labels = spark.createDataFrame([(i, None if i % 2 else 1) for i in range(200)], "doc_id long, label int")
