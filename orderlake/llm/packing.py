@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.frames import stored, with_totals_before
@@ -93,16 +93,28 @@ def plan_batches(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
     )
 
 
-def fill_batches(plan: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
-    """Turn a plan and one row of ``(doc_id, token_ids)`` per document into ``batch_id, doc_ids, lengths, input_ids``.
+def fill_batches(tokens: DataFrame, batching: Batching = Batching(), pad_id: int = 0) -> DataFrame:
+    """Plan batches for ``(doc_id, token_ids)`` and fill them: ``batch_id, doc_ids, starts, lengths, input_ids``.
 
-    ``input_ids`` is the batch's padded matrix, so a row holds at most the token budget.
+    ``input_ids`` is the batch's padded matrix, so a row holds at most the token budget. Every row is placed exactly
+    once, also if it is repeated, shares its id with another text or has none. One without tokens has nothing to place.
     """
-    ids = F.slice("token_ids", F.col("start").cast("int") + 1, F.col("n_tokens"))
-    padded = F.concat(ids, F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens")))
-    rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded.alias("ids"))))
+    # An id alone does not tell which tokens a place is for. Structs are equal where their fields are null.
+    identity = F.struct(F.col("doc_id").alias("id"), F.xxhash64("token_ids").alias("digest"))
+    named = stored(tokens.select(identity.alias("doc_id"), F.size("token_ids").alias("n_tokens"), "token_ids"))
+    length = F.lit(batching.max_length)
+
+    def sequence_from(start: Column) -> Column:
+        return F.struct(start.cast("long").alias("start"), F.slice("token_ids", start + 1, length).alias("ids"))
+
+    cut = F.transform(F.sequence(F.lit(0), F.col("n_tokens") - 1, length), sequence_from)
+    sequences = named.filter(F.col("n_tokens") > 0).select("doc_id", F.inline(cut)).dropDuplicates(["doc_id", "start"])
+    padded = F.concat("ids", F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens")))
+    rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id.id", "start", "n_tokens", padded.alias("ids"))))
+    columns = {"id": "doc_ids", "start": "starts", "n_tokens": "lengths", "ids": "input_ids"}
     return (
-        plan.join(tokens.select("doc_id", "token_ids"), "doc_id")
+        plan_batches(named, batching)
+        .join(stored(sequences), ["doc_id", "start"])
         .groupBy("batch_id")
-        .agg(rows["doc_id"].alias("doc_ids"), rows["n_tokens"].alias("lengths"), rows["ids"].alias("input_ids"))
+        .agg(*(rows[field].alias(name) for field, name in columns.items()))
     )

@@ -53,16 +53,22 @@ def test_every_token_is_placed_once(spark):
     assert_batches_are_full_and_within_budget(plan, SMALL)
 
 
-def test_filled_batches_hold_the_documents(spark):
-    tokens = documents(spark, list(enumerate(ODD_TEXTS))).select("doc_id", TextEncoder().token_ids().alias("token_ids"))
-    plan = plan_batches(tokens.withColumn("n_tokens", F.size("token_ids")), SMALL)
-    matrices = {row.batch_id: row.input_ids for row in fill_batches(plan, tokens, -1).collect()}
-    rebuilt = defaultdict(list)
-    for row in sorted(plan.collect()):
-        sequence = matrices[row.batch_id][row.slot]
-        assert sequence[row.n_tokens :] == [-1] * (row.padded_length - row.n_tokens)
-        rebuilt[row.doc_id] += sequence[: row.n_tokens]
-    assert rebuilt == dict(tokens.collect())
+def test_filled_batches_hold_each_row_once_whatever_its_id(spark):
+    rows = [*enumerate(ODD_TEXTS), *[(50, "taken again")] * 120, (50, "other words"), (None, "no id"), (None, "nor I")]
+    encoded = documents(spark, rows).select("doc_id", TextEncoder().token_ids().alias("token_ids"))
+    tokens = encoded.union(spark.createDataFrame([(60, None), (61, [])], "doc_id long, token_ids array<int>"))
+    placed = Counter()
+    for batch in fill_batches(with_clashes(tokens), SMALL, pad_id=-1).collect():
+        (width,) = set(map(len, batch.input_ids))
+        assert width * len(batch.input_ids) <= SMALL.token_budget
+        for doc_id, start, length, sequence in zip(batch.doc_ids, batch.starts, batch.lengths, batch.input_ids):
+            assert sequence[length:] == [-1] * (width - length)
+            placed[doc_id, start, *sequence[:length]] += 1
+    assert placed == Counter(
+        (doc_id, start, *ids[start : start + SMALL.max_length])
+        for doc_id, ids in tokens.collect()
+        for start in range(0, len(ids or []), SMALL.max_length)
+    )
 
 
 def test_the_query_places_all_documents_with_little_padding(spark, data_dir):
@@ -74,3 +80,4 @@ def test_the_query_places_all_documents_with_little_padding(spark, data_dir):
 
 def test_no_rows_give_no_rows(spark):
     assert plan_batches(spark.createDataFrame([], "doc_id long, n_tokens long")).isEmpty()
+    assert fill_batches(spark.createDataFrame([], "doc_id long, token_ids array<int>")).isEmpty()
