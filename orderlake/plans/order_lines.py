@@ -17,14 +17,16 @@ def store_order_lines(events: DataFrame, table: RangedTable) -> None:
     table.replace(current_lines(events.select(*LINE_COLUMNS)).withColumn("outcome", F.lit("unchanged")))
 
 
-def upsert_order_lines(events: DataFrame, table: RangedTable) -> None:
+def upsert_order_lines(events: DataFrame, table: RangedTable, drawn_from: DataFrame | None = None) -> None:
     """Let refined events update their order lines, and note the ``outcome`` in each line that changes.
 
     Only the ranges of ids that the events touch are read, and of those only three columns. An event must be
-    newer than the stored one, so late arrivals and repeated runs change nothing.
+    newer than the stored one, so late arrivals and repeated runs change nothing. If the events are costly to
+    compute, give the stored rows that they are ``drawn_from``: the ranges are then found from one column of those.
     """
     offered = current_lines(events.select(*LINE_COLUMNS))
-    stored = table.read_around(events).select(*LINE_KEY, recency().alias("stored"))
+    touched = table.read_around(events if drawn_from is None else drawn_from)
+    stored = touched.select(*LINE_KEY, recency().alias("stored"))
     newer = offered.join(stored, list(LINE_KEY), "left").where(F.isnull("stored") | (recency() > F.col("stored")))
     table.upsert(newer.selectExpr(*LINE_COLUMNS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"))
 

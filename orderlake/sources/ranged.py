@@ -6,7 +6,6 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.keyed import last_per_key
 from orderlake.sources.generations import GENERATION, Generations, generation_of, partition_of
 from orderlake.sources.location import Location
 
@@ -74,12 +73,13 @@ class RangedTable:
         self.generations.commit(number, replaced)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
-        """Only the later generations of a range are aggregated. Its first, the large one, is merely filtered."""
+        """Only the keys of a range's later generations are aggregated, so unused columns are never read."""
         firsts = {partition_of(folder): folder for folder in sorted(folders, key=generation_of, reverse=True)}
         schema, later = f"{self.schema}, {_RANGE} int", sorted({*folders} - {*firsts.values()})
-        rows = self.generations.scan(list(firsts.values()), schema)
+        rows = self.generations.scan(folders, schema)
         if later:
             changes = self.generations.scan(later, schema)
-            unchanged = rows.join(changes.select(self.key), self.key, "left_anti")
-            rows = last_per_key(changes, [self.key], F.col(GENERATION)).unionByName(unchanged)
+            latest = changes.groupBy(F.col(self.key).alias("_changed")).agg(F.max(GENERATION).alias("_latest"))
+            is_replaced = (F.col(self.key) == F.col("_changed")) & (F.col(GENERATION) < F.col("_latest"))
+            rows = rows.join(latest, is_replaced, "left_anti")
         return rows.drop(_RANGE, GENERATION)

@@ -14,6 +14,7 @@ from orderlake.operators.topic_health import dead_letters, field_errors
 from orderlake.queries import audits, messages, model, outlook, reports
 from orderlake.queries.dataset import bronze_orders, order_topic, silver_orders
 from orderlake.schema import MESSAGE_SCHEMA
+from orderlake.sources.ranged import RangedTable
 from orderlake.sources.topics import FolderTopic
 from tests.builders import frame, message_rows
 
@@ -87,3 +88,12 @@ def test_finding_new_events_shuffles_each_side_once(spark, data_dir):
 @pytest.mark.parametrize("query", READ_ONLY_QUERIES, ids=lambda query: query.__name__)
 def test_no_python_and_no_cross_join(spark, data_dir, query):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(query(spark, data_dir)))
+
+
+def test_an_upserted_table_reads_only_the_columns_that_are_asked_for(spark, folder):
+    table = RangedTable(folder, "id bigint, amount int, description string", "id")
+    for amount in range(3):
+        table.upsert(spark.range(3 - amount).selectExpr("id", f"{amount} AS amount", "'long' AS description"))
+    amounts = table.read().select("id", "amount")
+    assert "description" not in plan_of(amounts)
+    assert sorted(amounts.collect()) == [(0, 2), (1, 1), (2, 0)]
