@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import CALENDAR_FEATURES, with_calendar_features
 from orderlake.ml import features
 from orderlake.ml.features import FEATURES, INDEXES, LABEL, MODEL_INPUTS, SEED, TEST_SHARE
+from orderlake.ml.packed_forest import PackedForestRegressor
 from orderlake.schema import CATEGORY_COLUMNS
 from orderlake.session import materialize
 from orderlake.sources.location import Location
@@ -38,6 +39,9 @@ DEFAULT_BINS = 32
 ROWS_PER_TASK = 100_000
 MIN_TASKS = 8
 
+# A larger set is learnt from packed blocks: the same method as MLlib's, but with random draws of its own.
+PACK_ABOVE_ROWS = 100_000
+
 _TRAINED_UNTIL = "_trained_until"
 
 
@@ -63,8 +67,8 @@ DEFAULT_FOREST = ForestSettings()
 class TrainingSet:
     """Usable order lines made ready for MLlib, with the steps that do the same for new lines.
 
-    Every line is one of the ``rows``. Bootstrap samples follow their order, so they are dealt and sorted
-    by event id. The model then depends on which lines there are, not on their storage or the size of the
+    Every line is one of the ``rows``. Bootstrap samples follow their order, so they are dealt by event id
+    and sorted. The model then depends on which lines there are, not on their storage or the size of the
     cluster, and a partition that is lost with its executor comes back the same.
     """
 
@@ -80,12 +84,14 @@ class TrainingSet:
         self._encoding = _encoding_steps(labels)
         narrow = lines.select("event_id", *MODEL_INPUTS, LABEL, *keep)
         tasks = max(MIN_TASKS, math.ceil(self.count / ROWS_PER_TASK))
-        dealt = materialize(narrow.repartition(tasks, "event_id").sortWithinPartitions(*narrow.columns))
+        self._is_large = self.count > PACK_ABOVE_ROWS
+        order = (*features.MEASURES, *narrow.columns) if self._is_large else narrow.columns
+        dealt = materialize(narrow.repartition(tasks, "event_id").sortWithinPartitions(*order))
         self.rows = PipelineModel(self._encoding).transform(with_calendar_features(dealt))
 
     def forest(self, settings: ForestSettings) -> RandomForestRegressor:
         """A forest for these rows. Cached node ids spare each pass the walk down every tree."""
-        return RandomForestRegressor(
+        return (PackedForestRegressor if self._is_large else RandomForestRegressor)(
             labelCol=LABEL,
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
