@@ -28,3 +28,9 @@ def test_a_backtest_learns_from_all_earlier_lines(lines):
     (month,) = selection.backtest_by_month(lines, 1, SMALL_FOREST).collect()
     assert month.train_rows == lines.where("order_date < '2024-07-01'").count() == 3000 - month.test_rows
     assert month.rmse < month.baseline_rmse / 2
+
+
+def test_two_forests_grow_side_by_side_and_the_better_is_served(lines, folder):
+    rows = selection.retrain_and_promote(lines, ModelStore(folder), settings=SMALL_FOREST).orderBy("rmse").collect()
+    assert [row.serving for row in rows] == [True, False]
+    assert all(row.rmse < row.baseline_rmse / 2 for row in rows)
