@@ -34,3 +34,10 @@ def test_two_forests_grow_side_by_side_and_the_better_is_served(lines, folder):
     rows = selection.retrain_and_promote(lines, ModelStore(folder), settings=SMALL_FOREST).orderBy("rmse").collect()
     assert [row.serving for row in rows] == [True, False]
     assert all(row.rmse < row.baseline_rmse / 2 for row in rows)
+
+
+def test_held_out_predictions_do_not_depend_on_storage_order(spark, lines):
+    found = diagnostics.holdout_predictions(lines, SMALL_FOREST)
+    assert_rows(found.selectExpr("count(*)", "every(isnull(prediction) = (split_name = 'train'))"), [(3000, True)])
+    shuffled = frame(spark, reversed(noisy_lines())).repartition(5)
+    assert_rows(diagnostics.holdout_predictions(shuffled, SMALL_FOREST), rows_of(found))
