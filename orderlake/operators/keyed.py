@@ -1,6 +1,7 @@
 """Keyed building blocks that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,10 @@ from orderlake.session import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 1000
+KEY_HASH = "_key_hash"
+
+# A bitmap of keys has at most this many words of 64 bits, however many keys there are.
+BITMAP_WORDS = 2**20
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
@@ -47,6 +52,35 @@ def absent_from(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFr
     return unknown.where(F.isnotnull(*key) | ~null_is_known)
 
 
+def key_hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(column).cast("string") for column in key)).alias(KEY_HASH)
+
+
+def with_key_flags(rows: DataFrame, key: Sequence[str], flagged: DataFrame) -> DataFrame:
+    """Give rows the boolean columns that ``flagged`` holds beside their ``key_hash``, without shuffling the rows.
+
+    Each flag is broadcast as a bitmap of bounded size. It is true for every flagged key and for those that share
+    a bit with one, so it says which rows need an exact treatment. Rows with equal keys get equal flags.
+    """
+    flags = [column for column in flagged.columns if column != KEY_HASH]
+    word, bit = F.expr(f"pmod(shiftright({KEY_HASH}, 6), {BITMAP_WORDS})"), f"shiftleft(1L, int({KEY_HASH} & 63))"
+    words = (F.expr(f"bit_or(if({flag}, {bit}, 0L)) AS {flag}") for flag in flags)
+    bitmaps = materialize(flagged.groupBy(word.alias("_word")).agg(*words))
+    joined = rows.select("*", key_hash(key)).join(F.broadcast(bitmaps), word == F.col("_word"), "left")
+    return joined.select(*rows.columns, *(F.expr(f"(coalesce({flag}, 0L) & {bit}) <> 0 AS {flag}") for flag in flags))
+
+
+def split_by_rivals(rows: DataFrame, key: Sequence[str], *among: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key surely occurs only once in the tables ``among``, which include them, and all other rows.
+
+    Only hashes of keys are shuffled for this, so wide rows without a rival can pass by an aggregate or a join.
+    """
+    hashes = reduce(DataFrame.union, (table.select(key_hash(key)) for table in among))
+    repeated = hashes.groupBy(KEY_HASH).agg(F.expr("count(*) > 1 AS _rivalled")).where("_rivalled")
+    flagged = with_key_flags(rows, key, repeated)
+    return flagged.where("NOT _rivalled").drop("_rivalled"), flagged.where("_rivalled").drop("_rivalled")
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.operators.keyed import KEY_HASH, absent_from, key_hash, with_key_flags
 from orderlake.operators.refine import EVENT_KEY, arrival_columns
 from orderlake.sources.file_streams import Pace
 from orderlake.sources.location import Location
@@ -44,6 +45,41 @@ def unseen(settled: DataFrame) -> DataFrame:
     return settled.where("copies_now = copies_ever").drop("copies_now", "copies_ever")
 
 
+def sifted_first_copies(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first copies of a batch's unseen events that are not among the ``stored`` ids.
+
+    Hashes of the ids decide for most rows: an event's only copy ever is kept, and the copies of one that was
+    seen before are dropped, both where they lie. Only the rest is shuffled, to be settled by the ids themselves.
+    The batch is computed three times in turn, which costs less than caching whole order lines.
+    """
+    hashed = key_hash(EVENT_KEY)
+    fates = (
+        batch.select(hashed, "copies_ever", F.lit(False).alias("is_stored"))
+        .unionByName(stored.select(hashed, F.lit(True).alias("is_stored")), allowMissingColumns=True)
+        .groupBy(KEY_HASH)
+        .agg(
+            F.expr("count_if(copies_ever IS NULL AND NOT is_stored) AS copies_now"),
+            F.expr("min(copies_ever) AS fewest_ever"),
+            F.expr("bool_or(is_stored OR copies_ever > 1) AS may_repeat"),
+        )
+        .where("copies_now > 0")
+        .selectExpr(KEY_HASH, "may_repeat", "copies_now >= fewest_ever AS may_be_new")
+    )
+    flagged = with_key_flags(batch, EVENT_KEY, fates)
+    doubtful = flagged.where("may_repeat AND may_be_new").select(*batch.columns)
+    settled = absent_from(unseen(settle(doubtful, EVENT_KEY)), stored, EVENT_KEY)
+    return flagged.where("copies_ever IS NULL AND NOT may_repeat").select(*settled.columns).union(settled)
+
+
+def start_counted_batches(
+    rows: DataFrame, handle: BatchHandler, checkpoint: Location, pace: Pace, known: DataFrame | None = None
+) -> StreamingQuery:
+    """Hand each batch to ``handle`` with the running counts of its event ids, and of those that are ``known``."""
+    ids = rows if known is None else rows.select(*EVENT_KEY).union(known)
+    counted = with_running_counts(rows, ids, EVENT_KEY)
+    return start_batches(counted, handle, checkpoint, pace, mode="update", large_state=True)
+
+
 def start_first_copies(
     rows: DataFrame, handle: BatchHandler, checkpoint: Location, pace: Pace, known: DataFrame | None = None
 ) -> StreamingQuery:
@@ -55,6 +91,4 @@ def start_first_copies(
     def handle_new(batch: DataFrame, batch_id: int) -> None:
         handle(unseen(settle(batch, EVENT_KEY)), batch_id)
 
-    ids = rows if known is None else rows.select(*EVENT_KEY).union(known)
-    counted = with_running_counts(rows, ids, EVENT_KEY)
-    return start_batches(counted, handle_new, checkpoint, pace, mode="update", large_state=True)
+    return start_counted_batches(rows, handle_new, checkpoint, pace, known)

@@ -6,13 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.operators.refine import rejected_rows, silver_rows, valid_copies
+from orderlake.operators.refine import EVENT_KEY, rejected_rows, silver_rows, valid_copies
 from orderlake.schema import DATE_FOLDERS, LINE_COLUMNS
 from orderlake.session import cached
 from orderlake.sources.dated import DatedTable
 from orderlake.sources.file_streams import CATCH_UP, Pace
 from orderlake.sources.lake import Lake
-from orderlake.streaming.first_copies import settle, start_first_copies, unseen, with_running_counts
+from orderlake.streaming.first_copies import (
+    settle,
+    sifted_first_copies,
+    start_counted_batches,
+    unseen,
+    with_running_counts,
+)
 from orderlake.streaming.runner import start_appending, start_batches
 from orderlake.streaming.sinks import Appender, add_up
 
@@ -32,10 +38,14 @@ def start_silver(lake: Lake, pace: Pace = CATCH_UP, withhold: Sequence[str] = ()
     checkpoint = lake.checkpoint("silver")
     append = Appender(lake.silver, checkpoint)
 
-    def handle(events: DataFrame, batch_id: int) -> None:
-        append(silver_rows(events), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if append.handed_over is None:
+            append(silver_rows(unseen(settle(batch, EVENT_KEY))), batch_id)
+        else:
+            # Behind a backfill or a lost checkpoint, the first batch is a backlog that may be stored in large part.
+            append.add_new(silver_rows(sifted_first_copies(batch, append.handed_over)), batch_id)
 
-    return start_first_copies(_valid_stream(lake, withhold), handle, checkpoint, pace, append.foreign_keys())
+    return start_counted_batches(_valid_stream(lake, withhold), handle, checkpoint, pace, append.foreign_keys())
 
 
 def _valid_stream(lake: Lake, withhold: Sequence[str]) -> DataFrame:

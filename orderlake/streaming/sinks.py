@@ -59,10 +59,10 @@ class Appender:
         others = (epoch for epoch, writer in epochs.items() if not writer.startswith((self._name, COMPACTION)))
         first_unknown = 1 if known is None else min((epoch for epoch in others if epoch > known), default=None)
         self._epoch = max(epochs, default=0)
-        self._handed_over: DataFrame | None = None
+        self.handed_over: DataFrame | None = None
         if first_unknown and table.has_files():
-            self._handed_over = table.read_after(first_unknown - 1).select(*table.key)
-            self._handed_over.write.mode("append").parquet(self._foreign.uri)
+            self.handed_over = table.read_after(first_unknown - 1).select(*table.key)
+            self.handed_over.write.mode("append").parquet(self._foreign.uri)
         else:
             (self._in_state / str(self._epoch)).mark()
 
@@ -71,17 +71,21 @@ class Appender:
         return follow_parquet(self._foreign, self._table.schema, CATCH_UP).select(*self._table.key)
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        table = self._table
         # The first batch may have been planned before the handover, and then its state lacks those keys.
-        new = rows if self._handed_over is None else absent_from(rows, self._handed_over, table.key)
+        new = rows if self.handed_over is None else absent_from(rows, self.handed_over, self._table.key)
+        self.add_new(new, batch_id)
+
+    def add_new(self, new: DataFrame, batch_id: int) -> None:
+        """Append a batch from which the caller has already taken the keys in ``handed_over``."""
+        table = self._table
         if self._attempts.begin(batch_id):
             table.append(new, self._name)
         else:
             with cached(new):
                 table.append(absent_from(new, table.read_around(new), table.key), self._name)
-        if self._handed_over is not None:
+        if self.handed_over is not None:
             (self._in_state / str(self._epoch)).mark()
-            self._handed_over = None
+            self.handed_over = None
 
 
 def _is_committed(table: VersionedTable, rows: DataFrame, batch_id: int) -> bool:
