@@ -41,3 +41,17 @@ def test_held_out_predictions_do_not_depend_on_storage_order(spark, lines):
     assert_rows(found.selectExpr("count(*)", "every(isnull(prediction) = (split_name = 'train'))"), [(3000, True)])
     shuffled = frame(spark, reversed(noisy_lines())).repartition(5)
     assert_rows(diagnostics.holdout_predictions(shuffled, SMALL_FOREST), rows_of(found))
+
+
+@pytest.fixture(scope="module")
+def model(lines):
+    return fit_with_holdout(lines, SMALL_FOREST).model
+
+
+def test_the_error_stream_reports_the_error_of_the_trained_forest(spark, lake, model):
+    ModelStore(lake.model).save(model)
+    land(lake.bronze, noisy_lines(50) * 2)
+    live = LiveModel(lake)
+    wait_for([live.start_error_watch()])
+    expected = measure(model, frame(spark, noisy_lines(50)), 0.0)
+    assert_rows(live.errors.read().select("scored_rows", "rmse"), [(50, expected.rmse)])
