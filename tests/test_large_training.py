@@ -55,3 +55,13 @@ def test_the_error_stream_reports_the_error_of_the_trained_forest(spark, lake, m
     wait_for([live.start_error_watch()])
     expected = measure(model, frame(spark, noisy_lines(50)), 0.0)
     assert_rows(live.errors.read().select("scored_rows", "rmse"), [(50, expected.rmse)])
+
+
+def test_the_scoring_stream_predicts_as_the_trained_forest_also_for_unseen_values(spark, lake, model):
+    ModelStore(lake.model).save(model)
+    arrivals = [{**row, "market": "Moon"} if n % 2 else row for n, row in enumerate(noisy_lines(50))]
+    land(lake.bronze, arrivals)
+    live = LiveModel(lake)
+    wait_for([live.start_scoring()])
+    expected = predict(model, frame(spark, arrivals)).where("prediction > 0").select("event_id", "prediction")
+    assert_rows(live.predictions.read().select("event_id", "prediction"), rows_of(expected))
