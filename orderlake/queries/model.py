@@ -124,7 +124,9 @@ def gold_to_served_model(spark: SparkSession, data_dir: str) -> DataFrame:
     print(orders_path, store.serve(), f"Held-out RMSE: {report.rmse}", sep="\n", file=sys.stderr)
 
     model = PipelineModel.load(store.serve())
-    scored = model.transform(spark.read.parquet(orders_path).where(features.is_usable()))
+    usable = spark.read.parquet(orders_path).where(features.is_usable())
+    # Similar lines take the same paths through the trees, which then stay in the processor's cache.
+    scored = model.transform(usable.sortWithinPartitions(*features.MEASURES))
     return scored.select("event_id", "sales", F.lit(model.stages[-1].getNumTrees).alias("trees"), "prediction")
 
 

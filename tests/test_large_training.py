@@ -65,3 +65,11 @@ def test_the_scoring_stream_predicts_as_the_trained_forest_also_for_unseen_value
     wait_for([live.start_scoring()])
     expected = predict(model, frame(spark, arrivals)).where("prediction > 0").select("event_id", "prediction")
     assert_rows(live.predictions.read().select("event_id", "prediction"), rows_of(expected))
+
+
+def test_the_served_forest_loads_with_mllib_alone(lines, folder, model):
+    ModelStore(folder).save(model)
+    loaded = PipelineModel.load((folder / "current").uri)
+    assert all(type(stage).__module__.startswith("pyspark.ml.") for stage in loaded.stages)
+    served, trained = (either.transform(lines).select("event_id", "prediction") for either in (loaded, model))
+    assert_rows(served, rows_of(trained))
