@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import with_date_folders
-from orderlake.operators.keyed import absent_from, first_per_key, last_per_key
+from orderlake.operators.keyed import absent_from, first_per_key, last_per_key, split_by_rivals
 from orderlake.schema import LINE_COLUMNS
 
 EVENT_KEY = ("event_id",)
@@ -58,8 +58,16 @@ def refine(bronze: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFram
 
 
 def new_events(bronze: DataFrame, history: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
-    """``event_id`` and ``columns`` of the refined bronze events that ``history`` does not hold."""
-    return absent_from(refine(bronze, tuple(dict.fromkeys((*EVENT_KEY, *columns)))), history, EVENT_KEY)
+    """``event_id`` and ``columns`` of the refined bronze events that ``history`` does not hold.
+
+    Whole lines are costly to shuffle, so an event that comes once and is not in the history stays where it is read.
+    """
+    columns = tuple(dict.fromkeys((*EVENT_KEY, *columns)))
+    if columns != LINE_COLUMNS:
+        return absent_from(refine(bronze, columns), history, EVENT_KEY)
+    copies = valid_copies(bronze)
+    single, rivalled = split_by_rivals(copies, EVENT_KEY, copies, history)
+    return single.select(*columns).unionByName(absent_from(refine(rivalled), history, EVENT_KEY))
 
 
 def silver_rows(lines: DataFrame) -> DataFrame:

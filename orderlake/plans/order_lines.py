@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.operators.keyed import split_by_rivals
 from orderlake.operators.refine import LINE_KEY, current_lines, recency
 from orderlake.schema import LINE_COLUMNS
 from orderlake.sources.file_streams import CATCH_UP, Pace
@@ -11,10 +12,14 @@ from orderlake.sources.lake import Lake
 from orderlake.sources.ranged import RangedTable
 from orderlake.streaming.runner import start_batches
 
+_NAMES_A_LINE = "order_item_id IS NOT NULL"
+
 
 def store_order_lines(events: DataFrame, table: RangedTable) -> None:
     """Replace the table with the most recent of ``events`` for each line."""
-    table.replace(current_lines(events.select(*LINE_COLUMNS)).withColumn("outcome", F.lit("unchanged")))
+    lines = events.select(*LINE_COLUMNS).where(_NAMES_A_LINE)
+    single, rivalled = split_by_rivals(lines, LINE_KEY, lines)
+    table.replace(single.unionByName(current_lines(rivalled)).withColumn("outcome", F.lit("unchanged")))
 
 
 def upsert_order_lines(events: DataFrame, table: RangedTable, drawn_from: DataFrame | None = None) -> None:
@@ -23,12 +28,16 @@ def upsert_order_lines(events: DataFrame, table: RangedTable, drawn_from: DataFr
     Only the ranges of ids that the events touch are read, and of those only three columns. An event must be
     newer than the stored one, so late arrivals and repeated runs change nothing. If the events are costly to
     compute, give the stored rows that they are ``drawn_from``: the ranges are then found from one column of those.
+    The only event of a new line has nothing to be compared with, and is shuffled just once, into its range.
     """
-    offered = current_lines(events.select(*LINE_COLUMNS))
-    touched = table.read_around(events if drawn_from is None else drawn_from)
+    source = (events if drawn_from is None else drawn_from).where(_NAMES_A_LINE)
+    touched = table.read_around(source)
+    single, rivalled = split_by_rivals(events.select(*LINE_COLUMNS).where(_NAMES_A_LINE), LINE_KEY, source, touched)
+    offered = current_lines(rivalled)
     stored = touched.select(*LINE_KEY, recency().alias("stored"))
     newer = offered.join(stored, list(LINE_KEY), "left").where(F.isnull("stored") | (recency() > F.col("stored")))
-    table.upsert(newer.selectExpr(*LINE_COLUMNS, "if(stored IS NULL, 'inserted', 'updated') AS outcome"))
+    decided = newer.selectExpr(*LINE_COLUMNS, "if(stored IS NULL, 'inserted', 'updated') AS outcome")
+    table.upsert(single.withColumn("outcome", F.lit("inserted")).unionByName(decided))
 
 
 def start_current_lines(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.operators.keyed import absent_from, first_per_key, join_lookup, last_per_key
+from orderlake.operators.keyed import absent_from, first_per_key, join_lookup, last_per_key, split_by_rivals
 from orderlake.session import overriding
 from tests.builders import frame
 from tests.comparison import assert_rows
+from tests.test_plans import plan_of
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -40,3 +41,11 @@ def test_a_hot_key_stays_spread_when_the_lookup_is_too_large_to_broadcast(spark)
         task_sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_sizes) == 24_000
     assert max(task_sizes) < 3_000
+
+
+def test_rows_without_a_rival_are_set_apart_without_a_shuffle(spark):
+    rows = frame(spark, [(1,), (2,), (2,), (3,), (None,), (None,), (5,)], "number int")
+    single, rivalled = split_by_rivals(rows, ["number"], rows, frame(spark, [(3,), (4,)], "number bigint"))
+    assert_rows(single, [(1,), (5,)])
+    assert_rows(rivalled, [(2,), (2,), (3,), (None,), (None,)])
+    assert "hashpartitioning" not in plan_of(single)
