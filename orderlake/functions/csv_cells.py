@@ -19,14 +19,16 @@ WELL_QUOTED_RECORD = rf"^{_CLEAN_CELL}(?:,{_CLEAN_CELL})*+\r?\z"
 
 
 def split_cells(record_bytes: str) -> Column:
-    """The unquoted cells of the Latin-1 record held in the named binary column."""
-    written = f"regexp_extract_all(concat(',', decode({record_bytes}, '{EXPORT_ENCODING}')), r',({CELL})', 1)"
-    return F.expr(
+    """The unquoted cells of the Latin-1 record held in the named binary column. Without quotes, commas decide."""
+    text = f"decode({record_bytes}, '{EXPORT_ENCODING}')"
+    written = f"regexp_extract_all(concat(',', {text}), r',({CELL})', 1)"
+    unquoted = F.expr(
         f"""transform({written}, cell -> CASE
                 WHEN startswith(cell, '"') AND endswith(cell, '"')
                 THEN replace(substr(cell, 2, length(cell) - 2), '""', '"')
                 ELSE cell END)"""
     )
+    return F.when(F.contains(record_bytes, F.lit(b'"')), unquoted).otherwise(F.split(F.expr(text), ","))
 
 
 def ends_inside_quotes(text: Column) -> Column:

@@ -26,7 +26,9 @@ from orderlake.functions.values import typed
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _BARE_SCALAR = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|null"
 _UP_TO_SCALAR = rf'(?:[\s,\[\]{{}}]+|"{_STRING_BODY}"\s*:|true|false)*+'
-_NEXT_SCALAR = rf'\G({_UP_TO_SCALAR})(?:"({_STRING_BODY})"|({_BARE_SCALAR}))(?=\s*[,\]}}])'
+# Nearly always just a separator and a name lie between two scalars, which is much quicker to try first.
+_PLAIN_NAME = r'[,{]"(?>[^"\\]*)":'
+_NEXT_SCALAR = rf'\G({_PLAIN_NAME}|{_UP_TO_SCALAR})(?:"({_STRING_BODY})"|({_BARE_SCALAR}))(?=\s*[,\]}}])'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
@@ -48,7 +50,22 @@ def is_blank(member: Column) -> Column:
 
 def value_of(member: Column, field_type: str) -> Column:
     """A string member's content or a number's spelling, as a value of the type; null for everything else."""
+    return _typed(member, _text_of(member), field_type)
+
+
+def values_of(members: Column, field_type: str) -> Column:
+    """``value_of`` for each of an array. Spark shares no work within a lambda, so the texts are taken beforehand."""
+    texts = F.transform(members, _text_of)
+    if field_type == "string":
+        return texts
+    return F.zip_with(members, texts, lambda member, text: _typed(member, text, field_type))
+
+
+def _text_of(member: Column) -> Column:
     is_string = member.startswith("|")
     is_number = member.endswith("|") & ~is_blank(member)
-    text = F.when(is_string, F.substr(member, F.lit(2))).when(is_number, F.substring_index(member, "|", 1))
-    return typed(text, field_type, is_json_number=~is_string)
+    return F.when(is_string, F.substr(member, F.lit(2))).when(is_number, F.substring_index(member, "|", 1))
+
+
+def _typed(member: Column, text: Column, field_type: str) -> Column:
+    return typed(text, field_type, is_json_number=~member.startswith("|"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_date, with_date_folders
 from orderlake.functions.ids import record_id
-from orderlake.functions.json_members import parse_object, value_of
+from orderlake.functions.json_members import parse_object, values_of
 from orderlake.operators.columns import type_fields, with_costly_column
 from orderlake.schema import EVENT_FIELDS, Field, by_type
 
@@ -65,7 +65,7 @@ def decode_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _values_of(field_type: str) -> Column:
-    return F.transform(members_of(field_type), lambda member: value_of(member, field_type))
+    return values_of(members_of(field_type), field_type)
 
 
 def bronze_rows(messages: DataFrame, clock: Column | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ that already holds the records.
 from pyspark.sql import DataFrame
 
 from orderlake.schema import RECORD_SCHEMA
+from orderlake.session import listing_settings, overriding
 from orderlake.sources.csv_records import CsvContent, fix_split_size, located_lines, read_content
 from orderlake.sources.file_streams import CATCH_UP, Pace, follow
 from orderlake.sources.location import Location
@@ -54,4 +55,5 @@ class Exports:
         reader = self.location.spark.read
         if self._is_archive:
             return reader.schema(RECORD_SCHEMA).parquet(self.location.uri)
-        return reader.text(self.location.uri, lineSep="\n")
+        with overriding(self.location.spark, listing_settings(self.location.spark)):
+            return reader.text(self.location.uri, lineSep="\n")
