@@ -9,6 +9,7 @@ import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -28,8 +29,12 @@ BLOCK_ROWS = 25_000
 # The Poisson distribution with mean 1, as a table for 16 random bits.
 _POISSON = np.searchsorted(np.cumsum([1 / math.e / math.factorial(n) for n in range(9)]), np.arange(0.5, 2**16) / 2**16)
 _POISSON = _POISSON.astype(np.uint8)
+_FIRST_DRAWN = int(np.argmax(_POISSON > 0))
 _ROUNDING = 1e-12
 
+# A bitmap moves 64 rows in one step, but every node costs a step. Below these levels, walking each row is cheaper.
+_BITMAP_LEVELS = 7
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -46,6 +51,15 @@ def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
     return table.take(places, mode="wrap")
 
 
+def _cells(bins: np.ndarray, rows: np.ndarray, places: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Each row's place plus its bin, in the column of ``bins`` that starts where ``columns`` says for that place."""
+    cells = _at(columns, places)
+    cells += rows
+    cells[:] = _at(bins, cells)
+    cells += places
+    return cells
+
+
 def _pairs(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     pairs = np.empty(len(first), complex)
     pairs.real, pairs.imag = first, second
@@ -69,6 +83,38 @@ def _even_blocks(batches: Batches) -> Iterator[np.ndarray]:
         yield held
 
 
+class Shard:
+    """Blocks side by side: their ``bins`` feature after feature, and per bin a bitmap of the rows that reach it."""
+
+    def __init__(self, blocks: list[dict]):
+        self.blocks = blocks
+        self.labels = [np.frombuffer(block["labels"]) for block in blocks]
+        *self.starts, self.rows = np.cumsum([0, *map(len, self.labels)]).tolist()
+        columns = np.frombuffer(b"".join(block["bins"] for block in blocks), np.uint8).reshape(self.rows, -1).T.copy()
+        self.bins = columns.ravel()
+        self._at_least = [[np.packbits(column >= at) for at in range(int(column.max()) + 1)] for column in columns]
+
+    def nodes_at(self, nodes: np.ndarray, depth: int) -> np.ndarray:
+        """For each row, its node within a level of at most 256."""
+        everyone = self._at_least[0][0]
+        turns = np.zeros((depth, len(everyone)), np.uint8)
+        changes = np.diff(nodes["goes_right"][: level_of(depth).start], prepend=False).tolist()
+        pending = [(0, 0, everyone)] if depth else []
+        while pending:
+            node, level, members = pending.pop()
+            # A row goes right if the side changes an odd number of times on the way up to its bin.
+            edges = [rows for rows, changed in zip(self._at_least[nodes["feature"][node]], changes[node]) if changed]
+            right = members & reduce(np.bitwise_xor, edges or [0])
+            turns[level] |= right
+            if level + 1 < depth:
+                pending += [(2 * node + 1, level + 1, members ^ right), (2 * node + 2, level + 1, right)]
+        found = np.zeros(self.rows, np.uint8)
+        for turn in turns:
+            found += found
+            found += np.unpackbits(turn, count=self.rows)
+        return found
+
+
 @dataclass(frozen=True)
 class Growth:
     """How a forest grows. A number has ``thresholds`` between its bins; a category has None, and a bin per value.
@@ -99,10 +145,10 @@ class Growth:
     def sum_up(self, forest: np.ndarray, depth: int, groups: int, batches: Batches) -> Batches:
         """For each shard of blocks and each tree of its group, the filled cells of its histograms."""
         for (shard, group), same in _grouped(batches, "shard", "group"):
-            blocks = list(same)
+            rows = Shard(list(same))
             for tree in range(group, len(forest), groups):
-                sums = self._histograms(blocks, tree, forest[tree], depth).ravel()
-                cells = np.flatnonzero(sums).astype(np.int32)
+                sums = self._histograms(rows, tree, forest[tree], depth).ravel()
+                cells = np.flatnonzero(sums != 0).astype(np.int32)
                 yield _row(tree=tree, shard=shard, cells=cells.tobytes(), sums=sums[cells].tobytes())
 
     def split(self, forest: np.ndarray, depth: int, batches: Batches) -> Batches:
@@ -124,35 +170,37 @@ class Growth:
         draws = np.random.default_rng([self.seed, 0, tree, depth]).random((len(self.thresholds), 2**depth))
         return draws.argsort(axis=0)[: self.features_per_node]
 
-    def _weights(self, tree: int, block: dict, rows: int) -> np.ndarray:
-        """How often each row of a block is in the tree's bootstrap sample."""
+    def _draw(self, tree: int, block: dict, rows: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of a block that are in the tree's bootstrap sample, and how often each is."""
         if not self.bootstrap:
-            return np.ones(rows, np.uint8)
-        chance = np.random.default_rng([self.seed, 1, tree, block["part"], block["block"]])
-        return _at(_POISSON, chance.bit_generator.random_raw(rows // 4 + 1).view(np.uint16)[:rows])
+            return np.arange(rows), np.ones(rows)
+        chance = np.random.PCG64([self.seed, 1, tree, block["part"], block["block"]])
+        bits = chance.random_raw(rows // 4 + 1).view(np.uint16)[:rows]
+        drawn = (bits >= _FIRST_DRAWN).nonzero()[0]
+        return drawn, _at(_POISSON, _at(bits, drawn)).astype(float)
 
-    def _histograms(self, blocks: list[dict], tree: int, nodes: np.ndarray, depth: int) -> np.ndarray:
+    def _histograms(self, shard: Shard, tree: int, nodes: np.ndarray, depth: int) -> np.ndarray:
         # A row's place is the first cell of its node within the level, so adding its bin gives its cell.
-        steps = []
-        for level in (nodes[level_of(above)] for above in range(depth)):
+        top, steps = min(depth, _BITMAP_LEVELS), []
+        top_places = shard.nodes_at(nodes, top).astype(np.uint16) * self.bins
+        for level in (nodes[level_of(above)] for above in range(top, depth)):
             child = 2 * np.arange(len(level))[:, None] + level["goes_right"]
-            steps.append((level["feature"].astype(np.intp).repeat(self.bins), child.ravel() * self.bins))
-        candidates = self._candidates(tree, depth).repeat(self.bins, axis=1)
+            steps.append((level["feature"].astype(np.intp).repeat(self.bins) * shard.rows, child.ravel() * self.bins))
+        candidates = self._candidates(tree, depth).repeat(self.bins, axis=1) * shard.rows
         sums = np.zeros(candidates.shape, complex)
-        for block in blocks:
-            bins, labels = np.frombuffer(block["bins"], np.uint8), np.frombuffer(block["labels"])
-            weights = self._weights(tree, block, len(labels))
-            drawn = np.flatnonzero(weights > 0)
-            weights, labels = _at(weights, drawn), _at(labels, drawn)
-            starts, places = drawn * len(self.thresholds), np.zeros_like(drawn)
-            for feature, onward in steps:
-                places = _at(onward, places + _at(bins, starts + _at(feature, places)))
+        for block, start, labels in zip(shard.blocks, shard.starts, shard.labels):
+            drawn, weights = self._draw(tree, block, len(labels))
+            bins, labels = shard.bins[start:], _at(labels, drawn)
+            places = _at(top_places[start:], drawn).astype(np.intp)
+            for column, onward in steps:
+                places = _at(onward, _cells(bins, drawn, places, column))
             if depth == self.max_depth:
                 np.add.at(sums[0], places, _pairs(weights * labels**2, 1))
                 continue
-            amounts = _pairs(weights, weights * labels)
-            for total, feature in zip(sums, candidates):
-                np.add.at(total, places + _at(bins, starts + _at(feature, places)), amounts)
+            labels *= weights
+            amounts = _pairs(weights, labels)
+            for total, column in zip(sums, candidates):
+                np.add.at(total, _cells(bins, drawn, places, column), amounts)
         return sums
 
     def _best_splits(self, sums: np.ndarray, candidates: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 
-from orderlake.ml import forest, packed_forest
+from orderlake.ml import forest, histograms, packed_forest
 from orderlake.ml.forest import ModelStore, TrainingSet
 from orderlake.ml.packed_forest import PackedForestRegressor
 from orderlake.ml.selection import tune_forest
@@ -83,3 +83,26 @@ def test_tuning_a_large_set_grows_one_forest_per_fold_and_one_to_serve(large_lin
     assert (len(grown), sum(grown[:3]), grown[3]) == (4, 6000, 3000)
     assert [(row.max_depth, row.is_best) for row in rows] == [(3, True), (3, False), (1, False), (1, False)]
     assert PipelineModel.load(ModelStore(folder).serve()).stages[-1].getNumTrees == rows[0].trees
+
+
+@pytest.mark.parametrize("depth", [0, 3, 7, 9])
+def test_a_pass_sums_every_drawn_row_without_walking_it_down_the_top_levels(depth, monkeypatch):
+    chance, growth = np.random.default_rng(1), histograms.Growth([None] * 4, 8, 10, 2, True, 5)
+    bins, labels = chance.integers(0, [8, 3, 1, 6], (1001, 4), np.uint8), chance.integers(1, 99, 1001).astype(float)
+    parts = [slice(0, 333), slice(333, 1001)]
+    blocks = [dict(part=n, block=0, bins=bins[at].tobytes(), labels=labels[at].tobytes()) for n, at in enumerate(parts)]
+    nodes = np.zeros(2**depth - 1, growth.node_type)
+    nodes["feature"], nodes["goes_right"] = chance.integers(0, 4, len(nodes)), chance.random((len(nodes), 8)) < 0.4
+    expected, candidates = np.zeros((2, 2**depth, 8), complex), growth._candidates(0, depth)
+    for block, at in zip(blocks, parts):
+        bits = np.random.default_rng([5, 1, 0, block["part"], 0]).bit_generator.random_raw(200).view(np.uint16)
+        for row, label, weight in zip(bins[at], labels[at], histograms._POISSON[bits].tolist()):
+            node = 0
+            while node < len(nodes):
+                node = 2 * node + 1 + int(nodes["goes_right"][node, row[nodes["feature"][node]]])
+            expected[[0, 1], node - len(nodes), row[candidates[:, node - len(nodes)]]] += weight * complex(1, label)
+
+    lookups, cells = [], histograms._cells
+    monkeypatch.setattr(histograms, "_cells", lambda *given: lookups.append(1) or cells(*given))
+    assert np.array_equal(growth._histograms(histograms.Shard(blocks), 0, nodes, depth).ravel(), expected.ravel())
+    assert len(lookups) == len(blocks) * (growth.features_per_node + max(0, depth - 7))
