@@ -21,6 +21,7 @@ from orderlake.functions.dates import CALENDAR_FEATURES, with_calendar_features
 from orderlake.ml import features
 from orderlake.ml.features import FEATURES, INDEXES, LABEL, MODEL_INPUTS, SEED, TEST_SHARE
 from orderlake.ml.packed_forest import PackedForestRegressor
+from orderlake.ml.steps import apply_steps
 from orderlake.schema import CATEGORY_COLUMNS
 from orderlake.session import materialize
 from orderlake.sources.location import Location
@@ -87,7 +88,7 @@ class TrainingSet:
         self._is_large = self.count > PACK_ABOVE_ROWS
         order = (*features.MEASURES, *narrow.columns) if self._is_large else narrow.columns
         dealt = materialize(narrow.repartition(tasks, "event_id").sortWithinPartitions(*order))
-        self.rows = PipelineModel(self._encoding).transform(with_calendar_features(dealt))
+        self.rows = apply_steps(self._encoding, with_calendar_features(dealt))
 
     def forest(self, settings: ForestSettings) -> RandomForestRegressor:
         """A forest for these rows. Cached node ids spare each pass the walk down every tree."""

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderlake.ml.histograms import BLOCK_SCHEMA, HISTOGRAM_SCHEMA, LEVEL_SCHEMA, Batches, Growth, level_of
 from orderlake.session import cached, materialize, scratch_path, side_by_side
@@ -145,29 +146,33 @@ def _node_table(forest: np.ndarray, growth: Growth, categories: Mapping[int, int
     left = ids[tree, (2 * place + 1) * is_split]
     weight, total, squares, count = nodes["sums"].T
 
-    def border(feature: int, goes_right: np.ndarray) -> list[float]:
-        if feature in categories:
-            return np.flatnonzero(~goes_right).tolist()
-        return [growth.thresholds[feature][goes_right.argmax() - 1]]
+    def lists(items: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()).astype(np.int32), items)
 
     def struct(**fields: Sequence) -> pa.StructArray:
         return pa.record_batch(fields).to_struct_array()
 
-    splits = zip(is_split.tolist(), nodes["feature"].tolist(), nodes["goes_right"])
-    borders = [border(feature, goes_right) if made else [] for made, feature, goes_right in splits]
     values = np.array([categories.get(feature, -1) for feature in range(len(growth.thresholds))], np.int32)
+    # A category lists all values that go left, and a number the threshold above the last bin that does.
+    meanings = np.tile(np.arange(float(growth.bins)), (len(values), 1))
+    for meaning, cuts in zip(meanings, growth.thresholds):
+        if cuts is not None:
+            meaning[: len(cuts)] = cuts
+    is_last_left = np.roll(nodes["goes_right"], -1, axis=1)
+    listed = is_split[:, None] & ~nodes["goes_right"] & (is_last_left | (values[nodes["feature"], None] > 0))
+    owner, listed_bin = listed.nonzero()
     data = struct(
         id=ids[exists],
         prediction=total / weight,
         impurity=np.maximum(squares / weight - (total / weight) ** 2, 0),
-        impurityStats=pa.array(nodes["sums"][:, :3].tolist()),
+        impurityStats=lists(nodes["sums"][:, :3].ravel(), np.full(len(nodes), 3)),
         rawCount=count.astype(np.int64),
         gain=np.where(is_split, nodes["gain"], -1),
         leftChild=np.where(is_split, left, -1),
         rightChild=np.where(is_split, left + 1, -1),
         split=struct(
             featureIndex=np.where(is_split, nodes["feature"], -1),
-            leftCategoriesOrThreshold=pa.array(borders, pa.list_(pa.float64())),
+            leftCategoriesOrThreshold=lists(meanings[nodes["feature"][owner], listed_bin], listed.sum(axis=1)),
             numCategories=np.where(is_split, values[nodes["feature"]], -1),
         ),
     )
@@ -188,9 +193,16 @@ def _as_model(
     whole = described("RandomForestRegressionModel", forest._settings(), numFeatures=features, numTrees=trees)
     each = F.lit(described("DecisionTreeRegressionModel", {})).alias("metadata")
     listed = spark.range(trees, numPartitions=1).select(F.expr("int(id) AS treeID"), each, F.lit(1.0).alias("weights"))
-    spark.range(1, numPartitions=1).select(F.lit(whole)).write.text((folder / "metadata").uri)
+    once = spark.range(1, numPartitions=1)
+    once.select(F.lit(whole)).write.text((folder / "metadata").uri)
     listed.write.parquet((folder / "treesMetadata").uri)
-    spark.createDataFrame(nodes).write.parquet((folder / "data").uri)
+    # As a local table, the nodes would be converted one by one and become part of the query plan.
+    shared = spark.sparkContext.broadcast(nodes)
+    rows = once.mapInArrow(
+        lambda ids: (batch for _ in ids for batch in shared.value.to_batches()), from_arrow_schema(nodes.schema)
+    )
+    rows.write.parquet((folder / "data").uri)
+    shared.destroy()
     model = RandomForestRegressionModel.load(folder.uri)
     folder.remove()
     return model
