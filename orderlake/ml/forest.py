@@ -13,12 +13,13 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import CALENDAR_FEATURES, with_calendar_features
-from orderlake.ml import features
+from orderlake.ml import features, flat_forest
 from orderlake.ml.features import FEATURES, INDEXES, LABEL, MODEL_INPUTS, SEED, TEST_SHARE
 from orderlake.ml.packed_forest import PackedForestRegressor
 from orderlake.ml.steps import apply_steps
@@ -133,15 +134,20 @@ def _encoding_steps(labels: list[list[str]]) -> list[Transformer]:
     return [*indexers, VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")]
 
 
-def _transform(model: PipelineModel, lines: DataFrame) -> DataFrame:
+def _with_prediction(model: PipelineModel, lines: DataFrame, wanted: Column) -> DataFrame:
+    *steps, regressor = model.stages
+    if flat_forest.is_attached(regressor):
+        ready, vector = apply_steps(steps, lines), vector_to_array(regressor.getFeaturesCol())
+        prediction = flat_forest.prediction(regressor, F.when(wanted, vector))
+        return ready.select(*lines.columns, prediction.alias("prediction"))
     # Similar lines take the same paths through the trees, which then stay in the processor's cache.
-    return model.transform(lines if lines.isStreaming else lines.sortWithinPartitions(*features.MEASURES))
+    scored = model.transform(lines if lines.isStreaming else lines.sortWithinPartitions(*features.MEASURES))
+    return scored.select(*lines.columns, F.when(wanted, F.col("prediction")).alias("prediction"))
 
 
 def predict(model: PipelineModel, lines: DataFrame, only: Column | None = None) -> DataFrame:
     """Add ``prediction`` to every line: null where a feature is missing or ``only`` does not hold."""
-    wanted = features.has_features() if only is None else features.has_features() & only
-    return _transform(model, lines).select(*lines.columns, F.when(wanted, F.col("prediction")).alias("prediction"))
+    return _with_prediction(model, lines, features.has_features() if only is None else features.has_features() & only)
 
 
 class HeldOutError(NamedTuple):
@@ -160,7 +166,8 @@ def measure(model: PipelineModel, held_out: DataFrame, training_mean: float | No
         F.sqrt(F.sum(F.pow(guess - F.col(LABEL).cast("double"), 2) * F.col("lines")) / F.sum("lines"))
         for guess in (F.col("prediction"), F.lit(training_mean))
     )
-    return HeldOutError(*_transform(model, distinct).agg(F.zeroifnull(F.sum("lines")), rmse, baseline_rmse).first())
+    scored = _with_prediction(model, distinct, F.lit(True))
+    return HeldOutError(*scored.agg(F.zeroifnull(F.sum("lines")), rmse, baseline_rmse).first())
 
 
 class HeldOutFit(NamedTuple):

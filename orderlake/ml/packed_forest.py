@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from orderlake.ml import flat_forest
 from orderlake.ml.histograms import BLOCK_SCHEMA, HISTOGRAM_SCHEMA, LEVEL_SCHEMA, Batches, Growth, level_of
 from orderlake.session import cached, materialize, scratch_path, side_by_side
 from orderlake.sources.location import Location
@@ -205,4 +206,5 @@ def _as_model(
     shared.destroy()
     model = RandomForestRegressionModel.load(folder.uri)
     folder.remove()
+    flat_forest.attach(model, nodes)
     return model

@@ -2,7 +2,7 @@
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from orderlake.ml import diagnostics, forest, selection
 from orderlake.ml.forest import ForestSettings, ModelStore, fit_with_holdout, measure, predict
@@ -73,3 +73,11 @@ def test_the_served_forest_loads_with_mllib_alone(lines, folder, model):
     assert all(type(stage).__module__.startswith("pyspark.ml.") for stage in loaded.stages)
     served, trained = (either.transform(lines).select("event_id", "prediction") for either in (loaded, model))
     assert_rows(served, rows_of(trained))
+
+
+def test_a_grown_forest_predicts_in_batches_exactly_as_mllib_does(lines, model, monkeypatch):
+    expected = dict(model.transform(lines).select("event_id", "prediction").collect())
+    monkeypatch.setattr(RandomForestRegressionModel, "_transform", None)
+    assert dict(predict(model, lines).select("event_id", "prediction").collect()) == expected
+    one = predict(model, lines, only=lines.event_id == "e7").where("prediction IS NOT NULL")
+    assert dict(one.select("event_id", "prediction").collect()) == {"e7": expected["e7"]}
