@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -226,7 +226,14 @@ class ModelStore:
         return self._versions.current()[-1]
 
     def load(self, version: Version | None = None) -> PipelineModel:
-        return PipelineModel.load(self._versions.folder(version or self.serving()).uri)
+        folder = self._versions.folder(version or self.serving())
+        model = PipelineModel.load(folder.uri)
+        for last in model.stages[-1:]:
+            if isinstance(last, RandomForestRegressionModel):
+                nodes = folder / f"stages/{len(model.stages) - 1}_{last.uid}/data"
+                if nodes.exists():
+                    flat_forest.attach(last, folder.spark.read.parquet(nodes.uri).toArrow())
+        return model
 
 
 class TrainingReport(NamedTuple):

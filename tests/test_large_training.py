@@ -81,3 +81,14 @@ def test_a_grown_forest_predicts_in_batches_exactly_as_mllib_does(lines, model,
     assert dict(predict(model, lines).select("event_id", "prediction").collect()) == expected
     one = predict(model, lines, only=lines.event_id == "e7").where("prediction IS NOT NULL")
     assert dict(one.select("event_id", "prediction").collect()) == {"e7": expected["e7"]}
+
+
+def test_the_error_stream_predicts_in_batches_with_the_loaded_forest(spark, lake, model, monkeypatch):
+    errors = model.transform(frame(spark, noisy_lines(50))).selectExpr("prediction - sales AS error")
+    expected = rows_of(errors.selectExpr("count(*)", "avg(error)", "sqrt(avg(error * error))"))
+    ModelStore(lake.model).save(model)
+    land(lake.bronze, noisy_lines(50))
+    monkeypatch.setattr(RandomForestRegressionModel, "_transform", None)
+    live = LiveModel(lake)
+    wait_for([live.start_error_watch()])
+    assert_rows(live.errors.read().select("scored_rows", "bias", "rmse"), expected)
