@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from orderlake.functions.dates import CALENDAR_FEATURES, with_calendar_features
 from orderlake.ml import features, flat_forest
 from orderlake.ml.features import FEATURES, INDEXES, LABEL, MODEL_INPUTS, SEED, TEST_SHARE
 from orderlake.ml.packed_forest import PackedForestRegressor
-from orderlake.ml.steps import apply_steps
+from orderlake.ml.steps import apply_steps, feature_array
 from orderlake.schema import CATEGORY_COLUMNS
 from orderlake.session import materialize
 from orderlake.sources.location import Location
@@ -137,7 +136,7 @@ def _encoding_steps(labels: list[list[str]]) -> list[Transformer]:
 def _with_prediction(model: PipelineModel, lines: DataFrame, wanted: Column) -> DataFrame:
     *steps, regressor = model.stages
     if flat_forest.is_attached(regressor):
-        ready, vector = apply_steps(steps, lines), vector_to_array(regressor.getFeaturesCol())
+        ready, vector = feature_array(steps, lines, regressor.getFeaturesCol())
         prediction = flat_forest.prediction(regressor, F.when(wanted, vector))
         return ready.select(*lines.columns, prediction.alias("prediction"))
     # Similar lines take the same paths through the trees, which then stay in the processor's cache.

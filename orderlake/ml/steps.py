@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 # Values are compared in turn, the most frequent first. For a longer list, MLlib's hash table is the better way.
 MAX_LISTED_VALUES = 256
@@ -28,3 +30,14 @@ def apply_steps(steps: Sequence[Transformer], lines: DataFrame) -> DataFrame:
             transformed = lines.select("*", number.alias(index, metadata=transformed.schema[index].metadata))
         lines = transformed
     return lines
+
+
+def feature_array(steps: Sequence[Transformer], lines: DataFrame, vector: str) -> tuple[DataFrame, Column]:
+    """The lines made ready, and an array over them that equals the column ``vector`` of these steps."""
+    if steps and isinstance(steps[-1], VectorAssembler):
+        lines, steps, assembler = apply_steps(steps[:-1], lines), steps[-1:], steps[-1]
+        inputs = assembler.getInputCols()
+        are_numbers = all(isinstance(lines.schema[name].dataType, NumericType) for name in inputs)
+        if are_numbers and (assembler.getOutputCol(), assembler.getHandleInvalid()) == (vector, "keep"):
+            return lines, F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(float("nan"))) for name in inputs))
+    return apply_steps(steps, lines), vector_to_array(vector)

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from orderlake.ml import diagnostics, forest, selection
@@ -92,3 +93,15 @@ def test_the_error_stream_predicts_in_batches_with_the_loaded_forest(spark, lake
     live = LiveModel(lake)
     wait_for([live.start_error_watch()])
     assert_rows(live.errors.read().select("scored_rows", "bias", "rmse"), expected)
+
+
+def test_the_scoring_stream_and_its_check_build_no_vector_objects(spark, lake, model, monkeypatch):
+    arrivals = [{**row, "market": "Moon"} if n % 2 else row for n, row in enumerate(noisy_lines(50))]
+    expected = dict(model.transform(frame(spark, arrivals)).select("event_id", "prediction").collect())
+    ModelStore(lake.model).save(model)
+    land(lake.bronze, arrivals)
+    monkeypatch.setattr(VectorAssembler, "_transform", None)
+    live = LiveModel(lake)
+    wait_for([live.start_scoring()])
+    live.check_against_batch()
+    assert dict(live.predictions.read().select("event_id", "prediction").collect()) == expected
