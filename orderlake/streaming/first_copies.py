silver_resume_after_backfill: work through a backlog only once

Symptom: A silver stream that starts behind a backfill or without its checkpoint read bronze and the stored ids over and over.
Evidence: Its first batch ran three times, each time loading and saving the RocksDB state, and silver's ids were scanned three more times although that state already counted them. The nine stages that ran the batches took 190 of 296 task CPU seconds.
Fix: Keep the batch in the shared folder after one pass and sift it from there. Silver is read again only for a batch that was planned before the stored ids were handed over.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2323 -> 1511 s, shuffle 6.11 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 4.65 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 8711 -> 6245 s, shuffle 40.10 -> 36.09 GB, spill 0.00 -> 0.00 GB, read 46.09 -> 26.58 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 2121 -> 1755 s, shuffle 6.13 -> 5.49 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 4.65 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.keyed import KEY_HASH, absent_from, key_hash, with_key_flags
 from orderlake.operators.refine import EVENT_KEY, arrival_columns
+from orderlake.session import materialize
 from orderlake.sources.file_streams import Pace
 from orderlake.sources.location import Location
 from orderlake.streaming.runner import BatchHandler, start_batches
@@ -50,8 +51,9 @@ def sifted_first_copies(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
     Hashes of the ids decide for most rows: an event's only copy ever is kept, and the copies of one that was
     seen before are dropped, both where they lie. Only the rest is shuffled, to be settled by the ids themselves.
-    The batch is computed three times in turn, which costs less than caching whole order lines.
+    The batch is materialized first, because each further pass over it would load, update and save its state again.
     """
+    batch = materialize(batch)
     hashed = key_hash(EVENT_KEY)
     fates = (
         batch.select(hashed, "copies_ever", F.lit(False).alias("is_stored"))

@@ -43,7 +43,7 @@ def start_silver(lake: Lake, pace: Pace = CATCH_UP, withhold: Sequence[str] = ()
             append(silver_rows(unseen(settle(batch, EVENT_KEY))), batch_id)
         else:
             # Behind a backfill or a lost checkpoint, the first batch is a backlog that may be stored in large part.
-            append.add_new(silver_rows(sifted_first_copies(batch, append.handed_over)), batch_id)
+            append.add_new(silver_rows(sifted_first_copies(batch, append.keys_missed_by(batch_id))), batch_id)
 
     return start_counted_batches(_valid_stream(lake, withhold), handle, checkpoint, pace, append.foreign_keys())
 

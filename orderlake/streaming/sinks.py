@@ -60,7 +60,9 @@ class Appender:
         first_unknown = 1 if known is None else min((epoch for epoch in others if epoch > known), default=None)
         self._epoch = max(epochs, default=0)
         self.handed_over: DataFrame | None = None
+        self._planned_earlier: list[str] = []
         if first_unknown and table.has_files():
+            self._planned_earlier = (checkpoint / "offsets").names()
             self.handed_over = table.read_after(first_unknown - 1).select(*table.key)
             self.handed_over.write.mode("append").parquet(self._foreign.uri)
         else:
@@ -70,6 +72,13 @@ class Appender:
         """A stream of the keys that others have stored. Its first new batch takes them all."""
         return follow_parquet(self._foreign, self._table.schema, CATCH_UP).select(*self._table.key)
 
+    def keys_missed_by(self, batch_id: int) -> DataFrame:
+        """The keys in ``handed_over`` that the first batch does not get from ``foreign_keys``.
+
+        A batch that Spark had planned before the handover keeps its old input and misses them all. Others miss none.
+        """
+        return self.handed_over if str(batch_id) in self._planned_earlier else self.handed_over.limit(0)
+
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         # The first batch may have been planned before the handover, and then its state lacks those keys.
         new = rows if self.handed_over is None else absent_from(rows, self.handed_over, self._table.key)
