@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.operators.keyed import split_by_rivals
 from orderlake.operators.refine import LINE_KEY, current_lines, recency
 from orderlake.schema import LINE_COLUMNS
+from orderlake.session import materialize
 from orderlake.sources.file_streams import CATCH_UP, Pace
 from orderlake.sources.lake import Lake
 from orderlake.sources.ranged import RangedTable
@@ -22,17 +23,17 @@ def store_order_lines(events: DataFrame, table: RangedTable) -> None:
     table.replace(single.unionByName(current_lines(rivalled)).withColumn("outcome", F.lit("unchanged")))
 
 
-def upsert_order_lines(events: DataFrame, table: RangedTable, drawn_from: DataFrame | None = None) -> None:
+def upsert_order_lines(events: DataFrame, table: RangedTable) -> None:
     """Let refined events update their order lines, and note the ``outcome`` in each line that changes.
 
     Only the ranges of ids that the events touch are read, and of those only three columns. An event must be
-    newer than the stored one, so late arrivals and repeated runs change nothing. If the events are costly to
-    compute, give the stored rows that they are ``drawn_from``: the ranges are then found from one column of those.
+    newer than the stored one, so late arrivals and repeated runs change nothing. The events are materialized,
+    since their ranges, their rivals and the write all need them.
     The only event of a new line has nothing to be compared with, and is shuffled just once, into its range.
     """
-    source = (events if drawn_from is None else drawn_from).where(_NAMES_A_LINE)
-    touched = table.read_around(source)
-    single, rivalled = split_by_rivals(events.select(*LINE_COLUMNS).where(_NAMES_A_LINE), LINE_KEY, source, touched)
+    lines = materialize(events.select(*LINE_COLUMNS).where(_NAMES_A_LINE))
+    touched = table.read_around(lines)
+    single, rivalled = split_by_rivals(lines, LINE_KEY, lines, touched)
     offered = current_lines(rivalled)
     stored = touched.select(*LINE_KEY, recency().alias("stored"))
     newer = offered.join(stored, list(LINE_KEY), "left").where(F.isnull("stored") | (recency() > F.col("stored")))

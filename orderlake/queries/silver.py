@@ -134,7 +134,7 @@ def order_line_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table, history = empty_lake(spark).order_lines, silver_orders(spark, data_dir)
     store_order_lines(history, table)
     bronze = bronze_orders(spark, data_dir)
-    upsert_order_lines(new_events(bronze, history), table, drawn_from=bronze)
+    upsert_order_lines(new_events(bronze, history), table)
     lines = table.read()
     return lines.select("order_item_id", "event_id", "event_time", "customer_id", "order_status", "sales", "outcome")
 
