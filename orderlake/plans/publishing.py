@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.events import encode_events, stamp_events
 from orderlake.operators.exports import faulty_records, inspect_files, order_lines
+from orderlake.session import materialize
 from orderlake.sources.appended import AppendTable
 from orderlake.sources.csv_records import BROKEN_LINE_SCHEMA, CsvContent
 from orderlake.sources.exports import Exports
@@ -61,6 +62,8 @@ def quarantine_broken_lines(content: CsvContent, files: DataFrame, lake: Lake) -
     if content.broken is None:
         return
     broken, table = content.broken.join(files.where("accepted"), "file_name", "left_semi"), broken_lines_table(lake)
+    # Both the count and the write read these lines. Rebalancing spares the table a tiny file per split.
+    broken = materialize(broken.hint("rebalance", "file_name"))
     if count := broken.count():
         table.append_missing(broken)
         log.warning("%d export lines follow an unclosed or stray quote; they are kept in %s", count, table.root.uri)

@@ -1,12 +1,14 @@
 """From lines of CSV text to numbered records, however large a file is.
 
 Spark's CSV source binds all files by one header, and a line feed in a quoted cell forces it to read
-each file in a single task. Here files are read as text in ordinary splits, in three scans:
+each file in a single task. Here files are read as text in ordinary splits, in two scans:
 
-1. A split cannot know whether it begins inside quotes, so it is summed up for both cases, where it lies.
-   One row per split then settles which case is real, and how many records came before.
-2. Headers and the lines of records that span several are picked out. Only these are shuffled, to be joined.
-3. Records of one line, nearly all, go straight from the scan to whoever reads them.
+1. A split cannot know whether it begins inside quotes, so it is summed up for both cases, where it lies, and
+   headers and the lines of records that span several are picked out. One row per split then settles which case
+   is real, and how many records came before. Only the picked lines are shuffled, to be joined.
+2. Records of one line, nearly all, go straight from the scan to whoever reads them.
+
+A quoted cell that reaches far into the next split takes one more scan, to pick out that split's lines.
 """
 
 from typing import NamedTuple
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.csv_cells import EXPORT_ENCODING, ends_inside_quotes, is_well_quoted
+from orderlake.operators.keyed import join_on
 from orderlake.session import default_partitions, materialize
 from orderlake.sources import csv_splits
 
@@ -22,9 +25,10 @@ from orderlake.sources import csv_splits
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 BROKEN_LINE_SCHEMA = "file_name string, record_no bigint, line_no bigint, line_bytes binary, fault string"
 
-# At 25 bytes each, this many splits are broadcast. They cover over 100 TB of text.
+# At 41 bytes each, this many splits are broadcast. They cover over 100 TB of text.
 _BROADCAST_SPLITS = 1_000_000
 _RECORD = ["file_name", "record_no"]
+_IS_UNPICKED = "quoted_lines IS NULL"
 _FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
@@ -58,18 +62,23 @@ def located_lines(text: DataFrame) -> DataFrame:
 def read_content(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> CsvContent:
     """Assemble ``located_lines``, which must come in reading order and be cut alike on every scan."""
     marked = _with_quote_marks(lines)
-    summaries = marked.drop("line").mapInArrow(csv_splits.summarise, csv_splits.SUMMARY_SCHEMA)
-    starts = materialize(_split_starts(summaries))
-    if starts.count() <= _BROADCAST_SPLITS:
-        placed = marked.join(F.broadcast(starts), "split", "left")
+    summaries = materialize(marked.mapInArrow(csv_splits.summarise, csv_splits.SUMMARY_SCHEMA))
+    starts = materialize(_split_starts(summaries.where("lines IS NOT NULL")))
+    splits, unpicked_splits = starts.selectExpr("count(*)", f"count_if({_IS_UNPICKED})").first()
+    if splits <= _BROADCAST_SPLITS:
+        starts = F.broadcast(starts)
+        placed = marked.join(starts, "split", "left")
     else:
         ordered = marked.withColumn("order", F.monotonically_increasing_id()).repartition("split")
         placed = ordered.join(starts, "split", "left").sortWithinPartitions("split", "order").drop("order")
 
-    pieces = materialize(placed.mapInArrow(csv_splits.headers_and_pieces, csv_splits.PIECE_SCHEMA))
+    pieces = _picked_pieces(summaries, starts)
+    if unpicked_splits:
+        unpicked = placed.where(_IS_UNPICKED).mapInArrow(csv_splits.headers_and_pieces, csv_splits.PIECE_SCHEMA)
+        pieces = pieces.unionByName(materialize(unpicked))
     joined = materialize(_joined(pieces, max_record_bytes))
     complete = joined.where("fault IS NULL")
-    whole = placed.mapInArrow(csv_splits.whole_lines, csv_splits.WHOLE_SCHEMA)
+    whole = placed.drop("quoted_lines", "record_shift").mapInArrow(csv_splits.whole_lines, csv_splits.WHOLE_SCHEMA)
     broken = pieces.join(joined.where("fault IS NOT NULL").drop("line"), _RECORD)
     return CsvContent(
         records=_as_records(whole).union(_as_records(complete)),
@@ -94,6 +103,9 @@ def _split_starts(summaries: DataFrame) -> DataFrame:
     """For each split, whether it begins inside quotes, and how many lines and records begin before it.
 
     A split keeps the state of quoting, flips it or settles it, so the last settled state and the flips since decide.
+
+    The pieces picked ``if_quoted`` hold for a split's first ``quoted_lines``, and the others from there on, with their
+    record numbers off by ``record_shift``. Where ``quoted_lines`` is null, the split's pieces have yet to be picked.
     """
     in_file = Window.partitionBy("file_name").orderBy("split_start")
     plain, quoted, flipped = F.col("from_plain"), F.col("from_quoted"), F.col("flipped")
@@ -111,6 +123,23 @@ def _split_starts(summaries: DataFrame) -> DataFrame:
             "begins_quoted",
             before(F.col("lines")).alias("lines_before"),
             before(F.expr("if(begins_quoted, records_if_quoted, records_if_plain)")).alias("records_before"),
+            F.expr("if(begins_quoted, opening_lines, 0) AS quoted_lines"),
+            F.expr("if(begins_quoted, records_if_quoted - records_if_plain, 0) AS record_shift"),
+        )
+    )
+
+
+def _picked_pieces(summaries: DataFrame, starts: DataFrame) -> DataFrame:
+    """The pieces that were picked for the way their split really begins, numbered within their file."""
+    return (
+        summaries.join(starts, "split")
+        .where("if_quoted = (line_no < quoted_lines)")
+        .selectExpr(
+            "file_name",
+            "records_before + record_no + if(if_quoted, 0, record_shift) AS record_no",
+            "line",
+            "lines_before + line_no AS line_no",
+            "ends_quoted",
         )
     )
 
@@ -122,8 +151,9 @@ def _joined(pieces: DataFrame, max_record_bytes: int) -> DataFrame:
     sized = pieces.groupBy(*_RECORD).agg(fault.alias("fault"))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", F.decode("line", EXPORT_ENCODING).alias("text"))))
     is_sound = (F.col("lines") == 1) | is_well_quoted(F.col("text"))
+    # A plain join would add null filters to one of the two uses of sized, and Spark would compute it twice.
     return (
-        pieces.join(sized.where("fault IS NOT NULL"), _RECORD, "left_anti")
+        join_on(pieces, sized.where("fault IS NOT NULL"), _RECORD, "left_anti")
         .groupBy(F.struct(*_RECORD).alias("record"))
         .agg(F.array_join(in_order["text"], "\n").alias("text"), F.count("*").alias("lines"))
         .select("record.*", F.when(~is_sound, "stray_quote").alias("fault"), "text")

@@ -4,7 +4,7 @@ A window function could do the same, but only after shuffling and sorting every
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -14,16 +14,22 @@ from pyspark import cloudpickle
 # This code travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+WHOLE_SCHEMA = "file_name string, record_no bigint, line binary"
+PIECE_SCHEMA = f"{WHOLE_SCHEMA}, line_no bigint, ends_quoted boolean"
 SUMMARY_SCHEMA = (
-    "file_name string, split_start bigint, split bigint, lines bigint, "
+    f"{PIECE_SCHEMA}, if_quoted boolean, split bigint, split_start bigint, lines bigint, opening_lines bigint, "
     "from_plain boolean, from_quoted boolean, records_if_plain bigint, records_if_quoted bigint"
 )
-WHOLE_SCHEMA = "file_name string, record_no bigint, line binary"
-PIECE_SCHEMA = f"{WHOLE_SCHEMA}, line_no bigint, ends_quoted boolean"
+
+# So many lines at most are picked from a split on the chance that it begins inside quotes.
+MAX_OPENING_LINES = 100
 
 _STATE_AT_START = ("begins_quoted", "lines_before", "records_before")
+_ARROW_TYPES = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(), "boolean": pa.bool_()}
+_SUMMARY_FIELDS = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SUMMARY_SCHEMA.split(", ")))
 
-Batches = Iterator[pa.RecordBatch]
+Batches = Iterable[pa.RecordBatch]
+State = tuple[bool, int, int]
 
 
 def _by_split(batches: Batches) -> Iterator[Batches]:
@@ -46,24 +52,60 @@ def _quoting(lines: pa.RecordBatch, begins_quoted: bool) -> np.ndarray:
     return (plain ^ flipped)[last_settled] ^ flipped
 
 
+def _opening_lines(first_part: pa.RecordBatch) -> int | None:
+    """How many lines read differently if the split begins inside quotes; None if the two readings do not soon agree."""
+    head = first_part[:MAX_OPENING_LINES]
+    agreed = np.flatnonzero(_quoting(head, False) == _quoting(head, True))
+    return int(agreed[0]) if len(agreed) else None
+
+
+def _summary_rows(rows: pa.RecordBatch, **constants: int | None) -> pa.RecordBatch:
+    """Rows in ``SUMMARY_SCHEMA``. A column that they lack is filled from ``constants``, or else null."""
+    columns = [
+        rows[name] if name in rows.column_names else pa.repeat(pa.scalar(constants.get(name), kind), len(rows))
+        for name, kind in zip(_SUMMARY_FIELDS.names, _SUMMARY_FIELDS.types)
+    ]
+    return pa.record_batch(columns, schema=_SUMMARY_FIELDS)
+
+
 def summarise(batches: Batches) -> Batches:
-    """One row per split: how it ends and how many records begin in it, had it begun outside or inside quotes."""
+    """What each split holds, had it begun outside or inside quotes.
+
+    One row, the only one with ``lines``, says for both cases how the split ends and how many records begin in it.
+    The others are its ``headers_and_pieces``, numbered within the split: all of them had it begun outside quotes,
+    and, marked ``if_quoted``, those among its ``opening_lines`` had it begun inside.
+    """
     for split in _by_split(batches):
-        lines, quoted, records = 0, [False, True], [0, 0]
+        lines, quoted, records, opening = 0, [False, True], [0, 0], None
         for part in split:
+            split_id = part["split"][0].as_py()
+            if lines == 0 and (opening := _opening_lines(part)):
+                for pieces in headers_and_pieces([part[:opening]], (True, 0, 0)):
+                    yield _summary_rows(pieces, split=split_id, if_quoted=True)
+            for pieces in headers_and_pieces([part], (quoted[0], lines, records[0])):
+                yield _summary_rows(pieces, split=split_id, if_quoted=False)
             lines += len(part)
             for case in range(2):
                 states = _quoting(part, quoted[case])
                 quoted[case], records[case] = bool(states[-1]), records[case] + int((~states[:-1]).sum())
-        place = part.select(["file_name", "split_start", "split"])[:1].columns
-        names = [field.split()[0] for field in SUMMARY_SCHEMA.split(", ")]
-        yield pa.record_batch([*place, *(pa.array([value]) for value in (lines, *quoted, *records))], names)
+        yield _summary_rows(
+            part.select(["file_name", "split_start", "split"])[:1],
+            lines=lines,
+            opening_lines=opening,
+            from_plain=quoted[0],
+            from_quoted=quoted[1],
+            records_if_plain=records[0],
+            records_if_quoted=records[1],
+        )
 
 
-def _numbered(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Lines in ``PIECE_SCHEMA``, and which of them are a data record on their own."""
+def _numbered(batches: Batches, start: State | None = None) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Lines in ``PIECE_SCHEMA``, and which of them are a data record on their own.
+
+    Counting begins at ``start`` or, without one, at what the lines' ``_STATE_AT_START`` columns say.
+    """
     for split in _by_split(batches):
-        state = None
+        state = start
         for part in split:
             quoted, lines, records = state or (part[name][0].as_py() for name in _STATE_AT_START)
             states = _quoting(part, quoted)
@@ -75,7 +117,8 @@ def _numbered(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
                 "line_no": lines + np.arange(len(part)),
                 "ends_quoted": states[1:],
             }
-            yield pa.record_batch(numbered), ~states[:-1] & ~states[1:] & (record_no > 0)
+            is_header = (record_no == 0) & (part["split_start"][0].as_py() == 0)
+            yield pa.record_batch(numbered), ~states[:-1] & ~states[1:] & ~is_header
             state = states[-1], lines + len(part), record_no[-1] + 1
 
 
@@ -84,6 +127,6 @@ def whole_lines(batches: Batches) -> Batches:
         yield lines.select(["file_name", "record_no", "line"]).filter(is_whole)
 
 
-def headers_and_pieces(batches: Batches) -> Batches:
-    for lines, is_whole in _numbered(batches):
+def headers_and_pieces(batches: Batches, start: State | None = None) -> Batches:
+    for lines, is_whole in _numbered(batches, start):
         yield lines.filter(~is_whole)

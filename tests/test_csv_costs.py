@@ -1,10 +1,59 @@
+import pytest
+
 from orderlake.functions.csv_cells import split_cells
-from orderlake.session import default_partitions
+from orderlake.session import default_partitions, overriding
+from orderlake.sources.csv_records import fix_split_size, located_lines, read_content
+from orderlake.sources.csv_splits import MAX_OPENING_LINES
 from orderlake.sources.exports import Exports
 from tests.builders import frame, write_csv
+from tests.comparison import assert_rows
 from tests.test_plans import plan_of
 
 
+def counted_content(spark, path):
+    """The content of some CSV files, and a running count of the lines that have been read for it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    fix_split_size(spark)
+    lines = located_lines(spark.read.text(str(path), lineSep="\n"))
+    return read_content(lines.mapInArrow(counted, lines.schema)), read
+
+
+@pytest.mark.parametrize("batch_lines", ["10000", "7"])
+def test_files_are_scanned_twice_even_if_splits_begin_inside_quotes(spark, tmp_path, batch_lines):
+    # Made-up records: repeated, empty, with an inch mark or with line feeds, and an end that was cut off.
+    complete = [b'a,"b\nc"', *[b"1,plain", b"", b'2,"one\ntwo\n\nfour",x', b'3,12"', b'4,"x\ny","z\nw"'] * 30]
+    write_csv(tmp_path / "a.csv", [*complete, b'5,"cut'])
+    lines = (tmp_path / "a.csv").read_bytes().count(b"\n")
+    settings = {"spark.sql.files.maxPartitionBytes": "201", "spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}
+    with overriding(spark, settings):
+        content, read = counted_content(spark, tmp_path)
+        assert_rows(content.records.drop("file_name"), list(enumerate(complete)))
+        assert_rows(content.broken.drop("file_name"), [(len(complete), lines - 1, b'5,"cut', "unclosed_quote")])
+    assert read.value == 2 * lines
+
+
+def test_a_cell_that_reaches_far_into_later_splits_is_read_whole(spark, tmp_path):
+    long_record = b'1,"' + b"line\n" * 7 * MAX_OPENING_LINES + b'end"'
+    complete = [b"a,b", long_record, *[b'2,"x\ny"', b"3,z"] * 200]
+    write_csv(tmp_path / "a.csv", complete)
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": str(10 * MAX_OPENING_LINES)}):
+        content, _ = counted_content(spark, tmp_path)
+        assert_rows(content.records.drop("file_name"), list(enumerate(complete)))
+        assert content.broken.isEmpty()
+
+
+@pytest.mark.parametrize("complete", [[], [b""], [b"a,b"]])
+def test_a_file_without_data_gives_at_most_its_header(folder, tmp_path, complete):
+    write_csv(tmp_path / "a.csv", complete)
+    assert_rows(Exports(folder).records().drop("file_name"), list(enumerate(complete)))
+
+
 def test_a_record_without_quotes_is_split_at_its_commas(spark):
     cells = {b"": [""], b",a,,": ["", "a", "", ""], b"\xe9 ,\\": ["é ", "\\"], b'"a,b",': ["a,b", ""], None: None}
     found = frame(spark, [(record,) for record in cells], "record binary").repartition(1)
